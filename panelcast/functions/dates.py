@@ -30,11 +30,6 @@ def week_start(time: str) -> Column:
     return F.trunc(time, "week")
 
 
-def month_number(time: str) -> Column:
-    """Months since year 0, so that neighbouring months differ by one."""
-    return F.year(time) * 12 + F.month(time) - 1
-
-
 def quarter_number(time: str) -> Column:
     """Quarters since year 0, so that neighbouring quarters differ by one."""
     return F.year(time) * 4 + F.quarter(time) - 1

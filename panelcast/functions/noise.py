@@ -6,7 +6,7 @@ runs again after an executor is lost draws the same values.
 
 from __future__ import annotations
 
-import math
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -18,12 +18,12 @@ def row_hash(key: Sequence[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *key)
 
 
-def standard_normal(bits: Column, stream: str) -> Column:
-    """A standard normal draw from a `row_hash`; differently named streams are independent.
+def normal_draw(bits: str, stream: str, deviation: float = 1.0) -> Column:
+    """A normal draw around 0 from the `row_hash` in column `bits`. Differently named streams are independent.
 
     The two halves of a hash are the uniform numbers of the Box-Muller transform.
     """
-    mixed = F.xxhash64(bits, F.lit(stream))
-    radius = (F.shiftrightunsigned(mixed, 32) + 0.5) / 2.0**32
-    angle = mixed.bitwiseAND(2**32 - 1) * (2 * math.pi / 2.0**32)
-    return F.sqrt(-2 * F.log(radius)) * F.cos(angle)
+    mixed = f"xxhash64(`{bits}`, {zlib.crc32(stream.encode())}L)"
+    radius = f"(shiftrightunsigned({mixed}, 32) + 0.5D) / 4294967296D"
+    turn = f"({mixed} & 4294967295L) / 4294967296D"
+    return F.expr(f"{float(deviation)!r}D * sqrt(-2 * ln({radius})) * cos(2 * pi() * {turn})")

@@ -72,7 +72,7 @@ def assemble(rows: DataFrame, numeric: Sequence[str], indicators: Sequence[Slot]
         )
         for column, seen in levels.items()
     ]
-    filled = F.array(*[F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in numeric])
+    filled = F.array(*[F.expr(f"coalesce(double(`{name}`), {_MISSING}D)") for name in numeric])
     encoded = rows.select("*", array_to_vector(filled).alias("_numeric"), *indexes)
     one_hot = [f"_{column}_indicators" for column in levels]
     if levels:

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.smoothers import ExponentialMean
-from panelcast.operators.windows import add_features, exponential_means, names
+from panelcast.functions.metrics import MAE
+from panelcast.operators.windows import Bundle, add_features, exponential_means
 from panelcast.panel import SALES, Holdout, Panel
 
 ALPHA_GRID = tuple(step / 100 for step in range(1, 100))
 
 # Errors this close to the lowest one count as equal to it.
 _TIE = 1e-9
+_STRETCH = 64
 
 
 def best_candidates(
@@ -34,21 +35,21 @@ def best_candidates(
     candidates.sort(key=lambda candidate: (candidate.shift, -candidate.smoother.alpha))
     target = F.col(panel.target)
     known = days.select(*panel.row_key, target).where(F.col(panel.time) <= holdout.end)
-    scored = add_features(known, candidates, panel, keep=holdout.contains(panel.time) & target.isNotNull())
-    errors = [F.when(F.count(name) == F.count("*"), F.avg(F.abs(F.col(name) - target))) for name in names(candidates)]
-    series = scored.groupBy(*panel.keys).agg(F.count("*").alias("n_holdout"), F.array(*errors).alias("errors"))
-    near_best = F.transform("errors", lambda error: error <= F.array_min("errors") + _TIE)
-    place = F.col("place")
-    return (
-        series.withColumn("place", F.array_position(near_best, True) - 1)
-        .where(place >= 0)
-        .select(
-            *panel.keys,
-            "n_holdout",
-            F.get(F.lit([candidate.smoother.alpha for candidate in candidates]), place).alias("alpha"),
-            F.get(F.lit([candidate.shift for candidate in candidates]), place).alias("shift"),
-            F.get("errors", place).alias("mae"),
-        )
+    scored = holdout.contains(panel.time) & target.isNotNull()
+    errors = (
+        add_features(known, [Bundle("forecasts", candidates)], panel, keep=scored)
+        .select(*panel.keys, target, F.posexplode("forecasts").alias("place", "forecast"))
+        .groupBy(*panel.keys, "place")
+        .agg(F.count("*").alias("n_holdout"), F.count("forecast").alias("n_forecast"), MAE("forecast", target))
+        .where(F.col("n_forecast") == F.col("n_holdout"))
+    )
+    lowest = F.min("mae").over(Window.partitionBy(*panel.keys))
+    tied = errors.withColumn("lowest", lowest).where(F.col("mae") <= F.col("lowest") + _TIE)
+    first = F.min("place")
+    return tied.groupBy(*panel.keys, "n_holdout").agg(
+        F.get(F.lit([candidate.smoother.alpha for candidate in candidates]), first).alias("alpha"),
+        F.get(F.lit([candidate.shift for candidate in candidates]), first).alias("shift"),
+        F.min_by("mae", "place").alias("mae"),
     )
 
 
@@ -56,19 +57,36 @@ def fit_alpha(
     days: DataFrame, alphas: Sequence[float] = ALPHA_GRID, min_scored: int = 10, panel: Panel = SALES
 ) -> DataFrame:
     """For each series of daily rows, the alpha with the lowest mean squared error one step ahead."""
-    smoothers = [ExponentialMean(alpha) for alpha in alphas]
+    if not all(0 < alpha <= 0.999 for alpha in alphas):
+        raise ValueError("alphas must be above 0 and at most 0.999")
     keys = list(panel.keys)
+    growth = (1 - np.array(alphas)) ** -np.arange(1, _STRETCH + 1)[:, None]
 
     def search(series: pa.Table) -> pa.Table:
         values = series.sort_by(panel.time)[panel.target].to_numpy()
-        # Every value but the first has a forecast: the mean as of the row before it.
-        scored = np.flatnonzero(~np.isnan(values))[1:]
-        errors = [np.sum((smoother(values)[scored - 1] - values[scored]) ** 2) for smoother in smoothers]
-        best = int(np.argmin(errors))
-        found = {"n_scored": [len(scored)], "alpha": [float(alphas[best])], "error": [errors[best]]}
+        observed = values[~np.isnan(values)]
+        # Every value but the first has a forecast: the mean as of the value before it.
+        misses = np.concatenate(list(_means_at_values(values, growth)))[:-1] - observed[1:, None]
+        errors = np.einsum("ij,ij->j", misses, misses)
+        found = {"n_scored": [len(misses)], "alpha": [float(alphas[errors.argmin()])], "error": [errors.min()]}
         return pa.table({**{key: series[key][:1] for key in keys}, **found})
 
     schema = f"{days.select(*keys).schema.toNullable().toDDL()}, n_scored bigint, alpha double, error double"
     fitted = days.select(*panel.row_key, panel.target).groupBy(*keys).applyInArrow(search, schema)
     enough = fitted.where(F.col("n_scored") >= min_scored)
     return enough.select(*keys, "n_scored", "alpha", F.try_divide("error", "n_scored").alias("mse"))
+
+
+def _means_at_values(values: np.ndarray, growth: np.ndarray) -> Iterator[np.ndarray]:
+    """The exponentially weighted means at each value of a series, with a column for each alpha.
+
+    Letting the weights grow from row to row turns the means into running sums. They start anew with each
+    stretch of rows, long before they could overflow.
+    """
+    total = weight = np.zeros_like(growth)
+    for start in range(0, len(values), len(growth)):
+        stretch = values[start : start + len(growth), None]
+        present, weights = ~np.isnan(stretch), growth[: len(stretch)]
+        total = total[-1] / growth[-1] + np.cumsum(np.where(present, stretch, 0) * weights, axis=0)
+        weight = weight[-1] / growth[-1] + np.cumsum(present * weights, axis=0)
+        yield total[present[:, 0]] / weight[present[:, 0]]

@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -75,26 +75,27 @@ class Vocabulary:
 
     def encode_sparse(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add `active`, the ascending positions of the indicators that are 1. Unseen values set none."""
-        positions = {name: f"_{name}_position" for name in self.columns if columns is None or name in columns}
-        encoded = rows
-        for name, position in positions.items():
-            lookup = self.levels.where(F.col("column_name") == name).select(
-                F.col("level").alias("_level"), F.col("position").cast("int").alias(position)
-            )
-            if self.width <= MAX_BROADCAST_LEVELS:
-                lookup = F.broadcast(lookup)
-            encoded = encoded.join(lookup, self._level_of(name) == F.col("_level"), "left").drop("_level")
-        active = F.array_compact(F.array(*positions.values()).cast("array<int>"))
-        return encoded.select(*rows.columns, active.alias("active"))
+        encoded = [name for name in self.columns if columns is None or name in columns]
+        active = F.array_compact(F.array(*[f"_{name}_position" for name in encoded]).cast("array<int>"))
+        return self._with_positions(rows, encoded).select(*rows.columns, active.alias("active"))
 
     def encode_wide(self, rows: DataFrame) -> DataFrame:
         """Replace the encoded columns by a named 0/1 column for each indicator."""
-        values = {name: self._level_of(name) for name in self.columns}
         indicators = [
-            values[level.column_name].eqNullSafe(level.level).cast("int").alias(level.feature)
+            F.expr(f"int(`_{level.column_name}_position` <=> {level.position})").alias(level.feature)
             for level in self.indicators()
         ]
-        return rows.select(*[name for name in rows.columns if name not in self.columns], *indicators)
+        others = [name for name in rows.columns if name not in self.columns]
+        return self._with_positions(rows, self.columns).select(*others, *indicators)
 
-    def _level_of(self, column: str) -> Column:
-        return F.col(column).cast(self.levels.schema["level"].dataType)
+    def _with_positions(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add `_{column}_position` for each column: the indicator of the row's value, if there is one."""
+        level_type = self.levels.schema["level"].dataType
+        for name in columns:
+            lookup = self.levels.where(F.col("column_name") == name).select(
+                F.col("level").alias("_level"), F.col("position").cast("int").alias(f"_{name}_position")
+            )
+            if self.width <= MAX_BROADCAST_LEVELS:
+                lookup = F.broadcast(lookup)
+            rows = rows.join(lookup, F.col(name).cast(level_type) == F.col("_level"), "left").drop("_level")
+        return rows

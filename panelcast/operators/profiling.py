@@ -86,9 +86,9 @@ def lag_coverage(days: DataFrame, offsets: Sequence[int], panel: Panel = SALES)
     ).where(F.col("n_ids") > 0)
 
 
-def profile_features(table: DataFrame, features: Sequence[str], by: str = SPLIT) -> DataFrame:
+def profile_features(table: DataFrame, bundles: Sequence[windows.Bundle], by: str = SPLIT) -> DataFrame:
     """For each group and feature: its nulls, mean and deviation, and how closely it tracks `label`."""
-    cells = table.select(by, "label", F.posexplode(F.array(*features)).alias("place", "value"))
+    cells = table.select(by, "label", F.posexplode(F.concat(*windows.names(bundles))).alias("place", "value"))
     value, label = F.col("value"), F.col("label")
     moments = cells.groupBy(by, "place").agg(
         F.count("*").alias("n_rows"),
@@ -102,7 +102,7 @@ def profile_features(table: DataFrame, features: Sequence[str], by: str = SPLIT)
     )
     varies = F.least("value_std", "label_std") >= _CONSTANT
     correlation = F.when(varies, F.col("covariance") / (F.col("value_std") * F.col("label_std")))
-    feature = F.lit(list(features))[F.col("place")]
+    feature = F.lit(windows.names(windows.unbundled(bundles)))[F.col("place")]
     return moments.select(
         by, feature.alias("feature"), "n_rows", "n_null", "mean", "std", "mae", correlation.alias("correlation")
     )

@@ -10,13 +10,14 @@ range needs only a short tail of the values before it. One pass finds the tails,
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.windows import Feature, schema_with
+from panelcast.operators.windows import Bundle, Feature, schema_with, to_arrow, unbundled
 from panelcast.panel import SALES, Panel
 from panelcast.sources.scratch import checkpoint
 
@@ -26,13 +27,14 @@ MAX_TAIL_BYTES = 128 * 2**20
 Tails = dict[int, np.ndarray]
 
 
-def add_table_scope_features(days: DataFrame, features: Sequence[Feature], panel: Panel = SALES) -> DataFrame:
+def add_table_scope_features(
+    days: DataFrame, features: Sequence[Feature | Bundle], panel: Panel = SALES
+) -> DataFrame:
     """Add the features to daily rows, smoothing across the boundaries between series."""
     spark = days.sparkSession
-    memory = dict.fromkeys((feature.shift for feature in features), 1)
-    for feature in features:
-        if feature.smoother:
-            memory[feature.shift] = max(memory[feature.shift], feature.smoother.memory)
+    memory: dict[int, int] = {}
+    for feature in unbundled(features):
+        memory[feature.shift] = max(memory.get(feature.shift, 1), feature.smoother.memory if feature.smoother else 1)
     bytes_per_range = 2 * 8 * max(sum(memory.values()), 1)
     n_ranges = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_TAIL_BYTES // bytes_per_range)
 
@@ -52,8 +54,7 @@ def add_table_scope_features(days: DataFrame, features: Sequence[Feature], panel
         for batch, shifted in _with_shifts(batches, memory, panel.target):
             tails = tails or openings.value[batch["_range"][0].as_py()]
             values = {shift: np.concatenate([tails[shift], shifted[shift]]) for shift in memory}
-            results = [f.smoother(values[f.shift]) if f.smoother else values[f.shift] for f in features]
-            added = [pa.array(result[-batch.num_rows :], from_pandas=True) for result in results]
+            added = [to_arrow(entry, partial(_last_results, values, batch.num_rows)) for entry in features]
             yield pa.record_batch(batch.drop_columns(["_row", "_range"]).columns + added, names=column_names)
             tails = {shift: _tail(values[shift], memory[shift]) for shift in memory}
 
@@ -94,6 +95,11 @@ def _with_shifts(
         recent = values[size:]
 
 
+def _last_results(values: Tails, count: int, feature: Feature) -> np.ndarray:
+    shifted = values[feature.shift]
+    return (feature.smoother(shifted) if feature.smoother else shifted)[-count:]
+
+
 def _extend(tails: Tails, later: Tails, memory: Mapping[int, int]) -> Tails:
     return {shift: _tail(np.concatenate([tails[shift], later[shift]]), rows) for shift, rows in memory.items()}
 

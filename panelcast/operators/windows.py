@@ -5,16 +5,16 @@ Offsets count rows, not days; use `daily.fill_gaps` first to make the two the sa
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from panelcast.functions.noise import row_hash, standard_normal
+from panelcast.functions.noise import normal_draw, row_hash
 from panelcast.operators.smoothers import ExponentialMean, RollingMean, RollingMedian, Smoother
 from panelcast.panel import SALES, Panel
 
@@ -35,6 +35,14 @@ class Feature:
             raise ValueError(f"a feature can't look ahead: {self}")
 
 
+@dataclass(frozen=True)
+class Bundle:
+    """Several features in one array column, which Spark moves much faster than dozens of plain ones."""
+
+    name: str
+    features: Sequence[Feature]
+
+
 def lags(target: str, offsets: Iterable[int]) -> list[Feature]:
     return [Feature(f"{target}_lag_{offset}", offset) for offset in offsets]
 
@@ -62,31 +70,42 @@ def exponential_means(
     ]
 
 
-def names(features: Iterable[Feature]) -> list[str]:
+def names(features: Iterable[Feature | Bundle]) -> list[str]:
     return [feature.name for feature in features]
 
 
+def unbundled(features: Iterable[Feature | Bundle]) -> list[Feature]:
+    return [part for entry in features for part in (entry.features if isinstance(entry, Bundle) else [entry])]
+
+
 def add_features(
-    days: DataFrame, features: Sequence[Feature], panel: Panel = SALES, keep: Column | None = None
+    days: DataFrame, features: Sequence[Feature | Bundle], panel: Panel = SALES, keep: Column | None = None
 ) -> DataFrame:
     """Add the features to daily rows, with one shuffle however many there are.
 
     All rows feed the features, but only those for which `keep` holds are returned.
     """
-    if all(_is_plain(feature.smoother) for feature in features):
+    if all(_is_plain(feature.smoother) for feature in unbundled(features)):
         result = _with_spark_windows(days, features, panel)
         return result if keep is None else result.where(keep)
-    return _with_arrow(days, features, panel, F.lit(True) if keep is None else keep)
+    return _with_arrow(days, features, panel, keep)
 
 
 def add_noise(
-    rows: DataFrame, columns: Iterable[str], deviation: float, seed: int, panel: Panel = SALES
+    rows: DataFrame, features: Sequence[Feature | Bundle], deviation: float, seed: int, panel: Panel = SALES
 ) -> DataFrame:
-    """Add an independent normal draw to each value of the columns. A seed always gives the same draws."""
-    noisy = {name: F.col(name) + deviation * standard_normal(F.col("_bits"), name) for name in columns}
-    if not deviation or not noisy:
+    """Add an independent normal draw to each value of the features. A seed always gives the same draws."""
+    if not deviation or not features:
         return rows
-    return rows.withColumn("_bits", row_hash(panel.row_key, seed)).withColumns(noisy).drop("_bits")
+
+    def noisy(entry: Feature | Bundle) -> Column:
+        if isinstance(entry, Feature):
+            return F.col(entry.name) + normal_draw("_bits", entry.name, deviation)
+        draws = [normal_draw("_bits", name, deviation) for name in names(entry.features)]
+        return F.array(*[F.get(entry.name, place) + draw for place, draw in enumerate(draws)])
+
+    hashed = rows.withColumn("_bits", row_hash(panel.row_key, seed))
+    return hashed.withColumns({entry.name: noisy(entry) for entry in features}).drop("_bits")
 
 
 def last_known(panel: Panel = SALES) -> Column:
@@ -94,65 +113,76 @@ def last_known(panel: Panel = SALES) -> Column:
     return F.last(panel.target, ignorenulls=True).over(panel.window().rowsBetween(Window.unboundedPreceding, 0))
 
 
-def schema_with(rows: DataFrame, features: Iterable[Feature]) -> StructType:
-    kept = [StructField(field.name, field.dataType) for field in rows.schema]
-    return StructType(kept + [StructField(name, DoubleType()) for name in names(features)])
+def schema_with(rows: DataFrame, features: Iterable[Feature | Bundle]) -> StructType:
+    """The rows' schema with a column for each feature or bundle."""
+    fields = [StructField(field.name, field.dataType) for field in rows.schema]
+    for entry in features:
+        fields.append(StructField(entry.name, ArrayType(DoubleType()) if isinstance(entry, Bundle) else DoubleType()))
+    return StructType(fields)
+
+
+def to_arrow(entry: Feature | Bundle, values_of: Callable[[Feature], np.ndarray]) -> pa.Array:
+    """The column of a feature or bundle, with null for NaN."""
+    if isinstance(entry, Feature):
+        return pa.array(values_of(entry), from_pandas=True)
+    matrix = np.stack([values_of(feature) for feature in entry.features]).T
+    offsets = np.arange(0, matrix.size + 1, len(entry.features), dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
 def _is_plain(smoother: Smoother | None) -> bool:
     return smoother is None or (isinstance(smoother, RollingMean) and smoother.shape == "boxcar")
 
 
-def _with_spark_windows(days: DataFrame, features: Sequence[Feature], panel: Panel) -> DataFrame:
+def _with_spark_windows(days: DataFrame, features: Sequence[Feature | Bundle], panel: Panel) -> DataFrame:
     """Lags, and plain means as differences of running totals: a sliding frame re-adds all its rows each time."""
-    series = panel.window()
-    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    value = F.col(panel.target)
-    totals = F.struct(
-        F.count(value).over(so_far).alias("count"),
-        F.sum(F.when(F.abs(value) < _OUTLIER, value).otherwise(0.0)).over(so_far).alias("ordinary"),
-        F.sum(F.when(F.abs(value) >= _OUTLIER, value).otherwise(0.0)).over(so_far).alias("outliers"),
-    )
-    means = [feature for feature in features if feature.smoother]
-    edges = sorted({mean.shift + back for mean in means for back in (0, mean.smoother.window)})
-    earlier = {f"_totals_{edge}": F.lag("_totals", edge).over(series) for edge in edges}
-
-    def column(feature: Feature) -> Column:
-        if feature.smoother is None:
-            return F.lag(value, feature.shift).over(series)
-        end = F.col(f"_totals_{feature.shift}")
-        start = F.col(f"_totals_{feature.shift + feature.smoother.window}")
+    series, value = panel.window(), F.col(panel.target)
+
+    def column(entry: Feature | Bundle) -> Column:
+        if isinstance(entry, Bundle):
+            return F.array(*map(column, entry.features))
+        if entry.smoother is None:
+            return F.lag(value, entry.shift).over(series)
         count, ordinary, outliers = (
-            end[part] - F.coalesce(start[part], F.lit(0)) for part in ("count", "ordinary", "outliers")
+            F.coalesce(total, F.lit(0)) - F.coalesce(F.lag(total, entry.smoother.window).over(series), F.lit(0))
+            for total in (f"_count_{entry.shift}", f"_ordinary_{entry.shift}", f"_outliers_{entry.shift}")
         )
-        return F.when(count >= feature.smoother.min_periods, (ordinary + outliers) / count)
+        return F.when(count >= entry.smoother.min_periods, (ordinary + outliers) / count)
 
-    with_totals = days.withColumn("_totals", totals).withColumns(earlier) if means else days
-    return with_totals.select(*days.columns, *[column(feature).alias(feature.name) for feature in features])
+    totals = {}
+    for shift in {feature.shift for feature in unbundled(features) if feature.smoother}:
+        so_far = series.rowsBetween(Window.unboundedPreceding, -shift)
+        totals[f"_count_{shift}"] = F.count(value).over(so_far)
+        totals[f"_ordinary_{shift}"] = F.sum(F.when(F.abs(value) < _OUTLIER, value)).over(so_far)
+        totals[f"_outliers_{shift}"] = F.sum(F.when(F.abs(value) >= _OUTLIER, value)).over(so_far)
+    return days.withColumns(totals).select(*days.columns, *[column(entry).alias(entry.name) for entry in features])
 
 
-def _with_arrow(days: DataFrame, features: Sequence[Feature], panel: Panel, keep: Column) -> DataFrame:
+def _with_arrow(
+    days: DataFrame, features: Sequence[Feature | Bundle], panel: Panel, keep: Column | None
+) -> DataFrame:
     """Weighted and recursive windows, which Spark lacks, vectorised over one series at a time.
 
     Within a series, shifting and smoothing commute, so each smoother runs once for all its shifts.
     """
     schema = schema_with(days, features)
-    column_names = schema.names
-    smoothers = {feature.smoother for feature in features}
+    carried, column_names = days.columns, schema.names
+    smoothers = {feature.smoother for feature in unbundled(features)}
+    filtered = keep is not None
 
     def extend(series: pa.Table) -> pa.Table:
         series = series.sort_by(panel.time)
-        size = series.num_rows
-        values = series[panel.target].to_numpy().astype(float)
-        padded = {}
-        for smoother in smoothers:
-            smoothed = smoother(values) if smoother else values
-            padded[smoother] = np.concatenate([np.full(size, np.nan), smoothed])
-        kept = np.flatnonzero(series["_keep"].fill_null(False).to_numpy())
-        added = [
-            pa.array(padded[feature.smoother][max(size - feature.shift, 0) :][kept], from_pandas=True)
-            for feature in features
-        ]
-        return pa.table(series.drop_columns("_keep").take(kept).columns + added, names=column_names)
-
-    return days.withColumn("_keep", keep).groupBy(*panel.keys).applyInArrow(extend, schema)
+        size, kept = series.num_rows, slice(series.num_rows)
+        values, padding = series[panel.target].to_numpy().astype(float), np.full(size, np.nan)
+        padded = {each: np.concatenate([padding, each(values) if each else values]) for each in smoothers}
+        if filtered:
+            kept = np.flatnonzero(series["_keep"].fill_null(False).to_numpy())
+            series = series.select(carried).take(kept)
+
+        def shifted(feature: Feature) -> np.ndarray:
+            return padded[feature.smoother][max(size - feature.shift, 0) :][kept]
+
+        return pa.table(series.columns + [to_arrow(entry, shifted) for entry in features], names=column_names)
+
+    marked = days.withColumn("_keep", keep) if filtered else days
+    return marked.groupBy(*panel.keys).applyInArrow(extend, schema)

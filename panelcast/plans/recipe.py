@@ -12,7 +12,7 @@ from panelcast.functions.dates import CALENDAR, calendar_columns
 from panelcast.operators import windows
 from panelcast.operators.statistics import SUMMARY, attach_summary
 from panelcast.operators.table_scope import add_table_scope_features
-from panelcast.operators.windows import Feature
+from panelcast.operators.windows import Bundle, Feature
 from panelcast.panel import SALES, Panel
 
 # The default offsets and smoothing factors. All offsets are whole weeks, and longer than a 90-day horizon.
@@ -57,20 +57,20 @@ class Recipe:
         return cls(**values)
 
     @property
-    def families(self) -> dict[str, list[Feature]]:
+    def bundles(self) -> list[Bundle]:
         """The window features, by kind. Kinds that aren't used are left out."""
         target, rolling = self.panel.target, (self.min_periods, self.rolling_shift)
-        families = {
+        kinds = {
             "lags": windows.lags(target, self.lags),
             "rmeans": windows.rolling_means(target, self.mean_windows, *rolling, self.mean_shape),
             "rmeds": windows.rolling_medians(target, self.median_windows, *rolling),
             "ewms": windows.exponential_means(target, self.ewm_alphas, self.ewm_shifts),
         }
-        return {kind: features for kind, features in families.items() if features}
+        return [Bundle(kind, features) for kind, features in kinds.items() if features]
 
     @property
     def window_features(self) -> list[Feature]:
-        return [feature for features in self.families.values() for feature in features]
+        return windows.unbundled(self.bundles)
 
     @property
     def calendar_parts(self) -> list[str]:
@@ -88,24 +88,29 @@ class Recipe:
         return list(dict.fromkeys([*self.numeric, *self.categorical]))
 
     def build(self, days: DataFrame, keep: Column | None = None) -> DataFrame:
-        """Add the features to `log_days`, returning only the rows for which `keep` holds.
+        """Add a column for each feature to `log_days`, returning only the rows for which `keep` holds.
 
         Features come from the target column alone, so blanking that hides a day from all of them.
         """
-        panel = self.panel
+        named = [
+            f"{bundle.name}[{place}] AS `{feature.name}`"
+            for bundle in self.bundles
+            for place, feature in enumerate(bundle.features)
+        ]
+        return self.build_packed(days, keep).selectExpr("*", *named).drop(*windows.names(self.bundles))
+
+    def build_packed(self, days: DataFrame, keep: Column | None = None) -> DataFrame:
+        """As `build`, but with each kind of window feature in one array: `lags`, `rmeans`, `rmeds`, `ewms`."""
+        panel, bundles = self.panel, self.bundles
         if self.monthly_stats:
             monthly = days.withColumn("_month", F.month(panel.time))
             days = attach_summary(monthly, [*panel.keys, "_month"], F.lit(True), panel=panel).drop("_month")
         if self.scope == "series":
-            table = windows.add_features(days, self.window_features, panel, keep)
+            table = windows.add_features(days, bundles, panel, keep)
         else:
-            table = add_table_scope_features(days, self.window_features, panel)
+            table = add_table_scope_features(days, bundles, panel)
             table = table if keep is None else table.where(keep)
-        noisy = [f.name for kind, features in self.families.items() if kind != "ewms" for f in features]
-        dated = table.withColumns(calendar_columns(panel.time, self.calendar_parts))
-        return windows.add_noise(dated, noisy, self.noise, self.seed, panel)
-
-    def packed(self) -> list[Column]:
-        """The calendar columns of a built table, and each kind of window feature as one array."""
-        arrays = [F.array(*windows.names(features)).alias(kind) for kind, features in self.families.items()]
-        return [*map(F.col, self.calendar_parts), *arrays]
+        noisy = [bundle for bundle in bundles if bundle.name != "ewms"]
+        calendar = [part.alias(name) for name, part in calendar_columns(panel.time, self.calendar_parts).items()]
+        table = windows.add_noise(table, noisy, self.noise, self.seed, panel)
+        return table.select(*days.columns, *calendar, *windows.names(bundles))

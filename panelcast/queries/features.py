@@ -11,7 +11,7 @@ from panelcast.operators import daily, windows
 from panelcast.operators.profiling import profile_features
 from panelcast.operators.smoothers import ExponentialMean, RollingMean
 from panelcast.operators.table_scope import add_table_scope_features
-from panelcast.operators.windows import Feature
+from panelcast.operators.windows import Bundle, Feature
 from panelcast.panel import SALES, SPLIT, Panel
 from panelcast.plans.recipe import ALPHAS, OFFSETS, Recipe
 from panelcast.queries import sql_parts as sql
@@ -132,9 +132,8 @@ WINDOW short AS (ORDER BY store, item, date ROWS 363 PRECEDING),
 
 def table_scope_ewm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixty default exponential means, shifted within a series but smoothed down the whole sorted table."""
-    features = windows.exponential_means("sales", ALPHAS, OFFSETS)
-    table = add_table_scope_features(_log_sales(*read_history_and_horizon(spark, data_dir)), features)
-    return table.select(*SALES.row_key, F.array(*windows.names(features)).alias("ewms"))
+    ewms = Bundle("ewms", windows.exponential_means("sales", ALPHAS, OFFSETS))
+    return add_table_scope_features(_log_sales(*read_history_and_horizon(spark, data_dir)), [ewms]).drop("sales")
 
 
 # At these alphas, the values before the latest 48 weigh less than 1e-14 together.
@@ -229,7 +228,7 @@ def matrix_sql(series: str, tag: str) -> str:
 
 def validation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table for validation: the holdout's sales are hidden before any feature is made."""
-    return _validation_table(spark, data_dir).select(*SALES.row_key, SPLIT, "label", *NOISELESS.packed())
+    return NOISELESS.build_packed(_validation_days(spark, data_dir)).drop("sales")
 
 
 VALIDATION_MATRIX_SQL = matrix_sql(
@@ -244,8 +243,8 @@ VALIDATION_MATRIX_SQL = matrix_sql(
 
 def forecast_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table for the final fit and forecast: all history and the horizon, with nothing hidden."""
-    table = NOISELESS.build(daily.log_days(*read_history_and_horizon(spark, data_dir)).drop("actual"))
-    return table.select(*SALES.row_key, "id", "label", *NOISELESS.packed())
+    days = daily.log_days(*read_history_and_horizon(spark, data_dir)).drop("actual")
+    return NOISELESS.build_packed(days).drop("sales")
 
 
 FORECAST_MATRIX_SQL = matrix_sql(f"{sql.days(sql.COMBINED)}, series AS (SELECT *, y AS label FROM days)", tag="id")
@@ -253,7 +252,7 @@ FORECAST_MATRIX_SQL = matrix_sql(f"{sql.days(sql.COMBINED)}, series AS (SELECT *
 
 def feature_profile_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each window feature on training and holdout rows: warm-up nulls, drift and fit to the target."""
-    return profile_features(_validation_table(spark, data_dir), windows.names(NOISELESS.window_features))
+    return profile_features(NOISELESS.build_packed(_validation_days(spark, data_dir)), NOISELESS.bundles)
 
 
 FEATURE_PROFILE_SQL = f"""
@@ -275,5 +274,6 @@ def _of_log_sales(features: Sequence[Feature], history: DataFrame, horizon: Data
     return windows.add_features(_log_sales(history, horizon), features).drop("sales")
 
 
-def _validation_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return NOISELESS.build(daily.hide_holdout(daily.log_days(read_history(spark, data_dir))).drop("actual"))
+def _validation_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    days = daily.hide_holdout(daily.log_days(read_history(spark, data_dir)))
+    return days.select(*SALES.row_key, "sales", SPLIT, "label")

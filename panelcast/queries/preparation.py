@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.dates import calendar_columns
 from panelcast.operators import daily, ordering, windows
-from panelcast.panel import SALES, SPLIT
+from panelcast.panel import SALES, SPLIT, Holdout
 from panelcast.plans.forecast import StagedForecast
 from panelcast.queries import sql_parts as sql
+from panelcast.sources.csv_files import write_csv
 from panelcast.sources.scratch import new_folder, store
+from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import read_history, read_history_and_horizon
 
 _ORDER = ("store", "item", "date", "sales", "id")
@@ -33,6 +38,48 @@ SELECT date, store, item, {sql.LOG_SALES} AS sales, {sql.SPLIT_LABEL} AS train_o
 FROM {sql.COMBINED}"""
 
 
+def csv_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Export the history as CSV with one row for each series and day, and return it as read back."""
+    days = daily.daily_rows(read_history(spark, data_dir))
+    return write_csv(days, f"{work_dir or new_folder(spark, 'export')}/days.csv")
+
+
+def stage_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the history's daily rows for later jobs, or reuse them if they are complete in `work_dir`."""
+    table = StoredTable(spark, f"{work_dir or new_folder(spark, 'tables')}/days", SALES.row_key)
+    if not table.exists():
+        table.create(daily.daily_rows(read_history(spark, data_dir)))
+    return table.read()
+
+
+DAILY_ROWS_SQL = f"WITH {sql.days()} SELECT store, item, date, sales FROM days"
+
+
+def time_split(spark: SparkSession, data_dir: str, holdout: Holdout = Holdout()) -> DataFrame:
+    """Every history and horizon row, labelled `train`, `val`, `no_train` or `test`."""
+    return daily.label_splits(daily.combine(*read_history_and_horizon(spark, data_dir)), holdout)
+
+
+LABELLED_SPLITS_SQL = f"SELECT * REPLACE ({sql.SPLIT_LABEL} AS train_or_test) FROM {sql.COMBINED}"
+
+
+def split_filter(spark: SparkSession, data_dir: str, splits: Sequence[str] = ("train", "val")) -> DataFrame:
+    """The rows of the named splits; by default those that validation uses."""
+    return daily.in_splits(time_split(spark, data_dir), *splits)
+
+
+VALIDATION_SPLITS_SQL = f"FROM ({LABELLED_SPLITS_SQL}) WHERE train_or_test IN ('train', 'val')"
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A date table: the eight calendar features of every day in the history or the horizon."""
+    days = daily.combine(*read_history_and_horizon(spark, data_dir)).select("date").dropna().distinct()
+    return days.withColumns(calendar_columns("date"))
+
+
+DATE_TABLE_SQL = f"SELECT DISTINCT date, {sql.calendar()} FROM {sql.COMBINED} WHERE date IS NOT NULL"
+
+
 def mask_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rows as validation sees them: log sales blanked in the holdout, and kept as `label`."""
     hidden = daily.hide_holdout(daily.log_days(read_history(spark, data_dir)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.values import finite
 from panelcast.operators import daily, distributions, statistics
+from panelcast.operators.ordering import top_rows
 from panelcast.panel import SALES, Holdout
 from panelcast.queries import sql_parts as sql
 from panelcast.sources.tables import read_history, read_history_and_horizon
@@ -72,10 +73,8 @@ FROM ranked GROUP BY ALL"""
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' total sales as a percentage of the chain's, its store's and its item's."""
-    days = daily.daily_rows(read_history(spark, data_dir))
-    totals = days.groupBy(*SALES.keys).agg(F.coalesce(F.sum("sales"), F.lit(0.0)).alias("total"))
     groups = {"pct_of_all": [], "pct_of_store": ["store"], "pct_of_item": ["item"]}
-    return statistics.add_shares(totals, "total", groups)
+    return statistics.add_shares(_series_totals(spark, data_dir), "total", groups)
 
 
 SHARES_SQL = f"""
@@ -86,6 +85,17 @@ SELECT *, 100 * total / nullif(sum(total) OVER (), 0) AS pct_of_all,
 FROM (SELECT store, item, coalesce(sum(sales), 0) AS total FROM days GROUP BY ALL)"""
 
 
+def top_k(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
+    """The series that have sold the most units."""
+    return top_rows(_series_totals(spark, data_dir), [F.desc("total"), *SALES.keys], count, "place")
+
+
+BEST_SELLERS_SQL = f"""
+WITH {sql.days()}
+SELECT (row_number() OVER (ORDER BY total DESC, store, item))::INT AS place, *
+FROM (SELECT store, item, coalesce(sum(sales), 0) AS total FROM days GROUP BY ALL) QUALIFY place <= 25"""
+
+
 def approx_group_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail quantiles of sales for each store and calendar month."""
     rows = _with_month(read_history(spark, data_dir).dropna(subset=["store", "date"]))
@@ -99,5 +109,10 @@ def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.approximate_distinct_by_period(selling, "date", counts)
 
 
+def _series_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    days = daily.daily_rows(read_history(spark, data_dir))
+    return days.groupBy(*SALES.keys).agg(F.coalesce(F.sum("sales"), F.lit(0.0)).alias("total"))
+
+
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", F.month("date"))

@@ -14,13 +14,29 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.values import to_units
 from panelcast.operators.daily import log_days
-from panelcast.panel import SALES, Holdout
+from panelcast.panel import SALES, SPLIT, Holdout
 from panelcast.plans import experiments, forecast
-from panelcast.plans.training import Model, Settings, validate
+from panelcast.plans.training import Model, ModelData, Settings, validate
 from panelcast.sources.scratch import new_folder
 from panelcast.sources.tables import read_history, read_history_and_horizon
 
-QUICK = 20
+QUICK = 10
+# Curves and comparisons need a few more trees to show a difference.
+COMPARED = 20
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled validation rows for a learner of your own: the numeric `features`, and the `active` indicators."""
+    data = ModelData.for_validation(_days(spark, data_dir), Settings())
+    encoded = data.vocabulary.encode_sparse(data.labelled())
+    return encoded.select(*SALES.row_key, SPLIT, "label", F.array(*data.recipe.numeric).alias("features"), "active")
+
+
+def gbt_fit(spark: SparkSession, data_dir: str, rounds: int = QUICK) -> DataFrame:
+    """Fit a set number of trees to all history, and list their nodes."""
+    settings = Settings().with_rounds(rounds)
+    with ModelData.prepare(_days(spark, data_dir), settings.recipe).trainer() as fit:
+        return fit(settings.boosting).to_table(spark)
 
 
 def train_and_validate(
@@ -54,7 +70,7 @@ def forecast_without_stages(
     return exported.join(encoded.select("id", (F.size("active") == len(SALES.keys)).alias("has_indicators")), "id")
 
 
-def learning_curve(spark: SparkSession, data_dir: str, rounds: int = QUICK) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, rounds: int = COMPARED) -> DataFrame:
     """The training and the holdout error after every tree."""
     return experiments.error_curves(_days(spark, data_dir), Settings().with_rounds(rounds))
 
@@ -81,7 +97,7 @@ def model_roundtrip(
 
 
 def tune_boosted_trees(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int = QUICK
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int = COMPARED
 ) -> DataFrame:
     """Compare two depths and two learning rates on the holdout, and save the best model."""
     settings = Settings().with_rounds(rounds)
@@ -104,7 +120,7 @@ def backtest_boosted_trees(spark: SparkSession, data_dir: str, rounds: int = QUI
     return experiments.backtest(_days(spark, data_dir), Settings().with_rounds(rounds), folds)
 
 
-def feature_family_ablation(spark: SparkSession, data_dir: str, rounds: int = QUICK) -> DataFrame:
+def feature_family_ablation(spark: SparkSession, data_dir: str, rounds: int = COMPARED) -> DataFrame:
     """What the noise, the exponential means, rolling medians and monthwise statistics are each worth."""
     settings = Settings().with_rounds(rounds)
     variants = {

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.exists(location)
 
 
@@ -22,14 +22,14 @@ def require(spark: SparkSession, *paths: str) -> None:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder doesn't exist."""
-    system, location = locate(spark, folder)
+    system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -39,10 +39,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that readers see either whole or not at all."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}")
+    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -52,7 +52,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds the path, and the path as Hadoop names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

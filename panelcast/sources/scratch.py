@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.sources import files
-
 SETTING = "spark.checkpoint.dir"
 
 
@@ -61,21 +59,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Write the rows to a new shared folder for the length of a block, and read them back in `spark`.
-
-    Unlike cached rows they are never computed twice, and joins with them are planned by their real size.
-    """
-    folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
-    try:
-        yield spark.read.schema(rows.schema).parquet(folder)
-    finally:
-        system, location = files.locate(spark, folder)
-        system.delete(location, True)
-
-
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table, and return them as read back."""
     rows.write.parquet(path)

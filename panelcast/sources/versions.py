@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 from panelcast.sources import files
 
 MARKER = "_COMPLETE.json"
+# Folders are named like partitions, so that Spark can read several at once and tell them apart.
+VERSION = "version"
 
 Notes = dict[str, Any]
 
@@ -41,22 +43,22 @@ class Versions:
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
         for number in sorted(self._attempts(), reverse=True):
-            marker = f"{self._folder(number)}/{MARKER}"
+            marker = f"{self.folder(number)}/{MARKER}"
             if files.exists(self.spark, marker):
-                return Version(number, self._folder(number), json.loads(files.read_text(self.spark, marker)))
+                return Version(number, self.folder(number), json.loads(files.read_text(self.spark, marker)))
         return None
 
     def publish(self, write: Callable[[str], Notes]) -> Version:
         """Let `write` fill a new folder, then mark that as complete with the notes that `write` returns."""
         number = max(self._attempts(), default=0) + 1
-        folder = self._folder(number)
+        folder = self.folder(number)
         notes = write(folder)
         files.create_text(self.spark, f"{folder}/{MARKER}", json.dumps(notes))
         return Version(number, folder, notes)
 
+    def folder(self, number: int) -> str:
+        return f"{self.path}/{VERSION}={number}"
+
     def _attempts(self) -> list[int]:
         names = files.children(self.spark, self.path)
-        return [int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6,}", name)]
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/v{number:06d}"
+        return [int(match[1]) for name in names if (match := re.fullmatch(f"{VERSION}=([0-9]+)", name))]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.sources.raw_lines import bad_lines, file_accounts, good_rows, parse_lines
-from panelcast.sources.stored_table import StoredTable, hash_buckets
+from panelcast.sources.stored_table import StoredTable
 from panelcast.streaming.job import UNTIL_CAUGHT_UP, StreamJob, Trigger
 
 
@@ -16,15 +16,15 @@ class FileIngest(StreamJob):
     Spark's file sink makes the appends happen exactly once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 4) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.accounts = StoredTable(spark, f"{folder}/accounts", hash_buckets(["file_name"], buckets))
+        self.accounts = StoredTable(spark, f"{folder}/accounts", ["file_name"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return file_accounts(parse_lines(stream))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.accounts.replace(batch.select("file_name"), batch)
+        self.accounts.upsert(batch)
 
     def read(self) -> DataFrame:
         return self.accounts.read()

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.sources.scratch import staged
-
 Trigger = Mapping[str, Any]
 
 # Work off what has arrived, then stop. Use {"processingTime": "1 minute"} to keep running.
@@ -36,11 +34,7 @@ class StreamJob:
         raise NotImplementedError
 
     def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            with staged(batch, self.spark) as rows:
-                self.apply(rows, batch_id)
-
-        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(handle)
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.apply)
         return [writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")]
 
     def catch_up(self, stream: DataFrame) -> None:

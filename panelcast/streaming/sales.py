@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import calendar_columns, month_number, week_start
+from panelcast.functions.dates import calendar_columns, week_start
 from panelcast.functions.metrics import MAE, SMAPE
 from panelcast.functions.values import to_log
 from panelcast.operators.accuracy import daily_forecasts, score
-from panelcast.operators.reports import standing, winning_reports
+from panelcast.operators.reports import winning_reports
 from panelcast.panel import SALES
-from panelcast.sources.stored_table import StoredTable, hash_buckets
+from panelcast.sources.stored_table import StoredTable
 from panelcast.streaming.job import StreamJob
 
 
@@ -27,27 +27,27 @@ class LatestSales(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.days = StoredTable(spark, f"{folder}/days", month_number("date"))
+        self.days = StoredTable(spark, f"{folder}/days", SALES.row_key)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return winning_reports(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = standing(batch).withColumns({"log_sales": to_log("sales"), **calendar_columns("date")})
-        self.days.replace(batch.select(*SALES.row_key), rows)
+        rows = batch.withColumns({"log_sales": to_log("sales"), **calendar_columns("date")})
+        self.days.upsert(rows, deleted="withdrawn")
 
     def read(self) -> DataFrame:
         return self.days.read()
 
 
 class GroupSummary(StreamJob):
-    """A summary of each `group` of the days that stand. Days and summaries are partitioned alike."""
+    """A summary of each `group` of the days that stand."""
 
-    def __init__(self, spark: SparkSession, folder: str, group: Sequence[str], partition: Column) -> None:
+    def __init__(self, spark: SparkSession, folder: str, group: Sequence[str]) -> None:
         super().__init__(spark, folder)
         self.group = list(group)
-        self.days = StoredTable(spark, f"{folder}/days", partition)
-        self.summaries = StoredTable(spark, f"{folder}/summaries", partition)
+        self.days = StoredTable(spark, f"{folder}/days", SALES.row_key)
+        self.summaries = StoredTable(spark, f"{folder}/summaries", group)
 
     def summarise(self, days: DataFrame) -> DataFrame:
         """The summary rows of whole groups of days."""
@@ -57,11 +57,8 @@ class GroupSummary(StreamJob):
         return winning_reports(stream).withColumn("week_start", week_start("date")).drop("report_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        partitions = self.days.partitions_of(batch)
-        self.days.replace(batch.select(*SALES.row_key), standing(batch), partitions)
-        groups = batch.select(*self.group)
-        days = self.days.read(partitions).join(groups, self.group, "left_semi")
-        self.summaries.replace(groups, self.summarise(days), partitions)
+        groups = self.days.upsert(batch, deleted="withdrawn").select(*self.group).distinct()
+        self.summaries.replace(groups, self.summarise(self.days.read().join(groups, self.group, "left_semi")))
 
     def read(self) -> DataFrame:
         return self.summaries.read()
@@ -71,7 +68,7 @@ class WeeklyTotals(GroupSummary):
     """Each store's sales in each week, Monday to Sunday."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, ["store", "week_start"], month_number("week_start"))
+        super().__init__(spark, folder, ["store", "week_start"])
 
     def summarise(self, days: DataFrame) -> DataFrame:
         return (
@@ -89,7 +86,7 @@ class WeeklyAccuracy(GroupSummary):
     """The error of each source's forecasts in each week."""
 
     def __init__(self, spark: SparkSession, folder: str, forecasts: DataFrame) -> None:
-        super().__init__(spark, folder, ["week_start"], month_number("week_start"))
+        super().__init__(spark, folder, ["week_start"])
         self.forecasts = forecasts
 
     def summarise(self, days: DataFrame) -> DataFrame:
@@ -102,10 +99,8 @@ class WeeklyAccuracy(GroupSummary):
 class SeriesLevels(GroupSummary):
     """Each series' exponentially weighted mean and rolling mean of log sales, as of its latest day."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, alpha: float = 0.9, window: int = 91, buckets: int = 8
-    ) -> None:
-        super().__init__(spark, folder, SALES.keys, hash_buckets(SALES.keys, buckets))
+    def __init__(self, spark: SparkSession, folder: str, alpha: float = 0.9, window: int = 91) -> None:
+        super().__init__(spark, folder, SALES.keys)
         self.alpha, self.window = alpha, window
 
     def summarise(self, days: DataFrame) -> DataFrame:

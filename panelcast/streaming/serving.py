@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.functions.dates import month_number
 from panelcast.plans.scoring import StoredModel
 from panelcast.sources.stored_table import StoredTable
 from panelcast.streaming.job import StreamJob
@@ -16,11 +15,11 @@ class RequestScorer(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: StoredModel, history: DataFrame) -> None:
         super().__init__(spark, folder)
         self.model, self.history = model, history
-        self.forecasts = StoredTable(spark, f"{folder}/forecasts", month_number(model.panel.time))
+        self.forecasts = StoredTable(spark, f"{folder}/forecasts", ["id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        panel, rows = self.model.panel, self.model.request_rows(batch, self.history)
-        self.forecasts.append_once(rows.select("id", panel.time, self.model.in_units().alias(panel.target)), batch_id)
+        rows = self.model.request_rows(batch, self.history)
+        self.forecasts.append_once(rows.select("id", self.model.in_units().alias(self.model.panel.target)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.forecasts.read().drop(self.model.panel.time)
+        return self.forecasts.read()

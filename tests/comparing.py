@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with what DuckDB gives for the same tables."""
+"""Comparing DataFrames with each other, with plain values, and with what DuckDB gives."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,6 +22,18 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def to_pandas(rows: DataFrame, *order: str) -> pd.DataFrame:
+    """The rows, sorted by the given columns."""
+    table = rows.toArrow()
+    ordered = table.sort_by([(name, "ascending") for name in order]) if order else table
+    return ordered.to_pandas(date_as_object=False)
+
+
+def assert_close(actual, expected, tolerance: float = TOLERANCE) -> None:
+    """Equal to within the tolerance, with None and NaN alike."""
+    np.testing.assert_allclose(np.array(actual, float), np.array(expected, float), rtol=tolerance, atol=tolerance)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The two have the same columns, types and rows, in any order, with doubles equal to within the tolerance."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
