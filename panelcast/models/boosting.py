@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -14,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.ensemble import Ensemble, Node
-from panelcast.models.grouped import fit_per_group
+from panelcast.models.grouped import GroupedTrainer
 from panelcast.models.settings import Boosting
 from panelcast.operators.encoding import Vocabulary
 from panelcast.panel import SALES, Panel
@@ -33,54 +31,50 @@ Fit = Callable[[Boosting], Ensemble]
 Slot = tuple[str, int | None]
 
 
-@contextmanager
 def trainer(
     rows: DataFrame,
     numeric: Sequence[str],
     vocabulary: Vocabulary,
     panel: Panel = SALES,
     max_dense: int = MAX_DENSE_INDICATORS,
-) -> Iterator[Fit]:
-    """Prepare the rows once, and give a function that fits their `label` under any settings.
+) -> Fit:
+    """Prepare the rows once, and return a function that fits their `label` under any settings.
 
-    The features are the `numeric` columns, which may be null, and the vocabulary's indicators.
+    The features are the vocabulary's indicators and the array `numeric`, whose values have the given names
+    and may be null.
     """
     if vocabulary.width > max_dense:
-        fit = partial(fit_per_group, rows.withColumn("_all", F.lit(0)), "_all", numeric, vocabulary.columns)
-        yield lambda settings: Ensemble.from_table(fit(settings, panel=panel).select(F.inline("nodes")))
-        return
+        whole = GroupedTrainer(rows.withColumn("_all", F.lit(0)), "_all", numeric, vocabulary.columns, panel)
+        return lambda settings: Ensemble.from_table(whole.fit(settings).select(F.inline("nodes")))
     indicators = [(level.column_name, level.level) for level in vocabulary.indicators()]
+    # MLlib reads its input several times, and would ship the whole feature plan with each of its many jobs.
+    vectors = scratch.checkpoint(assemble(rows, len(numeric), indicators).select("label", "features"))
+    if vectors.isEmpty():
+        log.warning("there are no labelled rows to learn from; the model will predict no sales")
+        return lambda settings: Ensemble([])
     slots = [*((name, None) for name in numeric), *indicators]
-    # Boosting runs several jobs per tree. Without the checkpoint, each would ship the whole feature plan.
-    with scratch.cached(scratch.checkpoint(assemble(rows, numeric, indicators).select("label", "features"))) as vectors:
-        if vectors.count():
-            yield lambda settings: to_ensemble(rows.sparkSession, fit_regressor(vectors, settings), slots)
-        else:
-            log.warning("there are no labelled rows to learn from; the model will predict no sales")
-            yield lambda settings: Ensemble([])
-
-
-def assemble(rows: DataFrame, numeric: Sequence[str], indicators: Sequence[Slot]) -> DataFrame:
-    """Add the vector `features`: the numeric columns, then an indicator for each (column, level)."""
-    levels: dict[str, list] = {}
+    return lambda settings: to_ensemble(rows.sparkSession, fit_regressor(vectors, settings), slots)
+
+
+def assemble(rows: DataFrame, n_numeric: int, indicators: Sequence[Slot]) -> DataFrame:
+    """Add the vector `features`: the array `numeric`, then an indicator for each (column, level)."""
+    levels: dict[str, list[int]] = {}
     for column, level in indicators:
         levels.setdefault(column, []).append(level)
-    # An unseen value gets the index after the last level, which is the one that the encoder drops.
-    indexes = [
-        F.pmod(F.coalesce(F.array_position(F.lit(seen), F.col(column)), F.lit(0)) - 1, F.lit(len(seen) + 1)).alias(
-            f"_{column}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": len(seen) + 1}}
-        )
-        for column, seen in levels.items()
-    ]
-    filled = F.array(*[F.expr(f"coalesce(double(`{name}`), {_MISSING}D)") for name in numeric])
-    encoded = rows.select("*", array_to_vector(filled).alias("_numeric"), *indexes)
+    filled = array_to_vector(F.transform("numeric", lambda value: F.coalesce(value, F.lit(_MISSING))))
+    parts = [filled.alias("_numeric", metadata={"ml_attr": {"num_attrs": n_numeric}})]
+    for column, seen in levels.items():
+        # An unseen value gets the index after the last level, which is the one that the encoder drops.
+        place = F.expr(f"nullif(array_position(array({', '.join(f'{level:d}L' for level in seen)}), `{column}`), 0)")
+        index = F.coalesce(place - 1, F.lit(len(seen)))
+        parts.append(index.alias(f"_{column}", metadata={"ml_attr": {"type": "nominal", "num_vals": len(seen) + 1}}))
+    encoded = rows.select("*", *parts)
     one_hot = [f"_{column}_indicators" for column in levels]
     if levels:
-        encoder = OneHotEncoder(inputCols=[f"_{column}_index" for column in levels], outputCols=one_hot)
+        encoder = OneHotEncoder(inputCols=[f"_{column}" for column in levels], outputCols=one_hot)
         encoded = encoder.fit(encoded).transform(encoded)
-    sized = encoded.withMetadata("_numeric", {"ml_attr": {"num_attrs": len(numeric)}})
     assembler = VectorAssembler(inputCols=["_numeric", *one_hot], outputCol="features")
-    return assembler.transform(sized).select(*rows.columns, "features")
+    return assembler.transform(encoded).select(*rows.columns, "features")
 
 
 def fit_regressor(vectors: DataFrame, settings: Boosting) -> GBTRegressionModel:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -14,11 +16,30 @@ from panelcast.sources.scratch import checkpoint, small_table
 MAX_MEMBERS = 10_000_000
 
 
-def fit_effects(observations: DataFrame, penalty: float = 1.0, panel: Panel = SALES) -> DataFrame:
-    """One row for each key column (`kind`) and value of it (`member`), with `n_series` and its `factor`.
+@dataclass(frozen=True)
+class Effects:
+    """The `mean` level of all series, and `factors`: a row for each key column (`kind`) and value (`member`)."""
+
+    mean: float
+    factors: DataFrame
+    panel: Panel
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the log-scale level as `prediction`, and the number of the row's members that have a factor."""
+        keys, joined = self.panel.keys, rows
+        for key in keys:
+            own = self.factors.where(F.col("kind") == key)
+            joined = joined.join(own.select(F.col("member").alias(key), F.log("factor").alias(f"_{key}")), key, "left")
+        known = F.array_compact(F.array(*[f"_{key}" for key in keys]))
+        level = F.aggregate(known, F.lit(self.mean), lambda total, effect: total + effect)
+        return joined.select(*rows.columns, F.size(known).alias("n_factors"), level.alias("prediction"))
+
+
+def fit_effects(observations: DataFrame, penalty: float = 1.0, panel: Panel = SALES) -> Effects:
+    """Each member's `factor` and number of series.
 
     A series' level is its mean label. The effects are the ridge regression of the levels, less their mean,
-    on the members' indicators. Multiplying factors estimates a store and item that have never met.
+    on the members' indicators. Multiplying factors estimates a store and an item that have never met.
     """
     members = F.array(*[F.struct(F.lit(key).alias("kind"), F.col(key).alias("member")) for key in panel.keys])
     names = F.array(*[F.concat_ws("=", F.lit(key), key) for key in panel.keys])
@@ -27,7 +48,7 @@ def fit_effects(observations: DataFrame, penalty: float = 1.0, panel: Panel = SA
 
     n_series, mean, deviation = series.agg(F.count("*"), F.avg("level"), F.stddev_samp("level")).first()
     if not deviation:
-        return counts.withColumn("factor", F.lit(1.0))
+        return Effects(mean or 0.0, counts.withColumn("factor", F.lit(1.0)), panel)
     n_members = counts.count()
     if n_members > MAX_MEMBERS:
         raise ValueError(f"{n_members} effects are more than the {MAX_MEMBERS} that one model can hold")
@@ -47,4 +68,4 @@ def fit_effects(observations: DataFrame, penalty: float = 1.0, panel: Panel = SA
     effects = zip(encoder.vocabulary, (deviation * model.coefficients.toArray()).tolist(), strict=True)
     lookup = small_table(series.sparkSession, effects, "name string, effect double")
     named = counts.withColumn("name", F.concat_ws("=", "kind", "member"))
-    return named.join(lookup, "name").select(*counts.columns, F.exp("effect").alias("factor"))
+    return Effects(mean, named.join(lookup, "name").select(*counts.columns, F.exp("effect").alias("factor")), panel)

@@ -20,12 +20,15 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.dates import CALENDAR
 from panelcast.models.ensemble import NODE_SCHEMA, Ensemble, Node, to_columns
-from panelcast.models.histograms import BINS, Block, Layout, deepen
+from panelcast.models.histograms import Block, Layout, deepen
 from panelcast.models.settings import Boosting
+from panelcast.operators.ordering import spread
 from panelcast.panel import SALES, Panel
-from panelcast.sources.scratch import cached, checkpoint
+from panelcast.sources.scratch import checkpoint, new_folder, store
 
+# The most rows in a block. A larger group is cut finer, to give every core a share of each pass.
 BLOCK_ROWS = 500_000
+_CUTS_PER_BLOCK = 4
 
 # Bins are fixed, so that no group's data can affect another's model. Those of features on the log scale
 # are 6% wide and reach to a million units a day. Each grid is a start and a step.
@@ -34,47 +37,90 @@ _CALENDAR_GRIDS = {**dict.fromkeys(CALENDAR, (0.0, 1.0)), "dayofyear": (0.0, 2.0
 
 # After this many trees the blocks are stored with their new errors, so that passes don't grow slower.
 _TREES_PER_LEG = 25
-_MAX_BROADCAST_NODES = 1_000_000
+_MAX_BROADCAST_ROWS = 1_000_000
 
-_MODEL_SCHEMA = f"group bigint, nodes array<struct<{NODE_SCHEMA}>>"
-_BLOCK_SCHEMA = "group bigint, block bigint, blocks bigint, bins binary, levels binary, errors binary"
+_NODES_TYPE = f"array<struct<{NODE_SCHEMA}>>"
+_MODEL_SCHEMA = f"group bigint, nodes {_NODES_TYPE}"
+_BLOCK_SCHEMA = "group bigint, block bigint, bins binary, levels binary, errors binary"
 _CELL_SCHEMA = "group bigint, node bigint, column bigint, value bigint, n bigint, error double"
 
 
-def fit_per_group(
-    rows: DataFrame,
-    by: str,
-    numeric: Sequence[str],
-    categorical: Sequence[str],
-    settings: Boosting,
-    block_rows: int = BLOCK_ROWS,
-    panel: Panel = SALES,
-) -> DataFrame:
-    """One row for each value of `by`: `n_train`, and the `nodes` of the trees fitted to its `label`.
+class GroupedTrainer:
+    """Rows packed into blocks, ready to fit their `label` for each value of the column `by`.
 
-    `by` and the `categorical` columns hold whole numbers. Each of their levels acts as an indicator.
+    The features are the array `numeric`, whose values have the given names, and an indicator for each
+    level of the `categorical` columns. Those columns and `by` hold whole numbers.
     """
-    layout = Layout({name: _CALENDAR_GRIDS.get(name, _LOG_GRID) for name in numeric}, tuple(categorical))
-    binned = checkpoint(
-        rows.select(
-            *_placement(by, panel),
-            F.array(*[_bin(name, *grid) for name, grid in layout.grids.items()]).alias("bins"),
-            F.array(*categorical).cast("array<bigint>").alias("levels"),
-            "label",
-        )
-    )
-    sizes = checkpoint(_sizes(binned, block_rows))
-    placed = _into_blocks(binned, sizes)
 
-    def blocks(wanted: Column) -> DataFrame:
-        return placed.where(wanted).groupBy("group", "block").applyInArrow(_pack, _BLOCK_SCHEMA)
+    def __init__(
+        self,
+        rows: DataFrame,
+        by: str,
+        numeric: Sequence[str],
+        categorical: Sequence[str],
+        panel: Panel = SALES,
+        block_rows: int = BLOCK_ROWS,
+    ) -> None:
+        self.layout = Layout({name: _CALENDAR_GRIDS.get(name, _LOG_GRID) for name in numeric}, tuple(categorical))
+        bins, levels = _bins(self.layout), F.array(*categorical).cast("array<bigint>")
+        binned = checkpoint(rows.select(*_placement(by, panel), bins.alias("bins"), levels.alias("levels"), "label"))
+        self.sizes = _sizes(binned, block_rows)
+        self.large = self.sizes.where(F.col("blocks") > 1)
+        self.n_large = self.large.count()
+        placed = _into_blocks(binned, self.large, self.n_large)
+        self.lone_blocks, self.shared_blocks = (
+            spread(placed.where(wanted), "group", "block").groupBy("group", "block").applyInArrow(_pack, _BLOCK_SCHEMA)
+            for wanted in (F.col("blocks") == 1, F.col("blocks") > 1)
+        )
 
-    is_large = F.col("blocks") > 1
-    models = [_fit_alone(blocks(~is_large), layout, settings)]
-    if n_large := sizes.where(is_large).count():
-        models.extend(_fit_together(blocks(is_large), sizes.where(is_large), n_large, layout, settings))
-    nodes = reduce(DataFrame.union, models).groupBy("group").agg(F.flatten(F.collect_list("nodes")).alias("nodes"))
-    return sizes.join(nodes, "group").select(F.col("group").alias(by), F.col("size").alias("n_train"), "nodes")
+    def fit(self, settings: Boosting) -> DataFrame:
+        """One row for each `group`, with its number of rows `n_train` and the `nodes` of its trees."""
+        parts = [self._fit_alone(settings), *(self._fit_together(settings) if self.n_large else [])]
+        nodes = reduce(DataFrame.union, parts).groupBy("group").agg(F.flatten(F.collect_list("nodes")).alias("nodes"))
+        return self.sizes.join(nodes, "group").select("group", F.col("size").alias("n_train"), "nodes")
+
+    def _fit_alone(self, settings: Boosting) -> DataFrame:
+        layout, schema = self.layout, to_arrow_schema(StructType.fromDDL(_MODEL_SCHEMA))
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for record, block in _unpack(batches, layout):
+                nodes = []
+                for number in range(1, settings.rounds + 1):
+                    tree = {}
+                    for _ in range(settings.depth):
+                        tree = deepen(tree, number, block.histogram(tree, number, settings), layout, settings)
+                    block.subtract(tree)
+                    nodes.extend(tree.values())
+                yield pa.record_batch([record["group"], [nodes]], schema)
+
+        return self.lone_blocks.mapInArrow(fit, _MODEL_SCHEMA)
+
+    def _fit_together(self, settings: Boosting) -> Iterator[DataFrame]:
+        """The large groups' trees, one table for each leg."""
+        layout, blocks = self.layout, self.shared_blocks
+        most_nodes = self.n_large * _TREES_PER_LEG * 2 ** (settings.depth + 1)
+
+        def with_models(blocks: DataFrame, models: DataFrame) -> DataFrame:
+            if most_nodes <= _MAX_BROADCAST_ROWS:
+                return blocks.join(F.broadcast(models), "group")
+            return blocks.join(_for_each_block(models, self.large), ["group", "block"])
+
+        def subtract_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for record, block in _unpack(batches, layout):
+                for tree in _ensemble(record["nodes"][0]).trees.values():
+                    block.subtract(tree)
+                yield record.drop_columns(["errors", "nodes"]).append_column("errors", [block.errors.tobytes()])
+
+        for first in range(1, settings.rounds + 1, _TREES_PER_LEG):
+            blocks = checkpoint(blocks)
+            models = self.large.select("group", F.array().cast(_NODES_TYPE).alias("nodes"))
+            for number in range(first, min(first + _TREES_PER_LEG, settings.rounds + 1)):
+                for _ in range(settings.depth):
+                    grown = _add_level(with_models(blocks, models), models, number, layout, settings)
+                    # A checkpoint would keep the optimizer's size estimate, which squares with every pass.
+                    models = store(grown, new_folder(blocks.sparkSession, "trees"))
+            yield models
+            blocks = with_models(blocks, models).mapInArrow(subtract_trees, _BLOCK_SCHEMA)
 
 
 def predict_per_group(
@@ -83,13 +129,13 @@ def predict_per_group(
     by: str,
     features: Sequence[str],
     carry: Sequence[str],
-    block_rows: int = BLOCK_ROWS // 10,
     panel: Panel = SALES,
+    block_rows: int = BLOCK_ROWS // 5,
 ) -> DataFrame:
     """The columns `carry` of each row, with its group's `n_train` and `prediction`, null without a model."""
     rows = checkpoint(rows.select(*_placement(by, panel), *dict.fromkeys([*carry, *features])))
     sizes = _sizes(rows, block_rows)
-    copies = _for_each_block(models.select(F.col(by).cast("bigint").alias("group"), "n_train", "nodes"), sizes)
+    large = sizes.where(F.col("blocks") > 1)
 
     def predict(block: pa.Table, model: pa.Table) -> pa.Table:
         n_train, prediction = 0, pa.nulls(block.num_rows, pa.float64())
@@ -101,52 +147,9 @@ def predict_per_group(
         return counted.append_column("prediction", prediction)
 
     schema = f"{rows.select(*carry).schema.toNullable().toDDL()}, n_train bigint, prediction double"
-    blocks = _into_blocks(rows, sizes).groupBy("group", "block")
-    return blocks.cogroup(checkpoint(copies).groupBy("group", "block")).applyInArrow(predict, schema)
-
-
-def _fit_alone(blocks: DataFrame, layout: Layout, settings: Boosting) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_MODEL_SCHEMA))
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for record, block in _unpack(batches, layout):
-            nodes = []
-            for number in range(1, settings.rounds + 1):
-                tree = {}
-                for _ in range(settings.depth):
-                    tree = deepen(tree, number, block.histogram(tree, number, settings), layout, settings)
-                block.subtract(tree)
-                nodes.extend(tree.values())
-            yield pa.record_batch([record["group"], [nodes]], schema)
-
-    return blocks.mapInArrow(fit, _MODEL_SCHEMA)
-
-
-def _fit_together(
-    blocks: DataFrame, sizes: DataFrame, n_groups: int, layout: Layout, settings: Boosting
-) -> Iterator[DataFrame]:
-    """The groups' trees, one table for each leg."""
-    few_nodes = n_groups * _TREES_PER_LEG * 2 ** (settings.depth + 1) <= _MAX_BROADCAST_NODES
-
-    def with_models(blocks: DataFrame, models: DataFrame) -> DataFrame:
-        if few_nodes:
-            return blocks.join(F.broadcast(models), "group")
-        return blocks.join(_for_each_block(models, sizes), ["group", "block"])
-
-    def subtract_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for record, block in _unpack(batches, layout):
-            for tree in _ensemble(record["nodes"][0]).trees.values():
-                block.subtract(tree)
-            yield record.drop_columns(["errors", "nodes"]).append_column("errors", [block.errors.tobytes()])
-
-    for first in range(1, settings.rounds + 1, _TREES_PER_LEG):
-        models = sizes.select("group", F.array().cast(f"array<struct<{NODE_SCHEMA}>>").alias("nodes"))
-        with cached(checkpoint(blocks)) as blocks:
-            for number in range(first, min(first + _TREES_PER_LEG, settings.rounds + 1)):
-                for _ in range(settings.depth):
-                    models = checkpoint(_add_level(with_models(blocks, models), models, number, layout, settings))
-        yield models
-        blocks = with_models(blocks, models).mapInArrow(subtract_trees, _BLOCK_SCHEMA)
+    blocks = _into_blocks(rows, large, large.count()).groupBy("group", "block")
+    copies = checkpoint(_for_each_block(models, sizes)).groupBy("group", "block")
+    return blocks.cogroup(copies).applyInArrow(predict, schema)
 
 
 def _add_level(blocks: DataFrame, models: DataFrame, number: int, layout: Layout, settings: Boosting) -> DataFrame:
@@ -180,22 +183,28 @@ def _placement(by: str, panel: Panel) -> list[Column]:
     return [F.col(by).cast("bigint").alias("group"), F.xxhash64(*panel.row_key).alias("bits")]
 
 
-def _bin(name: str, start: float, step: float) -> Column:
-    """The feature's bin, in one signed byte. Missing values fall into the lowest."""
-    number = F.least(F.greatest(F.ceil((F.col(name) - start) / step), F.lit(0)), F.lit(BINS - 1))
-    return (number - BINS // 2).cast("tinyint")
+def _bins(layout: Layout) -> Column:
+    """The array `numeric` as one byte per value."""
+
+    @F.arrow_udf("binary")
+    def to_bytes(numeric: pa.Array) -> pa.Array:
+        bins = layout.bins(numeric.flatten().to_numpy(zero_copy_only=False).reshape(len(numeric), -1))
+        return pa.Array.from_buffers(pa.binary(bins.shape[1]), len(bins), [None, pa.py_buffer(bins)]).cast(pa.binary())
+
+    return to_bytes("numeric")
 
 
 def _sizes(rows: DataFrame, block_rows: int) -> DataFrame:
-    return rows.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.count("*") / block_rows).alias("blocks"))
+    size = F.count("*")
+    blocks = F.when(size <= block_rows, 1).otherwise(F.ceil(size * _CUTS_PER_BLOCK / block_rows))
+    return checkpoint(rows.groupBy("group").agg(size.alias("size"), blocks.alias("blocks")))
 
 
-def _into_blocks(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Give each row its `block`. Only groups of several blocks need looking up, and those are few."""
-    large = sizes.where(F.col("blocks") > 1).select("group", "blocks")
-    if large.count() <= _MAX_BROADCAST_NODES:
-        large = F.broadcast(large)
-    return rows.join(large, "group", "left").fillna({"blocks": 1}).withColumn("block", F.pmod("bits", "blocks"))
+def _into_blocks(rows: DataFrame, large: DataFrame, n_large: int) -> DataFrame:
+    """Give each row its `block`. Only the sizes of the groups of several blocks need looking up."""
+    lookup = large.select("group", "blocks")
+    sized = rows.join(F.broadcast(lookup) if n_large <= _MAX_BROADCAST_ROWS else lookup, "group", "left")
+    return sized.fillna({"blocks": 1}).withColumn("block", F.pmod("bits", "blocks")).drop("bits")
 
 
 def _for_each_block(models: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -205,12 +214,11 @@ def _for_each_block(models: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _pack(rows: pa.Table) -> pa.Table:
     """A block's rows as one record, with the features laid out column by column."""
-    bins, levels = (
-        rows[name].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1).T for name in ("bins", "levels")
-    )
-    packed = {"bins": bins.view(np.uint8) ^ (BINS // 2), "levels": levels, "errors": rows["label"].to_numpy()}
-    place = {name: rows[name][:1] for name in ("group", "block", "blocks")}
-    return pa.table({**place, **{name: [array.tobytes()] for name, array in packed.items()}})
+    bins = np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8)
+    levels = rows["levels"].combine_chunks().flatten().to_numpy()
+    arrays = {"bins": bins, "levels": levels, "errors": rows["label"].to_numpy()}
+    packed = {name: [array.reshape(rows.num_rows, -1).T.tobytes()] for name, array in arrays.items()}
+    return pa.table({"group": rows["group"][:1], "block": rows["block"][:1], **packed})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[tuple[pa.RecordBatch, Block]]:

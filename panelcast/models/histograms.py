@@ -28,6 +28,11 @@ class Layout:
     def names(self) -> list[str]:
         return [*self.grids, *self.categorical]
 
+    def bins(self, values: np.ndarray) -> np.ndarray:
+        """The bins of a matrix with a column for each numeric feature. Missing values fall into the lowest."""
+        starts, steps = np.array(list(self.grids.values())).T
+        return np.fmin(np.fmax(np.ceil((values - starts) / steps), 0), BINS - 1).astype(np.uint8)
+
 
 class Block:
     """A bounded number of one group's rows: an array per feature, and the error that is left to fit."""
@@ -46,9 +51,10 @@ class Block:
         """The sums in each leaf of a growing tree, for the share of the features that this tree may use."""
         order = np.random.default_rng([settings.seed, tree_number]).permutation(len(self.columns))
         leaves, parts = self._leaves(tree), []
+        first_cells = {width: leaves * width for width in {len(values) for values, _ in self.columns}}
         for column in sorted(order[: max(round(len(order) * settings.feature_fraction), 1)]):
             values, codes = self.columns[column]
-            cells = leaves * len(values) + codes
+            cells = first_cells[len(values)] + codes
             counts, errors = np.bincount(cells), np.bincount(cells, self.errors)
             filled = np.flatnonzero(counts)
             nodes, places = np.divmod(filled, len(values))
@@ -87,8 +93,9 @@ def deepen(tree: Tree, tree_number: int, histogram: Histogram, layout: Layout, s
         is_level = column >= len(layout.grids)
         left_n = np.where(is_level, size - n, np.cumsum(n) - earlier_columns * size)
         left_error = np.where(is_level, total - error, np.cumsum(error) - earlier_columns * total)
-        allowed = np.minimum(left_n, size - left_n) >= settings.min_leaf_rows
-        gains = allowed * (left_error - left_n * total / size) ** 2 * size / np.maximum(1.0 * left_n * (size - left_n), 1)
+        allowed, left_share = np.minimum(left_n, size - left_n) >= settings.min_leaf_rows, left_n / size
+        excess = left_error - left_share * total
+        gains = np.divide(excess**2, left_n * (1 - left_share), out=np.zeros(len(n)), where=allowed)
         # Of splits that are equal but for rounding, take the first, whatever order the sums were added in.
         best = np.argmax(gains >= gains.max() * (1 - 1e-9))
         grown[number] = leaf(number, total, size)

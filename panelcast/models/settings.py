@@ -42,7 +42,7 @@ class Boosting:
 
     def budgets(self) -> list[int]:
         """Doubling numbers of trees, up to `rounds`, to fit in turn until one of the fits shows a stall."""
-        budgets = [min(2 * self.patience, self.rounds)]
-        while budgets[-1] < self.rounds:
-            budgets.append(min(2 * budgets[-1], self.rounds))
+        budgets = [self.rounds]
+        while budgets[0] // 2 >= 2 * self.patience:
+            budgets.insert(0, budgets[0] // 2)
         return budgets

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.metrics import BIAS, MAE, MAE_LOG_FROM_UNITS, SMAPE, Metric, mse, smape_term
 from panelcast.functions.noise import row_hash
 from panelcast.operators.daily import daily_rows
-from panelcast.operators.ordering import top_rows
+from panelcast.operators.ordering import spread, top_rows
 from panelcast.operators.statistics import add_shares
 from panelcast.panel import SALES, Holdout, Panel
 from panelcast.sources.scratch import checkpoint
@@ -144,7 +144,7 @@ def bootstrap_smape(
         totals = [random.choice(values, size).sum() for size in draws]
         return pa.table({"source": [source], "draws": [draws], "totals": [totals]})
 
-    drawn = blocks.groupBy("source", "block").applyInArrow(
+    drawn = spread(blocks, "source", "block").groupBy("source", "block").applyInArrow(
         resample, "source string, draws array<bigint>, totals array<double>"
     )
     means = (

@@ -19,17 +19,19 @@ from pyspark.sql import functions as F
 from panelcast.functions.values import finite
 from panelcast.sources.scratch import checkpoint
 
-# Ranking cuts the number line into this many bands for each factor of e, and ranks each in its own window.
-_BANDS = 256
+# Groups with more distinct values than this are ranked in bands of the number line, each in its own window.
+_MAX_WINDOW_ROWS = 1_000_000
+_BANDS_PER_FACTOR_OF_E = 256
 # A frequent value is spelled out again in runs of at most this length.
 _RUN = 100_000
 
 
 @dataclass(frozen=True)
 class Distribution:
-    """A table `counts` that says how often (`n`) each `value` occurs in each `group`."""
+    """A table `counts` of how often (`n`) each `value` occurs in each `group`, in `longest` rows at most."""
 
     counts: DataFrame
+    longest: int
 
     def reduce(self, aggregate: Column) -> DataFrame:
         """Each group's `result` under an aggregate of `value` and `n`."""
@@ -37,25 +39,26 @@ class Distribution:
 
     def reduce_ranked(self, aggregate: Column) -> DataFrame:
         """As `reduce`, with two more columns: how many of the group's values lie `below`, and its `size`."""
-        band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BANDS)
-        banded = self.counts.withColumn("band", band)
-        group = Window.partitionBy("group")
-        bands = banded.groupBy("group", "band").agg(F.sum("n").alias("n"))
-        starts = bands.select(
-            "group",
-            "band",
-            (F.sum("n").over(group.orderBy("band")) - F.col("n")).alias("start"),
-            F.sum("n").over(group).alias("size"),
-        )
-        within = F.sum("n").over(Window.partitionBy("group", "band").orderBy("value")) - F.col("n")
-        ranked = banded.join(starts, ["group", "band"]).withColumn("below", F.col("start") + within)
-        return ranked.groupBy("group").agg(aggregate.alias("result"))
+        return self._ranked().groupBy("group").agg(aggregate.alias("result"))
 
     def relative_to(self, results: DataFrame, value: Column) -> Distribution:
         """The distribution of an expression of `value` and of the group's `result` under another reducer."""
         joined = self.counts.join(results, "group")
         counts = joined.groupBy("group", value.alias("value")).agg(F.sum("n").alias("n"))
-        return Distribution(checkpoint(counts))
+        return Distribution(checkpoint(counts), self.longest)
+
+    def _ranked(self) -> DataFrame:
+        def below(order: str, *within: str) -> Column:
+            return F.sum("n").over(Window.partitionBy("group", *within).orderBy(order)) - F.col("n")
+
+        size = F.sum("n").over(Window.partitionBy("group"))
+        if self.longest <= _MAX_WINDOW_ROWS:
+            return self.counts.withColumns({"below": below("value"), "size": size})
+        band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BANDS_PER_FACTOR_OF_E)
+        banded = self.counts.withColumn("band", band)
+        bands = banded.groupBy("group", "band").agg(F.sum("n").alias("n"))
+        starts = bands.select("group", "band", below("band").alias("start"), size.alias("size"))
+        return banded.join(starts, ["group", "band"]).withColumn("below", F.col("start") + below("value", "band"))
 
 
 Reducer = Callable[[Distribution], DataFrame]
@@ -64,9 +67,9 @@ Reducer = Callable[[Distribution], DataFrame]
 def reduce_groups(rows: DataFrame, by: Sequence[str], target: str, reducers: Mapping[str, Reducer]) -> DataFrame:
     """One row per group with finite values: `n_values`, and a column `{target}_{name}` for each reducer."""
     counts = rows.where(finite(target).isNotNull()).groupBy(*by, target).agg(F.count("*").alias("n"))
-    values = Distribution(
-        checkpoint(counts.select(F.struct(*by).alias("group"), F.col(target).alias("value"), "n"))
-    )
+    counts = checkpoint(counts.select(F.struct(*by).alias("group"), F.col(target).alias("value"), "n"))
+    (longest,) = counts.groupBy("group").count().agg(F.max("count")).first()
+    values = Distribution(counts, longest or 0)
     result = values.reduce(F.sum("n")).withColumnRenamed("result", "n_values")
     for name, reducer in reducers.items():
         result = result.join(reducer(values).withColumnRenamed("result", f"{target}_{name}"), "group", "left")

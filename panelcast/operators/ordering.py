@@ -1,4 +1,4 @@
-"""Sorting, numbering, previewing and sampling rows, without passing a table through one task."""
+"""Spreading, sorting, numbering, previewing and sampling rows, without passing a table through one task."""
 
 from __future__ import annotations
 
@@ -17,6 +17,14 @@ def nulls_last(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in columns]
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Hash the rows over all shuffle partitions, for work that is heavy although its rows are few or narrow.
+
+    Left to itself, Spark merges partitions by their size in bytes.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     """Sort the whole table. Rows that tie, however many, are spread over tasks as they were in the input."""
     return rows.withColumn("_origin", F.spark_partition_id()).sort(*order, "_origin").drop("_origin")

@@ -76,11 +76,14 @@ class Recipe:
     def calendar_parts(self) -> list[str]:
         return [part for part in CALENDAR if part in (*self.calendar, *self.categorical)]
 
+    @property
+    def stats(self) -> list[str]:
+        return [f"{self.panel.target}_{name}" for name in SUMMARY] if self.monthly_stats else []
+
     @property
     def numeric(self) -> list[str]:
         """The features other than indicators. The date, the id, the split and the target are never among them."""
-        stats = [f"{self.panel.target}_{name}" for name in SUMMARY] if self.monthly_stats else []
-        return [*self.calendar, *windows.names(self.window_features), *stats]
+        return [*self.calendar, *self.stats, *windows.names(self.window_features)]
 
     @property
     def inputs(self) -> list[str]:
@@ -99,6 +102,12 @@ class Recipe:
         ]
         return self.build_packed(days, keep).selectExpr("*", *named).drop(*windows.names(self.bundles))
 
+    def build_matrix(self, days: DataFrame, keep: Column | None = None) -> DataFrame:
+        """As `build`, but with all `numeric` features in one array of that name, as the learners take them."""
+        arrays = windows.names(self.bundles)
+        numeric = F.concat(F.array(*self.calendar, *self.stats).cast("array<double>"), *arrays)
+        return self.build_packed(days, keep).withColumn("numeric", numeric).drop(*arrays)
+
     def build_packed(self, days: DataFrame, keep: Column | None = None) -> DataFrame:
         """As `build`, but with each kind of window feature in one array: `lags`, `rmeans`, `rmeds`, `ewms`."""
         panel, bundles = self.panel, self.bundles

@@ -15,6 +15,7 @@ from panelcast.functions.metrics import MAE_LOG, SMAPE_FROM_LOG
 from panelcast.functions.values import to_log, to_units
 from panelcast.models.ensemble import Ensemble, importance
 from panelcast.operators import windows
+from panelcast.operators.daily import daily_rows
 from panelcast.panel import SALES, Holdout, Panel
 
 CALENDAR_PARTS = ("dayofweek", "dayofyear", "month")
@@ -49,7 +50,10 @@ class StoredModel:
         wanted = wanted.withColumn(panel.time, F.date_sub("requested", "offset"))
         # The calendar bounds the distinct days, so they can be broadcast to thin the history before the join.
         wanted_days = F.broadcast(wanted.select(day).distinct())
-        found = history.join(wanted_days, panel.time, "left_semi").join(wanted, panel.row_key)
+        series = requests.select(*panel.keys).distinct()
+        relevant = history.join(wanted_days, panel.time, "left_semi").join(series, series.columns, "left_semi")
+        # Size estimates overlook that each request has become many rows, and would have them broadcast.
+        found = daily_rows(relevant, panel=panel).join(wanted.hint("shuffle_hash"), panel.row_key)
         values = found.select("id", F.col("requested").alias(panel.time), "offset", to_log(panel.target).alias("value"))
         lags = [F.max(F.when(F.col("offset") == lag.shift, F.col("value"))).alias(lag.name) for lag in self.lags]
         return (

@@ -6,7 +6,6 @@ import json
 import logging
 import math
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any
@@ -87,11 +86,12 @@ class ModelData:
 
     def labelled(self, split: str | None = None) -> DataFrame:
         """The feature rows that have a label, of one split or of all."""
-        keep = F.col("label").isNotNull()
-        return self.recipe.build(self.days, keep if split is None else keep & (F.col(SPLIT) == split))
+        return self.recipe.build(self.days, is_labelled(split))
 
-    def trainer(self, split: str | None = None) -> AbstractContextManager[boosting.Fit]:
-        return boosting.trainer(self.labelled(split), self.recipe.numeric, self.vocabulary, self.recipe.panel)
+    def trainer(self, split: str | None = None) -> boosting.Fit:
+        """A function that fits trees to the `labelled` rows."""
+        rows = self.recipe.build_matrix(self.days, is_labelled(split))
+        return boosting.trainer(rows, self.recipe.numeric, self.vocabulary, self.recipe.panel)
 
 
 @dataclass(frozen=True)
@@ -163,6 +163,11 @@ class Validation:
         return {"best_round": self.model.best_round, **self.metrics, "top_features": [row.asDict() for row in top]}
 
 
+def is_labelled(split: str | None = None) -> Column:
+    has_label = F.col("label").isNotNull()
+    return has_label if split is None else has_label & (F.col(SPLIT) == split)
+
+
 def validate(days: DataFrame, settings: Settings = Settings(), metrics: Sequence[Metric] = WATCHED) -> Validation:
     """Fit on the training rows of `log_days`, and choose the number of trees on the holdout.
 
@@ -173,14 +178,14 @@ def validate(days: DataFrame, settings: Settings = Settings(), metrics: Sequence
     holdout = checkpoint(data.labelled("val"))
     names = [metric.name for metric in metrics]
     maximise = [metric.name for metric in metrics if metric.higher_is_better]
-    with data.trainer("train") as fit:
-        for budget in settings.boosting.budgets():
-            ensemble = fit(replace(settings.boosting, rounds=budget))
-            curve = ensemble.curve(holdout, settings.recipe.inputs, metrics, by=[SPLIT])
-            verdict = early_stopping(curve, [SPLIT], names, settings.boosting.patience, maximise).first()
-            log.info("after %d trees: %s", budget, verdict)
-            if verdict is None or verdict.stopped_by != "none":
-                break
+    fit = data.trainer("train")
+    for budget in settings.boosting.budgets():
+        ensemble = fit(replace(settings.boosting, rounds=budget))
+        curve = ensemble.curve(holdout, settings.recipe.inputs, metrics, by=[SPLIT])
+        verdict = early_stopping(curve, [SPLIT], names, settings.boosting.patience, maximise).first()
+        log.info("after %d trees: %s", budget, verdict)
+        if verdict is None or verdict.stopped_by != "none":
+            break
     if verdict is None or verdict.best_iteration is None:
         log.warning("the holdout has nothing to score; keeping all %d trees", budget)
         return Validation(Model(settings, data.vocabulary, ensemble, budget), dict.fromkeys(names), holdout)
@@ -195,6 +200,6 @@ def refit(days: DataFrame, validated: Model, keep_vocabulary: bool = False) -> t
     """
     settings = validated.settings.with_rounds(validated.best_round)
     data = ModelData.prepare(days, settings.recipe, validated.vocabulary if keep_vocabulary else None)
-    with data.trainer() as fit:
-        model = Model(settings, data.vocabulary, fit(settings.boosting), validated.best_round)
+    fit = data.trainer()
+    model = Model(settings, data.vocabulary, fit(settings.boosting), validated.best_round)
     return model, model.forecast(data.days)

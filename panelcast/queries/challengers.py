@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelcast.functions.values import to_units
+from panelcast.functions.values import to_log, to_units
 from panelcast.models import baselines, clusters, effects, regression, smoothing
 from panelcast.operators import daily
+from panelcast.panel import SALES
 from panelcast.plans.recipe import ALPHAS, OFFSETS
 from panelcast.queries import sql_parts as sql
 from panelcast.sources.csv_files import export_forecast
@@ -111,4 +113,13 @@ def seasonal_clusters(spark: SparkSession, data_dir: str, count: int = 4) -> Dat
 
 def store_item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sales factor for each store and each item, to forecast items that a store has never sold."""
-    return effects.fit_effects(daily.observations(read_history(spark, data_dir)))
+    return effects.fit_effects(daily.observations(read_history(spark, data_dir))).factors
+
+
+def cold_start_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the requested series that have no sales yet, from the factors of their store and their item."""
+    history, horizon = read_history_and_horizon(spark, data_dir)
+    selling = history.where(to_log("sales").isNotNull() & F.col("date").isNotNull()).select(*SALES.keys).distinct()
+    new = horizon.join(selling, selling.columns, "left_anti")
+    forecast = effects.fit_effects(daily.observations(history)).predict(new)
+    return forecast.select("id", "n_factors", to_units("prediction").alias("sales"))

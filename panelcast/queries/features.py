@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -250,6 +251,18 @@ def forecast_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 FORECAST_MATRIX_SQL = matrix_sql(f"{sql.days(sql.COMBINED)}, series AS (SELECT *, y AS label FROM days)", tag="id")
 
 
+def table_scope_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`forecast_matrix` with its means smoothed down the whole sorted table, for models tuned on such features."""
+    days = daily.log_days(*read_history_and_horizon(spark, data_dir)).drop("actual")
+    return replace(NOISELESS, scope="table").build_packed(days).drop("sales")
+
+
+TABLE_SCOPE_MATRIX_SQL = f"""
+SELECT matrix.* REPLACE ([sales_rmean_364, sales_rmean_546] AS rmeans, across.ewms AS ewms)
+FROM ({FORECAST_MATRIX_SQL}) matrix JOIN ({TABLE_SCOPE_ROLLING_SQL}) USING (store, item, date)
+JOIN ({TABLE_SCOPE_EWM_SQL}) across USING (store, item, date)"""
+
+
 def feature_profile_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each window feature on training and holdout rows: warm-up nulls, drift and fit to the target."""
     return profile_features(NOISELESS.build_packed(_validation_days(spark, data_dir)), NOISELESS.bundles)

@@ -54,7 +54,8 @@ bests AS (
     FROM (SELECT run_id, iteration, unnest(['mae', 'smape']) AS metric, unnest([mae, smape]) AS loss FROM logs)),
 stops AS (
     SELECT *, iteration::BIGINT - best >= 200 IS TRUE AS stalled FROM bests
-    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY stalled DESC, if(stalled, 1, -1) * iteration::BIGINT, metric) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id ORDER BY stalled DESC, if(stalled, 1, -1) * iteration::BIGINT, metric) = 1)
 SELECT s.run_id, if(stalled, metric, 'none') AS stopped_by, s.iteration AS stop_iteration, best AS best_iteration,
        mae, smape
 FROM stops s LEFT JOIN logs ON logs.run_id = s.run_id AND logs.iteration = best"""

@@ -16,7 +16,7 @@ from panelcast.functions.values import to_units
 from panelcast.operators.daily import log_days
 from panelcast.panel import SALES, SPLIT, Holdout
 from panelcast.plans import experiments, forecast
-from panelcast.plans.training import Model, ModelData, Settings, validate
+from panelcast.plans.training import Model, ModelData, Settings, is_labelled, validate
 from panelcast.sources.scratch import new_folder
 from panelcast.sources.tables import read_history, read_history_and_horizon
 
@@ -26,17 +26,17 @@ COMPARED = 20
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled validation rows for a learner of your own: the numeric `features`, and the `active` indicators."""
+    """The labelled validation rows for a learner of your own: the `numeric` features and the `active` indicators."""
     data = ModelData.for_validation(_days(spark, data_dir), Settings())
-    encoded = data.vocabulary.encode_sparse(data.labelled())
-    return encoded.select(*SALES.row_key, SPLIT, "label", F.array(*data.recipe.numeric).alias("features"), "active")
+    encoded = data.vocabulary.encode_sparse(data.recipe.build_matrix(data.days, is_labelled()))
+    return encoded.select(*SALES.row_key, SPLIT, "label", "numeric", "active")
 
 
 def gbt_fit(spark: SparkSession, data_dir: str, rounds: int = QUICK) -> DataFrame:
     """Fit a set number of trees to all history, and list their nodes."""
     settings = Settings().with_rounds(rounds)
-    with ModelData.prepare(_days(spark, data_dir), settings.recipe).trainer() as fit:
-        return fit(settings.boosting).to_table(spark)
+    fit = ModelData.prepare(_days(spark, data_dir), settings.recipe).trainer()
+    return fit(settings.boosting).to_table(spark)
 
 
 def train_and_validate(

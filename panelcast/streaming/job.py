@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -9,13 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelcast.sources import files
+
 Trigger = Mapping[str, Any]
 
 # Work off what has arrived, then stop. Use {"processingTime": "1 minute"} to keep running.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A stream whose batches update stored tables."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -25,13 +28,13 @@ class StreamJob:
         """The streaming part of the job. Its new and changed rows make up the batches."""
         return stream
 
+    @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date. It must be safe to do so twice."""
-        raise NotImplementedError
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
-        raise NotImplementedError
 
     def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.apply)
@@ -48,15 +51,21 @@ class StreamJob:
                 query.stop()
 
 
+def deliver(rows: DataFrame, job: StreamJob, name: str) -> None:
+    """Put the rows in the job's inbox, unless a delivery of that name is there, and let the job catch up."""
+    inbox = f"{job.folder}/inbox"
+    if not files.exists(job.spark, f"{inbox}/{name}/_SUCCESS"):
+        rows.write.mode("append").parquet(f"{inbox}/{name}")
+    job.catch_up(job.spark.readStream.schema(rows.schema).parquet(f"{inbox}/*"))
+
+
 def replay(table: DataFrame, job: StreamJob, deliveries: Sequence[Column]) -> DataFrame:
     """Backfill or rehearse a job with a stored table, and return the job's result.
 
-    Each delivery is a condition. Its rows land in the job's inbox, and the job resumes to process them.
+    Each delivery is a condition on the rows. The job is resumed for each, and none is delivered twice.
     """
-    inbox = f"{job.folder}/inbox"
-    for delivery in deliveries:
-        table.where(delivery).write.mode("append").parquet(inbox)
-        job.catch_up(job.spark.readStream.schema(table.schema).parquet(inbox))
+    for number, condition in enumerate(deliveries, 1):
+        deliver(table.where(condition), job, f"replay-{number}")
     return job.read()
 
 

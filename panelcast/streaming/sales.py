@@ -7,6 +7,7 @@ differences: the groups that a batch touches are worked out again from their cur
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,9 +50,9 @@ class GroupSummary(StreamJob):
         self.days = StoredTable(spark, f"{folder}/days", SALES.row_key)
         self.summaries = StoredTable(spark, f"{folder}/summaries", group)
 
+    @abstractmethod
     def summarise(self, days: DataFrame) -> DataFrame:
         """The summary rows of whole groups of days."""
-        raise NotImplementedError
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return winning_reports(stream).withColumn("week_start", week_start("date")).drop("report_id")

@@ -17,6 +17,7 @@ from tests.comparing import run_sql
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
+        "spark.default.parallelism": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Not UTC, so that a time zone slipping into a date or a comparison shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

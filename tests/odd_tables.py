@@ -36,19 +36,23 @@ def _days(start: date, count: int) -> list[date]:
     return [start + timedelta(step) for step in range(count)]
 
 
+def _series(start: date, store: int, item: int, sales: list) -> list[tuple]:
+    return [(start + timedelta(step), store, item, value) for step, value in enumerate(sales)]
+
+
 def _history() -> list[tuple]:
     awkward = [4.0, None, NAN, 5.0, INF, -INF, 6.0, -1.0, -0.5, 3.0, -7.0, 0.0, 2.25]
     return [
         # One day with a third of all rows.
         *[(date(2016, 5, 5), 2, 1, float(copy % 50)) for copy in range(8000)],
         # Every kind of value, on a negative key, running on into the horizon.
-        *[(day, -1, BIG, awkward[step % 13]) for step, day in enumerate(_days(date(2015, 6, 1), 970))],
+        *_series(date(2015, 6, 1), -1, BIG, awkward * 75),
         # A gap long enough for exponential weights to underflow.
-        *[(day, 8, 1, None if 12 <= step < 1450 else 3.0 + step % 4) for step, day in enumerate(_days(date(2013, 1, 1), 1480))],
-        *[(day, 8, 2, None) for day in _days(date(2016, 12, 1), 100)],
-        *[(day, 8, 3, 0.0) for day in _days(date(2015, 12, 1), 450)],
-        *[(day, 9, 1, 20.0) for day in _days(date(2017, 2, 1), 15)],
-        *[(day, 10, 30, 9.0) for day in _days(date(2017, 11, 1), 20)],
+        *_series(date(2013, 1, 1), 8, 1, [3.0, 5.0, 6.0] * 4 + [None] * 1438 + [3.0, 5.0, 6.0] * 10),
+        *_series(date(2016, 12, 1), 8, 2, [None] * 100),
+        *_series(date(2015, 12, 1), 8, 3, [0.0] * 450),
+        *_series(date(2017, 2, 1), 9, 1, [20.0] * 15),
+        *_series(date(2017, 11, 1), 10, 30, [9.0] * 20),
         (date(2016, 2, 29), 12, 1, 7.0),
         (None, 1, 1, 1.0),
         (date(2017, 1, 1), None, 40, 1.0),
@@ -81,20 +85,21 @@ def _reports() -> list[tuple]:
         (midnight, date(2017, 1, 1), 50, 50, -3.0, False),
         (midnight, date(2017, 1, 2), 51, 50, 3.0, True),
         (midnight, None, 1, 1, 1.0, False),
-        *[(midnight, old, 52, 1, 6.0 if step < 3 else None, False) for step, old in enumerate(_days(date(2016, 1, 1), 400))],
+        *[(midnight, *row, False) for row in _series(date(2016, 1, 1), 52, 1, [6.0] * 3 + [None] * 397)],
     ]
     numbered = [(10**12 + number, *report) for number, report in enumerate(reports)]
     return numbered + numbered[:6] + [numbered[2]] * 500
 
 
 def _lines() -> list[tuple]:
-    numbers = ["1e3", "-.5", "+5.", "1E-400", "1e999", ".", "1e", "1d", "0x1p3", "inf", "nan", "na", "NA", "NaN", "", "٣"]
+    numbers = ["1e3", "-.5", "+5.", "1E-400", "1e999", ".", "1e", "1d", "0x1p3", "inf", "nan", "na", "NA", "NaN", ""]
+    numbers += ["٣", "9" * 20_000, "9" * 20_000 + "x", "5\n", "5\u00a0"]
     dates = ["2016-02-29", "2017-02-29", "2017-1-01", "0000-01-01", "1582-10-10", "9999-12-31", "2017-01-01T00"]
     keys = ["007", "9" * 18, "9" * 19, "-1", "+1", "1.0", "", '""1""', '" 1"', '"', "１"]
     files = {
         ("odd/train.csv", "train"): [
-            "﻿date,store,item,sales",
-            *[f"2017-01-01,1,2,{number}" for number in [*numbers, "9" * 20_000, "9" * 20_000 + "x", "5\n", "5 "]],
+            "\ufeffdate,store,item,sales",
+            *[f"2017-01-01,1,2,{number}" for number in numbers],
             *[f"{day},1,2,3" for day in dates],
             *[f"2017-01-01,{key},2,3" for key in keys],
             ' "2017-01-01" ,\t1, "2","3.5"\r',
@@ -102,7 +107,7 @@ def _lines() -> list[tuple]:
             "2017-01-01,1,2",
             ",,,",
             ",,,,,,,",
-            " ",
+            "\u00a0",
             " \t\r",
             "",
             None,

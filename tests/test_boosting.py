@@ -29,7 +29,8 @@ def rows(spark):
             item, x = step % 5, None if step % 7 == 3 else random.uniform(0, 4)
             label = store + (x or -1) + 3 * (item == 2) + random.normal(0, 0.1)
             records.append((store, item, date(2015, 1, 1) + timedelta(step), x, random.uniform(0, 4), label))
-    return small_table(spark, records, "store bigint, item bigint, date date, x double, idle double, label double")
+    table = small_table(spark, records, "store bigint, item bigint, date date, x double, idle double, label double")
+    return table.withColumn("numeric", F.array(*NUMERIC))
 
 
 def squared_errors(trees, rows):
@@ -44,21 +45,21 @@ def gains(trees):
 
 def test_the_default_trees_fit_the_leaf_limit_and_budgets_double():
     assert [Boosting(max_leaves=leaves).depth for leaves in (10, 16, 1000, None)] == [3, 4, 5, 5]
-    assert Boosting().budgets() == [400, 800, 1600, 3200, 6400, 12800, 15000]
+    assert Boosting().budgets() == [468, 937, 1875, 3750, 7500, 15000]
     assert Boosting(rounds=20).budgets() == [20]
     with pytest.raises(ValueError):
         Boosting(rounds=15_001)
 
 
 def test_vectors_keep_rows_with_missing_and_unseen_values(spark):
-    table = small_table(spark, [(1.5, 7), (None, 8), (2.5, 9), (3.5, None)], "x double, item bigint")
-    vectors = boosting.assemble(table, ["x"], [("item", 7), ("item", 9)]).select(vector_to_array("features"))
+    table = small_table(spark, [([1.5], 7), ([None], 8), ([2.5], 9), ([3.5], None)], "numeric array<double>, item int")
+    vectors = boosting.assemble(table, 1, [("item", 7), ("item", 9)]).select(vector_to_array("features"))
     assert [vector for (vector,) in vectors.collect()] == [[1.5, 1, 0], [-1e30, 0, 0], [2.5, 0, 1], [3.5, 0, 0]]
 
 
 def test_the_table_of_nodes_predicts_what_mllib_does(spark, rows):
     indicators = [("item", level) for level in range(5)]
-    vectors = boosting.assemble(rows, NUMERIC, indicators)
+    vectors = boosting.assemble(rows, len(NUMERIC), indicators)
     model = boosting.fit_regressor(vectors, SETTINGS)
     trees = boosting.to_ensemble(spark, model, [("x", None), ("idle", None), *indicators])
     both = to_pandas(model.transform(vectors).select("prediction", trees.prediction(FEATURES).alias("from_nodes")))
@@ -68,8 +69,7 @@ def test_the_table_of_nodes_predicts_what_mllib_does(spark, rows):
 
 @pytest.mark.parametrize("max_dense", [100, 0], ids=["mllib", "too wide for mllib"])
 def test_gains_are_the_squared_error_that_each_tree_saves(rows, max_dense):
-    with boosting.trainer(rows, NUMERIC, Vocabulary.fit(rows, ["item"]), max_dense=max_dense) as fit:
-        trees = fit(SETTINGS)
+    trees = boosting.trainer(rows, NUMERIC, Vocabulary.fit(rows, ["item"]), max_dense=max_dense)(SETTINGS)
     errors = squared_errors(trees, rows)
     assert_close(gains(trees), -np.diff(errors))
     assert errors[-1] < 0.2 * errors[0]
@@ -77,28 +77,25 @@ def test_gains_are_the_squared_error_that_each_tree_saves(rows, max_dense):
 
 
 def test_without_rows_there_are_no_trees(rows):
-    with boosting.trainer(rows.limit(0), NUMERIC, Vocabulary.fit(rows.limit(0), ["item"])) as fit:
-        trees = fit(SETTINGS)
+    trees = boosting.trainer(rows.limit(0), NUMERIC, Vocabulary.fit(rows.limit(0), ["item"]))(SETTINGS)
     assert rows.select(trees.prediction(FEATURES)).distinct().collect() == [(0.0,)]
 
 
 @pytest.mark.parametrize("max_broadcast", [1_000_000, 0], ids=["broadcast", "shuffled"])
 def test_a_group_gets_the_same_trees_in_one_block_or_in_many(rows, monkeypatch, max_broadcast):
     monkeypatch.setattr(grouped, "_TREES_PER_LEG", 2)
-    monkeypatch.setattr(grouped, "_MAX_BROADCAST_NODES", max_broadcast)
+    monkeypatch.setattr(grouped, "_MAX_BROADCAST_ROWS", max_broadcast)
     settings = replace(SETTINGS, feature_fraction=0.7)
     whole, split = (
-        grouped.fit_per_group(rows, "store", NUMERIC, ["item"], settings, block_rows).select(
-            "store", "n_train", F.inline("nodes")
-        )
+        grouped.GroupedTrainer(rows, "store", NUMERIC, ["item"], block_rows=block_rows).fit(settings)
         for block_rows in (10_000, 50)
     )
-    assert_same_rows(split, whole)
+    assert_same_rows(*[models.select("group", "n_train", F.inline("nodes")) for models in (split, whole)])
 
 
 def test_each_group_is_scored_by_its_own_model_alone(rows):
     def predictions(training):
-        models = grouped.fit_per_group(training, "store", NUMERIC, ["item"], SETTINGS)
+        models = grouped.GroupedTrainer(training, "store", NUMERIC, ["item"]).fit(SETTINGS)
         scored = grouped.predict_per_group(rows, models, "store", FEATURES, ["store", "date", "label"], block_rows=100)
         return to_pandas(scored, "store", "date").set_index("store")
 

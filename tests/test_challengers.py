@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.models import clusters, regression
@@ -54,8 +55,8 @@ def test_the_fitted_alpha_is_the_best_on_the_grid(spark, odd_dir, days):
 def test_per_series_regression(spark, odd_dir, observed, horizon):
     def terms(dates):
         years = (dates - pd.Timestamp("2017-01-01")).dt.days.to_numpy() / 365.25
-        angle = 2 * np.pi * years
-        return np.column_stack([np.ones(len(dates)), years, np.sin(angle), np.cos(angle), np.eye(7)[dates.dt.dayofweek]])
+        angle, weekdays = 2 * np.pi * years, np.eye(7)[dates.dt.dayofweek]
+        return np.column_stack([np.ones(len(dates)), years, np.sin(angle), np.cos(angle), weekdays])
 
     result = horizon.merge(to_pandas(challengers.per_series_regression(spark, odd_dir)), how="outer", validate="1:1")
     history = dict(iter(observed.groupby(SERIES)))
@@ -109,17 +110,34 @@ def test_seasonal_clusters(spark, odd_dir, observed):
 def test_there_are_no_more_clusters_than_different_profiles(spark):
     schema = ", ".join(f"{name} double" for name in clusters.PROFILE)
     profiles = small_table(spark, [[0.0] * 12, [1.0, -1.0] * 6, [0.0] * 12], schema)
-    assert sorted(clusters.cluster_profiles(profiles).select("cluster", "distance").collect()) == [(0, 0), (0, 0), (1, 0)]
+    clustered = clusters.cluster_profiles(profiles).select("cluster", "distance")
+    assert sorted(clustered.collect()) == [(0, 0), (0, 0), (1, 0)]
     assert clusters.cluster_profiles(profiles.limit(0)).count() == 0
 
 
-def test_store_and_item_effects_solve_the_ridge_problem(spark, odd_dir, observed):
+@pytest.fixture(scope="module")
+def ridge(observed):
+    """The mean level of the series, and each member's effect and number of series, solved directly."""
     levels = observed.groupby(SERIES).y.mean().reset_index()
     members = pd.get_dummies(levels[SERIES], columns=SERIES, dtype=float)
     design = members.to_numpy()
     effects = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (levels.y - levels.y.mean()))
+    return levels.y.mean(), pd.DataFrame({"effect": effects, "n_series": members.sum()}).sort_index()
+
+
+def test_store_and_item_effects_solve_the_ridge_problem(spark, odd_dir, ridge):
+    _, expected = ridge
     result = to_pandas(challengers.store_item_effects(spark, odd_dir))
-    result = result.set_index(result.kind + "_" + result.member.astype(str))
-    assert sorted(result.index) == sorted(members.columns)
-    assert_close(result.n_series[members.columns], members.sum())
-    assert_close(np.log(result.factor[members.columns]), effects, tolerance=1e-5)
+    result = result.set_index(result.kind + "_" + result.member.astype(str)).sort_index()
+    assert result.n_series.to_dict() == expected.n_series.to_dict()
+    assert_close(np.log(result.factor), expected.effect, tolerance=1e-5)
+
+
+def test_series_without_sales_are_forecast_from_their_store_and_item(spark, odd_dir, ridge, observed, horizon):
+    mean, members = ridge
+    new = horizon[~horizon.set_index(SERIES).index.isin(observed.set_index(SERIES).index)].sort_values("id")
+    effects = [(f"{key}_" + new[key].astype(str)).map(members.effect) for key in SERIES]
+    result = to_pandas(challengers.cold_start_forecast(spark, odd_dir), "id")
+    assert result.id.tolist() == new.id.tolist()
+    assert result.n_factors.tolist() == sum(effect.notna().astype(int) for effect in effects).tolist()
+    assert_close(np.log1p(result.sales), mean + sum(effect.fillna(0) for effect in effects), tolerance=1e-5)

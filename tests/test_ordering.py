@@ -17,8 +17,9 @@ def test_sorted_files_are_in_order_when_read_by_name(spark, odd_dir, tmp_path, c
 
 def test_copies_of_one_row_are_numbered_by_several_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = spark.range(0, 9000, numPartitions=16).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("x"))
-    numbered = to_pandas(ordering.number_rows(rows, ["x"], "n", first=0).withColumn("task", F.spark_partition_id()), "n")
+    rows = spark.range(0, 9000, numPartitions=16).selectExpr("if(id % 2 = 0, 7, id) AS x")
+    numbered = ordering.number_rows(rows, ["x"], "n", first=0)
+    numbered = to_pandas(numbered.withColumn("task", F.spark_partition_id()), "n")
     assert numbered.n.tolist() == list(range(9000))
     assert numbered.x.is_monotonic_increasing
     assert numbered.task.value_counts().max() < 9000 / 4

@@ -50,6 +50,16 @@ def test_csv_types_are_inferred_without_a_schema_and_enforced_with_one(spark, tm
         csv_files.read_csv(spark, str(path), tables.SCHEMAS["demand_history"]).collect()
 
 
+def test_input_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("sales,note,item,store,date\n3,x,2,1,2017-01-31\n")
+    (tmp_path / "test.csv").write_text("id,date,store,item\n")
+    history, horizon = csv_files.read_inputs(spark, str(tmp_path))
+    assert history.collect() == [(date(2017, 1, 31), 1, 2, 3.0)] and horizon.isEmpty()
+    (tmp_path / "test.csv").write_text("date,store,item\n")
+    with pytest.raises(ValueError, match="no column id"):
+        csv_files.read_inputs(spark, str(tmp_path))
+
+
 def test_loading_lines_also_stores_the_quarantine(spark, odd_dir, tmp_path):
     ingest_input_files(spark, odd_dir, str(tmp_path))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), run_sql(odd_dir, BAD_LINES_SQL))

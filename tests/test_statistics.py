@@ -14,6 +14,7 @@ from tests.odd_tables import INF, NAN
 
 def test_reducers_of_the_caller_see_every_value(spark, monkeypatch):
     monkeypatch.setattr(distributions, "_RUN", 7)
+    monkeypatch.setattr(distributions, "_MAX_WINDOW_ROWS", 100)
     random = np.random.default_rng(0)
     groups = {"spread": random.normal(0, 50, 999), "tied": random.integers(-2, 3, 500) * 1.0, None: np.array([4.0])}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None, NAN, INF]]
@@ -35,7 +36,8 @@ def test_reducers_of_the_caller_see_every_value(spark, monkeypatch):
     assert found.keys() == groups.keys()
     for group, values in groups.items():
         assert found[group].n_values == len(values)
-        assert_close([found[group][f"x_{name}"] for name in reducers], [check(values) for _, check in reducers.values()])
+        for name, (_, brute_force) in reducers.items():
+            assert_close(found[group][f"x_{name}"], brute_force(values))
 
 
 def test_statistics_of_groups_across_series_are_joined_to_every_row(spark):

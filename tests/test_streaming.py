@@ -1,5 +1,6 @@
 """Stops, restarts and late reports. Final results on whole tables are compared with SQL elsewhere."""
 
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -15,7 +16,7 @@ from panelcast.sources.csv_files import read_csv
 from panelcast.sources.scratch import small_table
 from panelcast.streaming.drift import DriftRule, LiveForecast
 from panelcast.streaming.ingest import FileIngest
-from panelcast.streaming.job import replay, scattered
+from panelcast.streaming.job import deliver, replay, scattered
 from panelcast.streaming.sales import WeeklyTotals
 from panelcast.streaming.serving import RequestScorer
 from tests.comparing import assert_same_rows, run_sql
@@ -23,8 +24,14 @@ from tests.comparing import assert_same_rows, run_sql
 MONDAY = date(2017, 10, 2)
 
 
-def stop_after_writing(table, job, delivery):
-    """Run a delivery through the job, and stop it after its writes but before Spark records the batch as done."""
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure("spark.sql.shuffle.partitions", 2)
+
+
+@contextmanager
+def stopping_after_writing(job):
+    """Stop the job after a batch's writes, but before Spark records the batch as done."""
     apply = job.apply
 
     def apply_and_stop(batch, batch_id):
@@ -33,7 +40,7 @@ def stop_after_writing(table, job, delivery):
 
     job.apply = apply_and_stop
     with pytest.raises(StreamingQueryException, match="stopped"):
-        replay(table, job, [delivery])
+        yield
     job.apply = apply
 
 
@@ -45,29 +52,31 @@ def reports_of(spark, *reports):
 
 
 def test_totals_take_back_what_is_replaced_and_old_reports_revive_nothing(spark, tmp_path):
-    job, everything = WeeklyTotals(spark, str(tmp_path)), scattered("report_id", 1)
-    tuesday, next_week = MONDAY + timedelta(1), MONDAY + timedelta(7)
-    stop_after_writing(reports_of(spark, (1, MONDAY, 5), (2, tuesday, 7), (3, next_week, 1)), job, *everything)
-    corrected = replay(reports_of(spark, (8, MONDAY, 2), (9, next_week, None)), job, everything)
-    assert corrected.collect() == [(1, MONDAY, 2, 1, 9.0)]
-    late = replay(reports_of(spark, (1, MONDAY, 5), (4, next_week, 6)), job, everything)
-    assert late.collect() == [(1, MONDAY, 2, 1, 9.0)]
+    job, tuesday, next_week = WeeklyTotals(spark, str(tmp_path)), MONDAY + timedelta(1), MONDAY + timedelta(7)
+    with stopping_after_writing(job):
+        deliver(reports_of(spark, (1, MONDAY, 5), (2, tuesday, 7), (3, next_week, 1)), job, "first")
+    deliver(reports_of(spark, (8, MONDAY, 2), (9, next_week, None)), job, "corrections")
+    assert job.read().collect() == [(1, MONDAY, 2, 1, 9.0)]
+    deliver(reports_of(spark, (1, MONDAY, 5), (4, next_week, 6)), job, "stragglers")
+    assert job.read().collect() == [(1, MONDAY, 2, 1, 9.0)]
 
 
 def test_lines_are_loaded_once_despite_a_stop(spark, odd_dir, tmp_path):
-    lines, (first, second) = tables.read_table(spark, odd_dir, "input_lines"), scattered("line_id", 2)
-    stop_after_writing(lines, FileIngest(spark, str(tmp_path)), first)
-    accounts = replay(lines, FileIngest(spark, str(tmp_path)), [second])
+    lines, job = tables.read_table(spark, odd_dir, "input_lines"), FileIngest(spark, str(tmp_path))
+    with stopping_after_writing(job):
+        replay(lines, job, scattered("line_id", 2))
+    accounts = replay(lines, FileIngest(spark, str(tmp_path)), scattered("line_id", 2))
     assert_same_rows(accounts, run_sql(odd_dir, streams.FILE_ACCOUNTS_SQL))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), run_sql(odd_dir, ingest.LOADED_ROWS_SQL))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), run_sql(odd_dir, ingest.BAD_LINES_SQL))
 
 
 def test_requests_are_answered_once_despite_a_stop(spark, odd_dir, tmp_path):
-    (history, requests), (first, second) = tables.read_history_and_horizon(spark, odd_dir), scattered("id", 2)
+    history, requests = tables.read_history_and_horizon(spark, odd_dir)
     job = RequestScorer(spark, str(tmp_path), read_stored_model(spark, odd_dir), history)
-    stop_after_writing(requests, job, first)
-    assert_same_rows(replay(requests, job, [second]), run_sql(odd_dir, streams.ANSWERED_REQUESTS_SQL))
+    with stopping_after_writing(job):
+        replay(requests, job, scattered("id", 2))
+    assert_same_rows(replay(requests, job, scattered("id", 2)), run_sql(odd_dir, streams.ANSWERED_REQUESTS_SQL))
 
 
 def test_a_model_is_replaced_only_after_drift_and_only_once(spark, tmp_path):
@@ -80,7 +89,6 @@ def test_a_model_is_replaced_only_after_drift_and_only_once(spark, tmp_path):
     settings = Settings(recipe, Boosting(rounds=1, max_depth=1, feature_fraction=1))
     job = LiveForecast(spark, str(tmp_path), horizon, settings, DriftRule(tolerance=3, min_days=10))
     job.launch(small_table(spark, history, tables.SCHEMAS["demand_history"]))
-    everything = scattered("report_id", 1)
 
     def live_forecast():
         return read_csv(spark, f"{job.models.latest().folder}/forecast.csv").first().sales
@@ -88,9 +96,11 @@ def test_a_model_is_replaced_only_after_drift_and_only_once(spark, tmp_path):
     def reports(steps, factor):
         return reports_of(spark, *[(step, MONDAY + timedelta(step), factor * sales(step)) for step in steps])
 
-    replay(reports(range(28), factor=1), job, everything)
+    deliver(reports(range(28), factor=1), job, "as-usual")
     assert job.models.latest().number == 1 and live_forecast() < 12
-    stop_after_writing(reports(range(28, 130), factor=10), job, *everything)
-    checks = replay(reports([], factor=1), job, everything).sort("batch_id").select("model_version", "n_scored", "drifted")
+    with stopping_after_writing(job):
+        deliver(reports(range(28, 130), factor=10), job, "boom")
+    deliver(reports([], factor=1), job, "nothing")
+    checks = job.read().sort("batch_id").select("model_version", "n_scored", "drifted")
     assert checks.collect() == [(1, 28, False), (1, 102, True), (2, 0, False)]
     assert job.models.latest().number == 2 and live_forecast() > 90

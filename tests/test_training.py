@@ -71,7 +71,7 @@ def test_the_assembled_rows_hold_features_only(spark, odd_dir, train, holdout):
     rows = to_pandas(training.assemble_features(spark, odd_dir))
     assert not {"date", "year", "id", "sales", "label", "actual", "train_or_test"} & set(Recipe().inputs)
     assert rows.train_or_test.value_counts().to_dict() == {"train": len(train), "val": len(holdout)}
-    assert set(rows.features.map(len)) == {77} and set(rows.active.map(len)) == {4}
+    assert set(rows.numeric.map(len)) == {77} and set(rows.active.map(len)) == {4}
 
 
 def test_fitted_trees_keep_to_the_leaf_limit(spark, odd_dir, observed):
@@ -102,7 +102,7 @@ def test_a_stalled_metric_of_the_caller_ends_the_fit_early(spark, sample_dir):
     settings = Settings(recipe, Boosting(rounds=1000, patience=1, max_depth=1, feature_fraction=1))
     growing_error = replace(MAE_LOG, higher_is_better=True)
     model = validate(log_days(read_history(spark, sample_dir)), settings, [growing_error]).model
-    assert (model.best_round, len(model.ensemble.trees)) == (1, 2)
+    assert (model.best_round, len(model.ensemble.trees)) == (1, settings.boosting.budgets()[0])
 
 
 def test_the_refit_reuses_the_saved_validation(spark, odd_dir, pairs, work_dir, horizon, holdout, observed):
