@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,11 +67,7 @@ class GroupedTrainer:
         self.sizes = _sizes(binned, block_rows)
         self.large = self.sizes.where(F.col("blocks") > 1)
         self.n_large = self.large.count()
-        placed = _into_blocks(binned, self.large, self.n_large)
-        self.lone_blocks, self.shared_blocks = (
-            spread(placed.where(wanted), "group", "block").groupBy("group", "block").applyInArrow(_pack, _BLOCK_SCHEMA)
-            for wanted in (F.col("blocks") == 1, F.col("blocks") > 1)
-        )
+        self.rows = _into_blocks(binned, self.large, self.n_large)
 
     def fit(self, settings: Boosting) -> DataFrame:
         """One row for each `group`, with its number of rows `n_train` and the `nodes` of its trees."""
@@ -79,25 +75,28 @@ class GroupedTrainer:
         nodes = reduce(DataFrame.union, parts).groupBy("group").agg(F.flatten(F.collect_list("nodes")).alias("nodes"))
         return self.sizes.join(nodes, "group").select("group", F.col("size").alias("n_train"), "nodes")
 
+    def _blocks(self, wanted: Column) -> GroupedData:
+        return spread(self.rows.where(wanted), "group", "block").groupBy("group", "block")
+
     def _fit_alone(self, settings: Boosting) -> DataFrame:
+        """The trees of the groups that are a single block."""
         layout, schema = self.layout, to_arrow_schema(StructType.fromDDL(_MODEL_SCHEMA))
 
-        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for record, block in _unpack(batches, layout):
-                nodes = []
-                for number in range(1, settings.rounds + 1):
-                    tree = {}
-                    for _ in range(settings.depth):
-                        tree = deepen(tree, number, block.histogram(tree, number, settings), layout, settings)
-                    block.subtract(tree)
-                    nodes.extend(tree.values())
-                yield pa.record_batch([record["group"], [nodes]], schema)
+        def fit(rows: pa.Table) -> pa.Table:
+            block, nodes = Block(layout, **_by_feature(rows)), []
+            for number in range(1, settings.rounds + 1):
+                tree = {}
+                for _ in range(settings.depth):
+                    tree = deepen(tree, number, block.histogram(tree, number, settings), layout, settings)
+                block.subtract(tree)
+                nodes.extend(tree.values())
+            return pa.table([rows["group"][:1], [nodes]], schema)
 
-        return self.lone_blocks.mapInArrow(fit, _MODEL_SCHEMA)
+        return self._blocks(F.col("blocks") == 1).applyInArrow(fit, _MODEL_SCHEMA)
 
     def _fit_together(self, settings: Boosting) -> Iterator[DataFrame]:
         """The large groups' trees, one table for each leg."""
-        layout, blocks = self.layout, self.shared_blocks
+        layout, blocks = self.layout, self._blocks(F.col("blocks") > 1).applyInArrow(_pack, _BLOCK_SCHEMA)
         most_nodes = self.n_large * _TREES_PER_LEG * 2 ** (settings.depth + 1)
 
         def with_models(blocks: DataFrame, models: DataFrame) -> DataFrame:
@@ -212,12 +211,16 @@ def _for_each_block(models: DataFrame, sizes: DataFrame) -> DataFrame:
     return models.join(sizes, "group").select(*models.columns, numbers.alias("block"))
 
 
+def _by_feature(rows: pa.Table) -> dict[str, np.ndarray]:
+    """A block's rows as the arrays of a `Block`, with each feature's values side by side in memory."""
+    bins = np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(rows.num_rows, -1)
+    levels = rows["levels"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    return {"bins": bins.T.copy(), "levels": levels.T.copy(), "errors": rows["label"].to_numpy()}
+
+
 def _pack(rows: pa.Table) -> pa.Table:
-    """A block's rows as one record, with the features laid out column by column."""
-    bins = np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8)
-    levels = rows["levels"].combine_chunks().flatten().to_numpy()
-    arrays = {"bins": bins, "levels": levels, "errors": rows["label"].to_numpy()}
-    packed = {name: [array.reshape(rows.num_rows, -1).T.tobytes()] for name, array in arrays.items()}
+    """A block as one record, which later passes read without converting it row by row."""
+    packed = {name: [array.tobytes()] for name, array in _by_feature(rows).items()}
     return pa.table({"group": rows["group"][:1], "block": rows["block"][:1], **packed})
 
 
