@@ -54,7 +54,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a ready-made job")
     run.add_argument("job", choices=find_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds the Parquet tables")
-    run.add_argument("--work", help="the folder in which the job keeps what it stores, if it stores anything")
+    run.add_argument("--work", help="the folder for a job that stores something")
+    run.add_argument("--rounds", type=int, help="the number of trees, for a job that fits any")
     run.add_argument("--output", help="a new Parquet folder for the result; without it the first rows are shown")
     run.set_defaults(command=_run)
 
@@ -81,7 +82,10 @@ def _forecast(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job = find_jobs()[arguments.job]
-    options = {"work_dir": arguments.work} if "work_dir" in job.__annotations__ else {}
+    given = {"work_dir": arguments.work, "rounds": arguments.rounds}
+    options = {name: value for name, value in given.items() if value is not None}
+    if unknown := sorted(options.keys() - job.__annotations__.keys()):
+        raise SystemExit(f"{arguments.job} takes no {' or '.join(unknown)}")
     result = job(_session(arguments), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

@@ -43,6 +43,8 @@ def trainer(
     The features are the vocabulary's indicators and the array `numeric`, whose values have the given names
     and may be null.
     """
+    if dict(vocabulary.levels.dtypes)["level"] != "bigint":
+        raise TypeError(f"trees need whole numbers in the categorical columns {', '.join(vocabulary.columns)}")
     if vocabulary.width > max_dense:
         whole = GroupedTrainer(rows.withColumn("_all", F.lit(0)), "_all", numeric, vocabulary.columns, panel)
         return lambda settings: Ensemble.from_table(whole.fit(settings).select(F.inline("nodes")))

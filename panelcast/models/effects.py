@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizer
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.panel import SALES, Panel
-from panelcast.sources.scratch import checkpoint, small_table
+from panelcast.sources.scratch import checkpoint, new_folder, small_table, store
 
-# The model has one coefficient for each store and item, and MLlib broadcasts it at every step.
-MAX_MEMBERS = 10_000_000
+# MLlib broadcasts a coefficient for each store and item at every step. Beyond this many, they stay in a table.
+MAX_BROADCAST_MEMBERS = 1_000_000
+
+_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -41,31 +44,52 @@ def fit_effects(observations: DataFrame, penalty: float = 1.0, panel: Panel = SA
     A series' level is its mean label. The effects are the ridge regression of the levels, less their mean,
     on the members' indicators. Multiplying factors estimates a store and an item that have never met.
     """
-    members = F.array(*[F.struct(F.lit(key).alias("kind"), F.col(key).alias("member")) for key in panel.keys])
+    if penalty <= 0:
+        raise ValueError("without a penalty the effects are not unique")
     names = F.array(*[F.concat_ws("=", F.lit(key), key) for key in panel.keys])
     series = checkpoint(observations.groupBy(*panel.keys).agg(F.avg("label").alias("level")))
+    members = F.array(*[F.struct(F.lit(key).alias("kind"), F.col(key).alias("member")) for key in panel.keys])
     counts = series.select(F.inline(members)).groupBy("kind", "member").agg(F.count("*").alias("n_series"))
 
     n_series, mean, deviation = series.agg(F.count("*"), F.avg("level"), F.stddev_samp("level")).first()
     if not deviation:
         return Effects(mean or 0.0, counts.withColumn("factor", F.lit(1.0)), panel)
-    n_members = counts.count()
-    if n_members > MAX_MEMBERS:
-        raise ValueError(f"{n_members} effects are more than the {MAX_MEMBERS} that one model can hold")
-
-    # MLlib averages the squared errors, and divides the penalty by the labels' deviation, here made 1.
     rows = series.select(names.alias("names"), ((F.col("level") - mean) / deviation).alias("label"))
-    encoder = CountVectorizer(inputCol="names", outputCol="features", vocabSize=n_members).fit(rows)
+    if counts.count() <= MAX_BROADCAST_MEMBERS:
+        effects = _ridge_with_mllib(rows, penalty / n_series)
+    else:
+        effects = _ridge_with_joins(rows, penalty)
+    solved = counts.withColumn("name", F.concat_ws("=", "kind", "member")).join(effects, "name")
+    return Effects(mean, solved.select(*counts.columns, F.exp(deviation * F.col("effect")).alias("factor")), panel)
+
+
+def _ridge_with_mllib(rows: DataFrame, penalty_per_row: float) -> DataFrame:
+    """The `effect` of each `name`. MLlib divides the penalty by the labels' deviation, which must be 1."""
+    encoder = CountVectorizer(inputCol="names", outputCol="features", vocabSize=MAX_BROADCAST_MEMBERS).fit(rows)
     model = LinearRegression(
-        regParam=penalty / n_series,
-        fitIntercept=False,
-        standardization=False,
-        solver="l-bfgs",
-        tol=1e-13,
-        maxIter=5000,
+        regParam=penalty_per_row, fitIntercept=False, standardization=False, solver="l-bfgs", tol=1e-13, maxIter=5000
     ).fit(encoder.transform(rows))
+    effects = zip(encoder.vocabulary, model.coefficients.toArray().tolist(), strict=True)
+    return small_table(rows.sparkSession, effects, "name string, effect double")
+
 
-    effects = zip(encoder.vocabulary, (deviation * model.coefficients.toArray()).tolist(), strict=True)
-    lookup = small_table(series.sparkSession, effects, "name string, effect double")
-    named = counts.withColumn("name", F.concat_ws("=", "kind", "member"))
-    return Effects(mean, named.join(lookup, "name").select(*counts.columns, F.exp("effect").alias("factor")), panel)
+def _ridge_with_joins(rows: DataFrame, penalty: float) -> DataFrame:
+    """The same effects by preconditioned conjugate gradients, with every vector a column of a table."""
+    spark, links = rows.sparkSession, rows.withColumn("name", F.explode("names"))
+    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
+    scaled = residual / F.col("diagonal")
+    state = links.groupBy("name").agg(F.sum("label").alias("residual"), (F.count("*") + penalty).alias("diagonal"))
+    state, previous = state.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}), math.inf
+    while True:
+        size, squared_residual = state.agg(F.sum(residual * scaled), F.sum(residual * residual)).first()
+        # No effect can be further from the minimum than the residual's length divided by the penalty.
+        if math.sqrt(squared_residual) <= _TOLERANCE * penalty:
+            return state.select("name", "effect")
+        state = state.withColumn("direction", scaled + size / previous * direction)
+        per_row = links.join(state, "name").groupBy("names").agg(F.sum(direction).alias("sum"))
+        per_name = per_row.select(F.explode("names").alias("name"), "sum").groupBy("name")
+        multiplied = state.join(per_name.agg(F.sum("sum").alias("product")), "name")
+        state = store(multiplied.withColumn("product", product + penalty * direction), new_folder(spark, "effects"))
+        step = size / state.agg(F.sum(direction * product)).first()[0]
+        moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * product}
+        state, previous = state.withColumns(moved).drop("product"), size

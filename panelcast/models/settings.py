@@ -12,7 +12,8 @@ class Boosting:
     """Settings of squared-error boosting.
 
     The first tree is the starting estimate. Each later one takes back `learning_rate` of the error that it
-    finds. Validation ends once a metric hasn't improved for `patience` trees.
+    finds. Validation ends once a metric hasn't improved for `patience` trees. `max_bins` applies to
+    MLlib; grouped boosting has fixed bins.
     """
 
     rounds: int = MAX_ROUNDS

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -30,7 +31,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
-            "spark.python.unix.domain.socket.enabled": "true",
+            "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
             # Daily sales compress to about three bytes a row, so even a small file is worth splitting.
             "spark.sql.files.openCostInBytes": "256k",
             **(settings or {}),

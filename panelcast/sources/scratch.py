@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    """Point Spark's own checkpoints at the shared folder, unless they go there already."""
+    folder, current = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if current is None or urlparse(folder).path not in current:
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

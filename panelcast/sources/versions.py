@@ -33,16 +33,16 @@ class Version:
     notes: Notes
 
 
-@dataclass(frozen=True)
 class Versions:
     """The versions under one path."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._highest_seen = 0
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
-        for number in sorted(self._attempts(), reverse=True):
+        for number in range(self._last_attempt(), 0, -1):
             marker = f"{self.folder(number)}/{MARKER}"
             if files.exists(self.spark, marker):
                 return Version(number, self.folder(number), json.loads(files.read_text(self.spark, marker)))
@@ -50,7 +50,7 @@ class Versions:
 
     def publish(self, write: Callable[[str], Notes]) -> Version:
         """Let `write` fill a new folder, then mark that as complete with the notes that `write` returns."""
-        number = max(self._attempts(), default=0) + 1
+        number = self._last_attempt() + 1
         folder = self.folder(number)
         notes = write(folder)
         files.create_text(self.spark, f"{folder}/{MARKER}", json.dumps(notes))
@@ -59,6 +59,11 @@ class Versions:
     def folder(self, number: int) -> str:
         return f"{self.path}/{VERSION}={number}"
 
-    def _attempts(self) -> list[int]:
-        names = files.children(self.spark, self.path)
-        return [int(match[1]) for name in names if (match := re.fullmatch(f"{VERSION}=([0-9]+)", name))]
+    def _last_attempt(self) -> int:
+        """A stream leaves thousands of versions, so they are listed only if there is none to count on from."""
+        if not files.exists(self.spark, self.folder(self._highest_seen)):
+            numbers = (re.fullmatch(f"{VERSION}=([0-9]+)", name) for name in files.children(self.spark, self.path))
+            self._highest_seen = max((int(match[1]) for match in numbers if match), default=0)
+        while files.exists(self.spark, self.folder(self._highest_seen + 1)):
+            self._highest_seen += 1
+        return self._highest_seen

@@ -76,6 +76,12 @@ def test_gains_are_the_squared_error_that_each_tree_saves(rows, max_dense):
     assert ("item", 2) in {(node.feature, node.level) for node in trees.nodes}
 
 
+def test_categories_in_text_are_refused(rows):
+    named = rows.withColumn("item", F.concat(F.lit("item "), "item"))
+    with pytest.raises(TypeError, match="whole numbers"):
+        boosting.trainer(named, NUMERIC, Vocabulary.fit(named, ["item"]))
+
+
 def test_without_rows_there_are_no_trees(rows):
     trees = boosting.trainer(rows.limit(0), NUMERIC, Vocabulary.fit(rows.limit(0), ["item"]))(SETTINGS)
     assert rows.select(trees.prediction(FEATURES)).distinct().collect() == [(0.0,)]

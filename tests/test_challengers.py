@@ -125,7 +125,9 @@ def ridge(observed):
     return levels.y.mean(), pd.DataFrame({"effect": effects, "n_series": members.sum()}).sort_index()
 
 
-def test_store_and_item_effects_solve_the_ridge_problem(spark, odd_dir, ridge):
+@pytest.mark.parametrize("max_broadcast", [1000, 0], ids=["mllib", "joins"])
+def test_store_and_item_effects_solve_the_ridge_problem(spark, odd_dir, ridge, monkeypatch, max_broadcast):
+    monkeypatch.setattr("panelcast.models.effects.MAX_BROADCAST_MEMBERS", max_broadcast)
     _, expected = ridge
     result = to_pandas(challengers.store_item_effects(spark, odd_dir))
     result = result.set_index(result.kind + "_" + result.member.astype(str)).sort_index()

@@ -12,6 +12,7 @@ from panelcast.queries.ingest import BAD_LINES_SQL, ingest_input_files
 from panelcast.sources import csv_files, scratch, tables
 from panelcast.sources.stored_table import StoredTable
 from tests.comparing import assert_same_rows, run_sql
+from tests.odd_tables import INF
 
 
 def session_on(master):
@@ -60,6 +61,18 @@ def test_input_columns_are_found_by_name(spark, tmp_path):
         csv_files.read_inputs(spark, str(tmp_path))
 
 
+def test_inputs_may_spell_missing_sales_in_the_usual_ways_but_hold_no_other_words(spark, tmp_path):
+    def read_sales(*texts):
+        (tmp_path / "train.csv").write_text("date,store,item,sales\n" + "".join(f",1,1,{text}\n" for text in texts))
+        history, _ = csv_files.read_inputs(spark, str(tmp_path))
+        return [row.sales for row in history.collect()]
+
+    (tmp_path / "test.csv").write_text("id,date,store,item\n")
+    assert read_sales("", "NA", "nan", "NULL", "-inf", " 1e2") == [None, None, None, None, -INF, 100]
+    with pytest.raises(Exception, match="not a number: twelve"):
+        read_sales("twelve")
+
+
 def test_loading_lines_also_stores_the_quarantine(spark, odd_dir, tmp_path):
     ingest_input_files(spark, odd_dir, str(tmp_path))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), run_sql(odd_dir, BAD_LINES_SQL))
@@ -85,6 +98,14 @@ def test_a_failed_change_leaves_the_table_whole(spark, table):
     assert contents(table) == [(1, "a"), (2, "d")]
 
 
+def test_a_reader_follows_another_writer(spark, table):
+    assert len(contents(table)) == 3
+    writer = StoredTable(spark, table.path, table.key)
+    for value in "de":
+        writer.upsert(keyed(spark, (2, value)))
+    assert contents(table) == [(1, "a"), (2, "e")]
+
+
 def test_a_batch_is_appended_once(spark, table):
     for batch_id in (0, 0, 1, 2, 1, 2):
         table.append_once(keyed(spark, (9, f"batch {batch_id}")), batch_id)

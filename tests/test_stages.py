@@ -20,6 +20,11 @@ class StopsWhileWritingFeatures(StagedForecast):
         raise ConnectionError("stopped")
 
 
+@pytest.fixture(autouse=True)
+def command_line_uses_the_test_session(spark, monkeypatch):
+    monkeypatch.setattr(cli, "get_session", lambda: spark)
+
+
 @pytest.fixture(scope="module")
 def input_dir(spark, odd_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("input")
@@ -81,3 +86,5 @@ def test_the_command_line_lists_and_runs_jobs(spark, sample_dir, tmp_path, capsy
     assert "series_catalog" in capsys.readouterr().out
     cli.main(["run", "stage_table", "--data", sample_dir, "--work", str(tmp_path), "--output", f"{tmp_path}/out"])
     assert (tmp_path / "days").is_dir() and len(pd.read_parquet(tmp_path / "out")) > 0
+    with pytest.raises(SystemExit, match="takes no rounds"):
+        cli.main(["run", "stage_table", "--data", sample_dir, "--rounds", "5"])

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -104,3 +105,11 @@ def test_a_model_is_replaced_only_after_drift_and_only_once(spark, tmp_path):
     checks = job.read().sort("batch_id").select("model_version", "n_scored", "drifted")
     assert checks.collect() == [(1, 28, False), (1, 102, True), (2, 0, False)]
     assert job.models.latest().number == 2 and live_forecast() > 90
+
+
+def test_every_delivery_of_reports_checks_the_model_that_is_live(spark, sample_dir):
+    checks = streams.stream_retrain_on_drift(spark, sample_dir, rounds=1).sort("batch_id").collect()
+    assert [check.batch_id for check in checks] == [0, 1, 2]
+    assert checks[0].trained_through < date(2017, 10, 1) and checks[0].n_scored > 0
+    for earlier, later in pairwise(checks):
+        assert later.model_version == earlier.model_version + earlier.drifted
