@@ -94,5 +94,4 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:
-    for name, job in find_jobs().items():
-        print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:26} {inspect.getdoc(job).splitlines()[0]}" for name, job in find_jobs().items()))
