@@ -28,6 +28,14 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and its parents, and return its full URI."""
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"could not create {path}")
+    return system.makeQualified(location).toUri().toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
