@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.chat_template import Template
 from panelcast.llm.expressions import let, running, word_count
+from panelcast.operators.joins import summarise_for_join
 from panelcast.operators.ordering import nulls_last, number_rows
 
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -93,7 +94,7 @@ def _blocks(rows: DataFrame, template: Template, budget: Budget) -> DataFrame:
     )
     numbered = number_rows(rows, order, "position")
     opening = F.min(F.struct("position", F.when(role == SYSTEM, turn).alias("system")))
-    openings = numbered.groupBy(F.col("conv_id").alias("owner")).agg(opening.alias("opening"))
+    openings = summarise_for_join(numbered, "conv_id", opening).toDF("owner", "opening")
     placed = numbered.join(openings, F.col("conv_id").eqNullSafe(F.col("owner")))
 
     place = F.col("position") - F.col("opening.position")

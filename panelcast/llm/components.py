@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import materialise
+from panelcast.operators.joins import summarise_for_join
 
 # The steps needed grow with the logarithm of a component's size, so this is never reached by a sound run.
 _MAX_STEPS = 200
@@ -39,19 +40,21 @@ def label_components(rows: DataFrame, components: DataFrame, node: str) -> DataF
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour instead."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", "low")
-    return edges.join(smallest, "low", "left").select(
+    return edges.join(_smallest_neighbours(edges).withColumnRenamed("high", "low"), "low", "left").select(
         "high", F.coalesce("smallest", "low").alias("low"), F.col("smallest").isNotNull().alias("moved")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     moves = F.col("low") != F.col("smallest")
-    relinked = edges.join(smallest, "high").select(
+    relinked = edges.join(_smallest_neighbours(edges), "high").select(
         F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("smallest").alias("low"),
         (F.col("moved") | moves).alias("moved"),
     )
     return relinked.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return summarise_for_join(edges, "high", F.min("low").alias("smallest"))

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from panelcast.llm.batches import map_texts, slices
 from panelcast.llm.components import connected_components, label_components
 from panelcast.llm.shingles import SKETCH, MinHash, similarity_bound
-from panelcast.llm.tables import broadcast_if_small, materialise, unused_name
+from panelcast.llm.tables import materialise, unused_name
+from panelcast.operators.joins import broadcast_if_small
 
 # How many members of a bucket share a block, in steps 2 and 3. They affect the cost but not the result.
 SMALL_BLOCK, LARGE_BLOCK = 48, 1024

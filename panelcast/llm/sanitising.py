@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.expressions import find_matches, let, running, with_excerpts
 from panelcast.llm.personal_data import KINDS, Kind, find_mentions
-from panelcast.llm.tables import broadcast_if_small, look_up, materialise, unused_name
+from panelcast.llm.tables import look_up, materialise, unused_name
+from panelcast.operators.joins import broadcast_if_small
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"

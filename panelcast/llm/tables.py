@@ -1,35 +1,19 @@
-"""Intermediate tables, and joins that broadcast a side only after measuring it."""
+"""Intermediate tables, and adding their values to rows whose own columns may have any names."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
 
+from panelcast.operators.joins import broadcast_if_small
 from panelcast.sources.scratch import new_folder, store
 
-MAX_BROADCAST_BYTES = 32 << 20
-_BYTES_PER_FIELD = 16
-
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into the shared folder, and return them as read back."""
     return store(rows, new_folder(rows.sparkSession, purpose))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it is small enough, and leave it to a shuffle otherwise.
-
-    Measuring reads the rows, so they should come from a stored table.
-    """
-    width = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if not isinstance(field.dataType, NumericType | BooleanType):
-            width += F.coalesce(F.octet_length(rows[field.name].cast("string")), F.lit(0))
-    size = rows.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the rows' own columns has."""
     taken = {column.lower() for column in rows.columns}

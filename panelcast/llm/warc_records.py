@@ -7,7 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.tables import broadcast_if_small, materialise
+from panelcast.llm.tables import materialise
+from panelcast.operators.joins import broadcast_if_small, summarise_for_join
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID_PREFIX = "urn:page:"
@@ -26,7 +27,7 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
     large = pages.where(F.octet_length("payload") >= min_revisit_bytes)
     digests = materialise(large.select("page_id", "digest").distinct(), "payload-digests")
-    originals = digests.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+    originals = summarise_for_join(digests, "digest", F.max("page_id").alias("original"), F.count("*").alias("n"))
     revisits = digests.join(originals.where(F.col("n") > 1), "digest").where(F.col("page_id") < F.col("original"))
     revisits = broadcast_if_small(materialise(revisits.drop("n"), "revisits"))
 
@@ -77,7 +78,7 @@ def audit_pages(records: DataFrame) -> DataFrame:
     responses = measured.where(F.col("record_type") == "response")
     payloads = responses.select(F.col("page_id").alias("refers_to"), "stated", "payload_bytes", "payload_digest")
     revisits = measured.where(F.col("record_type") == "revisit").drop("payload_bytes", "payload_digest")
-    resolved = revisits.join(payloads.distinct(), ["refers_to", "stated"], "left")
+    resolved = revisits.join(materialise(payloads.distinct(), "payloads"), ["refers_to", "stated"], "left")
     return responses.unionByName(resolved).drop("stated")
 
 
