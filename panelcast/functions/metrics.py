@@ -8,19 +8,32 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelcast.functions.values import as_column, percent, to_log, to_units
 
 
+@dataclass(frozen=True)
+class MeanForm:
+    """A metric spelled as `finish` of the mean of a `term` of arrays, which a task can sum batch by batch."""
+
+    term: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    finish: Callable[[Column], Column] = as_column
+
+
 @dataclass(frozen=True)
 class Metric:
-    """A named aggregate of (predicted, actual), and the direction in which it improves."""
+    """A named aggregate of (predicted, actual), and the direction in which it improves.
+
+    A `mean_form` is optional. It spares learning curves from passing Spark a row for every row and tree.
+    """
 
     name: str
     aggregate: Callable[[Column, Column], Column]
     higher_is_better: bool = False
+    mean_form: MeanForm | None = None
 
     def __call__(self, predicted: Column | str, actual: Column | str) -> Column:
         return self.aggregate(as_column(predicted), as_column(actual)).cast("double").alias(self.name)
@@ -64,6 +77,12 @@ def r2(predicted: Column, actual: Column) -> Column:
     return F.when(F.min(actual) < F.max(actual), 1 - F.try_divide(mse(predicted, actual), F.var_pop(actual)))
 
 
+def _smape_terms_from_log(predicted: np.ndarray, actual: np.ndarray) -> np.ndarray:
+    predicted, actual = np.expm1(predicted), np.expm1(actual)
+    size = np.abs(predicted) + np.abs(actual)
+    return 200 * np.divide(np.abs(predicted - actual), size, out=np.zeros(len(size)), where=size != 0)
+
+
 # For values in units.
 SMAPE = Metric("smape", smape)
 MAE = Metric("mae", mae)
@@ -74,6 +93,10 @@ R2 = Metric("r2", r2, higher_is_better=True)
 MAE_LOG_FROM_UNITS = Metric("mae_log", lambda predicted, actual: mae(to_log(predicted), to_log(actual)))
 
 # For values on the log scale, on which the models work.
-MAE_LOG = Metric("mae_log", mae)
-RMSE_LOG = Metric("rmse_log", rmse)
-SMAPE_FROM_LOG = Metric("smape", lambda predicted, actual: smape(to_units(predicted), to_units(actual)))
+MAE_LOG = Metric("mae_log", mae, mean_form=MeanForm(lambda predicted, actual: np.abs(predicted - actual)))
+RMSE_LOG = Metric("rmse_log", rmse, mean_form=MeanForm(lambda predicted, actual: (predicted - actual) ** 2, F.sqrt))
+SMAPE_FROM_LOG = Metric(
+    "smape",
+    lambda predicted, actual: smape(to_units(predicted), to_units(actual)),
+    mean_form=MeanForm(_smape_terms_from_log),
+)

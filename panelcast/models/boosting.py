@@ -1,126 +1,156 @@
-"""Fitting one ensemble of boosted trees to a whole table, with MLlib."""
+"""Fitting one ensemble of boosted trees to a whole table, with MLlib, whatever the table's size.
+
+MLlib can neither stop by patience nor continue a fit. So a fit runs in legs, each an MLlib fit to the errors that
+the legs before it left, and the caller can stop after any of them. No tree is fitted twice.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.models.ensemble import Ensemble, Node
-from panelcast.models.grouped import GroupedTrainer
 from panelcast.models.settings import Boosting
 from panelcast.operators.encoding import Vocabulary
-from panelcast.panel import SALES, Panel
 from panelcast.sources import scratch
 
 log = logging.getLogger(__name__)
 
-# MLlib keeps an integer per row and indicator, however sparse they are. Beyond this many, trees are grown
-# from grouped sums instead, whose cost doesn't depend on the number of levels.
-MAX_DENSE_INDICATORS = 512
-
 # MLlib takes no missing values. Below every real value, they go left at each split, as they do in scoring.
 _MISSING = -1e30
+# How likely a node may be to draw none of the features that tell decoys apart.
+_DECOY_MISS = 1e-9
 
-Fit = Callable[[Boosting], Ensemble]
-Slot = tuple[str, int | None]
 
+class Trainer:
+    """Rows prepared once, to fit their `label` under any settings.
 
-def trainer(
-    rows: DataFrame,
-    numeric: Sequence[str],
-    vocabulary: Vocabulary,
-    panel: Panel = SALES,
-    max_dense: int = MAX_DENSE_INDICATORS,
-) -> Fit:
-    """Prepare the rows once, and return a function that fits their `label` under any settings.
-
-    The features are the vocabulary's indicators and the array `numeric`, whose values have the given names
-    and may be null.
+    The features are the vocabulary's indicators and the array `numeric`, whose values have the given names and may
+    be null. MLlib keeps an integer for every row and feature, however sparse the indicators are.
     """
-    if dict(vocabulary.levels.dtypes)["level"] != "bigint":
-        raise TypeError(f"trees need whole numbers in the categorical columns {', '.join(vocabulary.columns)}")
-    if vocabulary.width > max_dense:
-        whole = GroupedTrainer(rows.withColumn("_all", F.lit(0)), "_all", numeric, vocabulary.columns, panel)
-        return lambda settings: Ensemble.from_table(whole.fit(settings).select(F.inline("nodes")))
-    indicators = [(level.column_name, level.level) for level in vocabulary.indicators()]
-    # MLlib reads its input several times, and would ship the whole feature plan with each of its many jobs.
-    vectors = scratch.checkpoint(assemble(rows, len(numeric), indicators).select("label", "features"))
-    if vectors.isEmpty():
-        log.warning("there are no labelled rows to learn from; the model will predict no sales")
-        return lambda settings: Ensemble([])
-    slots = [*((name, None) for name in numeric), *indicators]
-    return lambda settings: to_ensemble(rows.sparkSession, fit_regressor(vectors, settings), slots)
-
-
-def assemble(rows: DataFrame, n_numeric: int, indicators: Sequence[Slot]) -> DataFrame:
-    """Add the vector `features`: the array `numeric`, then an indicator for each (column, level)."""
-    levels: dict[str, list[int]] = {}
-    for column, level in indicators:
-        levels.setdefault(column, []).append(level)
+
+    def __init__(self, rows: DataFrame, numeric: Sequence[str], vocabulary: Vocabulary) -> None:
+        self.numeric, self.vocabulary = list(numeric), vocabulary
+        # MLlib reads its input several times, and would ship the whole feature plan with each of its many jobs.
+        self.vectors = scratch.checkpoint(assemble(rows, len(numeric), vocabulary).select("label", "features"))
+
+    def fit(self, settings: Boosting) -> Ensemble:
+        """All `settings.rounds` trees."""
+        return Ensemble(node for leg in self.legs(settings) for node in leg.nodes)
+
+    def legs(self, settings: Boosting) -> Iterator[Ensemble]:
+        """The trees of one leg after another. A leg is fitted only when it is asked for."""
+        if self.vectors.isEmpty():
+            log.warning("there are no labelled rows to learn from; the model will predict no sales")
+            return
+        model = fit_regressor(self.vectors, settings)
+        yield self._trees(model, done=0)
+        left = model.transform(self.vectors).withColumn("own", F.col("features"))
+        for done in range(settings.leg_rounds, settings.rounds, settings.leg_rounds):
+            errors = scratch.checkpoint(left.select((F.col("label") - F.col("prediction")).alias("label"), "own"))
+            n_rows, squared_error = errors.agg(F.count("*"), F.sum(F.col("label") ** 2)).first()
+            if n_rows < 2 * settings.min_leaf_rows:
+                return
+            padded = _with_decoys(errors, 1 + math.sqrt(squared_error), settings)
+            model = fit_regressor(padded, settings, done)
+            yield self._trees(model, done)
+            left = model.transform(padded).where(F.col("decoy") == 0)
+
+    def _trees(self, model: GBTRegressionModel, done: int) -> Ensemble:
+        """A leg's trees under feature names. Python sees their nodes only in the model's saved form.
+
+        A node's `gain` becomes the squared error that its split saved, given the step that its tree took.
+        """
+        spark, n_numeric = self.vectors.sparkSession, len(self.numeric)
+        folder = scratch.new_folder(spark, "regressor")
+        model.save(folder)
+        saved = {(tree, node.id): node for tree, node in spark.read.parquet(f"{folder}/data").collect()}
+        indicators = self.vocabulary.look_up({node.split.featureIndex - n_numeric for node in saved.values()})
+
+        def walk(tree: int, weight: float, saved_id: int, number: int) -> Iterator[Node]:
+            node, tree_number = saved[tree, saved_id], tree + max(done, 1)
+            if node.leftChild < 0:
+                yield Node(tree_number, number, None, None, None, weight * node.prediction)
+                return
+            index, values = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+            left, right, threshold = node.leftChild, node.rightChild, values[0]
+            if node.split.numCategories > 0:
+                # Such a split names the values that go left.
+                left, right, threshold = (left, right, 0.5) if 0 in values else (right, left, 0.5)
+            if index >= n_numeric + self.vocabulary.width:
+                # Only decoys take the other way.
+                yield from walk(tree, weight, left, number)
+                return
+            feature, level = (self.numeric[index], None) if index < n_numeric else indicators[index - n_numeric]
+            scale = 2 if tree else 1
+            gain = node.gain * node.rawCount / scale * weight * (2 - weight * scale)
+            yield Node(tree_number, number, feature, threshold, gain, weight * node.prediction, level)
+            yield from walk(tree, weight, left, 2 * number)
+            yield from walk(tree, weight, right, 2 * number + 1)
+
+        kept = list(enumerate(model.treeWeights))[1 if done else 0 :]
+        return Ensemble(node for tree, weight in kept for node in walk(tree, weight, 0, 1))
+
+
+def assemble(rows: DataFrame, n_numeric: int, vocabulary: Vocabulary) -> DataFrame:
+    """Add the vector `features`: the array `numeric`, then the vocabulary's indicators by position."""
+    spans = vocabulary.spans()
     filled = array_to_vector(F.transform("numeric", lambda value: F.coalesce(value, F.lit(_MISSING))))
     parts = [filled.alias("_numeric", metadata={"ml_attr": {"num_attrs": n_numeric}})]
-    for column, seen in levels.items():
+    for column, span in spans.items():
         # An unseen value gets the index after the last level, which is the one that the encoder drops.
-        place = F.expr(f"nullif(array_position(array({', '.join(f'{level:d}L' for level in seen)}), `{column}`), 0)")
-        index = F.coalesce(place - 1, F.lit(len(seen)))
-        parts.append(index.alias(f"_{column}", metadata={"ml_attr": {"type": "nominal", "num_vals": len(seen) + 1}}))
-    encoded = rows.select("*", *parts)
-    one_hot = [f"_{column}_indicators" for column in levels]
-    if levels:
-        encoder = OneHotEncoder(inputCols=[f"_{column}" for column in levels], outputCols=one_hot)
+        index = F.coalesce(F.col(f"_{column}_position") - span.start, F.lit(len(span)))
+        parts.append(index.alias(f"_{column}", metadata=_nominal(len(span) + 1)))
+    encoded = vocabulary.with_positions(rows, list(spans)).select(*rows.columns, *parts)
+    one_hot = [f"_{column}_indicators" for column in spans]
+    if spans:
+        encoder = OneHotEncoder(inputCols=[f"_{column}" for column in spans], outputCols=one_hot)
         encoded = encoder.fit(encoded).transform(encoded)
     assembler = VectorAssembler(inputCols=["_numeric", *one_hot], outputCol="features")
     return assembler.transform(encoded).select(*rows.columns, "features")
 
 
-def fit_regressor(vectors: DataFrame, settings: Boosting) -> GBTRegressionModel:
+def fit_regressor(vectors: DataFrame, settings: Boosting, done: int = 0) -> GBTRegressionModel:
+    """The leg that follows `done` trees. A later leg has one more tree, for its decoys."""
     # Boosting cuts its own growing lineage, provided that it has somewhere to put checkpoints.
     scratch.enable_checkpoints(vectors.sparkSession)
     return GBTRegressor(
         lossType="squared",
-        maxIter=settings.rounds,
+        maxIter=min(settings.leg_rounds, settings.rounds - done) + (done > 0),
         # After the first, trees are fitted to the loss's gradient, which is twice the error.
         stepSize=settings.learning_rate / 2,
         maxDepth=settings.depth,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.max_bins,
-        seed=settings.seed,
+        seed=settings.seed + done,
     ).fit(vectors)
 
 
-def to_ensemble(spark: SparkSession, model: GBTRegressionModel, slots: Sequence[Slot]) -> Ensemble:
-    """The model's trees under feature names. Python sees their nodes only in the model's saved form.
+def _with_decoys(errors: DataFrame, scale: float, settings: Boosting) -> DataFrame:
+    """The rows with a few decoys that use up MLlib's first tree, which ignores the learning rate.
 
-    A node's `gain` becomes the squared error that its split saved, given the step that its tree took.
+    There is a group of decoys for each level of that tree, with labels so far beyond `scale` that every split sets
+    one apart. The real rows stay in one leaf, whose mean error is 0, so the tree can be dropped. The decoys have no
+    error left after it, so they only damp the step of the leaf that they fall into, by their share of its rows.
     """
-    folder = scratch.new_folder(spark, "regressor")
-    model.save(folder)
-    saved = {(tree, node.id): node for tree, node in spark.read.parquet(f"{folder}/data").collect()}
-
-    def walk(tree: int, weight: float, saved_id: int, number: int) -> Iterator[Node]:
-        node = saved[tree, saved_id]
-        if node.leftChild < 0:
-            yield Node(tree + 1, number, None, None, None, weight * node.prediction)
-            return
-        scale = 2 if tree else 1
-        step = weight * scale
-        gain = node.gain * node.rawCount / scale**2 * step * (2 - step)
-        feature, level = slots[node.split.featureIndex]
-        (threshold,) = node.split.leftCategoriesOrThreshold
-        left, right = node.leftChild, node.rightChild
-        if node.split.numCategories > 0:
-            # An indicator is split by naming the one of its two values that goes left.
-            left, right = (right, left) if threshold == 1 else (left, right)
-            threshold = 0.5
-        yield Node(tree + 1, number, feature, threshold, gain, weight * node.prediction, level)
-        yield from walk(tree, weight, left, 2 * number)
-        yield from walk(tree, weight, right, 2 * number + 1)
-
-    return Ensemble(node for tree, weight in enumerate(model.treeWeights) for node in walk(tree, weight, 0, 1))
+    spark, levels = errors.sparkSession, range(1, settings.depth + 1)
+    groups = [(scale * 10**level, level) for level in levels for _ in range(settings.min_leaf_rows)]
+    attributes = errors.schema["own"].metadata
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), attributes["ml_attr"]["num_attrs"]))
+    decoys = scratch.small_table(spark, groups, "label double, decoy int").coalesce(1).withColumn("own", blank)
+    rows = errors.withColumn("decoy", F.lit(0)).unionByName(decoys)
+    rows = rows.withMetadata("own", attributes).withMetadata("decoy", _nominal(len(levels) + 1))
+    copies = math.ceil(math.log(_DECOY_MISS, max(1 - settings.feature_fraction, _DECOY_MISS)))
+    return VectorAssembler(inputCols=["own", *["decoy"] * copies], outputCol="features").transform(rows)
+
+
+def _nominal(n_values: int) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": n_values}}

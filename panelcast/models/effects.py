@@ -17,6 +17,7 @@ from panelcast.sources.scratch import checkpoint, new_folder, small_table, store
 MAX_BROADCAST_MEMBERS = 1_000_000
 
 _TOLERANCE = 1e-6
+_MAX_PASSES = 500
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def _ridge_with_joins(rows: DataFrame, penalty: float) -> DataFrame:
     scaled = residual / F.col("diagonal")
     state = links.groupBy("name").agg(F.sum("label").alias("residual"), (F.count("*") + penalty).alias("diagonal"))
     state, previous = state.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}), math.inf
-    while True:
+    for _ in range(_MAX_PASSES):
         size, squared_residual = state.agg(F.sum(residual * scaled), F.sum(residual * residual)).first()
         # No effect can be further from the minimum than the residual's length divided by the penalty.
         if math.sqrt(squared_residual) <= _TOLERANCE * penalty:
@@ -93,3 +94,4 @@ def _ridge_with_joins(rows: DataFrame, penalty: float) -> DataFrame:
         step = size / state.agg(F.sum(direction * product)).first()[0]
         moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * product}
         state, previous = state.withColumns(moved).drop("product"), size
+    raise RuntimeError(f"the effects did not converge in {_MAX_PASSES} passes; a larger penalty would help")

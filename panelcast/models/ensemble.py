@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.functions.metrics import Metric
 from panelcast.functions.values import finite, percent
@@ -22,11 +23,11 @@ from panelcast.sources.scratch import small_table
 # An ensemble is sent to every executor. This leaves room for 15,000 full trees of depth 6.
 MAX_NODES = 2_000_000
 
-NODE_SCHEMA = "tree bigint, node bigint, feature string, threshold double, gain double, score double, level bigint"
+NODE_SCHEMA = "tree bigint, node bigint, feature string, threshold double, gain double, score double, level string"
 
 
 class Node(NamedTuple):
-    """One node. With a `level`, it splits on the 0/1 indicator of `feature` being that level."""
+    """One node. With a `level`, it splits on the 0/1 indicator of `feature` having the value so spelled."""
 
     tree: int
     node: int
@@ -34,7 +35,7 @@ class Node(NamedTuple):
     threshold: float | None
     gain: float | None
     score: float
-    level: int | None = None
+    level: str | None = None
 
 
 Tree = dict[int, Node]
@@ -55,7 +56,8 @@ class Ensemble:
 
     @classmethod
     def from_table(cls, nodes: DataFrame) -> Ensemble:
-        records = nodes.select(*[name for name in Node._fields if name in nodes.columns]).take(MAX_NODES + 1)
+        fields = [field for field in StructType.fromDDL(NODE_SCHEMA) if field.name in nodes.columns]
+        records = nodes.select(*[F.col(field.name).cast(field.dataType) for field in fields]).take(MAX_NODES + 1)
         if len(records) > MAX_NODES:
             raise ValueError(f"an ensemble may have at most {MAX_NODES} nodes")
         return cls(Node(*record) for record in records)
@@ -84,21 +86,75 @@ class Ensemble:
         return predict(F.struct(*self._used(features) or [F.lit(0).alias("_nothing")]))
 
     def curve(
-        self, rows: DataFrame, features: Collection[str], metrics: Sequence[Metric], by: Sequence[str] = ()
+        self, rows: DataFrame, features: Collection[str], metrics: Sequence[Metric], start: Column | None = None
     ) -> DataFrame:
-        """The metrics against `label` after each tree (`iteration`), in one pass over the rows."""
-        used, carried = self._used(features), [*by, "label"]
+        """The metrics against `label` after each tree (`iteration`), in one pass over the labelled rows.
 
-        def stages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        `start` is the prediction of any earlier trees.
+        """
+        used, names = self._used(features), [f"sum_{place}" for place in range(len(metrics))]
+        terms = [metric.mean_form.term for metric in metrics if metric.mean_form]
+
+        def stages(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            columns, total = to_columns(batch.select(used)), batch["_start"].to_numpy()
+            for number, tree in self.trees.items():
+                total = total + _descend(tree, columns)
+                yield number, total
+
+        def sum_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n_rows, sums = np.zeros(len(self.trees), np.int64), np.zeros((len(terms), len(self.trees)))
             for batch in batches:
-                columns, total = to_columns(batch.select(used)), np.zeros(batch.num_rows)
-                for number, tree in self.trees.items():
-                    total = total + _descend(tree, columns)
-                    yield _scored(batch.select(carried), number, total)
+                n_rows += batch.num_rows
+                for place, (_, total) in enumerate(stages(batch)):
+                    sums[:, place] += [term(total, batch["label"].to_numpy()).sum() for term in terms]
+            yield pa.record_batch([np.array(list(self.trees), np.int64), n_rows, *sums], ["variant", "n", *names])
+
+        def score_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_scored(batch.select(["label"]), *stage) for batch in batches for stage in stages(batch))
+
+        inputs = rows.select("label", F.lit(0.0 if start is None else start).alias("_start"), *used)
+        inputs = inputs.where(F.col("label").isNotNull())
+        if len(terms) == len(metrics):
+            schema = ", ".join(["variant bigint", "n bigint", *(f"{name} double" for name in names)])
+            staged, n_rows = inputs.mapInArrow(sum_terms, schema).where(F.col("n") > 0), F.sum("n")
+            means = [F.sum(name) / n_rows for name in names]
+            values = [each.mean_form.finish(mean).alias(each.name) for each, mean in zip(metrics, means, strict=True)]
+        else:
+            staged, n_rows = inputs.mapInArrow(score_rows, _scored_schema(inputs.select("label"))), F.count("*")
+            values = [metric("prediction", "label") for metric in metrics]
+        return staged.groupBy(F.col("variant").alias("iteration")).agg(n_rows.alias("n_rows"), *values)
+
+    def explain(self, rows: DataFrame, features: Collection[str], key: Sequence[str]) -> DataFrame:
+        """Split each row's `prediction` into a `base` and a `contribution` for every `feature` of the trees.
+
+        A move from a node to a child is worth the change in score, and belongs to the node's feature. `n_moves`
+        counts them. The base holds the roots' scores, and the moves from nodes without a feature.
+        """
+        used, named = self._used(features), sorted(self.feature_names())
+        places = {name: place for place, name in enumerate([*named, None])}
+        roots = sum(tree[1].score for tree in self.trees.values() if 1 in tree)
 
-        staged = rows.select(*carried, *used).mapInArrow(stages, _scored_schema(rows.select(*carried)))
-        values = [metric("prediction", "label") for metric in metrics]
-        return staged.groupBy(F.col("variant").alias("iteration"), *by).agg(F.count("*").alias("n_rows"), *values)
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns, size = to_columns(batch.select(used)), batch.num_rows
+                counts, worths = np.zeros((len(places), size), np.int64), np.zeros((len(places), size))
+                for tree in self.trees.values():
+                    for node, child, moving in _moves(tree, columns, size):
+                        counts[places[node.feature]] += moving
+                        worths[places[node.feature]] += np.where(moving, child.score - node.score, 0.0)
+                feature, row = np.indices((len(named), size)).reshape(2, -1)
+                parts = {
+                    "feature": pa.array(named, pa.string()).take(feature),
+                    "n_moves": counts[feature, row],
+                    "contribution": worths[feature, row],
+                    "base": roots + worths[-1, row],
+                    "prediction": roots + worths.sum(axis=0)[row],
+                }
+                yield pa.record_batch({name: batch[name].take(row) for name in key} | parts)
+
+        added = "feature string, n_moves bigint, contribution double, base double, prediction double"
+        schema = f"{rows.select(*key).schema.toNullable().toDDL()}, {added}"
+        return rows.select(*dict.fromkeys([*key, *used])).mapInArrow(split, schema)
 
     def withholding(self, rows: DataFrame, features: Collection[str], metric: Metric) -> DataFrame:
         """For each `feature` of the trees, the metric with all features (`full`) and `without` that one."""
@@ -154,8 +210,26 @@ def _descend(tree: Tree, columns: Columns, number: int = 1, parent_score: float
     left = _descend(tree, columns, 2 * number, node.score)
     if node.feature not in columns or node.threshold is None:
         return left
-    values = columns[node.feature] if node.level is None else columns[node.feature] == node.level
-    return np.where(values > node.threshold, _descend(tree, columns, 2 * number + 1, node.score), left)
+    return np.where(_goes_right(node, columns), _descend(tree, columns, 2 * number + 1, node.score), left)
+
+
+def _goes_right(node: Node, columns: Columns) -> np.ndarray:
+    if node.feature not in columns or node.threshold is None:
+        return np.False_
+    values = columns[node.feature]
+    return (values if node.level is None else values == values.dtype.type(node.level)) > node.threshold
+
+
+def _moves(tree: Tree, columns: Columns, size: int) -> Iterator[tuple[Node, Node, np.ndarray]]:
+    """Each node and child, with the rows that move from the one to the other."""
+    reached = [(tree[1], np.ones(size, bool))] if 1 in tree else []
+    while reached:
+        node, rows = reached.pop()
+        right = _goes_right(node, columns)
+        for number, moving in ((2 * node.node, rows & ~right), (2 * node.node + 1, rows & right)):
+            if number in tree:
+                yield node, tree[number], moving
+                reached.append((tree[number], moving))
 
 
 def _scored(carried: pa.RecordBatch, variant: int, predictions: np.ndarray) -> pa.RecordBatch:

@@ -8,6 +8,7 @@ Spark adds up those sums, and the chosen splits are joined back to the blocks. B
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -16,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, NumericType, StructType
 
-from panelcast.functions.dates import CALENDAR
+from panelcast.functions.values import finite
 from panelcast.models.ensemble import NODE_SCHEMA, Ensemble, Node, to_columns
 from panelcast.models.histograms import Block, Layout, deepen
 from panelcast.models.settings import Boosting
+from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators.ordering import spread
 from panelcast.panel import SALES, Panel
 from panelcast.sources.scratch import checkpoint, new_folder, store
@@ -30,13 +32,12 @@ from panelcast.sources.scratch import checkpoint, new_folder, store
 BLOCK_ROWS = 500_000
 _CUTS_PER_BLOCK = 4
 
-# Bins are fixed, so that no group's data can affect another's model. Those of features on the log scale
-# are 6% wide and reach to a million units a day. Each grid is a start and a step.
-_LOG_GRID = (-2.0, 1 / 16)
-_CALENDAR_GRIDS = {**dict.fromkeys(CALENDAR, (0.0, 1.0)), "dayofyear": (0.0, 2.0), "year": (1900.0, 1.0)}
+# Each group cuts the range of its own finite values into equal steps, so no group affects another's model. Bin 0
+# is for missing values alone. The number is a prime, which keeps whole numbers off the edges.
+_STEPS = 251
 
 # After this many trees the blocks are stored with their new errors, so that passes don't grow slower.
-_TREES_PER_LEG = 25
+_TREES_PER_LEG = 10
 _MAX_BROADCAST_ROWS = 1_000_000
 
 _NODES_TYPE = f"array<struct<{NODE_SCHEMA}>>"
@@ -49,7 +50,7 @@ class GroupedTrainer:
     """Rows packed into blocks, ready to fit their `label` for each value of the column `by`.
 
     The features are the array `numeric`, whose values have the given names, and an indicator for each
-    level of the `categorical` columns. Those columns and `by` hold whole numbers.
+    level of the `categorical` columns. Where those or `by` aren't whole numbers, a hash stands for each value.
     """
 
     def __init__(
@@ -61,9 +62,13 @@ class GroupedTrainer:
         panel: Panel = SALES,
         block_rows: int = BLOCK_ROWS,
     ) -> None:
-        self.layout = Layout({name: _CALENDAR_GRIDS.get(name, _LOG_GRID) for name in numeric}, tuple(categorical))
-        bins, levels = _bins(self.layout), F.array(*categorical).cast("array<bigint>")
-        binned = checkpoint(rows.select(*_placement(by, panel), bins.alias("bins"), levels.alias("levels"), "label"))
+        self.layout = Layout(tuple(numeric), tuple(categorical))
+        levels = F.array(*[_code(rows, name) for name in categorical]).cast("array<bigint>").alias("levels")
+        rows = checkpoint(rows.select(*_placement(rows, by, panel), "numeric", levels, "label"))
+        values = [finite(F.col("numeric")[place]) for place in range(len(numeric))]
+        ranges = [F.array(*map(F.min, values)).alias("lows"), F.array(*map(F.max, values)).alias("highs")]
+        self.ranges = broadcast_if_small(checkpoint(rows.groupBy("group").agg(*ranges)))
+        binned = checkpoint(rows.join(self.ranges, "group").select("group", "bits", _bins(), "levels", "label"))
         self.sizes = _sizes(binned, block_rows)
         self.large = self.sizes.where(F.col("blocks") > 1)
         self.n_large = self.large.count()
@@ -73,7 +78,15 @@ class GroupedTrainer:
         """One row for each `group`, with its number of rows `n_train` and the `nodes` of its trees."""
         parts = [self._fit_alone(settings), *(self._fit_together(settings) if self.n_large else [])]
         nodes = reduce(DataFrame.union, parts).groupBy("group").agg(F.flatten(F.collect_list("nodes")).alias("nodes"))
-        return self.sizes.join(nodes, "group").select("group", F.col("size").alias("n_train"), "nodes")
+        models = self.sizes.join(nodes, "group").join(self.ranges, "group")
+        return models.select("group", F.col("size").alias("n_train"), F.transform("nodes", self._unbin).alias("nodes"))
+
+    def _unbin(self, node: Column) -> Column:
+        """The node with the upper edge of its bin as the threshold."""
+        place = (F.array_position(F.lit(list(self.layout.numeric)), node["feature"]) - 1).cast("int")
+        low, high, last_bin = F.get("lows", place), F.get("highs", place), node["threshold"]
+        edge = F.when(last_bin == 0, -sys.float_info.max).otherwise(low + (high - low) * (last_bin - 1) / _STEPS)
+        return node.withField("threshold", F.when(node["level"].isNull(), edge).otherwise(last_bin))
 
     def _blocks(self, wanted: Column) -> GroupedData:
         return spread(self.rows.where(wanted), "group", "block").groupBy("group", "block")
@@ -104,6 +117,12 @@ class GroupedTrainer:
                 return blocks.join(F.broadcast(models), "group")
             return blocks.join(_for_each_block(models, self.large), ["group", "block"])
 
+        def settle(models: DataFrame) -> DataFrame:
+            # A checkpoint would keep the optimizer's size estimate, which squares with every pass.
+            if most_nodes <= _MAX_BROADCAST_ROWS:
+                return models.sparkSession.createDataFrame(models.toArrow(), models.schema)
+            return store(models, new_folder(models.sparkSession, "trees"))
+
         def subtract_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for record, block in _unpack(batches, layout):
                 for tree in _ensemble(record["nodes"][0]).trees.values():
@@ -115,9 +134,7 @@ class GroupedTrainer:
             models = self.large.select("group", F.array().cast(_NODES_TYPE).alias("nodes"))
             for number in range(first, min(first + _TREES_PER_LEG, settings.rounds + 1)):
                 for _ in range(settings.depth):
-                    grown = _add_level(with_models(blocks, models), models, number, layout, settings)
-                    # A checkpoint would keep the optimizer's size estimate, which squares with every pass.
-                    models = store(grown, new_folder(blocks.sparkSession, "trees"))
+                    models = settle(_add_level(with_models(blocks, models), models, number, layout, settings))
             yield models
             blocks = with_models(blocks, models).mapInArrow(subtract_trees, _BLOCK_SCHEMA)
 
@@ -132,7 +149,8 @@ def predict_per_group(
     block_rows: int = BLOCK_ROWS // 5,
 ) -> DataFrame:
     """The columns `carry` of each row, with its group's `n_train` and `prediction`, null without a model."""
-    rows = checkpoint(rows.select(*_placement(by, panel), *dict.fromkeys([*carry, *features])))
+    inputs = [name if isinstance(rows.schema[name].dataType, NumericType) else _code(rows, name) for name in features]
+    rows = checkpoint(rows.select(*_placement(rows, by, panel), *carry, F.struct(*inputs).alias("inputs")))
     sizes = _sizes(rows, block_rows)
     large = sizes.where(F.col("blocks") > 1)
 
@@ -140,8 +158,8 @@ def predict_per_group(
         n_train, prediction = 0, pa.nulls(block.num_rows, pa.float64())
         if model.num_rows:
             n_train = model["n_train"][0].as_py()
-            scores = _ensemble(model["nodes"][0]).score(to_columns(block.select(features)), block.num_rows)
-            prediction = pa.array(scores)
+            columns = to_columns(pa.Table.from_struct_array(block["inputs"]))
+            prediction = pa.array(_ensemble(model["nodes"][0]).score(columns, block.num_rows))
         counted = block.select(carry).append_column("n_train", pa.repeat(n_train, block.num_rows))
         return counted.append_column("prediction", prediction)
 
@@ -178,19 +196,27 @@ def _add_level(blocks: DataFrame, models: DataFrame, number: int, layout: Layout
     return sums.groupBy("group").cogroup(models.groupBy("group")).applyInArrow(split, _MODEL_SCHEMA)
 
 
-def _placement(by: str, panel: Panel) -> list[Column]:
-    return [F.col(by).cast("bigint").alias("group"), F.xxhash64(*panel.row_key).alias("bits")]
+def _code(rows: DataFrame, name: str) -> Column:
+    """The column as whole numbers."""
+    is_whole = isinstance(rows.schema[name].dataType, IntegralType)
+    return (F.col(name).cast("bigint") if is_whole else F.xxhash64(name)).alias(name)
+
+
+def _placement(rows: DataFrame, by: str, panel: Panel) -> list[Column]:
+    return [_code(rows, by).alias("group"), F.xxhash64(*panel.row_key).alias("bits")]
 
 
-def _bins(layout: Layout) -> Column:
-    """The array `numeric` as one byte per value."""
+def _bins() -> Column:
+    """The array `numeric` as one byte per value, within the arrays `lows` and `highs`."""
 
     @F.arrow_udf("binary")
-    def to_bytes(numeric: pa.Array) -> pa.Array:
-        bins = layout.bins(numeric.flatten().to_numpy(zero_copy_only=False).reshape(len(numeric), -1))
+    def to_bytes(numeric: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
+        values, low, high = (array.flatten().to_numpy(zero_copy_only=False) for array in (numeric, lows, highs))
+        steps = np.ceil(_STEPS * (values - low) / np.where(high > low, high - low, 1))
+        bins = np.nan_to_num(1 + np.clip(steps, 0, _STEPS)).astype(np.uint8).reshape(len(numeric), -1)
         return pa.Array.from_buffers(pa.binary(bins.shape[1]), len(bins), [None, pa.py_buffer(bins)]).cast(pa.binary())
 
-    return to_bytes("numeric")
+    return to_bytes("numeric", "lows", "highs").alias("bins")
 
 
 def _sizes(rows: DataFrame, block_rows: int) -> DataFrame:

@@ -19,19 +19,14 @@ Histogram = Mapping[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Layout:
-    """The features: numeric ones, each with the start and step of its bins, and then categorical ones."""
+    """The names of the features. While trees grow, the threshold of a numeric one is the number of a bin."""
 
-    grids: Mapping[str, tuple[float, float]]
+    numeric: tuple[str, ...]
     categorical: tuple[str, ...]
 
     @property
     def names(self) -> list[str]:
-        return [*self.grids, *self.categorical]
-
-    def bins(self, values: np.ndarray) -> np.ndarray:
-        """The bins of a matrix with a column for each numeric feature. Missing values fall into the lowest."""
-        starts, steps = np.array(list(self.grids.values())).T
-        return np.fmin(np.fmax(np.ceil((values - starts) / steps), 0), BINS - 1).astype(np.uint8)
+        return [*self.numeric, *self.categorical]
 
 
 class Block:
@@ -67,11 +62,7 @@ class Block:
         for number, node in sorted(tree.items()):
             if node.feature is not None:
                 values, codes = self.columns[self.layout.names.index(node.feature)]
-                if node.level is None:
-                    start, step = self.layout.grids[node.feature]
-                    right = codes > round((node.threshold - start) / step)
-                else:
-                    right = values[codes] == node.level
+                right = codes > node.threshold if node.level is None else values[codes] == int(node.level)
                 leaves += (leaves == number) * (number + right)
         return leaves
 
@@ -90,7 +81,7 @@ def deepen(tree: Tree, tree_number: int, histogram: Histogram, layout: Layout, s
         size, total = n[column == column[0]].sum(), error[column == column[0]].sum()
         # Every column accounts for all the node's rows, so one running sum serves them all.
         earlier_columns = np.cumsum(np.diff(column, prepend=column[0]) != 0)
-        is_level = column >= len(layout.grids)
+        is_level = column >= len(layout.numeric)
         left_n = np.where(is_level, size - n, np.cumsum(n) - earlier_columns * size)
         left_error = np.where(is_level, total - error, np.cumsum(error) - earlier_columns * total)
         allowed, left_share = np.minimum(left_n, size - left_n) >= settings.min_leaf_rows, left_n / size
@@ -101,11 +92,7 @@ def deepen(tree: Tree, tree_number: int, histogram: Histogram, layout: Layout, s
         grown[number] = leaf(number, total, size)
         if gains[best] > 1e-12 * size:
             feature = layout.names[column[best]]
-            if is_level[best]:
-                threshold, level = 0.5, int(value[best])
-            else:
-                start, step = layout.grids[feature]
-                threshold, level = float(start + step * value[best]), None
+            threshold, level = (0.5, str(value[best])) if is_level[best] else (float(value[best]), None)
             gain = float(gains[best] * rate * (2 - rate))
             grown[number] = grown[number]._replace(feature=feature, threshold=threshold, level=level, gain=gain)
             grown[2 * number] = leaf(2 * number, left_error[best], left_n[best])

@@ -12,8 +12,8 @@ class Boosting:
     """Settings of squared-error boosting.
 
     The first tree is the starting estimate. Each later one takes back `learning_rate` of the error that it
-    finds. Validation ends once a metric hasn't improved for `patience` trees. `max_bins` applies to
-    MLlib; grouped boosting has fixed bins.
+    finds. Validation ends once a metric hasn't improved for `patience` trees, which is checked after every
+    `leg_rounds`. That and `max_bins` apply to MLlib, and not to the models per group.
     """
 
     rounds: int = MAX_ROUNDS
@@ -23,7 +23,8 @@ class Boosting:
     max_leaves: int | None = 10
     max_depth: int = 5
     min_leaf_rows: int = 20
-    max_bins: int = 64
+    max_bins: int = 255
+    leg_rounds: int = 100
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -31,8 +32,8 @@ class Boosting:
             raise ValueError(f"rounds must be from 1 to {MAX_ROUNDS}, not {self.rounds}")
         if not (0 < self.learning_rate <= 1 and 0 < self.feature_fraction <= 1):
             raise ValueError("learning_rate and feature_fraction must be above 0 and at most 1")
-        if min(self.patience, self.depth, self.min_leaf_rows) < 1:
-            raise ValueError("patience, the trees' depth and min_leaf_rows must be at least 1")
+        if min(self.patience, self.depth, self.min_leaf_rows, self.leg_rounds) < 1:
+            raise ValueError("patience, the trees' depth, min_leaf_rows and leg_rounds must be at least 1")
 
     @property
     def depth(self) -> int:
@@ -40,10 +41,3 @@ class Boosting:
         if self.max_leaves is None:
             return self.max_depth
         return min(self.max_depth, self.max_leaves.bit_length() - 1)
-
-    def budgets(self) -> list[int]:
-        """Doubling numbers of trees, up to `rounds`, to fit in turn until one of the fits shows a stall."""
-        budgets = [self.rounds]
-        while budgets[0] // 2 >= 2 * self.patience:
-            budgets.insert(0, budgets[0] // 2)
-        return budgets

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -17,7 +17,8 @@ from panelcast.sources import files
 DEFAULT_COLUMNS = ("store", "item", "dayofmonth", "dayofweek", "month", "weekofyear")
 
 MAX_BROADCAST_LEVELS = 1_000_000
-MAX_COLUMNS = 10_000
+# How many indicators share one wide table.
+GROUP_WIDTH = 500
 
 _LAYOUT_FILE = "layout.json"
 
@@ -67,28 +68,39 @@ class Vocabulary:
         layout = json.dumps({"columns": self.columns, "width": self.width})
         files.create_text(self.levels.sparkSession, f"{path}/{_LAYOUT_FILE}", layout)
 
-    def indicators(self) -> list[Row]:
-        """The levels in position order, for layouts that spend a column on each."""
-        if self.width > MAX_COLUMNS:
-            raise ValueError(f"{self.width} indicators are too many for a column each; use encode_sparse")
-        return sorted(self.levels.collect(), key=lambda level: level.position)
+    def spans(self) -> dict[str, range]:
+        """The positions of each column that has any indicator, in ascending order."""
+        bounds = self.levels.groupBy("column_name").agg(F.min("position"), F.max("position")).collect()
+        return {name: range(first, last + 1) for name, first, last in sorted(bounds, key=lambda row: row[1])}
+
+    def look_up(self, positions: Collection[int]) -> dict[int, tuple[str, str]]:
+        """The column and the level, as text, of the indicators at these positions."""
+        wanted = self.levels.where(F.col("position").isin(list(positions)))
+        return {row.position: (row.column_name, str(row.level)) for row in wanted.collect()}
 
     def encode_sparse(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add `active`, the ascending positions of the indicators that are 1. Unseen values set none."""
         encoded = [name for name in self.columns if columns is None or name in columns]
         active = F.array_compact(F.array(*[f"_{name}_position" for name in encoded]).cast("array<int>"))
-        return self._with_positions(rows, encoded).select(*rows.columns, active.alias("active"))
-
-    def encode_wide(self, rows: DataFrame) -> DataFrame:
-        """Replace the encoded columns by a named 0/1 column for each indicator."""
-        indicators = [
-            F.expr(f"int(`_{level.column_name}_position` <=> {level.position})").alias(level.feature)
-            for level in self.indicators()
-        ]
-        others = [name for name in rows.columns if name not in self.columns]
-        return self._with_positions(rows, self.columns).select(*others, *indicators)
+        return self.with_positions(rows, encoded).select(*rows.columns, active.alias("active"))
+
+    def encode_wide(self, rows: DataFrame, group_width: int = GROUP_WIDTH) -> Iterator[DataFrame]:
+        """Replace the encoded columns by a named 0/1 column for each indicator, `group_width` of them to a table.
 
-    def _with_positions(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        Each table has all rows and all their other columns, so no plan or file grows with the vocabulary.
+        """
+        others = [name for name in rows.columns if name not in self.columns]
+        for first in range(0, max(self.width, 1), group_width):
+            group = self.levels.where(F.col("position").between(first, first + group_width - 1))
+            levels = sorted(group.collect(), key=lambda level: level.position)
+            indicators = [
+                f"int(`_{level.column_name}_position` <=> {level.position}) AS `{level.feature.replace('`', '``')}`"
+                for level in levels
+            ]
+            positioned = self.with_positions(rows, sorted({level.column_name for level in levels}))
+            yield positioned.selectExpr(*(f"`{name}`" for name in others), *indicators)
+
+    def with_positions(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add `_{column}_position` for each column: the indicator of the row's value, if there is one."""
         level_type = self.levels.schema["level"].dataType
         for name in columns:

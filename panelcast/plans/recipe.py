@@ -108,6 +108,12 @@ class Recipe:
         numeric = F.concat(F.array(*self.calendar, *self.stats).cast("array<double>"), *arrays)
         return self.build_packed(days, keep).withColumn("numeric", numeric).drop(*arrays)
 
+    def unpack(self, matrix: DataFrame) -> DataFrame:
+        """Rows of `build_matrix`, with a column for each feature as well."""
+        present = set(matrix.columns)
+        named = [f"numeric[{place}] AS `{name}`" for place, name in enumerate(self.numeric) if name not in present]
+        return matrix.selectExpr("*", *named)
+
     def build_packed(self, days: DataFrame, keep: Column | None = None) -> DataFrame:
         """As `build`, but with each kind of window feature in one array: `lags`, `rmeans`, `rmeds`, `ewms`."""
         panel, bundles = self.panel, self.bundles

@@ -10,13 +10,13 @@ from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import calendar_columns
 from panelcast.functions.metrics import MAE_LOG, SMAPE_FROM_LOG, Metric
 from panelcast.functions.values import to_units
-from panelcast.models import boosting
+from panelcast.models.boosting import Trainer
 from panelcast.models.ensemble import Ensemble, importance
 from panelcast.models.settings import Boosting
 from panelcast.models.stopping import early_stopping
@@ -32,8 +32,9 @@ log = logging.getLogger(__name__)
 
 WATCHED = (MAE_LOG, SMAPE_FROM_LOG)
 
-# Feature rows are some thirty times as wide as daily rows, so tasks are sized by their number.
-_ROWS_PER_TASK = 250_000
+# Feature rows are some thirty times as wide as daily rows, so tasks are sized by their number. A small table is
+# cut finer, into at most `_FEW_TASKS`.
+_MOST_ROWS_PER_TASK, _FEWEST_ROWS_PER_TASK, _FEW_TASKS = 250_000, 15_000, 8
 
 
 @dataclass(frozen=True)
@@ -74,11 +75,11 @@ class ModelData:
         if vocabulary is None:
             dated = days.withColumns(calendar_columns(panel.time, recipe.calendar_parts))
             vocabulary = Vocabulary.fit(dated, recipe.categorical)
-        # MLlib draws its bins from each partition. With their number fixed here, rather than by the size of
-        # a shuffle, a fit repeats exactly and can't depend on values that are hidden from it.
-        cores = days.sparkSession.sparkContext.defaultParallelism
-        waves = max(math.ceil(days.count() / (cores * _ROWS_PER_TASK)), 1)
-        return cls(days.repartition(cores * waves, *panel.keys), recipe, vocabulary)
+        # MLlib draws its bins from each partition. With their number fixed by the row count alone, a fit repeats
+        # exactly on any cluster and can't depend on values that are hidden from it.
+        n_rows = days.count()
+        tasks = max(n_rows / _MOST_ROWS_PER_TASK, min(n_rows / _FEWEST_ROWS_PER_TASK, _FEW_TASKS), 1)
+        return cls(days.repartition(math.ceil(tasks), *panel.keys), recipe, vocabulary)
 
     @classmethod
     def for_validation(cls, days: DataFrame, settings: Settings) -> ModelData:
@@ -88,34 +89,45 @@ class ModelData:
         """The feature rows that have a label, of one split or of all."""
         return self.recipe.build(self.days, is_labelled(split))
 
-    def trainer(self, split: str | None = None) -> boosting.Fit:
-        """A function that fits trees to the `labelled` rows."""
+    def trainer(self, split: str | None = None) -> Trainer:
+        """The `labelled` rows, ready to be fitted."""
         rows = self.recipe.build_matrix(self.days, is_labelled(split))
-        return boosting.trainer(rows, self.recipe.numeric, self.vocabulary, self.recipe.panel)
+        return Trainer(rows, self.recipe.numeric, self.vocabulary)
 
 
 @dataclass(frozen=True)
 class Model:
-    """Fitted trees with all that is needed to score with them, or to fit them again."""
+    """Fitted trees with all that is needed to score with them, or to fit them again.
+
+    A validated model also has the metric that its fit was `stopped_by`, or `none`, and that fit's `curves`: the
+    metrics after each `iteration`, on each `dataset`.
+    """
 
     settings: Settings
     vocabulary: Vocabulary
     ensemble: Ensemble
     best_round: int
+    stopped_by: str = "none"
+    curves: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
         settings = Settings.from_json(files.read_text(spark, f"{path}/settings.json"))
         summary = json.loads(files.read_text(spark, f"{path}/model.json"))
         ensemble = Ensemble.from_table(spark.read.parquet(f"{path}/nodes"))
-        return cls(settings, Vocabulary.load(spark, f"{path}/vocabulary"), ensemble, summary["best_round"])
+        vocabulary = Vocabulary.load(spark, f"{path}/vocabulary")
+        curves = spark.read.parquet(f"{path}/curves") if files.exists(spark, f"{path}/curves") else None
+        return cls(settings, vocabulary, ensemble, summary["best_round"], summary.get("stopped_by", "none"), curves)
 
     def save(self, path: str) -> None:
         spark, recipe = self.vocabulary.levels.sparkSession, self.settings.recipe
-        self.ensemble.to_table(spark).write.parquet(f"{path}/nodes")
+        self.ensemble.to_table(spark).coalesce(1).write.parquet(f"{path}/nodes")
         self.vocabulary.save(f"{path}/vocabulary")
         files.create_text(spark, f"{path}/settings.json", self.settings.to_json())
-        summary = {"best_round": self.best_round, "numeric": recipe.numeric, "categorical": recipe.categorical}
+        if self.curves is not None:
+            self.curves.coalesce(1).write.parquet(f"{path}/curves")
+        features = {"numeric": recipe.numeric, "categorical": recipe.categorical}
+        summary = {"best_round": self.best_round, "stopped_by": self.stopped_by, **features}
         files.create_text(spark, f"{path}/model.json", json.dumps(summary))
 
     def prediction(self) -> Column:
@@ -139,11 +151,15 @@ class Model:
 
 @dataclass(frozen=True)
 class Validation:
-    """A validated model, its holdout `metrics`, and the `holdout` feature rows on which it reached them."""
+    """A validated model, its holdout `metrics`, and the labelled feature `rows` of both its splits."""
 
     model: Model
     metrics: dict[str, float | None]
-    holdout: DataFrame
+    rows: DataFrame
+
+    @property
+    def holdout(self) -> DataFrame:
+        return self.rows.where(is_labelled("val"))
 
     def pairs(self) -> DataFrame:
         """The actual and the predicted value of each holdout row, in units."""
@@ -160,7 +176,8 @@ class Validation:
         log.info("holdout metrics with %d trees: %s", self.model.best_round, self.metrics)
         for place, feature, split, gain in top:
             log.info("%2d. %-28s %6d splits %7.3f%% of the gain", place, feature, split, gain)
-        return {"best_round": self.model.best_round, **self.metrics, "top_features": [row.asDict() for row in top]}
+        outcome = {"best_round": self.model.best_round, "stopped_by": self.model.stopped_by}
+        return {**outcome, **self.metrics, "top_features": [row.asDict() for row in top]}
 
 
 def is_labelled(split: str | None = None) -> Column:
@@ -171,26 +188,50 @@ def is_labelled(split: str | None = None) -> Column:
 def validate(days: DataFrame, settings: Settings = Settings(), metrics: Sequence[Metric] = WATCHED) -> Validation:
     """Fit on the training rows of `log_days`, and choose the number of trees on the holdout.
 
-    The metrics take log-scale values. MLlib has no patience setting, so budgets double until a metric
-    stalls; a longer fit starts with the same trees, which makes the outcome that of one fit stopped early.
+    The metrics take log-scale values. They are followed on both sets of rows while the one fit runs, and it ends
+    with the leg in which one of them stalls on the holdout. Trees and curves are kept up to that stall.
     """
-    data = ModelData.for_validation(days, settings)
-    holdout = checkpoint(data.labelled("val"))
-    names = [metric.name for metric in metrics]
+    spark, recipe, names = days.sparkSession, settings.recipe, [metric.name for metric in metrics]
     maximise = [metric.name for metric in metrics if metric.higher_is_better]
-    fit = data.trainer("train")
-    for budget in settings.boosting.budgets():
-        ensemble = fit(replace(settings.boosting, rounds=budget))
-        curve = ensemble.curve(holdout, settings.recipe.inputs, metrics, by=[SPLIT])
-        verdict = early_stopping(curve, [SPLIT], names, settings.boosting.patience, maximise).first()
-        log.info("after %d trees: %s", budget, verdict)
-        if verdict is None or verdict.stopped_by != "none":
+    schema = ", ".join(["iteration int", "dataset string", "n_rows bigint", *(f"`{name}` double" for name in names)])
+    data = ModelData.for_validation(days, settings)
+    rows = checkpoint(recipe.build_matrix(data.days, is_labelled()).withColumn("_so_far", F.lit(0.0)))
+    trainer = Trainer(rows.where(is_labelled("train")), recipe.numeric, data.vocabulary)
+
+    legs, points, verdict = [], [], None
+    for leg in trainer.legs(settings.boosting):
+        if legs:
+            so_far = F.col("_so_far") + legs[-1].prediction(recipe.inputs)
+            rows = checkpoint(recipe.unpack(rows).withColumn("_so_far", so_far).select(rows.columns))
+        legs.append(leg)
+        points += curves_by_split(leg, recipe.unpack(rows), recipe, metrics, F.col("_so_far")).collect()
+        watched = small_table(spark, points, schema).where(F.col("dataset") == "val")
+        verdict = early_stopping(watched, ["dataset"], names, settings.boosting.patience, maximise).first()
+        log.info("after %d trees: %s", max(leg.trees), verdict)
+        if verdict and verdict.stopped_by != "none":
             break
+
+    ensemble = Ensemble(node for leg in legs for node in leg.nodes)
     if verdict is None or verdict.best_iteration is None:
-        log.warning("the holdout has nothing to score; keeping all %d trees", budget)
-        return Validation(Model(settings, data.vocabulary, ensemble, budget), dict.fromkeys(names), holdout)
-    model = Model(settings, data.vocabulary, ensemble, verdict.best_iteration)
-    return Validation(model, {name: verdict[name] for name in names}, holdout)
+        last = max(ensemble.trees, default=1)
+        log.warning("the holdout has nothing to score; keeping all %d trees", last)
+        verdict = Row(stopped_by="none", stop_iteration=last, best_iteration=last, **dict.fromkeys(names))
+    curves = small_table(spark, (point for point in points if point.iteration <= verdict.stop_iteration), schema)
+    kept = ensemble.cut(verdict.stop_iteration)
+    model = Model(settings, data.vocabulary, kept, verdict.best_iteration, verdict.stopped_by, curves)
+    return Validation(model, {name: verdict[name] for name in names}, recipe.unpack(rows).drop("_so_far", "numeric"))
+
+
+def curves_by_split(
+    trees: Ensemble, rows: DataFrame, recipe: Recipe, metrics: Sequence[Metric], start: Column | None = None
+) -> DataFrame:
+    """The trees' curve on the training rows and on the holdout (`dataset`)."""
+
+    def curve(split: str) -> DataFrame:
+        points = trees.curve(rows.where(is_labelled(split)), recipe.inputs, metrics, start)
+        return points.select(F.col("iteration").cast("int"), F.lit(split).alias("dataset"), *points.columns[1:])
+
+    return curve("train").union(curve("val"))
 
 
 def refit(days: DataFrame, validated: Model, keep_vocabulary: bool = False) -> tuple[Model, DataFrame]:
@@ -200,6 +241,5 @@ def refit(days: DataFrame, validated: Model, keep_vocabulary: bool = False) -> t
     """
     settings = validated.settings.with_rounds(validated.best_round)
     data = ModelData.prepare(days, settings.recipe, validated.vocabulary if keep_vocabulary else None)
-    fit = data.trainer()
-    model = Model(settings, data.vocabulary, fit(settings.boosting), validated.best_round)
+    model = Model(settings, data.vocabulary, data.trainer().fit(settings.boosting), validated.best_round)
     return model, model.forecast(data.days)

@@ -1,12 +1,13 @@
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from panelcast.functions.metrics import Metric, mse
+from panelcast.functions.metrics import MAE_LOG, RMSE_LOG, SMAPE_FROM_LOG, Metric, mse
 from panelcast.models import boosting, ensemble, grouped
 from panelcast.models.ensemble import Ensemble, Node
 from panelcast.models.settings import Boosting
@@ -43,50 +44,95 @@ def gains(trees):
     return [sum(node.gain or 0 for node in tree.values()) for tree in trees.trees.values()]
 
 
-def test_the_default_trees_fit_the_leaf_limit_and_budgets_double():
+def trainer_of(rows):
+    return boosting.Trainer(rows, NUMERIC, Vocabulary.fit(rows, ["item"]))
+
+
+def test_the_default_trees_fit_the_leaf_limit():
     assert [Boosting(max_leaves=leaves).depth for leaves in (10, 16, 1000, None)] == [3, 4, 5, 5]
-    assert Boosting().budgets() == [468, 937, 1875, 3750, 7500, 15000]
-    assert Boosting(rounds=20).budgets() == [20]
     with pytest.raises(ValueError):
         Boosting(rounds=15_001)
 
 
 def test_vectors_keep_rows_with_missing_and_unseen_values(spark):
     table = small_table(spark, [([1.5], 7), ([None], 8), ([2.5], 9), ([3.5], None)], "numeric array<double>, item int")
-    vectors = boosting.assemble(table, 1, [("item", 7), ("item", 9)]).select(vector_to_array("features"))
+    vocabulary = Vocabulary.fit(table.where("item != 8"), ["item"])
+    vectors = boosting.assemble(table, 1, vocabulary).select(vector_to_array("features"))
     assert [vector for (vector,) in vectors.collect()] == [[1.5, 1, 0], [-1e30, 0, 0], [2.5, 0, 1], [3.5, 0, 0]]
 
 
-def test_the_table_of_nodes_predicts_what_mllib_does(spark, rows):
-    indicators = [("item", level) for level in range(5)]
-    vectors = boosting.assemble(rows, len(NUMERIC), indicators)
-    model = boosting.fit_regressor(vectors, SETTINGS)
-    trees = boosting.to_ensemble(spark, model, [("x", None), ("idle", None), *indicators])
+def test_the_table_of_nodes_predicts_what_mllib_does(rows):
+    trainer = trainer_of(rows)
+    trees, model = trainer.fit(SETTINGS), boosting.fit_regressor(trainer.vectors, SETTINGS)
+    vectors = boosting.assemble(rows, len(NUMERIC), trainer.vocabulary)
     both = to_pandas(model.transform(vectors).select("prediction", trees.prediction(FEATURES).alias("from_nodes")))
     assert_close(both.from_nodes, both.prediction)
-    assert ("item", 2) in {(node.feature, node.level) for node in trees.nodes}
+    assert ("item", "2") in {(node.feature, node.level) for node in trees.nodes}
 
 
-@pytest.mark.parametrize("max_dense", [100, 0], ids=["mllib", "too wide for mllib"])
-def test_gains_are_the_squared_error_that_each_tree_saves(rows, max_dense):
-    trees = boosting.trainer(rows, NUMERIC, Vocabulary.fit(rows, ["item"]), max_dense=max_dense)(SETTINGS)
+def test_gains_are_the_squared_error_that_each_tree_saves(rows):
+    trees = trainer_of(rows).fit(SETTINGS)
     errors = squared_errors(trees, rows)
     assert_close(gains(trees), -np.diff(errors))
     assert errors[-1] < 0.2 * errors[0]
-    assert ("item", 2) in {(node.feature, node.level) for node in trees.nodes}
 
 
-def test_categories_in_text_are_refused(rows):
-    named = rows.withColumn("item", F.concat(F.lit("item "), "item"))
-    with pytest.raises(TypeError, match="whole numbers"):
-        boosting.trainer(named, NUMERIC, Vocabulary.fit(named, ["item"]))
+def test_a_fit_in_legs_keeps_the_learning_rate_and_fits_no_tree_twice(rows, monkeypatch):
+    sizes, fit_regressor = [], boosting.fit_regressor
+
+    def counting(*arguments):
+        model = fit_regressor(*arguments)
+        sizes.append(model.getNumTrees)
+        return model
+
+    monkeypatch.setattr(boosting, "fit_regressor", counting)
+    in_legs = trainer_of(rows).fit(replace(SETTINGS, rounds=7, learning_rate=0.1, leg_rounds=3))
+    assert list(in_legs.trees) == [1, 2, 3, 4, 5, 6, 7] and sizes == [3, 1 + 3, 1 + 1]
+
+    table, columns = to_pandas(rows), ensemble.to_columns(rows.select(FEATURES).toArrow())
+    stages = [in_legs.cut(last).score(columns, len(table)) for last in in_legs.trees]
+    for before, after in pairwise(stages):
+        for step, errors in (table.label - before).groupby(np.round(after - before, 12)):
+            # A leaf steps by the rate times its mean error, which the ten decoys dilute if they share it.
+            assert any(step == pytest.approx(0.1 * errors.sum() / (len(errors) + n), abs=1e-3) for n in (0, 5, 10))
+
+
+def test_the_number_of_indicators_does_not_change_the_learner(spark, rows):
+    def nodes(n_levels):
+        vocabulary = Vocabulary.fit(spark.range(n_levels).toDF("item"), ["item"])
+        return boosting.Trainer(rows, NUMERIC, vocabulary).fit(SETTINGS).to_table(spark)
+
+    assert_same_rows(nodes(600), nodes(500))
+
+
+def test_text_codes_get_the_trees_that_numbers_get(rows):
+    named = rows.withColumn("item", F.concat(F.lit("0"), "item"))
+    by_code, by_number = (table.select(trainer_of(table).fit(SETTINGS).prediction(FEATURES)) for table in (named, rows))
+    assert_close(by_code.collect(), by_number.collect())
 
 
 def test_without_rows_there_are_no_trees(rows):
-    trees = boosting.trainer(rows.limit(0), NUMERIC, Vocabulary.fit(rows.limit(0), ["item"]))(SETTINGS)
+    trees = trainer_of(rows.limit(0)).fit(SETTINGS)
     assert rows.select(trees.prediction(FEATURES)).distinct().collect() == [(0.0,)]
 
 
+def test_curves_summed_in_tasks_equal_those_that_spark_aggregates(rows):
+    trees = Ensemble([Node(1, 1, "x", 2.0, 1.0, 0.0), Node(1, 3, None, None, None, 3.0), Node(2, 1, *[None] * 3, 0.5)])
+    metrics = [MAE_LOG, RMSE_LOG, SMAPE_FROM_LOG]
+    gappy = rows.withColumn("label", F.expr("CASE item WHEN 0 THEN NULL WHEN 1 THEN 0 ELSE label END"))
+    plain = [replace(metric, mean_form=None) for metric in metrics]
+    assert_same_rows(trees.curve(gappy, FEATURES, metrics), trees.curve(gappy, FEATURES, plain))
+
+
+@pytest.mark.parametrize("offset", [15, -1e6])
+def test_groups_split_features_of_any_range_and_set_missing_values_apart(rows, offset):
+    moved = rows.withColumns({"label": F.coalesce("x", F.lit(50.0)), "x": F.col("x") + offset})
+    moved = moved.withColumns({"numeric": F.array(*NUMERIC), "store": F.concat(F.lit("S0"), "store")})
+    models = grouped.GroupedTrainer(moved, "store", NUMERIC, ["store"]).fit(replace(SETTINGS, rounds=1, max_depth=3))
+    scored = to_pandas(grouped.predict_per_group(moved, models, "store", ["x", "store"], ["store", "label"]))
+    assert (scored.prediction - scored.label)[scored.store == "S01"].abs().max() < 0.7
+
+
 @pytest.mark.parametrize("max_broadcast", [1_000_000, 0], ids=["broadcast", "shuffled"])
 def test_a_group_gets_the_same_trees_in_one_block_or_in_many(rows, monkeypatch, max_broadcast):
     monkeypatch.setattr(grouped, "_TREES_PER_LEG", 2)

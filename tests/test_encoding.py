@@ -22,26 +22,31 @@ def later_rows(spark):
 
 
 def test_indicators_are_in_value_order_and_unseen_values_set_none(vocabulary, later_rows):
-    wide = vocabulary.encode_wide(later_rows)
+    (wide,) = vocabulary.encode_wide(later_rows)
     assert wide.columns == ["row", "a_1", "a_2", "a_10", "b_x.`1", "b_y"]
     assert sorted(wide.collect()) == [(1, 0, 0, 1, 1, 0), (2, 0, 1, 0, 0, 0), (3, 0, 0, 0, 0, 0)]
 
 
 def test_a_saved_vocabulary_too_large_to_broadcast_still_encodes(spark, vocabulary, later_rows, tmp_path, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_BROADCAST_LEVELS", 2)
-    monkeypatch.setattr(encoding, "MAX_COLUMNS", 2)
     vocabulary.save(str(tmp_path))
     loaded = Vocabulary.load(spark, str(tmp_path))
     assert [row.active for row in sorted(loaded.encode_sparse(later_rows).collect())] == [[2, 3], [1], []]
-    with pytest.raises(ValueError, match="encode_sparse"):
-        loaded.encode_wide(later_rows)
+    assert sorted(next(loaded.encode_wide(later_rows, 2)).collect()) == [(1, 0, 0), (2, 0, 1), (3, 0, 0)]
+
+
+def test_twelve_thousand_levels_each_get_their_column(spark):
+    rows = spark.range(12_000).selectExpr("id AS row", "id AS a")
+    groups = list(Vocabulary.fit(rows, ["a"]).encode_wide(rows.where("row = 11999")))
+    assert [name for group in groups for name in group.columns[1:]] == [f"a_{level}" for level in range(12_000)]
+    assert groups[-1].first() == (11_999, *[0] * 499, 1)
 
 
 def test_the_wide_table_equals_pandas_dummies(spark, odd_dir):
     query = f"SELECT *, isodow(date) - 1 AS dayofweek, month(date) AS month FROM {sql_parts.COMBINED}"
     rows = run_sql(odd_dir, query).to_pandas(types_mapper=pd.ArrowDtype)
     expected = pd.get_dummies(rows, columns=["store", "item", "dayofweek", "month"], dtype=int)
-    wide = to_pandas(one_hot_wide_table(spark, odd_dir))
+    wide = to_pandas(one_hot_wide_table(spark, odd_dir, group_width=20).drop("row_id"))
     assert list(wide.columns) == list(expected.columns)
     indicators = list(wide.columns[4:])
     assert wide.value_counts(indicators).to_dict() == expected.value_counts(indicators).to_dict()
