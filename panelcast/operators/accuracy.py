@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.metrics import BIAS, MAE, MAE_LOG_FROM_UNITS, SMAPE, Metric, mse, smape_term
 from panelcast.functions.noise import row_hash
 from panelcast.operators.daily import daily_rows
+from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators.ordering import spread, top_rows
 from panelcast.operators.statistics import add_shares
 from panelcast.panel import SALES, Holdout, Panel
@@ -128,19 +129,19 @@ def bootstrap_smape(
     """Each source's SMAPE, between the bounds `low` and `high` of a percentile bootstrap.
 
     A source's pairs are hashed into blocks that resample on their own. Each draws a Poisson number of its
-    pairs, which together is the Poisson bootstrap of the source. A lone block draws exactly its size.
+    pairs, which together is the Poisson bootstrap of the source.
     """
     term = smape_term(F.col("predicted"), F.col("actual"))
     terms = checkpoint(pairs.select("source", row_hash(panel.row_key, seed).alias("bits"), term.alias("term")))
-    sources = terms.groupBy("source").agg(F.count("*").alias("n_pairs"), F.avg("term").alias("smape"))
-    sized = terms.join(sources.select("source", F.ceil(F.col("n_pairs") / block_size).alias("blocks")), "source")
-    blocks = sized.select("source", F.pmod("bits", "blocks").alias("block"), "blocks", "term")
+    sources = checkpoint(terms.groupBy("source").agg(F.count("*").alias("n_pairs"), F.avg("term").alias("smape")))
+    block_number = F.pmod("bits", F.ceil(F.col("n_pairs") / block_size)).alias("block")
+    blocks = terms.join(broadcast_if_small(sources), "source").select("source", block_number, "term")
 
     def resample(block: pa.Table) -> pa.Table:
-        source, number, n_blocks = (block[name][0].as_py() for name in ("source", "block", "blocks"))
+        source, number = block["source"][0].as_py(), block["block"][0].as_py()
         random = np.random.default_rng([seed, zlib.crc32(source.encode()), number])
         values = np.sort(block["term"].to_numpy())
-        draws = random.poisson(len(values), resamples) if n_blocks > 1 else np.full(resamples, len(values))
+        draws = random.poisson(len(values), resamples)
         totals = [random.choice(values, size).sum() for size in draws]
         return pa.table({"source": [source], "draws": [draws], "totals": [totals]})
 

@@ -1,22 +1,28 @@
 """Exact statistics, supplied by the caller, of groups of any size.
 
-A reducer sees all the values of every group, but as a distributed frequency table, so that a store with
+A `Reducer` sees all the values of every group, but as a distributed frequency table, so that a store with
 a third of all sales never has to fit into one task. It takes a `Distribution` and returns a row per group,
 most easily through `Distribution.reduce` or `Distribution.reduce_ranked`:
 
+    @Reducer
     def zero_days(values):
         return values.reduce(F.sum(F.when(F.col("value") == 0, F.col("n"))))
+
+A plain function of a NumPy array, such as `np.std`, works too. It can't be split, so each group must fit in a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.values import finite
+from panelcast.operators.ordering import spread
 from panelcast.sources.scratch import checkpoint
 
 # Groups with more distinct values than this are ranked in bands of the number line, each in its own window.
@@ -61,24 +67,64 @@ class Distribution:
         return banded.join(starts, ["group", "band"]).withColumn("below", F.col("start") + below("value", "band"))
 
 
-Reducer = Callable[[Distribution], DataFrame]
+@dataclass(frozen=True)
+class Reducer:
+    """A statistic that Spark works out from a `Distribution`."""
+
+    compute: Callable[[Distribution], DataFrame]
+
+    def __call__(self, values: Distribution) -> DataFrame:
+        return self.compute(values)
+
+
+Function = Callable[[np.ndarray], float | None]
 
 
-def reduce_groups(rows: DataFrame, by: Sequence[str], target: str, reducers: Mapping[str, Reducer]) -> DataFrame:
-    """One row per group with finite values: `n_values`, and a column `{target}_{name}` for each reducer."""
+def reduce_groups(
+    rows: DataFrame, by: Sequence[str], target: str, reducers: Mapping[str, Reducer | Function]
+) -> DataFrame:
+    """One row per group with finite values: `n_values`, and a column `{target}_{name}` for each reducer.
+
+    A plain function gets the group's values in ascending order.
+    """
     counts = rows.where(finite(target).isNotNull()).groupBy(*by, target).agg(F.count("*").alias("n"))
     counts = checkpoint(counts.select(F.struct(*by).alias("group"), F.col(target).alias("value"), "n"))
     (longest,) = counts.groupBy("group").count().agg(F.max("count")).first()
     values = Distribution(counts, longest or 0)
     result = values.reduce(F.sum("n")).withColumnRenamed("result", "n_values")
     for name, reducer in reducers.items():
-        result = result.join(reducer(values).withColumnRenamed("result", f"{target}_{name}"), "group", "left")
+        reduced = reducer(values) if isinstance(reducer, Reducer) else _call_on_groups(reducer, values)
+        result = result.join(reduced.withColumnRenamed("result", f"{target}_{name}"), "group", "left")
     return result.select("group.*", *result.columns[1:])
 
 
+def reduce_in_order(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], target: str, functions: Mapping[str, Function]
+) -> DataFrame:
+    """One row per group: `n_values`, and a column `{target}_{name}` for each function of its finite values.
+
+    The values come as an array in the given order, so a group must fit in a task, as a series of daily rows does.
+    A group without values stays, with nulls. A result of NaN or None is null.
+    """
+    columns = [f"{target}_{name}" for name in functions]
+
+    @F.arrow_udf(", ".join(f"`{column}` double" for column in columns))
+    def call_all(groups: pa.Array) -> pa.Array:
+        arrays = [group.values.to_numpy() for group in groups]
+        return pa.StructArray.from_arrays([_results(function, arrays) for function in functions.values()], columns)
+
+    value = finite(target).cast("double")
+    entries = F.sort_array(F.collect_list(F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))))
+    # Lists don't shrink by being gathered before a shuffle, so the plain rows are shuffled instead.
+    groups = spread(rows, *by).groupBy(*by).agg(entries["_value"].alias("_values"))
+    counted = groups.select(*by, F.size("_values").cast("bigint").alias("n_values"), call_all("_values").alias("_all"))
+    return counted.select(*by, "n_values", "_all.*")
+
+
 def quantile(share: float) -> Reducer:
     """The exact quantile, interpolated between the two nearest values."""
 
+    @Reducer
     def reducer(values: Distribution) -> DataFrame:
         rank = (F.col("size") - 1) * share
         lower, upper = _value_at(F.floor(rank)), _value_at(F.ceil(rank))
@@ -94,6 +140,7 @@ median = quantile(0.5)
 def trimmed_mean(percent: int) -> Reducer:
     """The mean without the lowest and the highest `percent` of the values, rounded down to whole values."""
 
+    @Reducer
     def reducer(values: Distribution) -> DataFrame:
         dropped = F.expr(f"size * {percent:d} div 100")
         end = F.least(F.col("below") + F.col("n"), F.col("size") - dropped)
@@ -103,22 +150,22 @@ def trimmed_mean(percent: int) -> Reducer:
     return reducer
 
 
+@Reducer
 def median_deviation(values: Distribution) -> DataFrame:
     """The median absolute distance from the median."""
     return median(values.relative_to(median(values), F.abs(F.col("value") - F.col("result"))))
 
 
+@Reducer
 def mode(values: Distribution) -> DataFrame:
     """The most frequent value, the smallest on a tie."""
     return values.reduce(F.max_by("value", F.struct("n", -F.col("value"))))
 
 
 def from_aggregate(aggregate: Callable[[Column], Column]) -> Reducer:
-    """A reducer from any Spark aggregate of the plain values, such as `F.skewness`.
-
-    A pandas aggregate works too, but Spark then hands it each group whole.
-    """
+    """A reducer from any Spark aggregate of the plain values, such as `F.skewness`."""
 
+    @Reducer
     def reducer(values: Distribution) -> DataFrame:
         starts = F.sequence(F.lit(0), F.col("n") - 1, F.lit(_RUN))
         runs = values.counts.withColumn("start", F.explode(starts)).repartition("group", "value", "start")
@@ -129,5 +176,21 @@ def from_aggregate(aggregate: Callable[[Column], Column]) -> Reducer:
     return reducer
 
 
+def _call_on_groups(function: Function, values: Distribution) -> DataFrame:
+    """Only the frequency table is shuffled. The values are spelled out where the function runs."""
+
+    @F.arrow_udf("double")
+    def call(groups: pa.Array) -> pa.Array:
+        return _results(function, (np.repeat(*map(np.asarray, group.values.flatten())) for group in groups))
+
+    return values.reduce(call(F.sort_array(F.collect_list(F.struct("value", "n")))))
+
+
+def _results(function: Function, arrays: Iterable[np.ndarray]) -> pa.Array:
+    """Each function gets a copy of its own, which it may change."""
+    results = [function(values.copy()) if len(values) else None for values in arrays]
+    return pa.array(np.array(results, float), from_pandas=True)
+
+
 def _value_at(rank: Column) -> Column:
     return F.max(F.when(rank.between(F.col("below"), F.col("below") + F.col("n") - 1), F.col("value")))

@@ -18,9 +18,6 @@ from panelcast.functions.noise import normal_draw, row_hash
 from panelcast.operators.smoothers import ExponentialMean, RollingMean, RollingMedian, Smoother
 from panelcast.panel import SALES, Panel
 
-# Values from this size on get a running sum of their own, so that they don't drown the later small ones.
-_OUTLIER = 1e6
-
 
 @dataclass(frozen=True)
 class Feature:
@@ -135,27 +132,38 @@ def _is_plain(smoother: Smoother | None) -> bool:
 
 
 def _with_spark_windows(days: DataFrame, features: Sequence[Feature | Bundle], panel: Panel) -> DataFrame:
-    """Lags, and plain means as differences of running totals: a sliding frame re-adds all its rows each time."""
-    series, value = panel.window(), F.col(panel.target)
+    """Lags and plain means. A sliding frame would add up all its rows again for each row.
+
+    Instead the series is cut into blocks of the window's length. A window is the tail of one block and the head of
+    the next, and both are running sums. Nothing is subtracted, so a huge value leaves no trace once it has passed.
+    """
+    series, value, row = panel.window(), F.col(panel.target), F.col("_row")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    sizes = sorted({feature.smoother.window for feature in unbundled(features) if feature.smoother})
+
+    def earlier(total: str, offset: int) -> Column:
+        return F.coalesce(F.lag(total, offset).over(series), F.lit(0))
 
     def column(entry: Feature | Bundle) -> Column:
         if isinstance(entry, Bundle):
             return F.array(*map(column, entry.features))
         if entry.smoother is None:
             return F.lag(value, entry.shift).over(series)
-        count, ordinary, outliers = (
-            F.coalesce(total, F.lit(0)) - F.coalesce(F.lag(total, entry.smoother.window).over(series), F.lit(0))
-            for total in (f"_count_{entry.shift}", f"_ordinary_{entry.shift}", f"_outliers_{entry.shift}")
-        )
-        return F.when(count >= entry.smoother.min_periods, (ordinary + outliers) / count)
-
-    totals = {}
-    for shift in {feature.shift for feature in unbundled(features) if feature.smoother}:
-        so_far = series.rowsBetween(Window.unboundedPreceding, -shift)
-        totals[f"_count_{shift}"] = F.count(value).over(so_far)
-        totals[f"_ordinary_{shift}"] = F.sum(F.when(F.abs(value) < _OUTLIER, value)).over(so_far)
-        totals[f"_outliers_{shift}"] = F.sum(F.when(F.abs(value) >= _OUTLIER, value)).over(so_far)
-    return days.withColumns(totals).select(*days.columns, *[column(entry).alias(entry.name) for entry in features])
+        size = entry.smoother.window
+        count = earlier("_count", entry.shift) - earlier("_count", entry.shift + size)
+        total = earlier(f"_head_{size}", entry.shift) + earlier(f"_tail_{size}", entry.shift + size)
+        return F.when(count >= entry.smoother.min_periods, total / count)
+
+    rows = days
+    if sizes:
+        counters = {"_row": F.row_number().over(series), "_count": F.count(value).over(series.rowsBetween(*so_far))}
+        rows = rows.withColumns(counters)
+    for size in sizes:
+        block = Window.partitionBy(F.xxhash64(*panel.keys, F.ceil(row / size)), *panel.keys)
+        rows = rows.withColumn(f"_head_{size}", F.sum(value).over(block.orderBy(row).rowsBetween(*so_far)))
+        after = block.orderBy(row.desc()).rowsBetween(Window.unboundedPreceding, -1)
+        rows = rows.withColumn(f"_tail_{size}", F.sum(value).over(after))
+    return rows.select(*days.columns, *[column(entry).alias(entry.name) for entry in features])
 
 
 def _with_arrow(

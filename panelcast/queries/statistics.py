@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,9 @@ LEFT JOIN stats USING (store, item, month)"""
 
 
 def custom_group_stat(
-    spark: SparkSession, data_dir: str, reducers: Mapping[str, distributions.Reducer] = ROBUST_REDUCERS
+    spark: SparkSession,
+    data_dir: str,
+    reducers: Mapping[str, distributions.Reducer | distributions.Function] = ROBUST_REDUCERS,
 ) -> DataFrame:
     """Named reducers of each store's daily sales per calendar month; by default three that resist outliers."""
     days = _with_month(daily.daily_rows(read_history(spark, data_dir)))
@@ -71,6 +74,24 @@ SELECT store, month, count(*) AS n_values,
 FROM ranked GROUP BY ALL"""
 
 
+def callable_series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' spread, mean day-to-day change and longest run of zeros, by plain functions of its sales."""
+    functions = {"iqr": _interquartile_range, "step": _mean_step, "zero_run": _longest_zero_run}
+    days = daily.daily_rows(read_history(spark, data_dir))
+    return distributions.reduce_in_order(days, SALES.keys, [SALES.time], SALES.target, functions)
+
+
+SERIES_BEHAVIOUR_SQL = f"""
+WITH {sql.days()},
+steps AS (
+    SELECT *, abs(sales - lag(sales) OVER series) AS step, count(*) FILTER (sales <> 0) OVER series AS run
+    FROM days WHERE sales IS NOT NULL WINDOW series AS ({sql.SERIES})),
+runs AS (SELECT *, count(*) FILTER (sales = 0) OVER (PARTITION BY store, item, run) AS zeros FROM steps)
+SELECT store, item, count(sales) AS n_values, quantile_cont(sales, 0.75) - quantile_cont(sales, 0.25) AS sales_iqr,
+       avg(step) AS sales_step, max(zeros)::DOUBLE AS sales_zero_run
+FROM (SELECT DISTINCT store, item FROM days) LEFT JOIN runs USING (store, item) GROUP BY ALL"""
+
+
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' total sales as a percentage of the chain's, its store's and its item's."""
     groups = {"pct_of_all": [], "pct_of_store": ["store"], "pct_of_item": ["item"]}
@@ -109,6 +130,18 @@ def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.approximate_distinct_by_period(selling, "date", counts)
 
 
+def _interquartile_range(values: np.ndarray) -> float:
+    return np.quantile(values, 0.75) - np.quantile(values, 0.25)
+
+
+def _mean_step(values: np.ndarray) -> float | None:
+    return np.abs(np.diff(values)).mean() if len(values) > 1 else None
+
+
+def _longest_zero_run(values: np.ndarray) -> int:
+    return np.diff(np.flatnonzero(values), prepend=-1, append=len(values)).max() - 1
+
+
 def _series_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     days = daily.daily_rows(read_history(spark, data_dir))
     return days.groupBy(*SALES.keys).agg(F.coalesce(F.sum("sales"), F.lit(0.0)).alias("total"))

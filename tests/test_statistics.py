@@ -28,7 +28,9 @@ def test_reducers_of_the_caller_see_every_value(spark, monkeypatch):
         "core": (distributions.trimmed_mean(25), lambda x: np.sort(x)[len(x) // 4 : len(x) - len(x) // 4].mean()),
         "variance": (distributions.from_aggregate(F.var_pop), np.var),
         "span": (distributions.from_aggregate(span), np.ptp),
-        "levels": (lambda values: values.reduce(F.count("*")), lambda x: len(set(x))),
+        "levels": (distributions.Reducer(lambda values: values.reduce(F.count("*"))), lambda x: len(set(x))),
+        "std": (np.std, np.std),
+        "largest": (lambda ascending: ascending[-1], max),
     }
     table = small_table(spark, rows, "name string, x double")
     result = distributions.reduce_groups(table, ["name"], "x", {name: pair[0] for name, pair in reducers.items()})
@@ -40,6 +42,17 @@ def test_reducers_of_the_caller_see_every_value(spark, monkeypatch):
             assert_close(found[group][f"x_{name}"], brute_force(values))
 
 
+def test_plain_functions_get_each_groups_finite_values_in_order(spark):
+    rows = [("a", 3, 1.0), ("a", 1, 7.0), ("a", 2, NAN), ("a", 4, 4.0), (None, 1, 2.0), ("b", 1, None)]
+    functions = {"sorted": lambda x: x.sort(), "first": lambda x: x[0], "std": np.std, "nan": lambda _: NAN}
+    table = small_table(spark, rows, "key string, step int, x double")
+    assert distributions.reduce_in_order(table, ["key"], ["step"], "x", functions).sort("key").collect() == [
+        (None, 1, None, 2, 0, None),
+        ("a", 3, None, 7, 6**0.5, None),
+        ("b", 0, None, None, None, None),
+    ]
+
+
 def test_statistics_of_groups_across_series_are_joined_to_every_row(spark):
     old, new = date(2016, 1, 1), date(2017, 1, 1)
     rows = [(1, 1, old, 1.0), (1, 2, old, 3.0), (1, 1, new, 99.0), (2, 1, new, 5.0)]

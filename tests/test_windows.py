@@ -56,6 +56,12 @@ def test_spark_windows_and_the_vectorised_pass_agree(gappy):
     assert_same_rows(vectorised.drop("y_rmed_5"), windows.add_features(gappy, plain, PANEL, keep))
 
 
+def test_a_huge_value_does_not_erase_later_large_ones(spark):
+    days = panel_of(spark, {"a": [1e30, 1, 1, 1, 2e6, 2e6, 1]})
+    means = to_pandas(windows.add_features(days, windows.rolling_means("y", [2]), PANEL), "day").y_rmean_2
+    assert_close(means, [None, None, 5e29, 1, 1, 1_000_000.5, 2e6])
+
+
 def test_a_huge_value_leaves_no_trace_in_later_means(spark):
     days = panel_of(spark, {"a": [1e20, 0.1, 0.2, 0.3, 0.4]})
     means = windows.add_features(days, windows.rolling_means("y", [2], shift=0), PANEL)
