@@ -15,7 +15,6 @@ from panelcast.functions.metrics import MAE_LOG, SMAPE_FROM_LOG
 from panelcast.functions.values import to_log, to_units
 from panelcast.models.ensemble import Ensemble, importance
 from panelcast.operators import windows
-from panelcast.operators.daily import daily_rows
 from panelcast.panel import SALES, Holdout, Panel
 
 CALENDAR_PARTS = ("dayofweek", "dayofyear", "month")
@@ -42,18 +41,23 @@ class StoredModel:
         lagged = windows.add_features(days, self.lags, self.panel, keep)
         return lagged.withColumns(calendar_columns(self.panel.time, CALENDAR_PARTS))
 
-    def request_rows(self, requests: DataFrame, history: DataFrame) -> DataFrame:
-        """The requests with lags that count days, looked up in raw history, so that none affects another."""
+    def days_wanted(self, requests: DataFrame) -> DataFrame:
+        """The distinct days that the requests' lags look at. The calendar bounds their number."""
+        time = self.panel.time
+        earlier = F.array(*[F.date_sub(time, lag.shift) for lag in self.lags]).cast("array<date>")
+        return requests.select(F.explode(earlier).alias(time)).distinct()
+
+    def request_rows(self, requests: DataFrame, days: DataFrame) -> DataFrame:
+        """The requests with lags that count days, looked up in daily rows, so that none affects another."""
         panel, day = self.panel, F.col(self.panel.time)
         offsets = F.lit([lag.shift for lag in self.lags]).cast("array<int>")
         wanted = requests.select("id", *panel.keys, day.alias("requested"), F.explode(offsets).alias("offset"))
         wanted = wanted.withColumn(panel.time, F.date_sub("requested", "offset"))
-        # The calendar bounds the distinct days, so they can be broadcast to thin the history before the join.
-        wanted_days = F.broadcast(wanted.select(day).distinct())
+        wanted_days = F.broadcast(self.days_wanted(requests))
         series = requests.select(*panel.keys).distinct()
-        relevant = history.join(wanted_days, panel.time, "left_semi").join(series, series.columns, "left_semi")
+        relevant = days.join(wanted_days, panel.time, "left_semi").join(series, series.columns, "left_semi")
         # Size estimates overlook that each request has become many rows, and would have them broadcast.
-        found = daily_rows(relevant, panel=panel).join(wanted.hint("shuffle_hash"), panel.row_key)
+        found = relevant.join(wanted.hint("shuffle_hash"), panel.row_key)
         values = found.select("id", F.col("requested").alias(panel.time), "offset", to_log(panel.target).alias("value"))
         lags = [F.max(F.when(F.col("offset") == lag.shift, F.col("value"))).alias(lag.name) for lag in self.lags]
         return (
@@ -63,6 +67,16 @@ class StoredModel:
             .withColumns(calendar_columns(panel.time, CALENDAR_PARTS))
         )
 
+    def forecast(self, days: DataFrame) -> DataFrame:
+        """The series, `id` and forecast in units of each horizon row of `log_days`."""
+        rows = self.feature_rows(days, keep=F.col("id").isNotNull())
+        return rows.select(*self.panel.keys, "id", self.in_units().alias(self.panel.target))
+
+    def explain(self, days: DataFrame) -> DataFrame:
+        """For each horizon row of `log_days` and each feature, what that adds to the row's log-scale forecast."""
+        parts = self.ensemble.explain(self.feature_rows(days, keep=F.col("id").isNotNull()), self.features, ["id"])
+        return parts.withColumn(self.panel.target, to_units("prediction")).drop("prediction")
+
     def curve(self, days: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
         """The holdout errors after each tree; null if the holdout is empty."""
         errors = self.ensemble.curve(self._holdout_rows(days, holdout), self.features, [MAE_LOG, SMAPE_FROM_LOG])

@@ -75,6 +75,24 @@ SELECT id, exp(coalesce(sum(score), 0)) - 1 AS sales,
 FROM demand_horizon LEFT JOIN scores USING (id) GROUP BY id"""
 
 
+def explain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break each forecast of the saved ensemble into a base and a contribution per feature, on the log scale."""
+    return read_stored_model(spark, data_dir).explain(log_days(*read_history_and_horizon(spark, data_dir)))
+
+
+FORECAST_CONTRIBUTIONS_SQL = f"""
+WITH RECURSIVE {sql.days(sql.COMBINED)}, {tree_scores_sql("SELECT *, '' AS withheld FROM days WHERE id IS NOT NULL")},
+moves AS (
+    SELECT id, parent.feature, count(*) AS n_moves, sum(child.score - coalesce(parent.score, 0)) AS worth
+    FROM walk JOIN cases USING (store, item, date) JOIN nodes child USING (tree, node)
+    LEFT JOIN nodes parent ON parent.tree = child.tree AND parent.node = child.node // 2 GROUP BY ALL),
+totals AS (SELECT id, sum(worth) FILTER (feature IS NULL) AS base, sum(worth) AS total FROM moves GROUP BY id)
+SELECT id, feature, coalesce(n_moves, 0) AS n_moves, coalesce(worth, 0) AS contribution, coalesce(base, 0) AS base,
+       exp(coalesce(total, 0)) - 1 AS sales
+FROM (SELECT id, unnest((SELECT list_distinct(list(feature)) FROM model_nodes)) AS feature FROM demand_horizon)
+LEFT JOIN moves USING (id, feature) LEFT JOIN totals USING (id)"""
+
+
 def stored_model_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved ensemble's holdout errors after each of its trees, to see where to cut it."""
     return read_stored_model(spark, data_dir).curve(log_days(read_history(spark, data_dir)))

@@ -1,16 +1,17 @@
-from datetime import date
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.reports import winning_reports
-from panelcast.plans.maintenance import FeatureTable
+from panelcast.plans.maintenance import FeatureTable, HistoryTable
 from panelcast.plans.recipe import Recipe
 from panelcast.queries.corrections import upsert_history
 from panelcast.queries.ingest import BAD_LINES_SQL, ingest_input_files
 from panelcast.sources import csv_files, scratch, tables
 from panelcast.sources.stored_table import StoredTable
+from panelcast.streaming.job import scattered
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import INF
 
@@ -61,6 +62,13 @@ def test_input_columns_are_found_by_name(spark, tmp_path):
         csv_files.read_inputs(spark, str(tmp_path))
 
 
+def test_keys_stay_text_if_a_number_would_spell_any_of_them_otherwise(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("date,store,item,sales\n,7,7,1\n,,-8,1\n")
+    (tmp_path / "test.csv").write_text("id,date,store,item\n0,,07,9\n")
+    history, horizon = (rows.select("store", "item").collect() for rows in csv_files.read_inputs(spark, str(tmp_path)))
+    assert history + horizon == [("7", 7), (None, -8), ("07", 9)]
+
+
 def test_inputs_may_spell_missing_sales_in_the_usual_ways_but_hold_no_other_words(spark, tmp_path):
     def read_sales(*texts):
         (tmp_path / "train.csv").write_text("date,store,item,sales\n" + "".join(f",1,1,{text}\n" for text in texts))
@@ -106,10 +114,11 @@ def test_a_reader_follows_another_writer(spark, table):
     assert contents(table) == [(1, "a"), (2, "e")]
 
 
-def test_a_batch_is_appended_once(spark, table):
+def test_a_batch_is_appended_once_and_appends_rewrite_nothing(spark, table):
     for batch_id in (0, 0, 1, 2, 1, 2):
         table.append_once(keyed(spark, (9, f"batch {batch_id}")), batch_id)
     assert contents(table)[3:] == [(9, "batch 0"), (9, "batch 1"), (9, "batch 2")]
+    assert any("version=1/" in file for file in table.read().inputFiles())
 
 
 def test_a_table_is_not_created_twice_and_keeps_its_columns(spark, table):
@@ -121,18 +130,49 @@ def test_a_table_is_not_created_twice_and_keeps_its_columns(spark, table):
 
 def test_merging_the_same_reports_again_changes_no_day(spark, odd_dir, tmp_path):
     once, twice = (upsert_history(spark, odd_dir, str(tmp_path)) for _ in range(2))
-    assert_same_rows(twice, once.withColumn("change", F.lit("kept")))
+    assert_same_rows(twice, once)
+    assert not list(tmp_path.glob("history/version=3/*/*.parquet"))
+
+
+def test_an_older_report_overrides_nothing_and_revives_no_withdrawn_day(spark, tmp_path):
+    def merge(hour, *reports):
+        rows = [(9 - hour, datetime(2017, 2, 1, hour), day, 1, 1, sales, sales is None) for day, sales in reports]
+        history.merge(winning_reports(scratch.small_table(spark, rows, tables.SCHEMAS["demand_reports"])))
+        return sorted(history.days().select("date", "sales", "change").collect())
+
+    history, first, second = HistoryTable(spark, str(tmp_path)), date(2016, 12, 31), date(2017, 1, 1)
+    history.load(scratch.small_table(spark, [(first, 1, 1, 1), (second, 1, 1, 1)], tables.SCHEMAS["demand_history"]))
+    assert merge(5, (first, 9), (second, None)) == [(first, 9, "updated")]
+    assert merge(4, (first, 2), (second, 3)) == [(first, 9, "updated")]
+    assert merge(6, (second, 4)) == [(first, 9, "updated"), (second, 4, "inserted")]
+
+
+def stored_features(spark, data_dir, folder):
+    history = HistoryTable(spark, f"{folder}/history")
+    history.load(tables.read_history(spark, data_dir))
+    recipe = Recipe(lags=(1,), mean_windows=(), ewm_alphas=())
+    features = FeatureTable(f"{folder}/features", history, tables.read_horizon(spark, data_dir), recipe)
+    features.load()
+    return features
+
+
+def test_three_shuffled_deliveries_give_the_days_and_features_of_one(spark, odd_dir, tmp_path):
+    reports = tables.read_reports(spark, odd_dir)
+    at_once, in_parts = (stored_features(spark, odd_dir, tmp_path / name) for name in ("once", "parts"))
+    at_once.refresh(winning_reports(reports))
+    for delivery in scattered("report_id"):
+        in_parts.refresh(winning_reports(reports.where(delivery)))
+    assert_same_rows(in_parts.history.days().drop("change"), at_once.history.days().drop("change"))
+    assert_same_rows(in_parts.read(), at_once.read())
 
 
 def test_a_refresh_writes_only_the_reported_series_and_can_be_repeated(spark, odd_dir, tmp_path):
-    history, horizon = tables.read_history_and_horizon(spark, odd_dir)
     winners = winning_reports(tables.read_reports(spark, odd_dir).where("store = 10"))
-    features = FeatureTable(spark, str(tmp_path), Recipe(lags=(1,), mean_windows=(), ewm_alphas=()))
-    features.load(history, horizon)
+    features = stored_features(spark, odd_dir, tmp_path)
     states = [features.read()]
     for _ in range(2):
-        features.refresh(history, horizon, winners)
+        features.refresh(winners)
         states.append(features.read())
-    assert spark.read.parquet(f"{tmp_path}/version=2").select("store").distinct().collect() == [(10,)]
+    assert spark.read.parquet(f"{tmp_path}/features/version=2").select("store").distinct().collect() == [(10,)]
     assert_same_rows(states[1].where("store != 10"), states[0].where("store != 10"))
     assert_same_rows(states[2], states[1])
