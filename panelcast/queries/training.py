@@ -1,7 +1,7 @@
 """Fitting, validating and comparing boosted trees.
 
-These jobs take `rounds`, the number of trees, and default to a quick fit. A forecast for real use deserves
-thousands: `panelcast forecast` runs the same code with the full budget and early stopping.
+These jobs take `rounds`, the budget of trees. Called without it, most fit only a few, as a preview. The command line
+gives those that stop early the full budget instead, and so does `plans.training.validate`.
 """
 
 from __future__ import annotations
@@ -12,17 +12,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.metrics import mae
 from panelcast.functions.values import to_units
-from panelcast.operators.daily import log_days
+from panelcast.models.baselines import SEASON
+from panelcast.models.settings import Boosting
+from panelcast.operators import windows
+from panelcast.operators.daily import hide_holdout, log_days
 from panelcast.panel import SALES, SPLIT, Holdout
-from panelcast.plans import experiments, forecast
+from panelcast.plans import experiments, forecast, scorecard
 from panelcast.plans.training import Model, ModelData, Settings, is_labelled, validate
 from panelcast.sources.scratch import new_folder
-from panelcast.sources.tables import read_history, read_history_and_horizon
+from panelcast.sources.tables import read_history, read_history_and_horizon, read_table
 
 QUICK = 10
 # Curves and comparisons need a few more trees to show a difference.
 COMPARED = 20
+# Enough trees, at the default learning rate, to do better than last year's sales.
+COMPETITIVE = 80
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +41,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_fit(spark: SparkSession, data_dir: str, rounds: int = QUICK) -> DataFrame:
     """Fit a set number of trees to all history, and list their nodes."""
     settings = Settings().with_rounds(rounds)
-    fit = ModelData.prepare(_days(spark, data_dir), settings.recipe).trainer()
-    return fit(settings.boosting).to_table(spark)
+    return ModelData.prepare(_days(spark, data_dir), settings.recipe).trainer().fit(settings.boosting).to_table(spark)
 
 
 def train_and_validate(
@@ -46,6 +51,40 @@ def train_and_validate(
     return _validation_stage(spark, data_dir, work_dir or new_folder(spark, "stages"), rounds).read(spark)
 
 
+def early_stopped_fit(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, learning_rate: float = 0.5, patience: int = 5
+) -> DataFrame:
+    """Fit under the full budget until the holdout stalls, and give that fit's two curves as saved with the model.
+
+    `naive_mae` and `model_mae` compare last year's same weekday with the model, on the rows that have both. Every
+    tree costs several Spark jobs, so the defaults take larger steps than `Boosting` does, and wait for fewer.
+    """
+    trees = Boosting(learning_rate=learning_rate, patience=patience, leg_rounds=min(5 * patience, Boosting.leg_rounds))
+    days, path = _days(spark, data_dir), f"{work_dir or new_folder(spark, 'validated')}/model"
+    validation = validate(days, Settings(boosting=trees))
+    validation.model.save(path)
+    model = Model.load(spark, path)
+
+    points = F.sort_array(F.collect_list(F.struct("iteration", "mae_log", "smape")))
+    curves = model.curves.groupBy("dataset", "n_rows").agg(points.alias("points"))
+    last_year = windows.add_features(hide_holdout(days), [windows.Feature("naive", SEASON)])
+    compared = validation.rows.select(*SALES.row_key, model.prediction().alias("model")).join(last_year, SALES.row_key)
+    errors = [mae(F.col(name), F.col("label")).alias(f"{name}_mae") for name in ("naive", "model")]
+    contest = compared.dropna(subset="naive").groupBy(F.col(SPLIT).alias("dataset")).agg(*errors)
+    return curves.join(contest, "dataset", "left").select(
+        "dataset",
+        "n_rows",
+        F.lit(float(learning_rate)).alias("learning_rate"),
+        F.lit(patience).alias("patience"),
+        F.lit(model.stopped_by.removesuffix("_log")).alias("stopped_by"),
+        F.lit(model.best_round).alias("best_round"),
+        F.col("points.mae_log").alias("mae_curve"),
+        F.col("points.smape").alias("smape_curve"),
+        "naive_mae",
+        "model_mae",
+    )
+
+
 def refit_and_forecast(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int = QUICK
 ) -> DataFrame:
@@ -70,6 +109,19 @@ def forecast_without_stages(
     return exported.join(encoded.select("id", (F.size("active") == len(SALES.keys)).alias("has_indicators")), "id")
 
 
+def forecast_scorecard(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int = COMPETITIVE
+) -> DataFrame:
+    """Forecast the outlets' first quarter of 2018, and judge the exported file by the sales reported later."""
+    history, settings = read_table(spark, data_dir, "outlet_history"), Settings().with_rounds(rounds)
+    horizon = scorecard.full_horizon(history, date(2018, 1, 1), date(2018, 3, 31))
+    run = forecast.StagedForecast(spark, lambda: (history, horizon), work_dir or new_folder(spark, "stages"), settings)
+    exported = run.run().read(spark)
+    card = scorecard.judge(exported, history, horizon, read_table(spark, data_dir, "outlet_reports"))
+    scorecard.report(card, run.outputs["train_and_validate"].notes)
+    return card
+
+
 def learning_curve(spark: SparkSession, data_dir: str, rounds: int = COMPARED) -> DataFrame:
     """The training and the holdout error after every tree."""
     return experiments.error_curves(_days(spark, data_dir), Settings().with_rounds(rounds))

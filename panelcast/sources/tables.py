@@ -16,6 +16,7 @@ SCHEMAS = {
     "tuning_logs": "run_id bigint, iteration int, mae double, smape double",
     "model_nodes": "tree bigint, node bigint, feature string, threshold double, gain double, score double",
 }
+SCHEMAS |= {"outlet_history": SCHEMAS["demand_history"], "outlet_reports": SCHEMAS["demand_reports"]}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,11 +11,13 @@ from panelcast.functions.metrics import MAE_LOG
 from panelcast.models.settings import Boosting
 from panelcast.operators.daily import log_days
 from panelcast.panel import SALES, Holdout
+from panelcast.plans.experiments import backtest
 from panelcast.plans.recipe import Recipe
-from panelcast.plans.training import Model, Settings, validate
-from panelcast.queries import training
+from panelcast.plans.training import WATCHED, Model, Settings, curves_by_split, validate
+from panelcast.queries import sql_parts, training
+from panelcast.queries.challengers import SEASONAL_NAIVE_FORECAST_SQL
 from panelcast.sources.tables import read_history
-from tests.comparing import assert_close, to_pandas
+from tests.comparing import assert_close, assert_same_rows, run_sql, to_pandas
 
 ROUNDS = 2
 SERIES = ["store", "item"]
@@ -99,10 +101,51 @@ def test_neither_hidden_sales_nor_row_order_affect_the_trees(spark, odd_dir, pai
 
 def test_a_stalled_metric_of_the_caller_ends_the_fit_early(spark, sample_dir):
     recipe = Recipe(lags=(91,), mean_windows=(), ewm_alphas=(), noise=0)
-    settings = Settings(recipe, Boosting(rounds=1000, patience=1, max_depth=1, feature_fraction=1))
+    settings = Settings(recipe, Boosting(rounds=1000, patience=3, max_depth=1, feature_fraction=1, leg_rounds=3))
     growing_error = replace(MAE_LOG, higher_is_better=True)
     model = validate(log_days(read_history(spark, sample_dir)), settings, [growing_error]).model
-    assert (model.best_round, len(model.ensemble.trees)) == (1, settings.boosting.budgets()[0])
+    assert (model.stopped_by, model.best_round, len(model.ensemble.trees)) == ("mae_log", 1, 4)
+    assert model.curves.count() == 2 * 4
+
+
+def test_the_curves_of_a_fit_in_legs_are_those_of_its_trees(spark, sample_dir, tmp_path):
+    recipe = Recipe(lags=(91,), mean_windows=(), ewm_alphas=(), noise=0)
+    validation = validate(log_days(read_history(spark, sample_dir)), Settings(recipe, Boosting(5, leg_rounds=2)))
+    validation.model.save(str(tmp_path))
+    expected = curves_by_split(validation.model.ensemble, validation.rows, recipe, WATCHED)
+    assert_same_rows(Model.load(spark, str(tmp_path)).curves, expected)
+
+
+def test_the_number_of_cores_does_not_affect_the_trees(spark, odd_dir, pairs, work_dir, configure, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 13)
+    for setting in ("shuffle.partitions", "files.minPartitionNum", "leafNodeDefaultParallelism"):
+        configure(f"spark.sql.{setting}", 13)
+    refitted = validate(log_days(read_history(spark, odd_dir)), Settings().with_rounds(ROUNDS)).model
+    saved = Model.load(spark, f"{work_dir}/train_and_validate/version=1/model")
+    assert_same_rows(refitted.ensemble.to_table(spark), saved.ensemble.to_table(spark))
+
+
+def test_a_fit_that_stops_by_patience_beats_last_year(spark, sample_dir):
+    train, holdout = training.early_stopped_fit(spark, sample_dir).sort("dataset").collect()
+    assert holdout.stopped_by in ("mae", "smape") and holdout.model_mae < holdout.naive_mae
+    assert {len(curve) for row in (train, holdout) for curve in row[6:8]} == {holdout.best_round + holdout.patience}
+    assert np.argmin(holdout[f"{holdout.stopped_by}_curve"]) + 1 == holdout.best_round
+    assert train.mae_curve[-1] < train.mae_curve[0]
+
+
+def test_the_scorecard_sets_the_export_beside_the_baseline_and_the_latest_reports(spark, sample_dir):
+    card = training.forecast_scorecard(spark, sample_dir, rounds=ROUNDS)
+    query = f"""
+    WITH demand_history AS (FROM outlet_history), demand_reports AS (FROM outlet_reports), {sql_parts.WINNERS},
+    demand_horizon AS (
+        SELECT *, row_number() OVER (ORDER BY store, item, date) AS id
+        FROM (SELECT *, DATE '2018-01-01' + unnest(range(90))::INT AS date
+              FROM (SELECT DISTINCT store, item FROM demand_history WHERE {sql_parts.KEYED})))
+    SELECT store, item, date, naive.sales AS baseline, if(withdrawn, NULL, winners.sales) AS actual
+    FROM demand_horizon JOIN ({SEASONAL_NAIVE_FORECAST_SQL}) naive USING (id)
+    LEFT JOIN winners USING (store, item, date)"""
+    assert_same_rows(card.drop("predicted"), run_sql(sample_dir, query))
+    assert np.isfinite(to_pandas(card).predicted).all()
 
 
 def test_the_refit_reuses_the_saved_validation(spark, odd_dir, pairs, work_dir, horizon, holdout, observed):
@@ -165,6 +208,13 @@ def test_each_backtest_fold_trains_on_earlier_days_only(spark, odd_dir, observed
         assert log_error(fold.predicted, fold.actual) < 0.8 * (inside.y - earlier.y.mean()).abs().mean()
 
 
+def test_no_sales_from_a_folds_start_on_affect_its_predictions(spark, sample_dir):
+    history, fold = read_history(spark, sample_dir), Holdout.from_origin(date(2016, 7, 1), date(2016, 9, 30))
+    changed = history.withColumn("sales", F.expr("if(date >= DATE '2016-07-01' AND sales > 0, 9 * sales, sales)"))
+    settings = Settings(Recipe(lags=(1, 91), ewm_alphas=(0.5,), ewm_shifts=(1,))).with_rounds(ROUNDS)
+    assert_same_rows(*[backtest(log_days(rows), settings, [fold]).drop("actual") for rows in (changed, history)])
+
+
 def test_every_variant_of_the_recipe_learns(spark, odd_dir, holdout, constant_error):
     variants = to_pandas(training.feature_family_ablation(spark, odd_dir, 1)).set_index("variant")
     widths = {"default": 77, "no_noise": 77, "no_ewm": 17, "with_median": 79, "with_stats": 82}
