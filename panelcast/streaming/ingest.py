@@ -3,38 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from panelcast.sources.raw_lines import bad_lines, file_accounts, good_rows, parse_lines
+from panelcast.sources.scratch import cached
 from panelcast.sources.stored_table import StoredTable
-from panelcast.streaming.job import UNTIL_CAUGHT_UP, StreamJob, Trigger
+from panelcast.streaming.job import StreamJob
 
 
 class FileIngest(StreamJob):
-    """Appends good rows to the Parquet table `rows` and bad lines to `quarantine`, and keeps an account per file.
+    """Appends good lines to `rows` and bad ones to `quarantine`, and keeps an account per file.
 
-    Spark's file sink makes the appends happen exactly once.
+    A batch is parsed once. Its share of each account is appended too, so the stream needs no state.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        self.rows = StoredTable(spark, f"{folder}/rows", ["line_id"])
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", ["line_id"])
         self.accounts = StoredTable(spark, f"{folder}/accounts", ["file_name"])
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return file_accounts(parse_lines(stream))
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.accounts.upsert(batch)
+        with cached(parse_lines(batch)) as parsed:
+            self.rows.append_once(good_rows(parsed), batch_id)
+            self.quarantine.append_once(bad_lines(parsed), batch_id)
+            self.accounts.append_once(file_accounts(parsed), batch_id)
 
     def read(self) -> DataFrame:
-        return self.accounts.read()
-
-    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-        parsed = parse_lines(stream)
-        appends = [
-            rows.writeStream.trigger(**trigger).start(
-                f"{self.folder}/{name}", "parquet", checkpointLocation=f"{self.folder}/checkpoint-{name}"
-            )
-            for name, rows in (("rows", good_rows(parsed)), ("quarantine", bad_lines(parsed)))
-        ]
-        return [*appends, *super().start(stream, trigger)]
+        totals = {"n_skipped": F.sum, "n_good": F.sum, "n_bad": F.sum, "first_date": F.min, "last_date": F.max}
+        return self.accounts.read().groupBy("file_name").agg(*[add(name).alias(name) for name, add in totals.items()])

@@ -17,6 +17,14 @@ Trigger = Mapping[str, Any]
 # Work off what has arrived, then stop. Use {"processingTime": "1 minute"} to keep running.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is kept on disk rather than on the heap, and a batch uploads only its own changes to it.
+_STATE_SETTINGS = {
+    STATE_STORE: ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose batches update stored tables."""
@@ -36,19 +44,27 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.apply)
-        return [writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")]
+    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Start the job, with its state in RocksDB unless the session names another store."""
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
+        conf = stream.sparkSession.conf
+        added = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
+        for name in added:
+            conf.set(name, _STATE_SETTINGS[name])
+        try:
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        finally:
+            # The query has taken its own copy of the settings.
+            for name in added:
+                conf.unset(name)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the job last ran, and stop."""
-        queries = self.start(stream)
+        query = self.start(stream)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
 
 def deliver(rows: DataFrame, job: StreamJob, name: str) -> None:

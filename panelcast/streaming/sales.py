@@ -1,8 +1,8 @@
 """Tables kept current from the stream of reports.
 
-Each day's winning report is held in Spark's state store. There is no watermark, since a correction may
-come years late; on a large chain, use the RocksDB state store. Sums and windows are never adjusted by
-differences: the groups that a batch touches are worked out again from their current days.
+Each day's winning report is held in Spark's RocksDB state store. There is no watermark, since a correction may
+come years late. Sums and windows are never adjusted by differences: the groups that a batch touches are worked out
+again from their current days, which are stored so that only those groups' partitions are read.
 """
 
 from __future__ import annotations
@@ -10,18 +10,24 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import calendar_columns, week_start
 from panelcast.functions.metrics import MAE, SMAPE
 from panelcast.functions.values import to_log
 from panelcast.operators.accuracy import daily_forecasts, score
-from panelcast.operators.reports import winning_reports
+from panelcast.operators.joins import broadcast_if_small
+from panelcast.operators.reports import RANK, winning_reports
 from panelcast.panel import SALES
+from panelcast.sources.scratch import checkpoint
 from panelcast.sources.stored_table import StoredTable
 from panelcast.streaming.job import StreamJob
 
+# How finely the stored days are partitioned. A job must keep the values that it first ran with.
+PARTITION_WEEKS = 1
+SERIES_BUCKETS = 16
+
 
 class LatestSales(StreamJob):
     """The days that stand, with their winning report, log sales and calendar features."""
@@ -31,7 +37,7 @@ class LatestSales(StreamJob):
         self.days = StoredTable(spark, f"{folder}/days", SALES.row_key)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return winning_reports(stream)
+        return winning_reports(stream).drop("reported_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumns({"log_sales": to_log("sales"), **calendar_columns("date")})
@@ -42,12 +48,12 @@ class LatestSales(StreamJob):
 
 
 class GroupSummary(StreamJob):
-    """A summary of each `group` of the days that stand."""
+    """A summary of each `group` of the days that stand. A group's days must share one `partition`."""
 
-    def __init__(self, spark: SparkSession, folder: str, group: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, folder: str, group: Sequence[str], partition: Column) -> None:
         super().__init__(spark, folder)
         self.group = list(group)
-        self.days = StoredTable(spark, f"{folder}/days", SALES.row_key)
+        self.days = StoredTable(spark, f"{folder}/days", SALES.row_key, partition=partition)
         self.summaries = StoredTable(spark, f"{folder}/summaries", group)
 
     @abstractmethod
@@ -55,11 +61,14 @@ class GroupSummary(StreamJob):
         """The summary rows of whole groups of days."""
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return winning_reports(stream).withColumn("week_start", week_start("date")).drop("report_id")
+        return winning_reports(stream).withColumn("week_start", week_start("date")).drop(*RANK)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        groups = self.days.upsert(batch, deleted="withdrawn").select(*self.group).distinct()
-        self.summaries.replace(groups, self.summarise(self.days.read().join(groups, self.group, "left_semi")))
+        batch = checkpoint(batch)
+        self.days.upsert(batch, deleted="withdrawn")
+        groups = checkpoint(batch.select(*self.group).distinct())
+        touched = self.days.read(touching=groups).join(broadcast_if_small(groups), self.group, "left_semi")
+        self.summaries.replace(groups, self.summarise(touched))
 
     def read(self) -> DataFrame:
         return self.summaries.read()
@@ -68,8 +77,8 @@ class GroupSummary(StreamJob):
 class WeeklyTotals(GroupSummary):
     """Each store's sales in each week, Monday to Sunday."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, ["store", "week_start"])
+    def __init__(self, spark: SparkSession, folder: str, partition_weeks: int = PARTITION_WEEKS) -> None:
+        super().__init__(spark, folder, ["store", "week_start"], _run_of_weeks(partition_weeks))
 
     def summarise(self, days: DataFrame) -> DataFrame:
         return (
@@ -86,8 +95,10 @@ class WeeklyTotals(GroupSummary):
 class WeeklyAccuracy(GroupSummary):
     """The error of each source's forecasts in each week."""
 
-    def __init__(self, spark: SparkSession, folder: str, forecasts: DataFrame) -> None:
-        super().__init__(spark, folder, ["week_start"])
+    def __init__(
+        self, spark: SparkSession, folder: str, forecasts: DataFrame, partition_weeks: int = PARTITION_WEEKS
+    ) -> None:
+        super().__init__(spark, folder, ["week_start"], _run_of_weeks(partition_weeks))
         self.forecasts = forecasts
 
     def summarise(self, days: DataFrame) -> DataFrame:
@@ -100,8 +111,10 @@ class WeeklyAccuracy(GroupSummary):
 class SeriesLevels(GroupSummary):
     """Each series' exponentially weighted mean and rolling mean of log sales, as of its latest day."""
 
-    def __init__(self, spark: SparkSession, folder: str, alpha: float = 0.9, window: int = 91) -> None:
-        super().__init__(spark, folder, SALES.keys)
+    def __init__(
+        self, spark: SparkSession, folder: str, alpha: float = 0.9, window: int = 91, buckets: int = SERIES_BUCKETS
+    ) -> None:
+        super().__init__(spark, folder, SALES.keys, F.pmod(F.xxhash64(*SALES.keys), F.lit(buckets)))
         self.alpha, self.window = alpha, window
 
     def summarise(self, days: DataFrame) -> DataFrame:
@@ -118,3 +131,7 @@ class SeriesLevels(GroupSummary):
             F.try_divide(F.sum(F.col("weight") * value), F.sum("weight")).alias("sales_ewm"),
             F.when(F.count(recent) >= 2, F.avg(recent)).alias(f"sales_rmean_{self.window}"),
         )
+
+
+def _run_of_weeks(length: int) -> Column:
+    return F.floor(F.unix_date("week_start") / (7 * length))

@@ -4,22 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.functions.dates import quarter_number
+from panelcast.operators.daily import daily_rows
 from panelcast.plans.scoring import StoredModel
+from panelcast.sources.scratch import cached
 from panelcast.sources.stored_table import StoredTable
 from panelcast.streaming.job import StreamJob
 
 
 class RequestScorer(StreamJob):
-    """Appends one forecast for each request, made by a saved ensemble from the stored history."""
+    """Appends one forecast for each request, made by a saved ensemble from the history.
+
+    The history's daily rows are stored once, by quarter, and a batch reads only the quarters that its lags reach.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model: StoredModel, history: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.model, self.history = model, history
+        self.model, panel = model, model.panel
+        self.days = StoredTable(spark, f"{folder}/days", panel.row_key, partition=quarter_number(panel.time))
+        if not self.days.exists():
+            self.days.create(daily_rows(history, panel=panel))
         self.forecasts = StoredTable(spark, f"{folder}/forecasts", ["id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.model.request_rows(batch, self.history)
-        self.forecasts.append_once(rows.select("id", self.model.in_units().alias(self.model.panel.target)), batch_id)
+        model = self.model
+        with cached(batch) as requests:
+            rows = model.request_rows(requests, self.days.read(touching=model.days_wanted(requests)))
+            self.forecasts.append_once(rows.select("id", model.in_units().alias(model.panel.target)), batch_id)
 
     def read(self) -> DataFrame:
         return self.forecasts.read()

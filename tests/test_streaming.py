@@ -1,7 +1,7 @@
 """Stops, restarts and late reports. Final results on whole tables are compared with SQL elsewhere."""
 
 from contextlib import contextmanager
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
 import pytest
@@ -17,7 +17,7 @@ from panelcast.sources.csv_files import read_csv
 from panelcast.sources.scratch import small_table
 from panelcast.streaming.drift import DriftRule, LiveForecast
 from panelcast.streaming.ingest import FileIngest
-from panelcast.streaming.job import deliver, replay, scattered
+from panelcast.streaming.job import ROCKSDB, STATE_STORE, deliver, replay, scattered
 from panelcast.streaming.sales import WeeklyTotals
 from panelcast.streaming.serving import RequestScorer
 from tests.comparing import assert_same_rows, run_sql
@@ -62,14 +62,25 @@ def test_totals_take_back_what_is_replaced_and_old_reports_revive_nothing(spark,
     assert job.read().collect() == [(1, MONDAY, 2, 1, 9.0)]
 
 
+def test_a_batch_of_one_week_reads_only_that_weeks_files_and_keeps_its_state_on_disk(spark, tmp_path):
+    job, next_week = WeeklyTotals(spark, str(tmp_path), partition_weeks=1), MONDAY + timedelta(7)
+    deliver(reports_of(spark, (1, MONDAY, 5), (2, next_week, 1)), job, "two-weeks")
+    first_week, _ = sorted(tmp_path.glob("days/version=1/*/*.parquet"))
+    # Made unreadable for the test, so that any look at it would fail the batch.
+    first_week.write_bytes(b"unreadable")
+    deliver(reports_of(spark, (3, next_week + timedelta(1), 2)), job, "second-week")
+    assert sorted(job.read().collect()) == [(1, MONDAY, 1, 1, 5.0), (1, next_week, 2, 1, 3.0)]
+    assert ROCKSDB in (tmp_path / "checkpoint/offsets/0").read_text() and spark.conf.get(STATE_STORE) != ROCKSDB
+
+
 def test_lines_are_loaded_once_despite_a_stop(spark, odd_dir, tmp_path):
     lines, job = tables.read_table(spark, odd_dir, "input_lines"), FileIngest(spark, str(tmp_path))
     with stopping_after_writing(job):
         replay(lines, job, scattered("line_id", 2))
     accounts = replay(lines, FileIngest(spark, str(tmp_path)), scattered("line_id", 2))
     assert_same_rows(accounts, run_sql(odd_dir, streams.FILE_ACCOUNTS_SQL))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), run_sql(odd_dir, ingest.LOADED_ROWS_SQL))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), run_sql(odd_dir, ingest.BAD_LINES_SQL))
+    assert_same_rows(job.rows.read(), run_sql(odd_dir, ingest.LOADED_ROWS_SQL))
+    assert_same_rows(job.quarantine.read(), run_sql(odd_dir, ingest.BAD_LINES_SQL))
 
 
 def test_requests_are_answered_once_despite_a_stop(spark, odd_dir, tmp_path):
@@ -89,22 +100,36 @@ def test_a_model_is_replaced_only_after_drift_and_only_once(spark, tmp_path):
     recipe = Recipe(lags=(7,), mean_windows=(), ewm_alphas=(), calendar=(), categorical=("store",), noise=0)
     settings = Settings(recipe, Boosting(rounds=1, max_depth=1, feature_fraction=1))
     job = LiveForecast(spark, str(tmp_path), horizon, settings, DriftRule(tolerance=3, min_days=10))
-    job.launch(small_table(spark, history, tables.SCHEMAS["demand_history"]))
+    job.launch(small_table(spark, history, tables.SCHEMAS["demand_history"]), MONDAY)
 
     def live_forecast():
         return read_csv(spark, f"{job.models.latest().folder}/forecast.csv").first().sales
 
-    def reports(steps, factor):
-        return reports_of(spark, *[(step, MONDAY + timedelta(step), factor * sales(step)) for step in steps])
+    def reports(steps, factor, ahead=0):
+        evening = datetime.combine(MONDAY, time(22))
+        rows = [
+            (n + ahead, evening + timedelta(n), MONDAY + timedelta(n + ahead), 1, 1, factor * sales(n), False)
+            for n in steps
+        ]
+        return small_table(spark, rows, tables.SCHEMAS["demand_reports"])
 
     deliver(reports(range(28), factor=1), job, "as-usual")
     assert job.models.latest().number == 1 and live_forecast() < 12
     with stopping_after_writing(job):
-        deliver(reports(range(28, 130), factor=10), job, "boom")
+        deliver(reports(range(28, 130), factor=10).union(reports([129], factor=10, ahead=3650)), job, "boom")
     deliver(reports([], factor=1), job, "nothing")
-    checks = job.read().sort("batch_id").select("model_version", "n_scored", "drifted")
-    assert checks.collect() == [(1, 28, False), (1, 102, True), (2, 0, False)]
     assert job.models.latest().number == 2 and live_forecast() > 90
+    # The report dated ten years ahead hides no later jump, and two batches add up to enough days.
+    deliver(reports(range(130, 136), factor=1000), job, "too-few-days")
+    deliver(reports(range(136, 142), factor=1000), job, "enough-days")
+    checks = job.read().sort("batch_id").select("model_version", "n_days", "drifted")
+    assert checks.collect() == [(1, 28, False), (1, 28, True), (2, 0, False), (2, 6, False), (2, 12, True)]
+
+
+def test_a_lasting_shift_switches_the_outlets_model(spark, sample_dir):
+    before, during, after = streams.stream_retrain_outlets(spark, sample_dir, rounds=1).sort("batch_id").collect()
+    assert (before.drifted, during.drifted, during.model_version, after.model_version) == (False, True, 1, 2)
+    assert before.n_days < before.n_scored and during.trained_through < after.trained_through <= during.checked_through
 
 
 def test_every_delivery_of_reports_checks_the_model_that_is_live(spark, sample_dir):
