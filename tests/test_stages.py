@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast import cli
+from panelcast.models.settings import Boosting
 from panelcast.plans.forecast import STAGES, StagedForecast, forecast_in_stages, write_base_features
+from panelcast.plans.recipe import Recipe
 from panelcast.plans.training import Settings
 from panelcast.sources import csv_files
 from panelcast.sources.tables import read_history_and_horizon
@@ -88,3 +90,19 @@ def test_the_command_line_lists_and_runs_jobs(spark, sample_dir, tmp_path, capsy
     assert (tmp_path / "days").is_dir() and len(pd.read_parquet(tmp_path / "out")) > 0
     with pytest.raises(SystemExit, match="takes no rounds"):
         cli.main(["run", "stage_table", "--data", sample_dir, "--rounds", "5"])
+    with pytest.raises(SystemExit, match="needs --work"):
+        cli.main(["run", "stage_table", "--data", sample_dir])
+
+
+def test_stores_and_items_may_be_text_codes(spark, tmp_path):
+    levels = {("S01", "SKU-7"): 5, ("S01", "sku-7"): 50, ("S01 ", 'Größe, "7"'): 500}
+    dates = pd.date_range("2016-10-01", "2017-01-20").strftime("%Y-%m-%d")
+    history = [(day, *series, level) for series, level in levels.items() for day in dates]
+    horizon = [(number, "2018-01-01", *series) for number, series in enumerate([*levels, ("1", "new")])]
+    pd.DataFrame(history, columns=["date", "store", "item", "sales"]).to_csv(tmp_path / "train.csv", index=False)
+    pd.DataFrame(horizon, columns=["id", "date", "store", "item"]).to_csv(tmp_path / "test.csv", index=False)
+    settings = Settings(Recipe(lags=(364,), mean_windows=(), ewm_alphas=()), Boosting(1, feature_fraction=1))
+    run = StagedForecast(spark, lambda: csv_files.read_inputs(spark, str(tmp_path)), f"{tmp_path}/work", settings)
+    *known, new = run.forecast_by_series().sort("id").collect()
+    assert {(row.store, row.item): row.sales for row in known} == pytest.approx(levels)
+    assert {row.n_obs for row in known} == {len(dates)} and new[:4] == (3, "1", "new", 0)
