@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.expressions import find_matches, let, running, with_excerpts
 from panelcast.llm.personal_data import KINDS, Kind, find_mentions
 from panelcast.llm.tables import look_up, materialise, unused_name
-from panelcast.operators.joins import broadcast_if_small
+from panelcast.operators.joins import broadcast_if_small, summarise_for_join
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
@@ -33,9 +33,9 @@ def stem(term: Column) -> Column:
 class Policy:
     """The mentions of `kinds` are protected, and a term may disclose at most `max_disclosure` of any of them.
 
-    A term occurs with an entity if it lies within `context` characters of a mention. That must happen in at least
-    `min_texts` different texts, since any rare word seems to reveal what it once stood next to. `generalise` maps a
-    lower-case term to a broader one.
+    A term occurs with an entity if it lies within `context` characters of a mention. Any rare word seems to reveal
+    what it once stood next to, so with fewer than `min_texts` different texts as evidence, a term counts as revealing
+    only if it occurs nowhere else. `generalise` maps a lower-case term to a broader one.
     """
 
     kinds: Sequence[Kind] = KINDS
@@ -128,18 +128,22 @@ def _contexts(documents: DataFrame, text: Column, policy: Policy) -> DataFrame:
 def _revealing_terms(documents: DataFrame, text: Column, contexts: DataFrame, policy: Policy) -> DataFrame:
     """Each entity and term with too high a disclosure, and whether its generalisation stays within the limit."""
     mentioning = contexts.select("digest", "entity", "copies").distinct()
-    entities = mentioning.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
+    entities = summarise_for_join(mentioning, "entity", F.sum("copies").alias("n_entity"))
     near = contexts.select("digest", "entity", "copies", F.explode("terms").alias("term")).distinct()
     pairs = near.groupBy("entity", "term").agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-    pairs = materialise(pairs.where(F.col("n_texts") >= policy.min_texts).join(entities, "entity"), "co-occurrences")
+    pairs = materialise(pairs.join(entities, "entity"), "co-occurrences")
 
     wanted = broadcast_if_small(materialise(pairs.select("term").distinct(), "terms"))
-    occurrences = documents.select(F.explode(_terms(text, policy)).alias("term")).join(wanted, "term", "left_semi")
-    frequencies = occurrences.groupBy("term").agg(F.count("*").alias("n_term"))
+    # Counting comes first, so that a frequent term is summed within each task. If the wanted terms are few enough to
+    # broadcast, Spark moves their filter below the count.
+    counts = documents.select(F.explode(_terms(text, policy)).alias("term")).groupBy("term").count()
+    frequencies = materialise(counts.join(wanted, "term", "left_semi").toDF("term", "n_term"), "frequencies")
 
     information = F.log(documents.count() / F.col("n_entity"))
     disclosure = F.try_divide(F.log(F.col("n_both") / F.col("n_term")) + information, information)
-    too_high = pairs.join(frequencies, "term").where(disclosure > policy.max_disclosure)
+    is_evident = (F.col("n_texts") >= policy.min_texts) | (F.col("n_both") >= F.col("n_term"))
+    measured = pairs.join(broadcast_if_small(frequencies), "term")
+    too_high = measured.where(is_evident & (disclosure > policy.max_disclosure))
     too_high = materialise(too_high.select("entity", "term"), "disclosures")
     unsafe = too_high.select("entity", F.col("term").alias("broader"), F.lit(True).alias("is_unsafe"))
     broadened = too_high.withColumn("broader", policy.generalise(F.col("term")))

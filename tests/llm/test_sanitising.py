@@ -61,14 +61,16 @@ def test_long_runs_neither_stall_nor_overflow_the_stack(spark):
 def test_revealing_terms_are_generalised_or_removed_and_all_others_stay(spark):
     texts = [
         "ask Zelda at the Quorvex gate: zelda@example.org" + " ." * 50 + " ZELDA",
-        "the keeper Zelda (Quorvex), Zelda@example.org, once",
-        *["ask Yorick at +1 (555) 010-0199"] * 3,
+        "the keeper Zelda (Quorvex), Zelda@example.org, the gate",
+        *["ask Yorick tomorrow at +1 (555) 010-0199"] * 3,
+        "tomorrow",
         *CLEAN,
     ]
     assert sanitised(spark, texts) == [
         "ask ze* at the [REMOVED] gate: [EMAIL]" + " ." * 50 + " ze*",
-        "the keeper ze* ([REMOVED]), [EMAIL], once",
-        *["ask Yorick at [PHONE]"] * 3,
+        "the keeper ze* ([REMOVED]), [EMAIL], the gate",
+        *["ask [REMOVED] tomorrow at [PHONE]"] * 3,
+        "tomorrow",
         *CLEAN,
     ]
 
