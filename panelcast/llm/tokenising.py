@@ -75,7 +75,8 @@ class Encoder:
         self._cache_bytes = cache_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
         whole, apart = (self._call(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
-        self.by_word = whole.equals(apart)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = whole.equals(apart) and all(token.split() == [token] for token in added)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many belong to each."""
