@@ -6,6 +6,8 @@ last return the columns of `documents`.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from panelcast.llm.queries import MIX, SOURCE_WEIGHTS, packing_layout
 from panelcast.llm.sanitising import sanitise
 from panelcast.llm.shingles import MinHash
 from panelcast.llm.tables import materialise
+from panelcast.session import get_session
 from panelcast.sources.tables import read_table
 
 
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the result")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
