@@ -18,6 +18,9 @@ from panelcast.functions.noise import normal_draw, row_hash
 from panelcast.operators.smoothers import ExponentialMean, RollingMean, RollingMedian, Smoother
 from panelcast.panel import SALES, Panel
 
+# Plain means of at least this many rows are put together from sums over blocks of this length.
+_BLOCK = 64
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -132,37 +135,44 @@ def _is_plain(smoother: Smoother | None) -> bool:
 
 
 def _with_spark_windows(days: DataFrame, features: Sequence[Feature | Bundle], panel: Panel) -> DataFrame:
-    """Lags and plain means. A sliding frame would add up all its rows again for each row.
+    """Lags and plain means. A sliding frame adds up all its rows again for each row, which suits only short ones.
 
-    Instead the series is cut into blocks of the window's length. A window is the tail of one block and the head of
-    the next, and both are running sums. Nothing is subtracted, so a huge value leaves no trace once it has passed.
+    For the others the series is cut into blocks. A window is then the tail of one block, some whole ones and the head
+    of the last. Nothing is subtracted, so a huge value leaves no trace once it has passed.
     """
     series, value, row = panel.window(), F.col(panel.target), F.col("_row")
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    sizes = sorted({feature.smoother.window for feature in unbundled(features) if feature.smoother})
 
     def earlier(total: str, offset: int) -> Column:
-        return F.coalesce(F.lag(total, offset).over(series), F.lit(0))
+        return F.lag(total, offset, 0).over(series)
 
     def column(entry: Feature | Bundle) -> Column:
         if isinstance(entry, Bundle):
             return F.array(*map(column, entry.features))
         if entry.smoother is None:
             return F.lag(value, entry.shift).over(series)
-        size = entry.smoother.window
-        count = earlier("_count", entry.shift) - earlier("_count", entry.shift + size)
-        total = earlier(f"_head_{size}", entry.shift) + earlier(f"_tail_{size}", entry.shift + size)
+        size, shift = entry.smoother.window, entry.shift
+        if size < _BLOCK:
+            frame = series.rowsBetween(1 - size - shift, -shift)
+            count, total = F.count(value).over(frame), F.sum(value).over(frame)
+        else:
+            *spanned, oldest = [earlier("_whole", shift + back) for back in range(_BLOCK, size + 1, _BLOCK)]
+            spans_oldest = F.pmod(row - shift, F.lit(_BLOCK)) < size % _BLOCK
+            ends = earlier("_head", shift) + earlier("_tail", shift + size) + F.when(spans_oldest, oldest).otherwise(0)
+            count, total = earlier("_count", shift) - earlier("_count", shift + size), sum(spanned, ends)
         return F.when(count >= entry.smoother.min_periods, total / count)
 
     rows = days
-    if sizes:
-        counters = {"_row": F.row_number().over(series), "_count": F.count(value).over(series.rowsBetween(*so_far))}
-        rows = rows.withColumns(counters)
-    for size in sizes:
-        block = Window.partitionBy(F.xxhash64(*panel.keys, F.ceil(row / size)), *panel.keys)
-        rows = rows.withColumn(f"_head_{size}", F.sum(value).over(block.orderBy(row).rowsBetween(*so_far)))
-        after = block.orderBy(row.desc()).rowsBetween(Window.unboundedPreceding, -1)
-        rows = rows.withColumn(f"_tail_{size}", F.sum(value).over(after))
+    if any(feature.smoother and feature.smoother.window >= _BLOCK for feature in unbundled(features)):
+        so_far, before = (Window.unboundedPreceding, 0), (Window.unboundedPreceding, -1)
+        block = Window.partitionBy(*panel.keys, F.floor(row / _BLOCK))
+        counters = {"_row": F.row_number().over(series) - 1, "_count": F.count(value).over(series.rowsBetween(*so_far))}
+        total = F.sum(F.coalesce(value, F.lit(0.0)))
+        rows = (
+            rows.withColumns(counters)
+            .withColumn("_tail", F.coalesce(total.over(block.orderBy(row.desc()).rowsBetween(*before)), F.lit(0.0)))
+            .withColumn("_head", total.over(block.orderBy(row).rowsBetween(*so_far)))
+            .withColumn("_whole", F.col("_head") + F.col("_tail"))
+        )
     return rows.select(*days.columns, *[column(entry).alias(entry.name) for entry in features])
 
 

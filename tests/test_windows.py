@@ -50,7 +50,8 @@ def test_nothing_crosses_from_one_series_to_the_next(spark):
 
 
 def test_spark_windows_and_the_vectorised_pass_agree(gappy):
-    plain = [Bundle("lags", windows.lags("y", [0, 2, 1000])), *windows.rolling_means("y", [4, 50], 3, shift=2)]
+    means = windows.rolling_means("y", [4, 50, 64, 65, 128, 191], 3, shift=2)
+    plain = [Bundle("lags", windows.lags("y", [0, 2, 1000])), *means]
     keep = F.dayofmonth("day") > 10
     vectorised = windows.add_features(gappy, [*plain, *windows.rolling_medians("y", [5])], PANEL, keep)
     assert_same_rows(vectorised.drop("y_rmed_5"), windows.add_features(gappy, plain, PANEL, keep))
