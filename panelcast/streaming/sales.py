@@ -24,8 +24,9 @@ from panelcast.sources.scratch import checkpoint
 from panelcast.sources.stored_table import StoredTable
 from panelcast.streaming.job import StreamJob
 
-# How finely the stored days are partitioned. A job must keep the values that it first ran with.
-PARTITION_WEEKS = 1
+# How finely the stored days are partitioned. Late corrections leave a small file in every partition, so finer
+# ones pay only on a large chain. A job must keep the values that it first ran with.
+PARTITION_WEEKS = 13
 SERIES_BUCKETS = 16
 
 
