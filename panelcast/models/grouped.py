@@ -3,7 +3,8 @@
 MLlib fits one model at a time, so a model per store would take thousands of fits. Here every group's rows
 are hashed into blocks of bounded size, and all groups are fitted at once. A group of one block is fitted
 where that block lies. Larger groups grow one level of a tree per pass: their blocks sum errors per bin,
-Spark adds up those sums, and the chosen splits are joined back to the blocks. Both give the same trees.
+Spark adds up those sums, each feature offers its best splits, and the chosen ones are joined back to the
+blocks. Both ways give the same trees.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql.types import IntegralType, NumericType, StructType
 
 from panelcast.functions.values import finite
 from panelcast.models.ensemble import NODE_SCHEMA, Ensemble, Node, to_columns
-from panelcast.models.histograms import Block, Layout, deepen
+from panelcast.models.histograms import Block, Layout, Split, best_splits, deepen
 from panelcast.models.settings import Boosting
 from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators.ordering import spread
@@ -44,6 +45,7 @@ _NODES_TYPE = f"array<struct<{NODE_SCHEMA}>>"
 _MODEL_SCHEMA = f"group bigint, nodes {_NODES_TYPE}"
 _BLOCK_SCHEMA = "group bigint, block bigint, bins binary, levels binary, errors binary"
 _CELL_SCHEMA = "group bigint, node bigint, column bigint, value bigint, n bigint, error double"
+_SPLIT_SCHEMA = f"{_CELL_SCHEMA}, gain double, left_n bigint, left_error double"
 
 
 class GroupedTrainer:
@@ -100,7 +102,8 @@ class GroupedTrainer:
             for number in range(1, settings.rounds + 1):
                 tree = {}
                 for _ in range(settings.depth):
-                    tree = deepen(tree, number, block.histogram(tree, number, settings), layout, settings)
+                    splits = best_splits(block.histogram(tree, number, settings), layout, settings)
+                    tree = deepen(tree, number, splits, layout, settings)
                 block.subtract(tree)
                 nodes.extend(tree.values())
             return pa.table([rows["group"][:1], [nodes]], schema)
@@ -182,10 +185,14 @@ def _add_level(blocks: DataFrame, models: DataFrame, number: int, layout: Layout
             cells = pa.record_batch(block.histogram(growing, number, settings))
             yield cells.add_column(0, "group", pa.repeat(record["group"][0], cells.num_rows))
 
-    def split(cells: pa.Table, model: pa.Table) -> pa.Table:
+    def offer(cells: pa.Table) -> pa.Table:
+        splits = best_splits(to_columns(cells.sort_by("value")), layout, settings)
+        return pa.Table.from_pylist([{"group": cells["group"][0].as_py(), **each._asdict()} for each in splits])
+
+    def split(offers: pa.Table, model: pa.Table) -> pa.Table:
         trees = _ensemble(model["nodes"][0]).trees
-        histogram = to_columns(cells.sort_by([("column", "ascending"), ("value", "ascending")]))
-        trees[number] = deepen(trees.get(number, {}), number, histogram, layout, settings)
+        splits = [Split(**each) for each in offers.drop_columns("group").to_pylist()]
+        trees[number] = deepen(trees.get(number, {}), number, splits, layout, settings)
         return pa.table([model["group"], [[node for tree in trees.values() for node in tree.values()]]], schema)
 
     sums = (
@@ -193,7 +200,8 @@ def _add_level(blocks: DataFrame, models: DataFrame, number: int, layout: Layout
         .groupBy("group", "node", "column", "value")
         .agg(F.sum("n").alias("n"), F.sum("error").alias("error"))
     )
-    return sums.groupBy("group").cogroup(models.groupBy("group")).applyInArrow(split, _MODEL_SCHEMA)
+    offers = sums.groupBy("group", "column").applyInArrow(offer, _SPLIT_SCHEMA)
+    return offers.groupBy("group").cogroup(models.groupBy("group")).applyInArrow(split, _MODEL_SCHEMA)
 
 
 def _code(rows: DataFrame, name: str) -> Column:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,6 +13,8 @@ from panelcast.models.ensemble import Node, Tree
 from panelcast.models.settings import Boosting
 
 BINS = 256
+# Of splits whose gains are equal but for rounding, the first is taken, whatever order the sums were added in.
+_TIE = 1 - 1e-9
 
 # Equally long arrays `node`, `column`, `value`, `n` and `error`: how many of a node's rows have a bin or
 # level in a column, and the sum of their errors. They are in order of column and value within each node.
@@ -67,14 +71,21 @@ class Block:
         return leaves
 
 
-def deepen(tree: Tree, tree_number: int, histogram: Histogram, layout: Layout, settings: Boosting) -> Tree:
-    """The tree with each leaf split where that saves the most squared error."""
-    rate = settings.learning_rate if tree_number > 1 else 1.0
-    grown = dict(tree)
+class Split(NamedTuple):
+    """A split at a bin or level: its gain, and the rows and summed error of the node and of its left side."""
 
-    def leaf(number: int, error: float, size: int) -> Node:
-        return Node(tree_number, number, None, None, None, float(rate * error / size))
+    node: int
+    column: int
+    value: int
+    gain: float
+    n: int
+    error: float
+    left_n: int
+    left_error: float
 
+
+def best_splits(histogram: Histogram, layout: Layout, settings: Boosting) -> Iterator[Split]:
+    """For each node, the split that saves the most squared error among the columns that the histogram holds."""
     for number in np.flatnonzero(np.bincount(histogram["node"])).tolist():
         own = histogram["node"] == number
         column, value, n, error = (histogram[name][own] for name in ("column", "value", "n", "error"))
@@ -87,14 +98,28 @@ def deepen(tree: Tree, tree_number: int, histogram: Histogram, layout: Layout, s
         allowed, left_share = np.minimum(left_n, size - left_n) >= settings.min_leaf_rows, left_n / size
         excess = left_error - left_share * total
         gains = np.divide(excess**2, left_n * (1 - left_share), out=np.zeros(len(n)), where=allowed)
-        # Of splits that are equal but for rounding, take the first, whatever order the sums were added in.
-        best = np.argmax(gains >= gains.max() * (1 - 1e-9))
-        grown[number] = leaf(number, total, size)
-        if gains[best] > 1e-12 * size:
-            feature = layout.names[column[best]]
-            threshold, level = (0.5, str(value[best])) if is_level[best] else (float(value[best]), None)
-            gain = float(gains[best] * rate * (2 - rate))
+        best = np.argmax(gains >= gains.max() * _TIE)
+        yield Split(number, column[best], value[best], gains[best], size, total, left_n[best], left_error[best])
+
+
+def deepen(tree: Tree, tree_number: int, splits: Iterable[Split], layout: Layout, settings: Boosting) -> Tree:
+    """The tree with each leaf split in the best of the ways offered for it."""
+    rate = settings.learning_rate if tree_number > 1 else 1.0
+    grown = dict(tree)
+
+    def leaf(number: int, error: float, size: int) -> Node:
+        return Node(tree_number, number, None, None, None, float(rate * error / size))
+
+    for number, own in groupby(sorted(splits), key=lambda split: split.node):
+        offers = list(own)
+        enough = max(offer.gain for offer in offers) * _TIE
+        best = next(offer for offer in offers if offer.gain >= enough)
+        grown[number] = leaf(number, best.error, best.n)
+        if best.gain > 1e-12 * best.n:
+            is_level = best.column >= len(layout.numeric)
+            threshold, level = (0.5, str(best.value)) if is_level else (float(best.value), None)
+            feature, gain = layout.names[best.column], float(best.gain * rate * (2 - rate))
             grown[number] = grown[number]._replace(feature=feature, threshold=threshold, level=level, gain=gain)
-            grown[2 * number] = leaf(2 * number, left_error[best], left_n[best])
-            grown[2 * number + 1] = leaf(2 * number + 1, total - left_error[best], size - left_n[best])
+            grown[2 * number] = leaf(2 * number, best.left_error, best.left_n)
+            grown[2 * number + 1] = leaf(2 * number + 1, best.error - best.left_error, best.n - best.left_n)
     return grown
