@@ -13,25 +13,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast import queries
-from panelcast.models.settings import MAX_ROUNDS
 from panelcast.plans.forecast import forecast_in_one_go, forecast_in_stages
 from panelcast.plans.training import Settings
-from panelcast.queries import streams, training
 from panelcast.session import get_session, local_session
 from panelcast.sources.csv_files import read_inputs
 
-# The jobs whose fits end by themselves once the holdout stalls.
-STOPPING_EARLY = (
-    training.train_and_validate,
-    training.refit_and_forecast,
-    training.forecast_without_stages,
-    training.forecast_scorecard,
-    training.feature_importance,
-    training.model_roundtrip,
-    streams.stream_retrain_on_drift,
-    streams.stream_retrain_outlets,
-)
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -69,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=find_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds the Parquet tables")
     run.add_argument("--work", help="the folder for results; needed by a job that stores any")
-    run.add_argument("--rounds", type=int, help="the most trees to fit; a job that stops early gets the full budget")
+    run.add_argument("--rounds", type=int, help="the most trees to fit, for a job that fits any")
     run.add_argument("--output", help="a new Parquet folder for the result; without it the first rows are shown")
     run.set_defaults(command=_run)
 
@@ -102,8 +88,6 @@ def _run(arguments: argparse.Namespace) -> None:
         raise SystemExit(f"{arguments.job} takes no {' or '.join(unknown)}")
     if "work_dir" in job.__annotations__ and not arguments.work:
         raise SystemExit(f"{arguments.job} stores its results, so it needs --work")
-    if job in STOPPING_EARLY:
-        options.setdefault("rounds", MAX_ROUNDS)
     result = job(_session(arguments), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

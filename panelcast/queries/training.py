@@ -1,11 +1,12 @@
 """Fitting, validating and comparing boosted trees.
 
-These jobs take `rounds`, the budget of trees. Called without it, most fit only a few, as a preview. The command line
-gives those that stop early the full budget instead, and so does `plans.training.validate`.
+These jobs take `rounds`, the budget of trees. Curves and comparisons default to a few. All others default to the
+full budget, or to the one in the environment variable `PANELCAST_ROUNDS`, with which a trial run can be kept short.
 """
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from datetime import date
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.metrics import mae
 from panelcast.functions.values import to_units
 from panelcast.models.baselines import SEASON
-from panelcast.models.settings import Boosting
+from panelcast.models.settings import MAX_ROUNDS, Boosting
 from panelcast.operators import windows
 from panelcast.operators.daily import hide_holdout, log_days
 from panelcast.panel import SALES, SPLIT, Holdout
@@ -24,13 +25,20 @@ from panelcast.plans.training import Model, ModelData, Settings, is_labelled, va
 from panelcast.sources.scratch import new_folder
 from panelcast.sources.tables import read_history, read_history_and_horizon, read_table
 
-QUICK = 10
-# Curves and comparisons need a few more trees to show a difference.
+ROUNDS_VARIABLE = "PANELCAST_ROUNDS"
+# Enough trees for a curve or a comparison to show a difference.
 COMPARED = 20
 # Enough trees, at the default learning rate, to do better than last year's sales.
 COMPETITIVE = 80
 
 
+def job_settings(rounds: int | None = None, at_least: int = 1) -> Settings:
+    """The default settings with a budget of `rounds`, or else with the default budget raised to `at_least`."""
+    if rounds is None:
+        rounds = max(int(os.environ.get(ROUNDS_VARIABLE, MAX_ROUNDS)), at_least)
+    return Settings().with_rounds(rounds)
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled validation rows for a learner of your own: the `numeric` features and the `active` indicators."""
     data = ModelData.for_validation(_days(spark, data_dir), Settings())
@@ -38,14 +46,14 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(*SALES.row_key, SPLIT, "label", "numeric", "active")
 
 
-def gbt_fit(spark: SparkSession, data_dir: str, rounds: int = QUICK) -> DataFrame:
+def gbt_fit(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Fit a set number of trees to all history, and list their nodes."""
-    settings = Settings().with_rounds(rounds)
+    settings = job_settings(rounds)
     return ModelData.prepare(_days(spark, data_dir), settings.recipe).trainer().fit(settings.boosting).to_table(spark)
 
 
 def train_and_validate(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int = QUICK
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int | None = None
 ) -> DataFrame:
     """Third stage: fit on the training years, choose the number of trees on the holdout, save model and pairs."""
     return _validation_stage(spark, data_dir, work_dir or new_folder(spark, "stages"), rounds).read(spark)
@@ -86,7 +94,7 @@ def early_stopped_fit(
 
 
 def refit_and_forecast(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int = QUICK
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int | None = None
 ) -> DataFrame:
     """Fourth stage: refit on all history with the validated number of trees, and export the forecast."""
     work_dir = work_dir or new_folder(spark, "stages")
@@ -99,21 +107,21 @@ def refit_and_forecast(
 
 
 def forecast_without_stages(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int = QUICK
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int | None = None
 ) -> DataFrame:
     """Validate, refit and forecast in one go, marking the rows whose store and item both have an indicator."""
     history, horizon = read_history_and_horizon(spark, data_dir)
     path = f"{work_dir or new_folder(spark, 'forecast')}/forecast.csv"
-    model, exported = forecast.forecast_in_one_go(history, horizon, path, Settings().with_rounds(rounds))
+    model, exported = forecast.forecast_in_one_go(history, horizon, path, job_settings(rounds))
     encoded = model.vocabulary.encode_sparse(horizon, SALES.keys)
     return exported.join(encoded.select("id", (F.size("active") == len(SALES.keys)).alias("has_indicators")), "id")
 
 
 def forecast_scorecard(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int = COMPETITIVE
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int | None = None
 ) -> DataFrame:
     """Forecast the outlets' first quarter of 2018, and judge the exported file by the sales reported later."""
-    history, settings = read_table(spark, data_dir, "outlet_history"), Settings().with_rounds(rounds)
+    history, settings = read_table(spark, data_dir, "outlet_history"), job_settings(rounds, at_least=COMPETITIVE)
     horizon = scorecard.full_horizon(history, date(2018, 1, 1), date(2018, 3, 31))
     run = forecast.StagedForecast(spark, lambda: (history, horizon), work_dir or new_folder(spark, "stages"), settings)
     exported = run.run().read(spark)
@@ -127,16 +135,16 @@ def learning_curve(spark: SparkSession, data_dir: str, rounds: int = COMPARED) -
     return experiments.error_curves(_days(spark, data_dir), Settings().with_rounds(rounds))
 
 
-def feature_importance(spark: SparkSession, data_dir: str, rounds: int = QUICK) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """The 25 features with the highest gain in a freshly validated model, with their numbers of splits."""
-    return validate(_days(spark, data_dir), Settings().with_rounds(rounds)).model.top_features(25)
+    return validate(_days(spark, data_dir), job_settings(rounds)).model.top_features(25)
 
 
 def model_roundtrip(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int = QUICK
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int | None = None
 ) -> DataFrame:
     """Save a validated model, load it from its files alone, and set the two models' predictions side by side."""
-    validation = validate(_days(spark, data_dir), Settings().with_rounds(rounds))
+    validation = validate(_days(spark, data_dir), job_settings(rounds))
     path = f"{work_dir or new_folder(spark, 'validated')}/model"
     validation.model.save(path)
     models = {"before": validation.model, "after": Model.load(spark, path)}
@@ -163,13 +171,13 @@ def tune_boosted_trees(
     return results
 
 
-def backtest_boosted_trees(spark: SparkSession, data_dir: str, rounds: int = QUICK) -> DataFrame:
+def backtest_boosted_trees(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Validate on both natural holdouts: the forecast's months a year earlier, and the last three months."""
     folds = [
         Holdout.from_origin(date(2017, 1, 1), date(2017, 3, 31)),
         Holdout.from_origin(date(2017, 10, 1), date(2017, 12, 31)),
     ]
-    return experiments.backtest(_days(spark, data_dir), Settings().with_rounds(rounds), folds)
+    return experiments.backtest(_days(spark, data_dir), job_settings(rounds), folds)
 
 
 def feature_family_ablation(spark: SparkSession, data_dir: str, rounds: int = COMPARED) -> DataFrame:
@@ -185,17 +193,17 @@ def feature_family_ablation(spark: SparkSession, data_dir: str, rounds: int = CO
     return experiments.compare_recipes(_days(spark, data_dir), settings, variants)
 
 
-def per_store_models(spark: SparkSession, data_dir: str, rounds: int = QUICK) -> DataFrame:
+def per_store_models(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Fit and validate a separate model for every store, however unequal the stores' sizes."""
-    return experiments.validate_per_group(_days(spark, data_dir), Settings().with_rounds(rounds), by="store")
+    return experiments.validate_per_group(_days(spark, data_dir), job_settings(rounds), by="store")
 
 
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_days(read_history(spark, data_dir))
 
 
-def _validation_stage(spark: SparkSession, data_dir: str, work_dir: str, rounds: int) -> forecast.StageOutput:
-    days, settings = _days(spark, data_dir), Settings().with_rounds(rounds)
+def _validation_stage(spark: SparkSession, data_dir: str, work_dir: str, rounds: int | None) -> forecast.StageOutput:
+    days, settings = _days(spark, data_dir), job_settings(rounds)
     return forecast.ensure_stage(
         spark, work_dir, "train_and_validate", lambda folder: forecast.write_validation(days, folder, settings)
     )

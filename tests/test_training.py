@@ -69,6 +69,13 @@ def test_settings_survive_json():
         Settings.from_json('{"bosting": {}}')
 
 
+def test_jobs_get_the_full_budget_unless_one_is_set(monkeypatch):
+    monkeypatch.delenv(training.ROUNDS_VARIABLE, raising=False)
+    assert training.job_settings() == Settings()
+    monkeypatch.setenv(training.ROUNDS_VARIABLE, "7")
+    assert [training.job_settings(*given).boosting.rounds for given in ((), (3, 9), (None, 9))] == [7, 3, 9]
+
+
 def test_the_assembled_rows_hold_features_only(spark, odd_dir, train, holdout):
     rows = to_pandas(training.assemble_features(spark, odd_dir))
     assert not {"date", "year", "id", "sales", "label", "actual", "train_or_test"} & set(Recipe().inputs)
