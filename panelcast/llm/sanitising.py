@@ -63,9 +63,12 @@ def mark_spans(
     spans. They each count in the probabilities, but as one towards `min_texts`. No id is needed.
     """
     text = F.col(text_column)
-    contexts = materialise(_contexts(documents, text, policy), "contexts")
+    texts = materialise(_texts_with_mentions(documents, text, policy), "texts-with-mentions")
+    contexts = texts.select("digest", "copies", F.inline("contexts"))
     revealing = materialise(_revealing_terms(documents, text, contexts, policy), "revealing-terms")
-    verdicts = contexts.select("digest", "entity").distinct().join(broadcast_if_small(revealing), "entity")
+    # A common entity has many texts and many terms, so the two are joined by term and only then matched by entity.
+    present = texts.select("digest", F.explode("terms").alias("term")).join(broadcast_if_small(revealing), "term")
+    verdicts = present.join(contexts, ["digest", "entity"], "left_semi")
     by_term = verdicts.groupBy("digest", "term").agg(F.min("can_generalise").alias("can_generalise"))
     replacement = F.when(F.col("can_generalise"), policy.generalise(F.col("term"))).otherwise(REMOVED)
     terms = F.map_from_entries(F.collect_list(F.struct("term", replacement)))
@@ -103,26 +106,26 @@ def _terms(text: Column, policy: Policy) -> Column:
     return let(terms, lambda terms: F.array_union(terms, F.transform(terms, lambda term: policy.generalise(term))))
 
 
-def _contexts(documents: DataFrame, text: Column, policy: Policy) -> DataFrame:
-    """One row for each mention in each distinct text, with the text's `copies` and the whole `terms` around it."""
+def _texts_with_mentions(documents: DataFrame, text: Column, policy: Policy) -> DataFrame:
+    """Each distinct one's `digest`, `copies` and `terms`, and as `contexts` the terms around each entity."""
     width = policy.context + 1
 
+    def if_any(mentions: Column) -> Column:
+        return F.when(F.size(mentions) > 0, F.array(F.struct(text.alias("text"), mentions.alias("mentions"))))
+
     def surround(mention: Column, cut: Callable[[Column, Column], Column]) -> Column:
         start, end = mention["start"] + width, mention["end"] + width
         around = F.concat_ws(" ", cut(start - width, start), cut(end, end + width))
         # A term that touches the outermost character on either side reaches beyond the context.
         inner = F.regexp_replace(around, rf"\A{TERM}|{TERM}\z", "")
-        return F.struct(mention["entity"].alias("entity"), mention["start"].alias("start"), inner.alias("context"))
-
-    def surround_all(mentions: Column) -> Column:
-        padded = F.concat(F.lit(" " * width), text, F.lit(" " * width))
-        found = with_excerpts(padded, lambda cut: F.transform(mentions, lambda mention: surround(mention, cut)))
-        return F.when(F.size(mentions) > 0, F.array(F.struct(_digest(text).alias("digest"), found.alias("found"))))
-
-    texts = documents.select(F.inline(let(find_mentions(text, policy.kinds), surround_all)))
-    mentions = texts.select("digest", F.inline("found"))
-    counted = mentions.groupBy(mentions.columns).agg(F.count("*").alias("copies"))
-    return counted.select("digest", "entity", "copies", _terms(F.col("context"), policy).alias("terms"))
+        return F.struct(mention["entity"].alias("entity"), _terms(inner, policy).alias("terms"))
+
+    found = documents.select(F.explode(let(find_mentions(text, policy.kinds), if_any)).alias("found"))
+    distinct = found.groupBy(_digest(F.col("found.text")).alias("digest"))
+    distinct = distinct.agg(F.count("*").alias("copies"), F.first("found").alias("found"))
+    padded = F.concat(F.lit(" " * width), "found.text", F.lit(" " * width))
+    contexts = with_excerpts(padded, lambda cut: F.transform("found.mentions", lambda mention: surround(mention, cut)))
+    return distinct.withColumns({"terms": _terms(F.col("found.text"), policy), "contexts": contexts}).drop("found")
 
 
 def _revealing_terms(documents: DataFrame, text: Column, contexts: DataFrame, policy: Policy) -> DataFrame:

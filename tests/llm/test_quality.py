@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -84,7 +85,7 @@ def test_each_stratum_gets_the_threshold_that_its_labels_allow(spark):
 def test_junk_goes_and_good_documents_stay(spark, sample_dir):
     verdicts = to_pandas(quality_verdicts(spark, sample_dir))
     assert verdicts.base_failed.equals((verdicts.n_words < 50) | (2 * verdicts.n_repeat_words > verdicts.n_words))
-    larger = sample_dir.replace("sf0.001", "sf0.1")
+    larger = Path(sample_dir).with_name("sf0.1")
     documents, labels = (spark.read.parquet(f"{larger}/{name}.parquet") for name in ("documents", "labels"))
     judged = to_pandas(judge_quality(documents.where("doc_id < 5000"), labels.where("doc_id < 3500")))
     unseen = judged[(judged.doc_id >= 3500) & ~judged.base_failed].merge(pd.read_parquet(f"{larger}/labels.parquet"))

@@ -62,6 +62,7 @@ def test_revealing_terms_are_generalised_or_removed_and_all_others_stay(spark):
     texts = [
         "ask Zelda at the Quorvex gate: zelda@example.org" + " ." * 50 + " ZELDA",
         "the keeper Zelda (Quorvex), Zelda@example.org, the gate",
+        "zelda@example.org" + " ." * 50 + " Quorvex",
         *["ask Yorick tomorrow at +1 (555) 010-0199"] * 3,
         "tomorrow",
         *CLEAN,
@@ -69,6 +70,7 @@ def test_revealing_terms_are_generalised_or_removed_and_all_others_stay(spark):
     assert sanitised(spark, texts) == [
         "ask ze* at the [REMOVED] gate: [EMAIL]" + " ." * 50 + " ze*",
         "the keeper ze* ([REMOVED]), [EMAIL], the gate",
+        "[EMAIL]" + " ." * 50 + " [REMOVED]",
         *["ask [REMOVED] tomorrow at [PHONE]"] * 3,
         "tomorrow",
         *CLEAN,
