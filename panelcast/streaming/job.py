@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelcast.session import unless_set
 from panelcast.sources import files
 
 Trigger = Mapping[str, Any]
@@ -47,16 +48,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start the job, with its state in RocksDB unless the session names another store."""
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
-        conf = stream.sparkSession.conf
-        added = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-        for name in added:
-            conf.set(name, _STATE_SETTINGS[name])
-        try:
+        # The query takes its own copy of the settings as it starts.
+        with unless_set(stream.sparkSession, _STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
-        finally:
-            # The query has taken its own copy of the settings.
-            for name in added:
-                conf.unset(name)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the job last ran, and stop."""
