@@ -130,6 +130,7 @@ def test_a_lasting_shift_switches_the_outlets_model(spark, sample_dir):
     before, during, after = streams.stream_retrain_outlets(spark, sample_dir, rounds=1).sort("batch_id").collect()
     assert (before.drifted, during.drifted, during.model_version, after.model_version) == (False, True, 1, 2)
     assert before.n_days < before.n_scored and during.trained_through < after.trained_through <= during.checked_through
+    assert after.mae_log < 0.6 * during.mae_log
 
 
 def test_every_delivery_of_reports_checks_the_model_that_is_live(spark, sample_dir):
