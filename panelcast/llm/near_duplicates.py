@@ -63,25 +63,26 @@ def drop_near_duplicates(
 
 
 def _components(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    copies = _equal_sets(sketches)
-    distinct = sketches.join(broadcast_if_small(copies.drop("original")), ["id", "fingerprint"], "left_anti")
+    distinct, copies = _collapse_equal_sets(sketches)
     members = _shared_buckets(distinct)
     suspect_ids = broadcast_if_small(materialise(members.select("id").distinct(), "suspect-ids"))
-    suspects = materialise(texts.join(suspect_ids, "id", "left_semi"), "suspects")
+    suspects = materialise(texts.join(suspect_ids, "id", "left_semi").distinct(), "suspects")
     signatures = distinct.join(suspect_ids, "id", "left_semi").select("id", "n_shingles", "signature")
 
     close = _confirm(_closest_partners(members, signatures, minhash), suspects, minhash)
-    components = connected_components(close.union(copies.select("id", "original")))
+    components = connected_components(close.union(copies))
     open_pairs = _pairs_across(label_components(members, components, "id"), signatures, minhash)
     bridges = materialise(_confirm(open_pairs, suspects, minhash), "bridges")
     return components if bridges.isEmpty() else connected_components(components.union(bridges))
 
 
-def _equal_sets(sketches: DataFrame) -> DataFrame:
-    """Each document whose set an `original` with a smaller id has too."""
-    groups = sketches.groupBy("fingerprint").agg(F.min("id").alias("original"), F.max("id").alias("last"))
-    copies = sketches.join(groups.where(F.col("original") < F.col("last")), "fingerprint")
-    return materialise(copies.where(F.col("id") > F.col("original")).select("id", "fingerprint", "original"), "copies")
+def _collapse_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One sketch for each set, under the smallest id that has it, and the links from the other ids to that one."""
+    groups = sketches.groupBy("fingerprint").agg(F.min("id").alias("original"), F.count("*").alias("n"))
+    repeated = broadcast_if_small(materialise(groups.where(F.col("n") > 1).drop("n"), "repeated-sets"))
+    copies, single = sketches.join(repeated, "fingerprint"), sketches.join(repeated, "fingerprint", "left_anti")
+    originals = copies.where(F.col("id") == F.col("original")).drop("original").dropDuplicates(["fingerprint"])
+    return single.unionByName(materialise(originals, "originals")), copies.select("id", "original")
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:

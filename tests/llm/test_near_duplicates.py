@@ -76,7 +76,8 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, blocks):
 def test_one_unchanged_row_of_each_group_stays(spark):
     text = " ".join(prose(0, 60))
     rows = [(4, text + " more"), (2, text), (2, text), (None, text), (7, None), (8, None), (9, "other")]
-    documents = with_clashes(small_table(spark, rows, "doc_id long, text string"), "id", "_id", "kept", "count")
+    documents = small_table(spark, rows + [(2, text)] * 5000, "doc_id long, text string")
+    documents = with_clashes(documents, "id", "_id", "kept", "count")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert [row[:3] for row in kept.sort("doc_id").collect()] == [(*rows[i], "clash") for i in (3, 1, 4, 5, 6)]
