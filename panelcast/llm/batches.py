@@ -16,10 +16,15 @@ SLICE_BYTES = 2 << 20
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of whole texts, each of at most `max_bytes` besides its first text."""
+    """Consecutive runs of whole texts, each of at most `max_bytes` besides its first text.
+
+    Arrow's allocator keeps what it has freed, so that is handed back after each run.
+    """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], kind: str, max_bytes: int = SLICE_BYTES) -> Column:

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import broadcast_if_small
+from panelcast.session import unless_set
 from panelcast.sources.scratch import new_folder, store
 
+# Several copies of an Arrow batch are alive at once, all outside the executor's heap, and rows of text are wide.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
+
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into the shared folder, and return them as read back."""
-    return store(rows, new_folder(rows.sparkSession, purpose))
+    with unless_set(rows.sparkSession, _SMALL_BATCHES):
+        return store(rows, new_folder(rows.sparkSession, purpose))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -17,8 +17,8 @@ from panelcast.llm.batches import Words, slices
 
 ID_BYTES = 4
 _IDS = pa.list_(pa.uint32())
-_SLICE_BYTES = 8 << 20
-_CACHE_BYTES = 48 << 20
+_SLICE_BYTES = 4 << 20
+_CACHE_BYTES = 28 << 20
 # The tokenizer's own results take over 100 bytes a token.
 _CALL_BYTES = 1 << 16
 # A made-up text with the things that make a tokenizer look across white space.
