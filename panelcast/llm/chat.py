@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.chat_template import Template
 from panelcast.llm.expressions import let, running, word_count
+from panelcast.llm.tables import look_up, materialise
 from panelcast.operators.joins import summarise_for_join
-from panelcast.operators.ordering import nulls_last, number_rows
+from panelcast.operators.ordering import number_rows
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
@@ -40,14 +41,24 @@ def format_conversations(turns: DataFrame, template: Template = Template(), budg
     """Turn rows of `conv_id`, `turn`, `role` and `text` into windows of whole turns. Each turn is new in one window.
 
     A window has `conv_id`, the place `first_turn` of its first new turn from 0, the `n_repeated` turns that precede
-    that one, `n_tokens`, the formatted `text` and `loss_spans`. These are the (start, end) in code points of its new
-    assistant texts; repeated ones are masked. The system turn is a conversation's first, if it has that role.
+    that one, `is_last`, `n_tokens`, the formatted `text` and `loss_spans`. These are the (start, end) in code points of
+    its new assistant texts; repeated ones are masked. The system turn is a conversation's first, if it has that role.
 
     A null role or text is empty. Rows with a null `conv_id` form one conversation, and null turn numbers come last.
     Rows with one turn number all stay, repeated or not, ordered by role, the start of the text and its hash. A turn
     that can't fit even without history is not cut: it gets a window of its own, which is `over_budget`.
     """
-    blocks = _blocks(turns, template, budget)
+    rows = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    sizes = rows.groupBy("conv_id").agg(F.count("*").alias("n_turns")).where(F.col("n_turns") > budget.block_turns)
+    rows = look_up(rows, F.col("conv_id"), materialise(sizes, "long-conversations"), "long")
+    turn = F.struct(
+        template.header(F.col("role")).alias("header"),
+        template.escape(F.col("text")).alias("body"),
+        (budget.count_tokens(F.col("text")) + budget.marker_tokens).cast("long").alias("tokens"),
+        (F.col("role") == ASSISTANT).alias("is_target"),
+    )
+    is_long = F.col("long").isNotNull()
+    blocks = _one_block(rows.where(~is_long), turn).unionByName(_many_blocks(rows.where(is_long), turn, budget))
     windows = let(_costs_before(F.col("turns")), lambda before: _windows(before, template, budget))
     return blocks.select("conv_id", F.inline(windows))
 
@@ -66,34 +77,53 @@ def audit_windows(windows: DataFrame, template: Template = Template()) -> DataFr
         "loss_spans", lambda span: template.unescape(text.substr(span["start"] + 1, span["end"] - span["start"]))
     )
     part = F.struct("first_turn", lines.alias("lines"), F.array_join(targets, "").alias("loss"))
-    whole = windows.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length(text)).alias("formatted_chars")
+    # A conversation of one window is digested where it lies, so that its text is not shuffled again.
+    is_whole = F.col("is_last") & (F.col("first_turn") == 0)
+    gathered = windows.groupBy("conv_id").agg(
+        F.max(F.when(is_whole, let(F.array(part), _digests))).alias("whole"),
+        F.sort_array(F.collect_list(F.when(~is_whole, part))).alias("parts"),
+        F.sum(F.length(text)).alias("formatted_chars"),
     )
-    all_lines, loss = F.flatten("parts.lines"), F.array_join("parts.loss", "")
-    return whole.select(
-        "conv_id",
-        F.size(all_lines).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
+    digested = gathered.withColumn("digests", F.coalesce("whole", _digests(F.col("parts"))))
+    return digested.select("conv_id", "digests.*", "formatted_chars")
+
+
+def _digests(parts: Column) -> Column:
+    lines, loss = F.flatten(parts["lines"]), F.array_join(parts["loss"], "")
+    return F.struct(
+        F.size(lines).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
     )
 
 
-def _blocks(rows: DataFrame, template: Template, budget: Budget) -> DataFrame:
-    """One row for each `block` of a conversation: its `turns` after the history before them, and the `system` turn."""
-    role, text = F.col("role"), F.col("text")
-    rows = rows.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
-    # Sorting samples its keys to one machine, so whole texts are kept out of them.
-    order = [*nulls_last("conv_id", "turn", "role"), F.substring(text, 1, 32), F.xxhash64(text)]
-    turn = F.struct(
-        template.header(role).alias("header"),
-        template.escape(text).alias("body"),
-        (budget.count_tokens(text) + budget.marker_tokens).cast("long").alias("tokens"),
-        (role == ASSISTANT).alias("is_target"),
+def _turn_order() -> list[Column]:
+    """Sorting samples its keys to one machine, so whole texts are kept out of them."""
+    return [F.isnull("turn"), F.col("turn"), F.col("role"), F.substring("text", 1, 32), F.xxhash64("text")]
+
+
+def _one_block(rows: DataFrame, turn: Column) -> DataFrame:
+    """The `_many_blocks` of conversations that are known to fit in one, which takes a single shuffle."""
+    ordered = F.sort_array(F.collect_list(F.struct(*_turn_order(), turn.alias("own"))))
+    first = F.col("ordered")[0]
+    return (
+        rows.groupBy("conv_id")
+        .agg(ordered.alias("ordered"), F.count("*").alias("n_turns"))
+        .select(
+            "conv_id",
+            "n_turns",
+            F.lit(0).alias("block"),
+            F.transform("ordered.own", lambda own, i: F.struct(i.alias("place"), own.alias("turn"))).alias("turns"),
+            F.when(first["role"] == SYSTEM, first["own"]).alias("system"),
+        )
     )
-    numbered = number_rows(rows, order, "position")
-    opening = F.min(F.struct("position", F.when(role == SYSTEM, turn).alias("system")))
+
+
+def _many_blocks(rows: DataFrame, turn: Column, budget: Budget) -> DataFrame:
+    """One row for each `block` of a conversation: its `turns` after the history before them, and the `system` turn."""
+    numbered = number_rows(materialise(rows, "long-turns"), ["conv_id", *_turn_order()], "position")
+    opening = F.min(F.struct("position", F.when(F.col("role") == SYSTEM, turn).alias("system")))
     openings = summarise_for_join(numbered, "conv_id", opening).toDF("owner", "opening")
     placed = numbered.join(openings, F.col("conv_id").eqNullSafe(F.col("owner")))
 
@@ -102,11 +132,12 @@ def _blocks(rows: DataFrame, template: Template, budget: Budget) -> DataFrame:
     is_history = slot >= budget.block_turns - budget.history_turns
     sent = placed.select(
         "conv_id",
+        "long.n_turns",
         F.explode(F.when(is_history, F.array(block, block + 1)).otherwise(F.array(block))).alias("block"),
         F.struct(place.alias("place"), turn.alias("turn")).alias("entry"),
         F.when(slot == 0, F.col("opening.system")).alias("system"),
     )
-    blocks = sent.groupBy("conv_id", "block").agg(
+    blocks = sent.groupBy("conv_id", "n_turns", "block").agg(
         F.sort_array(F.collect_list("entry")).alias("turns"), F.first("system", ignorenulls=True).alias("system")
     )
     return blocks.where(F.element_at("turns", -1)["place"] >= F.col("block") * budget.block_turns)
@@ -152,6 +183,7 @@ def _windows(before: Column, template: Template, budget: Budget) -> Column:
             lambda members: F.struct(
                 turns[first]["place"].alias("first_turn"),
                 n_repeated.alias("n_repeated"),
+                (turns[end - 1]["place"] == F.col("n_turns") - 1).alias("is_last"),
                 tokens(start, end).alias("n_tokens"),
                 (tokens(start, end) > budget.max_tokens).alias("over_budget"),
                 _text(members, template).alias("text"),

@@ -82,8 +82,8 @@ def test_windows_equal_those_of_a_plain_loop(spark, budget):
     rows = [(number, 3 * i, *turn) for number, turns in conversations.items() for i, turn in enumerate(turns)]
     windows = format_conversations(small_table(spark, reversed(rows), TURNS), budget=budget)
     found = windows.withColumn("turns", TEMPLATE.read_turns(F.col("text"))).sort("conv_id", "first_turn").collect()
-    assert [(w.conv_id, w.first_turn, w.n_repeated, w.turns) for w in found] == [
-        (number, new[0], len(repeated), [turns[place] for place in repeated + new])
+    assert [(w.conv_id, w.first_turn, w.n_repeated, w.is_last, w.turns) for w in found] == [
+        (number, new[0], len(repeated), new[-1] == len(turns) - 1, [turns[place] for place in repeated + new])
         for number, turns in conversations.items()
         for repeated, new in greedy_windows(turns, budget)
     ]
