@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,13 +20,20 @@ SLICE_BYTES = 2 << 20
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of at most `max_bytes` besides its first text.
 
-    Arrow's allocator keeps what it has freed, so that is handed back after each run.
+    The memory that was freed in working on them is handed back after the last.
     """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, end)
-        pa.default_memory_pool().release_unused()
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Allocators keep what they have freed, and a Python worker lives on from stage to stage."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], kind: str, max_bytes: int = SLICE_BYTES) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -17,8 +18,7 @@ from panelcast.llm.batches import Words, slices
 
 ID_BYTES = 4
 _IDS = pa.list_(pa.uint32())
-_SLICE_BYTES = 4 << 20
-_CACHE_BYTES = 28 << 20
+_CACHE_BYTES = 20 << 20
 # The tokenizer's own results take over 100 bytes a token.
 _CALL_BYTES = 1 << 16
 # A made-up text with the things that make a tokenizer look across white space.
@@ -46,10 +46,12 @@ def token_pieces(
         # A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded.
         state = shared.value
         if "encoder" not in state:
+            # An earlier job's encoder may still hang in a reference cycle.
+            gc.collect()
             state["encoder"] = Encoder(state["definition"])
         for batch in batches:
             keys, texts = batch.columns
-            for part in slices(texts, _SLICE_BYTES):
+            for part in slices(texts):
                 ids, lengths = state["encoder"].encode(texts[part].fill_null(""))
                 rows, pieces = _cut(np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, max_length)
                 yield pa.record_batch({id_column: keys[part].take(rows), **pieces})
