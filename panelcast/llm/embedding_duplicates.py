@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from panelcast.llm.batches import to_lists
 from panelcast.llm.components import connected_components, label_components
 from panelcast.llm.tables import materialise
+from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators.ordering import number_rows
 
 # How many members of a component are counted against as many others in one step.
 COUNT_BLOCK = 1024
 _KEY_BITS = 64
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -69,8 +71,8 @@ def find_similar_vectors(
     a null or non-finite part. Equal vectors, repeated rows among them, are searched once and linked to each other.
 
     A window can't show all links of a group larger than itself, so `n_links`, the rows linked directly, is counted
-    exactly within each component. The pairs are never emitted, but the work is quadratic in a component's distinct
-    vectors. Without `count_links` it is skipped, and `n_links` is left out.
+    exactly within each component, in blocks and without emitting pairs. That takes linear work for a tight group,
+    but up to quadratic work for a loose one. Without `count_links` it is skipped, and `n_links` is left out.
     """
     vector, label = F.col(vector_column), F.col(label_column) if label_column else F.lit(0)
     usable = F.col(id_column).isNotNull() & label.isNotNull() & _has_direction(vector)
@@ -91,7 +93,7 @@ def find_similar_vectors(
         labelled = labelled.join(_count_links(labelled, components, search.threshold), "fingerprint", "left")
         columns.append(F.coalesce(F.col("copies") - 1 + F.coalesce("n_others", F.lit(0)), F.lit(0)).alias("n_links"))
     component = F.coalesce("component_id", "id")
-    return vectors.join(labelled, "fingerprint", "left").select(
+    return vectors.join(materialise(labelled.drop("vector"), "verdicts"), "fingerprint", "left").select(
         *columns, component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
     )
 
@@ -132,7 +134,18 @@ def _window_links(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
 
 
 def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """For each distinct vector of a component, the rows `n_others` with another vector that are linked to it."""
+    """For each distinct vector of a component, the rows `n_others` with another vector that are linked to it.
+
+    Vectors within half the threshold's angle of the component's first form its core. They are all linked with each
+    other, so the core's blocks need to meet only those of the rest.
+    """
+
+    def is_near(batch: pa.Array, firsts: pa.Array) -> pa.Array:
+        lengths, near = batch.value_lengths().to_numpy(), np.zeros(len(batch), bool)
+        for length in np.unique(lengths):
+            own, first = (_unit_rows(side.filter(lengths == length)) for side in (batch, firsts))
+            near[lengths == length] = (own * first).sum(axis=1) > math.cos(math.acos(threshold) / 2) + _ROUNDING
+        return pa.array(near)
 
     def count(meeting: pa.Table) -> pa.Table:
         units, blocks, copies = _unit_rows(meeting["vector"]), meeting["block"].to_numpy(), meeting["copies"].to_numpy()
@@ -145,13 +158,28 @@ def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) ->
         counts[right] += copies[left] @ linked
         return pa.table({"fingerprint": meeting["fingerprint"], "n": counts})
 
-    sizes = components.groupBy("component_id").agg(F.ceil((F.count("*") + 1) / COUNT_BLOCK).alias("n_blocks"))
-    members = vectors.join(materialise(sizes, "component-sizes"), "component_id")
-    members = members.withColumn("block", F.pmod(F.col("fingerprint")[0], F.col("n_blocks")))
-    sent = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    group, is_core = ["component_id", "scope"], F.col("is_core")
+    linked_nodes = components.select(F.explode(F.array("node", "component_id")).alias("node")).distinct()
+    members = materialise(vectors.join(linked_nodes, "node"), "linked-vectors")
+    firsts = members.groupBy(group).agg(F.min_by("vector", "node").alias("first"))
+    members = members.join(broadcast_if_small(materialise(firsts, "first-vectors")), group)
+    members = members.withColumn("is_core", F.arrow_udf(is_near, "boolean")("vector", "first"))
+    members = materialise(members.drop("first"), "cores")
+    layout = members.groupBy(group).agg(
+        F.ceil(F.count_if(~is_core) / COUNT_BLOCK).alias("n_rest"),
+        F.ceil(F.count_if(is_core) / COUNT_BLOCK).alias("n_core"),
+        F.sum(F.when(is_core, F.col("copies"))).alias("core_rows"),
+    )
+    members = members.join(broadcast_if_small(materialise(layout, "component-blocks")), group)
+
+    n_rest, n_core, bits = F.col("n_rest"), F.col("n_core"), F.col("fingerprint")[0]
+    block = F.when(is_core, n_rest + F.pmod(bits, n_core)).otherwise(F.pmod(bits, n_rest))
+    partners = F.sequence(F.lit(0), F.when(is_core, n_rest).otherwise(n_rest + n_core) - 1)
+    sent = members.where(n_rest > 0).withColumn("block", block).withColumn("partner", F.explode(partners))
     sent = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    counts = sent.groupBy("component_id", "scope", "low", "high").applyInArrow(count, "fingerprint array<long>, n long")
-    return counts.groupBy("fingerprint").agg(F.sum("n").alias("n_others"))
+    counted = sent.groupBy(*group, "low", "high").applyInArrow(count, "fingerprint array<long>, n long")
+    within_core = members.where(is_core).select("fingerprint", F.col("core_rows") - F.col("copies"))
+    return counted.union(within_core).groupBy("fingerprint").agg(F.sum("n").alias("n_others"))
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

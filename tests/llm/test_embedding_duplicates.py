@@ -25,7 +25,7 @@ def test_links_equal_those_of_all_pairs_even_in_a_group_larger_than_a_window(spa
     random = np.random.default_rng(0)
     singles = random.normal(size=(300, 32))
     borderline = singles[:150] + random.normal(0, 0.2, (150, 32))
-    crowd = singles[299] + random.normal(0, 0.13, (250, 32))
+    crowd = singles[299] + random.normal(0, 1, (250, 32)) * random.uniform(0, 0.2, (250, 1))
     vectors = np.concatenate([singles, borderline, crowd, crowd[:20], singles[:10]])
     labels = np.array([0] * 720 + [1] * 10)
     rows = small_table(spark, zip(range(730), vectors.tolist(), labels.tolist(), strict=True), VECTORS)
