@@ -16,6 +16,10 @@ from panelcast.operators.ordering import nulls_last, number_rows
 class Mix:
     """The mix holds `volume` times the corpus's tokens, and at most `max_repeats` times those of any source.
 
+    The draws of one seed can miss a target by far if a source has few documents, or a few very long ones. Each source
+    therefore uses the best of `n_seeds` seeds that follow from `seed`. That shifts the odds only of documents which
+    are a sizeable part of their source, and with one seed all draws are independent.
+
     If `copy_column` is given, it numbers each document's copies from 0.
     """
 
@@ -25,10 +29,11 @@ class Mix:
     id_column: str = "doc_id"
     source_column: str = "source"
     copy_column: str | None = None
+    n_seeds: int = 64
 
     def __post_init__(self) -> None:
-        if self.volume < 0 or self.max_repeats <= 0:
-            raise ValueError("volume must not be negative, and max_repeats must be positive")
+        if self.volume < 0 or self.max_repeats <= 0 or self.n_seeds < 1:
+            raise ValueError("volume must not be negative, and max_repeats and n_seeds must be positive")
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
@@ -39,38 +44,39 @@ def cycled_weights(documents: DataFrame, cycle: Sequence[float], source_column:
 
 
 def source_targets(documents: DataFrame, size: Column, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """For each source: its tokens `source_size`, the `target` that the mix takes, and their ratio `rate`.
+    """For each source: its tokens `source_size`, the `target` that the mix takes, their ratio `rate`, and its `seed`.
 
     `size` is a document's tokens, with null as 0, and `weights` has the source column and `weight`. Null is a source
     like any other, and repeated weights add up. A source without tokens or without a positive weight gets nothing.
     What a source can't supply is shared among the others by weight; if none can, the mix stays short of its volume.
     """
     source = F.col(mix.source_column).alias("source")
-    sizes = documents.select(source, size.cast("long").alias("size"))
+    sizes = documents.select(source, F.col(mix.id_column).alias("id"), size.cast("long").alias("size"))
+    sizes = materialise(sizes, "sizes")
     both = sizes.unionByName(weights.select(source, F.col("weight").cast("double")), allowMissingColumns=True)
     totals = [F.greatest(F.sum(name), F.lit(0)).alias(name) for name in ("size", "weight")]
     sources = materialise(both.groupBy("source").agg(*totals), "sources")
 
     limit = F.col("size") * float(mix.max_repeats)
     target = F.least(F.col("weight") * _tokens_per_weight(sources, limit, mix.volume), limit)
-    return sources.select(
-        F.col("source").alias(mix.source_column),
+    targets = sources.select(
+        "source",
         F.col("size").alias("source_size"),
         target.alias("target"),
         F.coalesce(F.try_divide(target, "size"), F.lit(0.0)).alias("rate"),
     )
+    seeded = look_up(targets, F.col("source"), _best_seeds(sizes, targets, mix), "best")
+    return seeded.select(F.col("source").alias(mix.source_column), "source_size", "target", "rate", "best.seed")
 
 
 def repeat_documents(documents: DataFrame, targets: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Each document floor(rate) times, and once more with the probability of the rate's fraction.
 
-    The draw is a hash of the seed and the id, so reruns agree, and rows with equal or null ids draw alike.
+    The draw is a hash of the source's seed and the id, so reruns agree, and rows with equal or null ids draw alike.
     """
     found = unused_name(documents, "_target")
-    rated = look_up(documents, F.col(mix.source_column), targets.select(mix.source_column, "rate"), found)
-    rate = F.col(found)["rate"]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), mix.id_column), 11) / float(1 << 53)
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("int")
+    rated = look_up(documents, F.col(mix.source_column), targets.select(mix.source_column, "rate", "seed"), found)
+    copies = _copies(F.col(found)["rate"], F.col(found)["seed"], F.col(mix.id_column))
     numbers = F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1)))
     return rated.withColumn(mix.copy_column or found, numbers).drop(found)
 
@@ -80,6 +86,24 @@ def mix_sources(documents: DataFrame, size: Column, weights: DataFrame, mix: Mix
     return repeat_documents(documents, source_targets(documents, size, weights, mix), mix)
 
 
+def _copies(rate: Column, seed: Column, key: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed, key), 11) / float(1 << 53)
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("int")
+
+
+def _best_seeds(sizes: DataFrame, targets: DataFrame, mix: Mix) -> DataFrame:
+    """For each source with documents, the seed whose draws come nearest its target; of equally near ones, the least.
+
+    Each task sums its own documents, so only one whole number per source and seed is shuffled.
+    """
+    trials = look_up(sizes, F.col("source"), targets.select("source", "rate", "target"), "own")
+    trials = trials.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(mix.n_seeds))))
+    trials = trials.withColumn("seed", F.xxhash64(F.lit(mix.seed), "trial"))
+    taken = F.sum(F.col("size") * _copies(F.col("own.rate"), F.col("seed"), F.col("id")))
+    misses = trials.groupBy("source", "seed").agg(F.abs(taken - F.max("own.target")).alias("miss"))
+    return materialise(misses.groupBy("source").agg(F.min(F.struct("miss", "seed"))["seed"].alias("seed")), "seeds")
+
+
 def _tokens_per_weight(sources: DataFrame, limit: Column, volume: float) -> float:
     """The level at which the sources' shares, each cut at its limit, add up to the mix.
 

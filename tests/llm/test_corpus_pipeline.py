@@ -8,7 +8,7 @@ from panelcast.llm.tables import materialise
 from panelcast.sources.scratch import small_table
 from panelcast.sources.tables import read_table
 from tests.comparing import to_pandas
-from tests.llm.samples import ODD_TEXTS, with_clashes
+from tests.llm.samples import ODD_TEXTS, with_clashes, words_of
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir, sample_documents):
@@ -31,7 +31,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir,
     assert distinct.text.is_unique and {1000, 1001, 1002} & set(distinct.doc_id) == {1002}
     assert len(sanitised) == len(distinct) and not sanitised.text.str.contains("@").any()
     assert sanitised.n_chars.equals(sanitised.text.str.len()) and sanitised.text.isin(distinct.text).mean() > 0.85
-    assert mixed.n_chars.sum() / sanitised.n_chars.sum() == pytest.approx(1.5, rel=0.1)
+    offered, taken = (sum(len(words_of(text)) for text in rows.text) for rows in (sanitised, mixed))
+    assert taken / offered == pytest.approx(1.5, rel=0.1) and len(mixed.merge(sanitised)) == len(mixed)
     assert packed[packed.piece == 0].doc_id.value_counts().to_dict() == mixed.doc_id.value_counts().to_dict()
 
 

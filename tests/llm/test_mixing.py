@@ -49,6 +49,23 @@ def test_copies_follow_the_rate_and_do_not_depend_on_partitions(spark):
     assert_same_rows(mix_sources(documents.repartition(5), F.col("size"), weights, mix), mixed)
 
 
+def test_small_sources_with_uneven_documents_come_near_their_targets(spark):
+    documents = sized(spark, [(number, f"s{number % 12}", (number * 7 % 31) ** 2) for number in range(480)])
+    weights = cycled_weights(documents, [1])
+    target = 1.5 * documents.agg(F.sum("size")).first()[0] / 12
+
+    def mixed(**settings):
+        return to_pandas(mix_sources(documents, F.col("size"), weights, Mix(1.5, **settings)))
+
+    def worst_miss(rows):
+        return (rows.groupby("source")["size"].sum() / target - 1).abs().max()
+
+    chosen, other = mixed(), mixed(seed=1)
+    assert max(worst_miss(chosen), worst_miss(other)) < 0.01 < worst_miss(mixed(n_seeds=1))
+    assert set(chosen.doc_id.value_counts()) == {1, 2} and len(chosen) == pytest.approx(720, rel=0.05)
+    assert Counter(chosen.doc_id) != Counter(other.doc_id)
+
+
 def test_odd_rows_pass_through_unchanged(spark, odd_documents):
     extra = small_table(spark, [(None, "no id"), (3, "one")], odd_documents.schema)
     documents = with_clashes(odd_documents.union(extra), "rate", "size", "weight", "copy", "_target")
