@@ -3,6 +3,9 @@
 Follows Charikar (2002), "Similarity Estimation Techniques from Rounding Algorithms". Each pass sorts the vectors
 by the signs of their projections on random directions, which tends to put close ones near each other, and compares
 those that share a window. The links of all passes are united into components.
+
+The passes sort a few bytes per vector. A vector itself is sent only to the windows in which 128 further signs suggest
+that it has a partner, so most vectors without a near copy stay where they are.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from panelcast.operators.ordering import number_rows
 # How many members of a component are counted against as many others in one step.
 COUNT_BLOCK = 1024
 _KEY_BITS = 64
+_SIGNATURE_KEYS = 2
 _ROUNDING = 1e-9
 
 
@@ -54,6 +58,15 @@ class ProjectionSearch:
         meets = (1 - math.acos(self.threshold) / math.pi) ** bits
         return math.ceil(math.log(self.miss_probability) / math.log1p(-meets))
 
+    def max_differing(self, n_signs: int) -> int:
+        """How many signs a linked pair may differ in. It has more a thousand times as rarely as passes miss it."""
+        flip, tail = math.acos(self.threshold) / math.pi, 0.0
+        for count in range(n_signs, 0, -1):
+            tail += math.comb(n_signs, count) * flip**count * (1 - flip) ** (n_signs - count)
+            if tail > self.miss_probability / 1000:
+                return count
+        return 0
+
 
 def find_similar_vectors(
     rows: DataFrame,
@@ -105,16 +118,17 @@ def _has_direction(vector: Column) -> Column:
 def _window_links(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
     """Verified links that connect, in every window of every pass, whatever all links of that window would."""
     n_passes = search.passes(vectors.groupBy("scope").count().agg(F.max("count")).first()[0] or 0)
+    n_keys = n_passes + _SIGNATURE_KEYS
 
     def sort_keys(batch: pa.Array) -> pa.Array:
         lengths = batch.value_lengths().to_numpy()
-        keys = np.empty((len(batch), n_passes), np.int64)
+        keys = np.empty((len(batch), n_keys), np.int64)
         for length in np.unique(lengths):
             units, random = _unit_rows(batch.filter(lengths == length)), np.random.default_rng(search.seed)
-            for number in range(n_passes):
+            for number in range(n_keys):
                 signs = units @ random.standard_normal((length, _KEY_BITS)) > 0
                 keys[lengths == length, number] = np.packbits(signs, axis=1).view(">i8").ravel()
-        return to_lists(keys.ravel(), np.full(len(batch), n_passes))
+        return to_lists(keys.ravel(), np.full(len(batch), n_keys))
 
     def link(window: pa.Table) -> pa.Table:
         window = window.sort_by("node")
@@ -123,16 +137,43 @@ def _window_links(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
         a, b = nodes[np.array(list(_spanning_forest(linked)), np.intp).reshape(-1, 2).T]
         return pa.table({"a": a, "b": b})
 
-    keys = F.arrow_udf(sort_keys, "array<long>")("vector")
-    entries = materialise(vectors.select("fingerprint", "scope", F.posexplode(keys).alias("pass", "key")), "sort-keys")
+    keys = F.arrow_udf(sort_keys, "array<long>")("vector").alias("keys")
+    entries = materialise(vectors.select("fingerprint", "scope", keys), "sort-keys").select(
+        "fingerprint",
+        "scope",
+        F.slice("keys", n_passes + 1, _SIGNATURE_KEYS).alias("signature"),
+        F.posexplode(F.slice("keys", 1, n_passes)).alias("pass", "key"),
+    )
     ordered = number_rows(entries, ["pass", "scope", "key", "fingerprint"], "position", first=0)
     own = F.call_function("div", F.col("position"), F.lit(search.stride))
     windows = F.when(F.col("position") % search.stride < search.reach, F.array(own - 1, own)).otherwise(F.array(own))
-    placed = ordered.select("fingerprint", F.explode(windows).alias("window")).join(vectors, "fingerprint")
+    places = ordered.select("fingerprint", "signature", F.explode(windows).alias("window"))
+    placed = _with_partners(places, search).join(vectors, "fingerprint")
     placed = placed.select("window", F.size("vector").alias("length"), "node", "scope", "vector")
     return placed.groupBy("window", "length").applyInArrow(link, "a long, b long")
 
 
+def _with_partners(places: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """The members of each window whose signature is close to another member's.
+
+    The rows arrive sorted, so nearly every window lies within one batch. One that doesn't keeps all its members.
+    """
+    limit = search.max_differing(_SIGNATURE_KEYS * _KEY_BITS)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows, wanted = batch["window"].to_numpy(), np.ones(len(batch), bool)
+            signatures = batch["signature"].flatten().to_numpy().view(np.uint64).reshape(-1, _SIGNATURE_KEYS)
+            numbers, sizes = np.unique(windows, return_counts=True)
+            for number in numbers[sizes == search.stride + search.reach]:
+                members = np.flatnonzero(windows == number)
+                differing = sum(np.bitwise_count(key[:, None] ^ key) for key in signatures[members].T)
+                wanted[members] = (differing <= limit).sum(axis=1) > 1
+            yield batch.select(["fingerprint", "window"]).filter(wanted)
+
+    return places.mapInArrow(screen, "fingerprint array<long>, window long")
+
+
 def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """For each distinct vector of a component, the rows `n_others` with another vector that are linked to it.
 

@@ -33,6 +33,22 @@ def test_links_equal_those_of_all_pairs_even_in_a_group_larger_than_a_window(spa
     assert sorted(found.collect()) == by_brute_force(vectors, labels)
 
 
+def test_pairs_just_above_the_threshold_survive_screening_even_in_windows_that_batches_cut(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 150)
+    random = np.random.default_rng(1)
+    firsts, normals = np.linalg.qr(random.normal(size=(200, 48, 2))).Q.transpose(2, 0, 1)
+    vectors = np.concatenate([firsts, 0.9801 * firsts + math.sqrt(1 - 0.9801**2) * normals])
+    rows = small_table(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], VECTORS)
+    found = find_similar_vectors(rows, ProjectionSearch(stride=48, reach=16), count_links=False)
+    assert sorted(found.collect()) == [(number, number % 200, number < 200) for number in range(400)]
+
+
+def test_the_screen_admits_linked_pairs_but_not_unrelated_ones():
+    random, limit = np.random.default_rng(2), ProjectionSearch().max_differing(128)
+    assert random.binomial(128, math.acos(0.98) / math.pi, 100_000).max() <= limit
+    assert random.binomial(128, 0.5, 100_000).min() > limit
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
