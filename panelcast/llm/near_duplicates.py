@@ -51,7 +51,10 @@ def find_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, minhash: MinHash = MinHash(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The unchanged row with the smallest id of each group. Of several rows with that id, any one stays."""
+    """The unchanged row with the smallest id of each group.
+
+    Of several rows with that id, the one whose JSON form sorts first stays, so reruns agree.
+    """
     verdicts = find_near_duplicates(documents, minhash, id_column=id_column, text_column=text_column)
     key = unused_name(documents, "_id")
     by_id = verdicts.groupBy(F.col(id_column).alias(key), "kept").count()
@@ -59,7 +62,8 @@ def drop_near_duplicates(
     same_id = F.col(id_column) == F.col(key)
     untouched = documents.join(broadcast_if_small(affected.select(key)), same_id, "left_anti")
     repeated = documents.join(broadcast_if_small(affected.where("kept").select(key)), same_id, "left_semi")
-    return untouched.union(repeated.dropDuplicates([id_column]))
+    rows = repeated.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    return untouched.union(rows.groupBy("id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
 def _components(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.llm import near_duplicates
 from panelcast.llm.components import connected_components
@@ -90,3 +91,10 @@ def test_no_documents_form_no_groups(spark):
 def test_the_sample_documents_are_grouped_as_by_all_pairs(spark, sample_dir, sample_documents):
     expected = by_brute_force([row["text"] for row in sample_documents], 85)
     assert sorted(near_duplicate_documents(spark, sample_dir).collect()) == expected
+
+
+def test_the_row_that_stays_for_a_repeated_id_does_not_depend_on_the_order(spark):
+    rows = [(1, "red", "b"), (1, "red", "a"), (2, "blue", "a"), (2, "blue", "b"), (3, "teal", "a"), (3, "green", "b")]
+    documents = small_table(spark, rows, "doc_id long, text string, row string")
+    kept = drop_near_duplicates(documents.withColumn("id", F.create_map("row", "text")))
+    assert sorted(kept.drop("id").collect()) == [(1, "red", "a"), (2, "blue", "a"), (3, "green", "b")]
