@@ -26,6 +26,7 @@ from panelcast.sources.scratch import new_folder
 from panelcast.sources.tables import read_history, read_history_and_horizon, read_table
 
 ROUNDS_VARIABLE = "PANELCAST_ROUNDS"
+RATE_VARIABLE, PATIENCE_VARIABLE = "PANELCAST_EARLY_STOP_RATE", "PANELCAST_EARLY_STOP_PATIENCE"
 # Enough trees for a curve or a comparison to show a difference.
 COMPARED = 20
 # Enough trees, at the default learning rate, to do better than last year's sales.
@@ -39,6 +40,15 @@ def job_settings(rounds: int | None = None, at_least: int = 1) -> Settings:
     return Settings().with_rounds(rounds)
 
 
+def stopping_settings(learning_rate: float | None = None, patience: int | None = None) -> Boosting:
+    """The full budget, with the rate and the patience that are given, set in the environment, or usual."""
+    if learning_rate is None:
+        learning_rate = float(os.environ.get(RATE_VARIABLE, Boosting.learning_rate))
+    if patience is None:
+        patience = int(os.environ.get(PATIENCE_VARIABLE, Boosting.patience))
+    return Boosting(learning_rate=learning_rate, patience=patience, leg_rounds=min(5 * patience, Boosting.leg_rounds))
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled validation rows for a learner of your own: the `numeric` features and the `active` indicators."""
     data = ModelData.for_validation(_days(spark, data_dir), Settings())
@@ -60,14 +70,19 @@ def train_and_validate(
 
 
 def early_stopped_fit(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, learning_rate: float = 0.5, patience: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    learning_rate: float | None = None,
+    patience: int | None = None,
 ) -> DataFrame:
     """Fit under the full budget until the holdout stalls, and give that fit's two curves as saved with the model.
 
-    `naive_mae` and `model_mae` compare last year's same weekday with the model, on the rows that have both. Every
-    tree costs several Spark jobs, so the defaults take larger steps than `Boosting` does, and wait for fewer.
+    `naive_mae` and `model_mae` compare last year's same weekday with the model, on the rows that have both. The
+    rate defaults to 0.02 and the patience to 200, which can take thousands of trees. A trial run can set others, also
+    through the environment variables `PANELCAST_EARLY_STOP_RATE` and `PANELCAST_EARLY_STOP_PATIENCE`.
     """
-    trees = Boosting(learning_rate=learning_rate, patience=patience, leg_rounds=min(5 * patience, Boosting.leg_rounds))
+    trees = stopping_settings(learning_rate, patience)
     days, path = _days(spark, data_dir), f"{work_dir or new_folder(spark, 'validated')}/model"
     validation = validate(days, Settings(boosting=trees))
     validation.model.save(path)
@@ -82,8 +97,8 @@ def early_stopped_fit(
     return curves.join(contest, "dataset", "left").select(
         "dataset",
         "n_rows",
-        F.lit(float(learning_rate)).alias("learning_rate"),
-        F.lit(patience).alias("patience"),
+        F.lit(float(trees.learning_rate)).alias("learning_rate"),
+        F.lit(trees.patience).alias("patience"),
         F.lit(model.stopped_by.removesuffix("_log")).alias("stopped_by"),
         F.lit(model.best_round).alias("best_round"),
         F.col("points.mae_log").alias("mae_curve"),

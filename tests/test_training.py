@@ -133,7 +133,8 @@ def test_the_number_of_cores_does_not_affect_the_trees(spark, odd_dir, pairs, wo
 
 
 def test_a_fit_that_stops_by_patience_beats_last_year(spark, sample_dir):
-    train, holdout = training.early_stopped_fit(spark, sample_dir).sort("dataset").collect()
+    curves = training.early_stopped_fit(spark, sample_dir, learning_rate=0.5, patience=5)
+    train, holdout = curves.sort("dataset").collect()
     assert holdout.stopped_by in ("mae", "smape") and holdout.model_mae < holdout.naive_mae
     assert {len(curve) for row in (train, holdout) for curve in row[6:8]} == {holdout.best_round + holdout.patience}
     assert np.argmin(holdout[f"{holdout.stopped_by}_curve"]) + 1 == holdout.best_round
@@ -235,3 +236,16 @@ def test_stores_are_forecast_by_their_own_models(spark, odd_dir, train, holdout,
     assert rows.n_train.tolist() == rows.store.map(train.store.value_counts()).fillna(0).tolist()
     assert rows.predicted.isna().any() and rows.predicted.isna().equals(rows.n_train == 0)
     assert log_error(rows.dropna().predicted, rows.dropna().actual) < 0.7 * constant_error
+
+
+def test_early_stopping_has_the_usual_rate_and_patience_unless_told_otherwise(monkeypatch):
+    def chosen(**given):
+        trees = training.stopping_settings(**given)
+        return trees.rounds, trees.learning_rate, trees.patience
+
+    monkeypatch.delenv(training.RATE_VARIABLE, raising=False)
+    monkeypatch.delenv(training.PATIENCE_VARIABLE, raising=False)
+    assert chosen() == (15_000, 0.02, 200)
+    monkeypatch.setenv(training.RATE_VARIABLE, "0.3")
+    monkeypatch.setenv(training.PATIENCE_VARIABLE, "7")
+    assert chosen() == (15_000, 0.3, 7) and chosen(learning_rate=0.1, patience=9) == (15_000, 0.1, 9)
