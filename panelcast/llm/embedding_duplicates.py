@@ -6,6 +6,9 @@ those that share a window. The links of all passes are united into components.
 
 The passes sort a few bytes per vector. A vector itself is sent only to the windows in which 128 further signs suggest
 that it has a partner, so most vectors without a near copy stay where they are.
+
+Similar vectors share most signs, so in a crowd two partners can lie many windows apart. Wherever a run of vectors
+with the same leading signs fits into no window, its members from different components are therefore all compared.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from panelcast.operators.ordering import number_rows
 
 # How many members of a component are counted against as many others in one step.
 COUNT_BLOCK = 1024
+# How many members of a long run are compared with as many others in one step. It affects the cost but not the result.
+RUN_BLOCK = 2048
 _KEY_BITS = 64
 _SIGNATURE_KEYS = 2
 _ROUNDING = 1e-9
@@ -38,8 +43,9 @@ class ProjectionSearch:
     """Vectors are linked if their cosine is at least `threshold`.
 
     A window holds `stride` + `reach` consecutive vectors of a pass, and one starts every `stride`, so a vector meets
-    at least the `reach` before and after it. There are enough passes to miss a pair right at the threshold with a
-    probability of about `miss_probability`, however many vectors there are.
+    at least the `reach` before and after it. It also meets all that share its leading signs. There are enough passes
+    to miss a pair right at the threshold with a probability of about `miss_probability`, however many vectors there
+    are and however densely they lie.
     """
 
     threshold: float = 0.98
@@ -52,10 +58,13 @@ class ProjectionSearch:
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1 and 0 < self.reach <= self.stride):
             raise ValueError("threshold and miss_probability must lie between 0 and 1, and reach from 1 to stride")
 
+    def leading_signs(self, n_vectors: int) -> int:
+        """How many signs cut evenly spread vectors into runs of at most `reach`."""
+        return math.ceil(math.log2(max(n_vectors / self.reach, 2)))
+
     def passes(self, n_vectors: int) -> int:
-        """A pair meets if it agrees on so many leading signs that at most `reach` vectors share them."""
-        bits = math.log2(max(n_vectors / self.reach, 2))
-        meets = (1 - math.acos(self.threshold) / math.pi) ** bits
+        """A pair meets if it agrees on the leading signs of any pass."""
+        meets = (1 - math.acos(self.threshold) / math.pi) ** self.leading_signs(n_vectors)
         return math.ceil(math.log(self.miss_probability) / math.log1p(-meets))
 
     def max_differing(self, n_signs: int) -> int:
@@ -82,6 +91,7 @@ def find_similar_vectors(
     Vectors are compared in double precision, if their lengths are equal and so are their labels where a column is
     named. A row links with nothing, and is kept, if its id, label or vector is null, or if the vector is zero or has
     a null or non-finite part. Equal vectors, repeated rows among them, are searched once and linked to each other.
+    A crowd of vectors that are alike, but too little to be linked, takes work that grows with its square.
 
     A window can't show all links of a group larger than itself, so `n_links`, the rows linked directly, is counted
     exactly within each component, in blocks and without emitting pairs. That takes linear work for a tight group,
@@ -99,7 +109,7 @@ def find_similar_vectors(
     distinct = distinct.agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     distinct = materialise(distinct, "vectors")
 
-    components = connected_components(_window_links(distinct, search))
+    components = _components(distinct, search)
     labelled = label_components(distinct, components, "node")
     columns = [F.col("id").alias(id_column)]
     if count_links:
@@ -115,9 +125,23 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf)) & F.exists(vector, lambda x: x != 0)
 
 
-def _window_links(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
-    """Verified links that connect, in every window of every pass, whatever all links of that window would."""
-    n_passes = search.passes(vectors.groupBy("scope").count().agg(F.max("count")).first()[0] or 0)
+def _components(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    ordered = _sorted_passes(vectors, search)
+    components = connected_components(_window_links(ordered, vectors, search))
+    runs = materialise(_long_runs(ordered, search), "long-runs")
+    if runs.isEmpty():
+        return components
+    members = ordered.join(broadcast_if_small(runs), ["pass", "scope", "prefix"])
+    members = label_components(members.join(vectors.select("fingerprint", "node"), "fingerprint"), components, "node")
+    members = materialise(members.select("scope", "run", "fingerprint", "component_id"), "run-members")
+    bridges = materialise(_links_across(_merge_runs(members), vectors, search.threshold), "bridges")
+    return components if bridges.isEmpty() else connected_components(components.union(bridges))
+
+
+def _sorted_passes(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Each vector's `position` in every pass, in that order, with its leading signs as `prefix` and its `signature`."""
+    n_vectors = vectors.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
+    n_passes = search.passes(n_vectors)
     n_keys = n_passes + _SIGNATURE_KEYS
 
     def sort_keys(batch: pa.Array) -> pa.Array:
@@ -130,13 +154,6 @@ def _window_links(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
                 keys[lengths == length, number] = np.packbits(signs, axis=1).view(">i8").ravel()
         return to_lists(keys.ravel(), np.full(len(batch), n_keys))
 
-    def link(window: pa.Table) -> pa.Table:
-        window = window.sort_by("node")
-        units, scopes, nodes = _unit_rows(window["vector"]), window["scope"].to_numpy(), window["node"].to_numpy()
-        linked = (units @ units.T >= search.threshold) & (scopes[:, None] == scopes) & (nodes[:, None] != nodes)
-        a, b = nodes[np.array(list(_spanning_forest(linked)), np.intp).reshape(-1, 2).T]
-        return pa.table({"a": a, "b": b})
-
     keys = F.arrow_udf(sort_keys, "array<long>")("vector").alias("keys")
     entries = materialise(vectors.select("fingerprint", "scope", keys), "sort-keys").select(
         "fingerprint",
@@ -145,6 +162,19 @@ def _window_links(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
         F.posexplode(F.slice("keys", 1, n_passes)).alias("pass", "key"),
     )
     ordered = number_rows(entries, ["pass", "scope", "key", "fingerprint"], "position", first=0)
+    return ordered.withColumn("prefix", F.shiftrightunsigned("key", _KEY_BITS - search.leading_signs(n_vectors)))
+
+
+def _window_links(ordered: DataFrame, vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Verified links that connect, in every window of every pass, whatever all links of that window would."""
+
+    def link(window: pa.Table) -> pa.Table:
+        window = window.sort_by("node")
+        units, scopes, nodes = _unit_rows(window["vector"]), window["scope"].to_numpy(), window["node"].to_numpy()
+        linked = (units @ units.T >= search.threshold) & (scopes[:, None] == scopes) & (nodes[:, None] != nodes)
+        a, b = nodes[np.array(list(_spanning_forest(linked)), np.intp).reshape(-1, 2).T]
+        return pa.table({"a": a, "b": b})
+
     own = F.call_function("div", F.col("position"), F.lit(search.stride))
     windows = F.when(F.col("position") % search.stride < search.reach, F.array(own - 1, own)).otherwise(F.array(own))
     places = ordered.select("fingerprint", "signature", F.explode(windows).alias("window"))
@@ -174,6 +204,69 @@ def _with_partners(places: DataFrame, search: ProjectionSearch) -> DataFrame:
     return places.mapInArrow(screen, "fingerprint array<long>, window long")
 
 
+def _long_runs(ordered: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """The runs of one prefix that no window holds whole. Each has its first position as its number, `run`."""
+    runs = ordered.groupBy("pass", "scope", "prefix")
+    runs = runs.agg(F.min("position").alias("run"), F.max("position").alias("last"))
+    window_start = F.col("run") - F.col("run") % search.stride
+    return runs.where(F.col("last") >= window_start + search.stride + search.reach).drop("last")
+
+
+def _run_sizes(members: DataFrame) -> DataFrame:
+    """For each run of several components: the largest as `main`, and how many members are in it and outside it."""
+    parts = members.groupBy("scope", "run", "component_id").count()
+    sizes = parts.groupBy("scope", "run").agg(
+        F.max(F.struct("count", "component_id"))["component_id"].alias("main"),
+        F.max("count").alias("inside"),
+        (F.sum("count") - F.max("count")).alias("outside"),
+    )
+    return sizes.where(F.col("outside") > 0)
+
+
+def _merge_runs(members: DataFrame) -> DataFrame:
+    """Make one run of a scope's runs where that takes fewer comparisons, as a dense crowd recurs in every pass."""
+    outside = F.col("outside").cast("double")
+    apart = _run_sizes(members).groupBy("scope").agg(F.sum(outside * (outside / 2 + F.col("inside"))).alias("apart"))
+    together = members.groupBy("scope").agg((F.count_distinct("fingerprint") ** 2 / 2).alias("together"))
+    dense = apart.join(together, "scope").where(F.col("together") < F.col("apart"))
+    dense = materialise(dense.select("scope", F.lit(-1).alias("merged")), "dense-scopes")
+    if dense.isEmpty():
+        return members
+    merged = members.join(broadcast_if_small(dense), "scope", "left").withColumn("run", F.coalesce("merged", "run"))
+    return materialise(merged.drop("merged").distinct(), "merged-runs")
+
+
+def _links_across(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Verified links between components that connect whatever all links within each run would.
+
+    A run's largest component fills blocks of its own, which need not meet each other. Every block of the other
+    members meets itself and all later blocks.
+    """
+
+    def link(meeting: pa.Table) -> pa.Table:
+        units, blocks = _unit_rows(meeting["vector"]), meeting["block"].to_numpy()
+        components, codes = np.unique(meeting["component_id"].to_numpy(), return_inverse=True)
+        left, right = (np.flatnonzero(blocks == meeting[side][0].as_py()) for side in ("low", "high"))
+        a, b = np.nonzero((units[left] @ units[right].T >= threshold) & (codes[left, None] != codes[right]))
+        a, b, linked = codes[left[a]], codes[right[b]], np.zeros((len(components), len(components)), bool)
+        linked[a, b] = linked[b, a] = True
+        a, b = components[np.array(list(_spanning_forest(linked)), np.intp).reshape(-1, 2).T]
+        return pa.table({"a": a, "b": b})
+
+    placed = members.join(broadcast_if_small(materialise(_run_sizes(members), "open-runs")), ["scope", "run"])
+    placed = broadcast_if_small(materialise(placed, "open-members"))
+    n_other, n_main = (F.ceil(F.col(size) / RUN_BLOCK) for size in ("outside", "inside"))
+    is_main, bits = F.col("component_id") == F.col("main"), F.col("fingerprint")[0]
+    block = F.when(is_main, n_other + F.pmod(bits, n_main)).otherwise(F.pmod(bits, n_other))
+    partners = F.sequence(F.lit(0), F.when(is_main, n_other).otherwise(n_other + n_main) - 1)
+    sent = vectors.select("fingerprint", "vector").join(placed, "fingerprint")
+    sent = sent.withColumn("block", block).withColumn("partner", F.explode(partners))
+    sent = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    meeting = ["scope", "run", "low", "high"]
+    sent = sent.select(*meeting, "block", "component_id", "vector")
+    return sent.groupBy(meeting).applyInArrow(link, "a long, b long")
+
+
 def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """For each distinct vector of a component, the rows `n_others` with another vector that are linked to it.
 

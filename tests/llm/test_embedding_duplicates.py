@@ -43,6 +43,27 @@ def test_pairs_just_above_the_threshold_survive_screening_even_in_windows_that_b
     assert sorted(found.collect()) == [(number, number % 200, number < 200) for number in range(400)]
 
 
+@pytest.mark.parametrize(("n_crowds", "block", "by_chance"), [(1, 500, 0), (30, 40, 2)])
+def test_pairs_are_found_in_crowds_that_fill_many_windows(spark, monkeypatch, n_crowds, block, by_chance):
+    """Members of a crowd have cosines near 0.95, and one partner each at 0.9801. A tight group lies among them.
+
+    A single crowd is compared whole. Many are compared run by run, where a miss probability of 1e-4 loses more
+    than 2 of the 1,200 pairs once in 3,800 draws.
+    """
+    monkeypatch.setattr(embedding_duplicates, "RUN_BLOCK", block)
+    random = np.random.default_rng(3)
+    centres = random.normal(size=(n_crowds, 64))
+    firsts = centres[np.arange(1200) % n_crowds] + random.normal(0, 0.23, (1200, 64))
+    firsts /= np.linalg.norm(firsts, axis=1, keepdims=True)
+    normals = np.linalg.qr(np.stack([firsts, random.normal(size=(1200, 64))], axis=2)).Q[:, :, 1]
+    tight = firsts[0] + random.normal(0, 0.002, (100, 64))
+    vectors = np.concatenate([firsts, 0.9801 * firsts + math.sqrt(1 - 0.9801**2) * normals, tight])
+    rows = small_table(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], VECTORS)
+    found = find_similar_vectors(rows, ProjectionSearch(stride=8, reach=2))
+    wrong = set(by_brute_force(vectors, np.zeros(len(vectors)))) - set(found.collect())
+    assert len(wrong) <= 2 * by_chance
+
+
 def test_the_screen_admits_linked_pairs_but_not_unrelated_ones():
     random, limit = np.random.default_rng(2), ProjectionSearch().max_differing(128)
     assert random.binomial(128, math.acos(0.98) / math.pi, 100_000).max() <= limit
