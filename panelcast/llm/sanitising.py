@@ -2,7 +2,7 @@
 
 Follows Sánchez and Batet (2016), "C-sanitized: A Privacy Model for Document Redaction and Sanitization". A term's
 disclosure of an entity is their pointwise mutual information as a share of the entity's information content. It is
-0 if the term says nothing about the entity, and 1 if every document with the term has it next to that entity.
+0 if the term says nothing about the entity, and 1 if every document with the term also mentions that entity.
 """
 
 from __future__ import annotations
@@ -33,9 +33,10 @@ def stem(term: Column) -> Column:
 class Policy:
     """The mentions of `kinds` are protected, and a term may disclose at most `max_disclosure` of any of them.
 
-    A term occurs with an entity if it lies within `context` characters of a mention. Any rare word seems to reveal
-    what it once stood next to, so with fewer than `min_texts` different texts as evidence, a term counts as revealing
-    only if it occurs nowhere else. `generalise` maps a lower-case term to a broader one.
+    A term occurs with an entity if a text has both, however far apart. Any rare word seems to reveal what it once
+    shared a text with, so with fewer than `min_texts` different texts as evidence, a term counts as revealing only if
+    every text with it has it within `context` characters of a mention. `generalise` maps a lower-case term to a
+    broader one.
     """
 
     kinds: Sequence[Kind] = KINDS
@@ -65,7 +66,8 @@ def mark_spans(
     text = F.col(text_column)
     texts = materialise(_texts_with_mentions(documents, text, policy), "texts-with-mentions")
     contexts = texts.select("digest", "copies", F.inline("contexts"))
-    revealing = materialise(_revealing_terms(documents, text, contexts, policy), "revealing-terms")
+    pairs = materialise(_co_occurrences(texts, contexts, policy), "co-occurrences")
+    revealing = materialise(_revealing_terms(documents, text, pairs, policy), "revealing-terms")
     # A common entity has many texts and many terms, so the two are joined by term and only then matched by entity.
     present = texts.select("digest", F.explode("terms").alias("term")).join(broadcast_if_small(revealing), "term")
     verdicts = present.join(contexts, ["digest", "entity"], "left_semi")
@@ -128,14 +130,28 @@ def _texts_with_mentions(documents: DataFrame, text: Column, policy: Policy) ->
     return distinct.withColumns({"terms": _terms(F.col("found.text"), policy), "contexts": contexts}).drop("found")
 
 
-def _revealing_terms(documents: DataFrame, text: Column, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """Each entity and term with too high a disclosure, and whether its generalisation stays within the limit."""
+def _co_occurrences(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
+    """For an entity in `n_entity` documents and a term, the `n_both` documents and `n_texts` different texts with both.
+
+    Whole texts count where at least `min_texts` have both. Thinner evidence is taken from the contexts.
+    """
+
+    def count(together: DataFrame) -> DataFrame:
+        pairs = together.groupBy("entity", "n_entity", "term")
+        return pairs.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+
+    term, recurs = F.explode("terms").alias("term"), F.col("n_texts") >= policy.min_texts
     mentioning = contexts.select("digest", "entity", "copies").distinct()
-    entities = summarise_for_join(mentioning, "entity", F.sum("copies").alias("n_entity"))
-    near = contexts.select("digest", "entity", "copies", F.explode("terms").alias("term")).distinct()
-    pairs = near.groupBy("entity", "term").agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-    pairs = materialise(pairs.join(entities, "entity"), "co-occurrences")
+    sizes = F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts")
+    mentioning = materialise(mentioning.join(summarise_for_join(mentioning, "entity", *sizes), "entity"), "entities")
+    recurring = texts.select("digest", "terms").join(broadcast_if_small(mentioning.where(recurs)), "digest")
+    anywhere = recurring.select("entity", "n_entity", "copies", term)
+    near = contexts.select("digest", "entity", term).distinct().join(mentioning, ["digest", "entity"])
+    return count(anywhere).where(recurs).union(count(near).where(~recurs))
+
 
+def _revealing_terms(documents: DataFrame, text: Column, pairs: DataFrame, policy: Policy) -> DataFrame:
+    """Each entity and term with too high a disclosure, and whether its generalisation stays within the limit."""
     wanted = broadcast_if_small(materialise(pairs.select("term").distinct(), "terms"))
     # Counting comes first, so that a frequent term is summed within each task. If the wanted terms are few enough to
     # broadcast, Spark moves their filter below the count.

@@ -77,6 +77,20 @@ def test_revealing_terms_are_generalised_or_removed_and_all_others_stay(spark):
     ]
 
 
+def test_a_term_reveals_a_recurring_entity_from_anywhere_in_the_text(spark):
+    body = " ask the zebra keeper at the gate." * 8
+
+    def letters(name, email, other_name, phone):
+        # Each reference is unique, but far from the mention and seen with it only once, so it stays.
+        far = [f"{name} ref{number}:{body} {email}" for number in range(50)]
+        once_near = [f"{other_name} case{number}:{body} {phone}" for number in range(49)]
+        return [*far, *once_near, f"{body} {other_name} {phone}", *CLEAN * 5]
+
+    texts = letters("Zelda", "office@example.org", "Yorick", "+1 (555) 010-0199")
+    policy = Policy(generalise=lambda term: F.when(term.startswith("ze"), "ze*"))
+    assert sanitised(spark, texts, policy) == letters("ze*", "[EMAIL]", "[REMOVED]", "[PHONE]")
+
+
 def test_the_threshold_applies_to_mutual_information_as_a_share_of_the_entitys_own(spark):
     # The entity is in 2 of 64 texts, which is 5 bits. The term is in 8, which leaves 2 bits open and discloses 0.6.
     texts = ["Ada Example tuba", "tuba, Ada Example", *["a tuba"] * 6, *CLEAN[:56]]
