@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.expressions import word_count
-from panelcast.llm.language_id import fit_languages, keep_identified
+from panelcast.llm.language_id import keep_typical
 from panelcast.llm.mixing import cycled_weights, mix_sources
 from panelcast.llm.near_duplicates import drop_near_duplicates
 from panelcast.llm.queries import MIX, SOURCE_WEIGHTS, packing_layout
@@ -25,7 +25,7 @@ from panelcast.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the texts that are in none of them."""
-    return keep_identified(docs, fit_languages(docs))
+    return keep_typical(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -77,16 +78,11 @@ class LanguageModel:
         if not self.languages:
             return to_struct(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
         buckets, starts, has_letter = self.ngrams.extract(texts)
-
-        def total(weights: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(weights.take(buckets).sum(axis=0, dtype=np.float32), starts, dtype=np.float64)
-
-        joint = self.log_priors + np.stack([total(row) for row in self.log_probs], axis=1)
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        familiar = total(self.seen) / (np.diff(starts, append=buckets.shape[1]) * len(buckets))
+        joint = self.log_priors + np.stack([_total(row, buckets, starts) for row in self.log_probs], axis=1)
+        familiar = _total(self.seen, buckets, starts) / _n_ngrams(buckets, starts)
         names = pa.array([*self.languages, UNDETERMINED])
         best = np.where(has_letter, joint.argmax(axis=1), len(self.languages))
-        return to_struct(lang_pred=names.take(best), score=has_letter * posterior * familiar)
+        return to_struct(lang_pred=names.take(best), score=has_letter * _posterior(joint) * familiar)
 
 
 def fit_languages(
@@ -101,31 +97,10 @@ def fit_languages(
 
     Only the summed counts are collected, and `MAX_CELLS` bounds them.
     """
-    labelled = documents.select(F.col(language_column).cast("string"), text_column).toDF("language", "text").dropna()
-    most = MAX_CELLS // ngrams.n_buckets
-    n_documents = dict(sorted(labelled.groupBy("language").count().limit(most + 1).collect()))
-    if len(n_documents) > most:
-        raise ValueError(f"{ngrams.bits} bits allow {most} languages; use fewer bits")
-    languages = tuple(n_documents)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language in batch["language"].unique():
-                texts = batch["text"].filter(pc.equal(batch["language"], language))
-                counts = np.zeros(ngrams.n_buckets, np.int64)
-                for part in slices(texts, _SLICE_BYTES):
-                    counts += np.bincount(ngrams.extract(texts[part])[0].ravel(), minlength=len(counts))
-                used = np.flatnonzero(counts)
-                cells = languages.index(language.as_py()) * ngrams.n_buckets + used
-                yield pa.record_batch({"cell": cells, "n": counts[used]})
-
-    cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), ngrams.n_buckets))
-    counts.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    languages, log_priors, (counts,) = _count_ngrams(documents, ngrams, 1, text_column, language_column)
     seen = counts.any(axis=0)
     log_probs = np.log((counts + smoothing) / (counts.sum(axis=1, keepdims=True) + smoothing * seen.sum()))
-    priors = np.array(list(n_documents.values()), float)
-    return LanguageModel(languages, np.log(priors / priors.sum()), (log_probs * seen).astype(np.float32), seen, ngrams)
+    return LanguageModel(languages, log_priors, (log_probs * seen).astype(np.float32), seen, ngrams)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -143,12 +118,108 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
-    """The unchanged rows whose language is identified with at least `min_score`."""
+    """The unchanged rows whose language is identified with at least `min_score`.
+
+    A model has seen every n-gram of its own training rows, so those are better filtered by `keep_typical`.
+    """
     name = unused_name(documents, "_prediction")
     accepted = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)
     return _add_prediction(documents, model, text_column, name).where(accepted).drop(name)
 
 
+def keep_typical(
+    documents: DataFrame,
+    ngrams: CharacterNgrams = CharacterNgrams(),
+    *,
+    min_fit: float = 0.6,
+    min_posterior: float = 0.5,
+    smoothing: float = 0.1,
+    text_column: str = "text",
+    language_column: str = "lang",
+) -> DataFrame:
+    """The unchanged rows that read like one of the languages that the rows' own labels teach.
+
+    The texts are hashed into two folds, and each is judged by the other's counts, so that neither a text nor its
+    copies vouch for it. Its most probable language needs `min_posterior` and `min_fit`. The fit is the mean
+    log-likelihood per n-gram, on a scale where random buckets have 0 and that language's held-out texts have 1.
+    A language whose texts all fall into one fold is judged by those. A text that is null or has no letter is
+    dropped, as is every text if none has a label.
+    """
+    languages, log_priors, counts = _count_ngrams(documents, ngrams, 2, text_column, language_column)
+    if not languages:
+        return documents.limit(0)
+    log_probs, floors = np.empty(counts.shape, np.float32), np.empty(counts.shape[:2])
+    for fold, language in np.ndindex(floors.shape):
+        own, other = counts[fold, language], counts[1 - fold, language]
+        learned = (other if other.any() else own) + smoothing
+        log_probs[fold, language] = row = np.log(learned / learned.sum())
+        chance, typical = row.mean(), np.average(row, weights=own if own.any() else other)
+        floors[fold, language] = chance + min_fit * (typical - chance)
+    shared = documents.sparkSession.sparkContext.broadcast(log_probs)
+
+    def judge(texts: pa.Array) -> pa.Array:
+        folds, accepted = _folds(texts, 2), np.zeros(len(texts), bool)
+        for fold in np.unique(folds):
+            buckets, starts, has_letter = ngrams.extract(texts.filter(folds == fold))
+            joint = log_priors + np.stack([_total(row, buckets, starts) for row in shared.value[fold]], axis=1)
+            best = joint.argmax(axis=1)
+            fits = (joint.max(axis=1) - log_priors[best]) / _n_ngrams(buckets, starts) >= floors[fold, best]
+            accepted[folds == fold] = has_letter & fits & (_posterior(joint) >= min_posterior)
+        return pa.array(accepted)
+
+    name = unused_name(documents, "_accepted")
+    judged = documents.withColumn(name, map_texts(F.col(text_column), judge, "boolean", _SLICE_BYTES))
+    return judged.where(F.col(name)).drop(name)
+
+
+def _count_ngrams(
+    documents: DataFrame, ngrams: CharacterNgrams, n_folds: int, text_column: str, language_column: str
+) -> tuple[tuple[str, ...], np.ndarray, np.ndarray]:
+    """The languages, their log priors, and the labelled texts' counts by fold, language and bucket."""
+    labelled = documents.select(F.col(language_column).cast("string"), text_column).toDF("language", "text").dropna()
+    most = MAX_CELLS // ngrams.n_buckets
+    n_documents = dict(sorted(labelled.groupBy("language").count().limit(most + 1).collect()))
+    if len(n_documents) > most:
+        raise ValueError(f"{ngrams.bits} bits allow {most} languages; use fewer bits")
+    languages = tuple(n_documents)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = pc.index_in(batch["language"], pa.array(languages, batch["language"].type)).to_numpy()
+            rows = _folds(batch["text"], n_folds) * len(languages) + numbers
+            for row in np.unique(rows):
+                texts = batch["text"].filter(rows == row)
+                counts = np.zeros(ngrams.n_buckets, np.int64)
+                for part in slices(texts, _SLICE_BYTES):
+                    counts += np.bincount(ngrams.extract(texts[part])[0].ravel(), minlength=len(counts))
+                used = np.flatnonzero(counts)
+                yield pa.record_batch({"cell": row * ngrams.n_buckets + used, "n": counts[used]})
+
+    cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((n_folds, len(languages), ngrams.n_buckets))
+    counts.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    priors = np.array(list(n_documents.values()), float)
+    return languages, np.log(priors / priors.sum()), counts
+
+
+def _folds(texts: pa.Array, n_folds: int) -> np.ndarray:
+    if n_folds == 1:
+        return np.zeros(len(texts), np.int64)
+    return np.fromiter((zlib.crc32(text.as_buffer()) % n_folds for text in texts), np.int64, len(texts))
+
+
+def _total(weights: np.ndarray, buckets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(weights.take(buckets).sum(axis=0, dtype=np.float32), starts, dtype=np.float64)
+
+
+def _n_ngrams(buckets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.diff(starts, append=buckets.shape[1]) * len(buckets)
+
+
+def _posterior(joint: np.ndarray) -> np.ndarray:
+    return 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+
+
 def _add_prediction(documents: DataFrame, model: LanguageModel, text_column: str, name: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast((model.log_probs, model.seen))
     languages, log_priors, ngrams = model.languages, model.log_priors, model.ngrams

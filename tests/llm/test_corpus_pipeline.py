@@ -1,5 +1,8 @@
 """The copies and the address that these tests plant are made up."""
 
+import random
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +39,19 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir,
     assert packed[packed.piece == 0].doc_id.value_counts().to_dict() == mixed.doc_id.value_counts().to_dict()
 
 
+def test_a_label_does_not_save_a_text_in_no_known_language(spark, sample_dir, sample_documents):
+    # The gibberish and the sole text of a rare language are made up for the test.
+    draw = random.Random(0)
+    alphabets = (string.ascii_lowercase, "абвгдежзиклмнопрст")
+    latin, cyrillic = (" ".join("".join(draw.choices(letters, k=6)) for _ in range(100)) for letters in alphabets)
+    junk = [(latin, "en"), (latin, "en"), (latin, None), (cyrillic, "de"), (cyrillic, None)]
+    clean = [*((row["text"], row["lang"]) for row in sample_documents), ("η γάτα κάθεται στο τραπέζι", "el")]
+    docs = small_table(spark, [*clean, *junk], "text string, lang string")
+    assert sorted(corpus_pipeline.keep_known_languages(spark, docs, sample_dir).select("text").collect()) == sorted(
+        (text,) for text, _ in clean
+    )
+
+
 def test_an_empty_corpus_runs_through(spark, sample_dir, tmp_path):
     read_table(spark, sample_dir, "documents").where(F.lit(False)).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
