@@ -61,7 +61,8 @@ def judge_quality(
     The rules are fixed beforehand, so all labelled documents that don't fail outright serve as the holdout on which
     cutoffs are calibrated as `risk` says. `risk_bound` is the stratum's guaranteed limit on false rejections by all
     rules together. `labels` has the id and `label_column`, which is 1 or true for good. Null labels are ignored,
-    repeated ones count once, and bad outweighs good. A stratum without labels has no cutoff and rejects no more.
+    repeated ones count once, and bad outweighs good. A stratum without labels has no `risk_bound`. If `risk` pools
+    small strata, it takes the cutoff of all labels together; otherwise it has none and rejects no more.
     """
     key = F.col(id_column).alias("id")
     counted = documents.select(key, F.col(stratum_column), text_signals(F.col(text_column)))
@@ -73,9 +74,13 @@ def judge_quality(
 
     verdicts = labels.groupBy(key).agg(F.min(F.col(label_column).cast("boolean")).alias("good"))
     scores = signals.where(~F.col("base_failed")).select("id", "stratum", F.col("worst.severity").alias("score"))
-    cutoffs = calibrate_cutoffs(scores.join(verdicts, "id").distinct(), risk)
+    labelled = materialise(scores.join(verdicts, "id").distinct(), "labelled-scores")
+    cutoffs, cutoff = calibrate_cutoffs(labelled, risk), F.col("own.cutoff")
+    if risk.pool_small_strata:
+        overall = calibrate_cutoffs(labelled.withColumn("stratum", F.lit(0)).distinct(), risk).first()
+        cutoff = F.coalesce(cutoff, F.lit(overall.cutoff if overall else None))
 
-    rejected = F.col("base_failed") | (F.col("worst.severity") > F.col("own.cutoff")).eqNullSafe(True)
+    rejected = F.col("base_failed") | (F.col("worst.severity") > cutoff).eqNullSafe(True)
     return look_up(signals, F.col("stratum"), cutoffs, "own").select(
         F.col("id").alias(id_column),
         *SIGNALS,
@@ -83,6 +88,6 @@ def judge_quality(
         (~rejected).alias("kept"),
         "worst.worst_rule",
         "worst.severity",
-        "own.cutoff",
+        cutoff.alias("cutoff"),
         "own.risk_bound",
     )

@@ -82,6 +82,18 @@ def test_each_stratum_gets_the_threshold_that_its_labels_allow(spark):
     assert judge_quality(documents.limit(0), labels).isEmpty()
 
 
+def test_pooling_gives_strata_without_labels_the_cutoff_of_all_labels(spark):
+    cases = [*[(0, "en")] * 100, (90, "en"), (0, "fr"), (90, "fr"), (0, None), (90, None)]
+    rows = [(n, " ".join(prose(n, 60)) + "#" * n_symbols, lang) for n, (n_symbols, lang) in enumerate(cases)]
+    documents = small_table(spark, rows, "doc_id long, text string, lang string")
+    labels = small_table(spark, [(n, int(n < 100)) for n in range(101)], "doc_id long, quality int")
+    risk = Risk(pool_small_strata=True)
+    verdicts = judge_quality(documents, labels, risk).sort("doc_id").collect()
+    assert [row.doc_id for row in verdicts if not row.kept] == [100, 102, 104]
+    assert {(row.cutoff, row.risk_bound) for row in verdicts[101:]} == {(verdicts[0].cutoff, None)}
+    assert judge_quality(documents, labels.limit(0), risk).where("NOT kept").isEmpty()
+
+
 def test_junk_goes_and_good_documents_stay(spark, sample_dir):
     verdicts = to_pandas(quality_verdicts(spark, sample_dir))
     assert verdicts.base_failed.equals((verdicts.n_words < 50) | (2 * verdicts.n_repeat_words > verdicts.n_words))
