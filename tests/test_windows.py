@@ -129,3 +129,16 @@ def test_noise_depends_on_the_seed_and_not_on_the_partitioning(gappy):
     first = noisy(gappy, 1)
     assert (first == noisy(gappy.repartition(5), 1)).all()
     assert (first != noisy(gappy, 2)).all()
+
+
+@pytest.mark.parametrize("scope", ["series"])
+def test_feature_tables_take_less_room_than_in_date_order(spark, tmp_path, scope):
+    random = np.random.default_rng(2)
+    days = panel_of(spark, {f"series {number}": random.normal(3, 2, 1800).tolist() for number in range(20)})
+    table = Recipe(PANEL, noise=0, scope=scope).build_packed(days).coalesce(1)
+
+    def stored_bytes(rows, name):
+        rows.write.parquet(str(tmp_path / name), compression="snappy")
+        return sum(path.stat().st_size for path in (tmp_path / name).glob("*.parquet"))
+
+    assert stored_bytes(table, "built") < 0.85 * stored_bytes(table.sortWithinPartitions("key", "day"), "dated")
