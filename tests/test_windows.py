@@ -131,7 +131,7 @@ def test_noise_depends_on_the_seed_and_not_on_the_partitioning(gappy):
     assert (first != noisy(gappy, 2)).all()
 
 
-@pytest.mark.parametrize("scope", ["series"])
+@pytest.mark.parametrize("scope", ["series", "table"])
 def test_feature_tables_take_less_room_than_in_date_order(spark, tmp_path, scope):
     random = np.random.default_rng(2)
     days = panel_of(spark, {f"series {number}": random.normal(3, 2, 1800).tolist() for number in range(20)})
