@@ -40,3 +40,18 @@ def test_models_per_group_store_no_feature_rows(history, monkeypatch):
     trainer = grouped.GroupedTrainer(rows, "item", ["x", "void"], ["store"])
     assert {table.count() for table in stored} == {4}
     assert sorted(trainer.ranges.collect()) == [(item, [item, None], [396 + item, None]) for item in range(4)]
+
+
+@pytest.fixture
+def feature_table(spark, history, tmp_path):
+    stored = HistoryTable(spark, str(tmp_path / "history"))
+    stored.load(history)
+    horizon = history.limit(0).withColumn("id", F.lit(0))
+    table = FeatureTable(str(tmp_path / "features"), stored, horizon, Recipe(mean_windows=(), ewm_alphas=(), noise=0))
+    table.load()
+    return table
+
+
+def test_a_stored_feature_table_is_compressed_hard(feature_table, tmp_path):
+    files = [pq.read_metadata(path) for path in (tmp_path / "features").rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
