@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import daily, windows
+from panelcast.operators.ordering import spread_by_count
 from panelcast.operators.profiling import profile_features
 from panelcast.operators.smoothers import ExponentialMean, RollingMean
 from panelcast.operators.table_scope import add_table_scope_features
@@ -40,7 +41,9 @@ FROM days WINDOW series AS ({sql.SERIES})"""
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain trailing means of log sales, ending at the previous row."""
     features = windows.rolling_means("sales", _PLAIN_WINDOWS)
-    return _of_log_sales(features, *read_history_and_horizon(spark, data_dir))
+    history, horizon = read_history_and_horizon(spark, data_dir)
+    days = spread_by_count(_log_sales(history, horizon), history.count() + horizon.count(), *SALES.keys)
+    return windows.add_features(days, features).drop("sales")
 
 
 _PLAIN_MEANS = ", ".join(

@@ -55,3 +55,11 @@ def feature_table(spark, history, tmp_path):
 def test_a_stored_feature_table_is_compressed_hard(feature_table, tmp_path):
     files = [pq.read_metadata(path) for path in (tmp_path / "features").rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_long_plain_means_sort_once_in_tasks_of_bounded_size(spark, sample_dir, capsys, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 100)
+    means = features.rolling_mean(spark, sample_dir)
+    plan = plan_of(means, capsys)
+    assert plan.count("Sort [") == 1
+    assert int(re.search(r"hashpartitioning\(.*?(\d+)\)", plan)[1]) >= means.count() / 100
