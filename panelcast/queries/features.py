@@ -200,7 +200,9 @@ def panel_from_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "lineitem").select(
         "l_suppkey", F.col("l_shipdate").cast("date").alias("date"), F.col("l_quantity").alias("quantity")
     )
-    dense = daily.fill_gaps(daily.roll_up(lines, suppliers), suppliers).fillna({"quantity": 0.0})
+    n_days = daily.count_spanned_days(lines, suppliers)
+    shipped = spread_by_count(daily.roll_up(lines, suppliers), n_days, *suppliers.keys)
+    dense = daily.fill_gaps(shipped, suppliers).fillna({"quantity": 0.0})
     features = [*windows.lags("quantity", [364]), *windows.rolling_means("quantity", [364])]
     return windows.add_features(dense.drop("is_added"), features, suppliers)
 

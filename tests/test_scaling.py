@@ -63,3 +63,13 @@ def test_long_plain_means_sort_once_in_tasks_of_bounded_size(spark, sample_dir,
     plan = plan_of(means, capsys)
     assert plan.count("Sort [") == 1
     assert int(re.search(r"hashpartitioning\(.*?(\d+)\)", plan)[1]) >= means.count() / 100
+
+
+def test_tasks_are_sized_for_the_days_that_filling_gaps_adds(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 100)
+    lines = spark.range(6).selectExpr(
+        "id % 3 AS l_suppkey", "DATE '2016-01-01' + 999 * int(id / 3) AS l_shipdate", "1D AS l_quantity"
+    )
+    lines.write.parquet(str(tmp_path / "lineitem.parquet"))
+    plan = plan_of(features.panel_from_order_lines(spark, str(tmp_path)), capsys)
+    assert re.search(r"hashpartitioning\(l_suppkey#\w+, 30\)", plan) and plan.count("Sort [") == 2
