@@ -73,3 +73,18 @@ def test_tasks_are_sized_for_the_days_that_filling_gaps_adds(spark, tmp_path, ca
     lines.write.parquet(str(tmp_path / "lineitem.parquet"))
     plan = plan_of(features.panel_from_order_lines(spark, str(tmp_path)), capsys)
     assert re.search(r"hashpartitioning\(l_suppkey#\w+, 30\)", plan) and plan.count("Sort [") == 2
+
+
+def reports_on(history):
+    issued = "TIMESTAMP_NTZ '2017-01-01 00:00:00' AS reported_at"
+    return history.where("sales < 2").selectExpr("*", issued, "item AS report_id", "item = 0 AS withdrawn")
+
+
+def test_many_changes_are_applied_without_sorting_the_history(spark, history, tmp_path, capsys, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(stored_table, "MAX_BROADCAST_KEYS", 0)
+    stored = HistoryTable(spark, str(tmp_path))
+    stored.load(history)
+    stored.merge(reports_on(history))
+    assert "Sort" not in plan_of(stored.days(), capsys)
+    assert sorted(row.sales for row in stored.days().collect()) == list(range(1, 400))
