@@ -88,3 +88,11 @@ def test_many_changes_are_applied_without_sorting_the_history(spark, history, tm
     stored.merge(reports_on(history))
     assert "Sort" not in plan_of(stored.days(), capsys)
     assert sorted(row.sales for row in stored.days().collect()) == list(range(1, 400))
+
+
+def test_a_refresh_picks_its_series_without_shuffling_the_history(feature_table, history, capsys, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plans, derive = [], feature_table.derive
+    feature_table.derive = lambda days: plans.append(plan_of(days, capsys)) or derive(days)
+    feature_table.refresh(reports_on(history))
+    assert plans[0].count("Exchange hashpartitioning") == 1 and feature_table.read().count() == 399
