@@ -15,6 +15,7 @@ from panelcast.functions.metrics import MAE_LOG, SMAPE_FROM_LOG
 from panelcast.functions.values import to_log, to_units
 from panelcast.models.ensemble import Ensemble, importance
 from panelcast.operators import windows
+from panelcast.operators.ordering import spread_by_count
 from panelcast.panel import SALES, Holdout, Panel
 
 CALENDAR_PARTS = ("dayofweek", "dayofyear", "month")
@@ -56,8 +57,10 @@ class StoredModel:
         wanted_days = F.broadcast(self.days_wanted(requests))
         series = requests.select(*panel.keys).distinct()
         relevant = days.join(wanted_days, panel.time, "left_semi").join(series, series.columns, "left_semi")
-        # Size estimates overlook that each request has become many rows, and would have them broadcast.
-        found = relevant.join(wanted.hint("shuffle_hash"), panel.row_key)
+        # Size estimates overlook that each request has become many rows. The days are hashed, as no key repeats there.
+        n_rows = days.count() + len(self.lags) * requests.count()
+        wanted, relevant = (spread_by_count(rows, n_rows, *panel.row_key) for rows in (wanted, relevant))
+        found = relevant.hint("shuffle_hash").join(wanted, panel.row_key)
         values = found.select("id", F.col("requested").alias(panel.time), "offset", to_log(panel.target).alias("value"))
         lags = [F.max(F.when(F.col("offset") == lag.shift, F.col("value"))).alias(lag.name) for lag in self.lags]
         return (

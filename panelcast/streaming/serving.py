@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.dates import quarter_number
 from panelcast.operators.daily import daily_rows
+from panelcast.operators.ordering import spread_by_count
 from panelcast.plans.scoring import StoredModel
 from panelcast.sources.scratch import cached
 from panelcast.sources.stored_table import StoredTable
@@ -23,7 +24,7 @@ class RequestScorer(StreamJob):
         self.model, panel = model, model.panel
         self.days = StoredTable(spark, f"{folder}/days", panel.row_key, partition=quarter_number(panel.time))
         if not self.days.exists():
-            self.days.create(daily_rows(history, panel=panel))
+            self.days.create(spread_by_count(daily_rows(history, panel=panel), history.count(), *panel.keys))
         self.forecasts = StoredTable(spark, f"{folder}/forecasts", ["id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

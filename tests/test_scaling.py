@@ -96,3 +96,12 @@ def test_a_refresh_picks_its_series_without_shuffling_the_history(feature_table,
     feature_table.derive = lambda days: plans.append(plan_of(days, capsys)) or derive(days)
     feature_table.refresh(reports_on(history))
     assert plans[0].count("Exchange hashpartitioning") == 1 and feature_table.read().count() == 399
+
+
+def test_requests_meet_their_days_in_tasks_of_bounded_size(spark, history, capsys, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 50)
+    model = StoredModel(small_table(spark, [(1, 1, "sales_lag_7", 0.0, 1.0, 0.0, None)], NODE_SCHEMA))
+    requests = spark.range(150).selectExpr("id", "1L AS store", "2L AS item", "DATE '2016-01-09' AS date")
+    rows = model.request_rows(checkpoint(requests), checkpoint(history))
+    assert len(re.findall(r"hashpartitioning\(store#\w+, item#\w+, date#\w+, 11\)", plan_of(rows, capsys))) == 2
+    assert_close(to_pandas(rows).sales_lag_7, [np.log1p(6)] * 150)
