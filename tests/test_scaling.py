@@ -57,6 +57,13 @@ def test_a_stored_feature_table_is_compressed_hard(feature_table, tmp_path):
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
 
 
+def test_wide_tables_are_joined_while_they_are_narrow(spark, sample_dir, capsys):
+    wide = encoding.one_hot_wide_table(spark, sample_dir, group_width=20)
+    wide.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert shuffled and max(map(int, shuffled)) <= 6
+
+
 def test_long_plain_means_sort_once_in_tasks_of_bounded_size(spark, sample_dir, capsys, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 100)
     means = features.rolling_mean(spark, sample_dir)
