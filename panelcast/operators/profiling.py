@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.values import finite
@@ -14,6 +16,12 @@ from panelcast.panel import SALES, SPLIT, Panel
 # A column that deviates by less than this is constant, and has no correlation.
 _CONSTANT = 1e-9
 
+# `value` is a feature wherever it is present. `x` and `y` are the feature and the label where both are.
+_MOMENTS_SCHEMA = (
+    "place bigint, n_rows bigint, n_values bigint, n_pairs bigint, value double, x double, y double, "
+    "value_value double, x_x double, y_y double, x_y double, distance double"
+)
+
 
 def list_series(history: DataFrame, panel: Panel = SALES) -> DataFrame:
     """Each series with its date span, the days missing from that span and the longest run of them."""
@@ -88,17 +96,30 @@ def lag_coverage(days: DataFrame, offsets: Sequence[int], panel: Panel = SALES)
 
 def profile_features(table: DataFrame, bundles: Sequence[windows.Bundle], by: str = SPLIT) -> DataFrame:
     """For each group and feature: its nulls, mean and deviation, and how closely it tracks `label`."""
-    cells = table.select(by, "label", F.posexplode(F.concat(*windows.names(bundles))).alias("place", "value"))
-    value, label = F.col("value"), F.col("label")
-    moments = cells.groupBy(by, "place").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(value.isNull()).alias("n_null"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.avg(F.abs(value - label)).alias("mae"),
-        F.covar_samp(value, label).alias("covariance"),
-        F.stddev_samp(F.when(label.isNotNull(), value)).alias("value_std"),
-        F.stddev_samp(F.when(value.isNotNull(), label)).alias("label_std"),
+    values = F.concat(*windows.names(bundles)).cast("array<double>")
+    rows = table.select(by, F.col("label").cast("double"), values.alias("_values"))
+    parts = rows.mapInArrow(_batch_moments, f"{rows.select(by).schema.toNullable().toDDL()}, {_MOMENTS_SCHEMA}")
+    counts, whole = {"value": "n_values", "x": "n_pairs", "y": "n_pairs"}, Window.partitionBy(by, "place")
+    offsets = {
+        f"{name}_offset": F.try_divide(name, n) - F.try_divide(F.sum(name).over(whole), F.sum(n).over(whole))
+        for name, n in counts.items()
+    }
+
+    def covariance(first: str, second: str) -> Column:
+        """From the products within the batches and those between their means, so that no large sums cancel."""
+        n = F.col(counts[first])
+        total = F.sum(f"{first}_{second}") + F.sum(n * F.col(f"{first}_offset") * F.col(f"{second}_offset"))
+        return F.when(F.sum(n) > 1, total / (F.sum(n) - 1))
+
+    moments = parts.withColumns(offsets).groupBy(by, "place").agg(
+        F.sum("n_rows").alias("n_rows"),
+        (F.sum("n_rows") - F.sum("n_values")).alias("n_null"),
+        F.try_divide(F.sum("value"), F.sum("n_values")).alias("mean"),
+        F.sqrt(covariance("value", "value")).alias("std"),
+        F.try_divide(F.sum("distance"), F.sum("n_pairs")).alias("mae"),
+        covariance("x", "y").alias("covariance"),
+        F.sqrt(covariance("x", "x")).alias("value_std"),
+        F.sqrt(covariance("y", "y")).alias("label_std"),
     )
     varies = F.least("value_std", "label_std") >= _CONSTANT
     correlation = F.when(varies, F.col("covariance") / (F.col("value_std") * F.col("label_std")))
@@ -106,3 +127,28 @@ def profile_features(table: DataFrame, bundles: Sequence[windows.Bundle], by: st
     return moments.select(
         by, feature.alias("feature"), "n_rows", "n_null", "mean", "std", "mae", correlation.alias("correlation")
     )
+
+
+def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch, group and feature: counts, sums, and sums of products around the batch's own means."""
+
+    def centre(values: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kept = np.where(present, values, 0.0)
+        total = kept.sum(axis=0)
+        return total, np.subtract(kept, total / np.maximum(present.sum(axis=0), 1), out=kept, where=present)
+
+    for batch in batches:
+        tags, labels, arrays = batch.columns
+        groups, cells = tags.dictionary_encode("encode"), arrays.flatten()
+        columns = (cells, cells.is_valid(), labels, labels.is_valid())
+        tables = [column.to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) for column in columns]
+        for code, tag in enumerate(groups.dictionary):
+            values, present, label, labelled = (each[groups.indices.to_numpy() == code] for each in tables)
+            paired, (n_rows, width) = present & labelled, values.shape
+            sides = ((values, present), (values, paired), (label, paired))
+            sums, (value, x, y) = zip(*(centre(*side) for side in sides), strict=True)
+            products = [np.einsum("ij,ij->j", *pair) for pair in ((value, value), (x, x), (y, y), (x, y))]
+            distance = np.abs(values - label).sum(axis=0, where=paired)
+            counts = [np.arange(width), np.full(width, n_rows), present.sum(axis=0), paired.sum(axis=0)]
+            names = [batch.column_names[0], *(field.split()[0] for field in _MOMENTS_SCHEMA.split(","))]
+            yield pa.record_batch([pa.repeat(tag, width), *counts, *sums, *products, distance], names=names)

@@ -112,3 +112,18 @@ def test_requests_meet_their_days_in_tasks_of_bounded_size(spark, history, capsy
     rows = model.request_rows(checkpoint(requests), checkpoint(history))
     assert len(re.findall(r"hashpartitioning\(store#\w+, item#\w+, date#\w+, 11\)", plan_of(rows, capsys))) == 2
     assert_close(to_pandas(rows).sales_lag_7, [np.log1p(6)] * 150)
+
+
+def test_profiles_are_merged_from_batches_without_a_row_for_each_value(history, capsys, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    values = "array(if(sales % 3 = 0, NULL, 1e6 + sqrt(sales)), 0.1D, NULL) AS lags"
+    table = history.selectExpr("nullif(item % 2, 1) AS part", "nullif(sales % 7, 0) AS label", values)
+    profile = profile_features(table, [windows.Bundle("lags", windows.lags("y", [1, 2, 3]))], "part")
+    assert "Generate" not in plan_of(profile, capsys)
+    x, result = F.col("lags")[0], to_pandas(profile, "part").set_index("feature")
+    expected = table.groupBy("part").agg(
+        F.count("*"), F.count_if(x.isNull()), F.avg(x), F.std(x), F.avg(F.abs(x - F.col("label"))), F.corr(x, "label")
+    )
+    assert_close(result.loc["y_lag_1"], to_pandas(expected, "part"))
+    assert_close(result.loc["y_lag_2", ["mean", "std", "correlation"]], [[0.1, 0, None]] * 2)
+    assert_close(result.loc["y_lag_3", "n_null":], [[200, None, None, None, None]] * 2)
