@@ -258,8 +258,8 @@ FORECAST_MATRIX_SQL = matrix_sql(f"{sql.days(sql.COMBINED)}, series AS (SELECT *
 
 def table_scope_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """`forecast_matrix` with its means smoothed down the whole sorted table, for models tuned on such features."""
-    days = daily.log_days(*read_history_and_horizon(spark, data_dir)).drop("actual")
-    return replace(NOISELESS, scope="table").build_packed(days).drop("sales")
+    days = daily.series_days(*read_history_and_horizon(spark, data_dir), ranged=True).drop("actual")
+    return replace(NOISELESS, scope="table").build_packed(days, in_ranges=True).drop("sales")
 
 
 TABLE_SCOPE_MATRIX_SQL = f"""
