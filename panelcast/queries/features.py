@@ -14,7 +14,7 @@ from panelcast.operators.profiling import profile_features
 from panelcast.operators.smoothers import ExponentialMean, RollingMean
 from panelcast.operators.table_scope import add_table_scope_features
 from panelcast.operators.windows import Bundle, Feature
-from panelcast.panel import SALES, SPLIT, Panel
+from panelcast.panel import SALES, SPLIT, Holdout, Panel
 from panelcast.plans.recipe import ALPHAS, OFFSETS, Recipe
 from panelcast.queries import sql_parts as sql
 from panelcast.sources.tables import read_history, read_history_and_horizon, read_table
@@ -293,5 +293,5 @@ def _of_log_sales(features: Sequence[Feature], history: DataFrame, horizon: Data
 
 
 def _validation_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    days = daily.hide_holdout(daily.log_days(read_history(spark, data_dir)))
+    days = daily.hide_holdout(daily.series_days(read_history(spark, data_dir).where(Holdout().uses(SALES.time))))
     return days.select(*SALES.row_key, "sales", SPLIT, "label")

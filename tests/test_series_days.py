@@ -38,5 +38,9 @@ def test_too_many_ranges_are_made_longer(spark, sample_dir, monkeypatch):
     assert_same_rows(table, expected)
 
 
+def test_the_validation_matrix_shuffles_once(spark, sample_dir, capsys):
+    assert shuffles_of(features.validation_matrix(spark, sample_dir), capsys) == 1
+
+
 def test_noisy_features_shuffle_once(spark, sample_dir, capsys):
     assert shuffles_of(features.noisy_features(spark, sample_dir), capsys) == 1
