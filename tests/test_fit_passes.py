@@ -89,6 +89,15 @@ def test_validation_widens_only_its_sample_and_holdout(history, widened):
     assert 0 < widened.value < 100
 
 
+def test_scoring_in_the_task_gives_the_same_predictions(history, widened):
+    data = ModelData.prepare(log_days(history), RECIPE)
+    trees = data.trainer().fit(SETTINGS.boosting)
+    scored = data.scored(trees, SALES.row_key)
+    assert scored.count() == 400 and widened.value < 50
+    expected = RECIPE.build(data.days).select(*SALES.row_key, trees.prediction(RECIPE.inputs).alias("prediction"))
+    assert_same_rows(scored, expected)
+
+
 def test_series_with_text_keys_stay_apart_across_batches(history, monkeypatch, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     days = log_days(history.withColumn("item", F.lit(["1", "01", "a", "A"])[F.col("item").cast("int")]))
