@@ -106,3 +106,14 @@ def test_series_with_text_keys_stay_apart_across_batches(history, monkeypatch, c
     monkeypatch.setattr(windows, "_CHUNK_ROWS", 50)
     chunks = windows._whole_series(iter(arranged.toArrow().to_batches()), SALES.keys)
     assert [(len(rows), list(starts)) for rows, starts in chunks] == [(100, [0])] * 4
+
+
+def test_variants_that_share_a_table_score_as_they_do_alone(history, widened):
+    variants = {
+        "fewer": replace(RECIPE, ewm_alphas=()),
+        "more": replace(RECIPE, median_windows=(12,), monthly_stats=True),
+    }
+    together = experiments.compare_recipes(log_days(history), SETTINGS, variants)
+    assert 0 < widened.value < 100
+    alone = experiments.compare_recipes(log_days(history), SETTINGS, {"fewer": variants["fewer"]})
+    assert_same_rows(together.where("variant = 'fewer'"), alone)
