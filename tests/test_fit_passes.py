@@ -89,6 +89,15 @@ def test_validation_widens_only_its_sample_and_holdout(history, widened):
     assert 0 < widened.value < 100
 
 
+def test_learning_curves_from_the_bins_are_those_from_the_features(history, widened, monkeypatch):
+    monkeypatch.setattr(binned, "_TREES_PER_CACHE", 2)
+    settings = replace(SETTINGS, boosting=Boosting(rounds=4, max_depth=1, leg_rounds=3, learning_rate=0.5))
+    curves = experiments.error_curves(log_days(history), settings, training.WATCHED)
+    assert curves.count() == 8 and widened.value < 100
+    plain = [replace(metric, mean_form=None) for metric in training.WATCHED]
+    assert_same_rows(curves, experiments.error_curves(log_days(history), settings, plain))
+
+
 def test_scoring_in_the_task_gives_the_same_predictions(history, widened):
     data = ModelData.prepare(log_days(history), RECIPE)
     trees = data.trainer().fit(SETTINGS.boosting)
