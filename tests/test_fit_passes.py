@@ -117,6 +117,12 @@ def test_series_with_text_keys_stay_apart_across_batches(history, monkeypatch, c
     assert [(len(rows), list(starts)) for rows, starts in chunks] == [(100, [0])] * 4
 
 
+def test_trials_widen_only_one_sample_and_holdout(history, widened):
+    trials = [replace(SETTINGS.boosting, learning_rate=rate) for rate in (0.1, 0.5)]
+    assert experiments.tune(log_days(history), SETTINGS, trials)[1].count() == 2
+    assert 0 < widened.value < 100
+
+
 def test_variants_that_share_a_table_score_as_they_do_alone(history, widened):
     variants = {
         "fewer": replace(RECIPE, ewm_alphas=()),
