@@ -123,6 +123,11 @@ def test_trials_widen_only_one_sample_and_holdout(history, widened):
     assert 0 < widened.value < 100
 
 
+def test_a_backtest_widens_only_its_sample_and_fold(history, widened):
+    assert experiments.backtest(log_days(history), SETTINGS, [SETTINGS.holdout]).collect()
+    assert 0 < widened.value < 100
+
+
 def test_variants_that_share_a_table_score_as_they_do_alone(history, widened):
     variants = {
         "fewer": replace(RECIPE, ewm_alphas=()),
