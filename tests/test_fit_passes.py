@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.models import binned
+from panelcast.models.ensemble import Ensemble, Node
 from panelcast.models.settings import Boosting
 from panelcast.operators import windows
 from panelcast.operators.daily import log_days
@@ -18,7 +19,7 @@ from panelcast.plans.training import ModelData, Settings
 from panelcast.queries import streams
 from panelcast.queries import training as jobs
 from panelcast.sources import csv_files, tables
-from panelcast.sources.scratch import small_table
+from panelcast.sources.scratch import checkpoint, small_table
 from panelcast.streaming.drift import DriftRule, LiveForecast
 from tests.comparing import assert_close, assert_same_rows
 
@@ -137,3 +138,12 @@ def test_variants_that_share_a_table_score_as_they_do_alone(history, widened):
     assert 0 < widened.value < 100
     alone = experiments.compare_recipes(log_days(history), SETTINGS, {"fewer": variants["fewer"]})
     assert_same_rows(together.where("variant = 'fewer'"), alone)
+
+
+def test_a_later_leg_is_planned_quickly_however_many_features_it_uses(spark):
+    recipe = Recipe()
+    matrix = spark.range(3).selectExpr("double(id) AS label", "array_repeat(nullif(double(id), 9), 77) AS numeric")
+    rows = recipe.unpack(checkpoint(matrix))
+    trees = Ensemble(Node(number, 1, name, 0.5, 1.0, 0.0) for number, name in enumerate(recipe.numeric, 1))
+    curve = trees.curve(rows, recipe.numeric, training.WATCHED, trees.prediction(recipe.numeric))
+    assert [point.mae_log for point in curve.collect()] == [1.0] * 77
