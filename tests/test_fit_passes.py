@@ -140,6 +140,11 @@ def test_variants_that_share_a_table_score_as_they_do_alone(history, widened):
     assert_same_rows(together.where("variant = 'fewer'"), alone)
 
 
+def test_assembled_features_keep_no_row_by_row_copy_of_their_days(spark, data_dir, history, monkeypatch):
+    monkeypatch.setattr(training, "checkpoint", lambda rows: pytest.fail("the days were checkpointed"))
+    assert jobs.assemble_features(spark, data_dir).count() == history.dropna().count()
+
+
 def test_a_later_leg_is_planned_quickly_however_many_features_it_uses(spark):
     recipe = Recipe()
     matrix = spark.range(3).selectExpr("double(id) AS label", "array_repeat(nullif(double(id), 9), 77) AS numeric")
