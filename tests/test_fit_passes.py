@@ -118,6 +118,12 @@ def test_series_with_text_keys_stay_apart_across_batches(history, monkeypatch, c
     assert [(len(rows), list(starts)) for rows, starts in chunks] == [(100, [0])] * 4
 
 
+def test_a_refit_widens_its_sample_and_horizon_once(history, next_day, widened):
+    _, predicted = training.refit(log_days(history, next_day), training.Model(SETTINGS, None, None, 1))
+    before = widened.value
+    assert len(predicted.collect()) == 4 and widened.value == before < 50
+
+
 def test_trials_widen_only_one_sample_and_holdout(history, widened):
     trials = [replace(SETTINGS.boosting, learning_rate=rate) for rate in (0.1, 0.5)]
     assert experiments.tune(log_days(history), SETTINGS, trials)[1].count() == 2
