@@ -151,6 +151,11 @@ def test_assembled_features_keep_no_row_by_row_copy_of_their_days(spark, data_di
     assert jobs.assemble_features(spark, data_dir).count() == history.dropna().count()
 
 
+def test_a_roundtrip_widens_no_training_rows(spark, data_dir, widened):
+    assert {row.pred_before == row.pred_after for row in jobs.model_roundtrip(spark, data_dir).collect()} == {True}
+    assert 0 < widened.value < 100
+
+
 def test_a_later_leg_is_planned_quickly_however_many_features_it_uses(spark):
     recipe = Recipe()
     matrix = spark.range(3).selectExpr("double(id) AS label", "array_repeat(nullif(double(id), 9), 77) AS numeric")
