@@ -160,6 +160,10 @@ def test_a_forecast_in_one_go_widens_no_training_rows(spark, data_dir, widened):
     assert jobs.forecast_without_stages(spark, data_dir).count() == 4 and 0 < widened.value < 150
 
 
+def test_a_scorecard_widens_no_training_rows(spark, data_dir, widened):
+    assert jobs.forecast_scorecard(spark, data_dir).count() == 360 < widened.value < 360 + 150
+
+
 def test_a_later_leg_is_planned_quickly_however_many_features_it_uses(spark):
     recipe = Recipe()
     matrix = spark.range(3).selectExpr("double(id) AS label", "array_repeat(nullif(double(id), 9), 77) AS numeric")
