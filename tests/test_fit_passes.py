@@ -164,6 +164,13 @@ def test_a_scorecard_widens_no_training_rows(spark, data_dir, widened):
     assert jobs.forecast_scorecard(spark, data_dir).count() == 360 < widened.value < 360 + 150
 
 
+def test_a_forecast_from_files_widens_no_training_rows(spark, history, next_day, tmp_path, widened):
+    csv_files.write_csv(history, f"{tmp_path}/{csv_files.HISTORY_FILE}")
+    csv_files.write_csv(next_day, f"{tmp_path}/{csv_files.HORIZON_FILE}")
+    exported = forecast.forecast_in_stages(spark, str(tmp_path), f"{tmp_path}/work", SETTINGS.with_rounds(1))
+    assert exported.read(spark).count() == 4 and 0 < widened.value < 150
+
+
 def test_a_later_leg_is_planned_quickly_however_many_features_it_uses(spark):
     recipe = Recipe()
     matrix = spark.range(3).selectExpr("double(id) AS label", "array_repeat(nullif(double(id), 9), 77) AS numeric")
