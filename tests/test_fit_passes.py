@@ -177,6 +177,12 @@ def test_a_forecast_by_text_keys_widens_no_training_rows(spark, history, next_da
     assert run.forecast_by_series().count() == 4 and 0 < widened.value < 150
 
 
+def test_a_resumed_forecast_widens_no_training_rows(spark, history, next_day, tmp_path, widened):
+    run = (spark, lambda: (history, next_day), str(tmp_path), SETTINGS.with_rounds(1))
+    forecast.StagedForecast(*run).run(until="prepare_panel")
+    assert forecast.StagedForecast(*run).run().read(spark).count() == 4 and 0 < widened.value < 150
+
+
 def test_a_later_leg_is_planned_quickly_however_many_features_it_uses(spark):
     recipe = Recipe()
     matrix = spark.range(3).selectExpr("double(id) AS label", "array_repeat(nullif(double(id), 9), 77) AS numeric")
