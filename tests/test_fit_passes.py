@@ -85,6 +85,11 @@ def test_features_made_in_the_task_give_the_same_trees(history, change):
     assert_close([node[3:6] for node in ours], [node[3:6] for node in theirs])
 
 
+def test_a_fit_widens_only_its_sample(history, widened):
+    assert len(ModelData.prepare(log_days(history), RECIPE).trainer().fit(SETTINGS.boosting).trees) == 2
+    assert 0 < widened.value < 50
+
+
 def test_validation_widens_only_its_sample_and_holdout(history, widened):
     assert training.validate(log_days(history), SETTINGS).model.curves.count() == 4
     assert 0 < widened.value < 100
