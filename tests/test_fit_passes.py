@@ -188,6 +188,12 @@ def test_a_resumed_forecast_widens_no_training_rows(spark, history, next_day, tm
     assert forecast.StagedForecast(*run).run().read(spark).count() == 4 and 0 < widened.value < 150
 
 
+def test_a_live_model_widens_no_training_rows(spark, history, next_day, tmp_path, widened):
+    job = LiveForecast(spark, str(tmp_path), next_day, SETTINGS.with_rounds(1), DriftRule(holdout_days=9))
+    job.launch(history, date(2016, 4, 10))
+    assert job.models.latest().number == 1 and 0 < widened.value < 150
+
+
 def test_a_later_leg_is_planned_quickly_however_many_features_it_uses(spark):
     recipe = Recipe()
     matrix = spark.range(3).selectExpr("double(id) AS label", "array_repeat(nullif(double(id), 9), 77) AS numeric")
