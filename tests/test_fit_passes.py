@@ -194,6 +194,11 @@ def test_a_live_model_widens_no_training_rows(spark, history, next_day, tmp_path
     assert job.models.latest().number == 1 and 0 < widened.value < 150
 
 
+def test_the_live_model_of_the_outlets_widens_no_training_rows(spark, data_dir, widened):
+    streams.stream_retrain_outlets(spark, data_dir, go_live=date(2016, 4, 10))
+    assert 4 * 181 < widened.value < 4 * (181 + 28) + 100
+
+
 def test_a_later_leg_is_planned_quickly_however_many_features_it_uses(spark):
     recipe = Recipe()
     matrix = spark.range(3).selectExpr("double(id) AS label", "array_repeat(nullif(double(id), 9), 77) AS numeric")
