@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.functions import noise
 from panelcast.models import binned
 from panelcast.models.ensemble import Ensemble, Node
 from panelcast.models.settings import Boosting
@@ -66,6 +67,13 @@ def widened(spark, monkeypatch):
     return counter
 
 
+@pytest.fixture
+def arranged_once(monkeypatch):
+    """Fails a fit that stores its days and then shuffles them again."""
+    monkeypatch.setattr(training, "store", lambda *_: pytest.fail("the days were stored before they were arranged"))
+    monkeypatch.setattr(Recipe, "arrange", lambda *_: pytest.fail("the days were shuffled again"))
+
+
 @pytest.mark.parametrize("edges", [[], [-5e29], [0.5], [-5e29, 0, 1e-12, 2e-12, 1, 700], np.linspace(-3, 3, 254)])
 def test_the_grid_finds_the_bins_that_a_search_finds(edges):
     edges = np.array(edges, float)
@@ -206,3 +214,27 @@ def test_a_later_leg_is_planned_quickly_however_many_features_it_uses(spark):
     trees = Ensemble(Node(number, 1, name, 0.5, 1.0, 0.0) for number, name in enumerate(recipe.numeric, 1))
     curve = trees.curve(rows, recipe.numeric, training.WATCHED, trees.prediction(recipe.numeric))
     assert [point.mae_log for point in curve.collect()] == [1.0] * 77
+
+
+def test_a_fit_shuffles_and_stores_its_days_once(spark, data_dir, history, request):
+    expected = ModelData.prepare(log_days(history), RECIPE).trainer().fit(SETTINGS.with_rounds(1).boosting)
+    request.getfixturevalue("arranged_once")
+    assert_same_rows(jobs.gbt_fit(spark, data_dir), expected.to_table(spark))
+
+
+def test_guessing_the_root_saves_passes_and_changes_no_tree(history, monkeypatch):
+    passes, added_up = [], binned._added_up
+    monkeypatch.setattr(binned, "_added_up", lambda parts: passes.append(1) or added_up(parts))
+    trainer, settings = ModelData.prepare(log_days(history), RECIPE).trainer(), Boosting(rounds=3, max_depth=2)
+    trees = trainer.fit(settings)
+    assert len(passes) == 2 + 1 + 1
+    monkeypatch.setattr(trainer, "_root_after", lambda tree, root: np.array([root[0], root[0] ** 2]))
+    assert trainer.fit(settings).nodes == trees.nodes and len(passes) == 4 + 3 * 2
+
+
+def test_noise_is_drawn_in_the_task_as_spark_draws_it(history):
+    rows = history.select(noise.row_hash(SALES.row_key, 3).alias("bits"))
+    drawn = rows.select("bits", *(noise.normal_draw("bits", name, 1.6).alias(name) for name in "ab")).toArrow()
+    assert_close(list(noise.normal_draws(drawn["bits"].to_numpy(), "ab", 1.6)), [drawn["a"], drawn["b"]], 1e-14)
+    noisy, clean = (replace(RECIPE, noise=each).build_narrow(history, F.lit(True))[1] for each in (1.6, 0))
+    assert noisy.columns == clean.columns
