@@ -238,3 +238,7 @@ def test_noise_is_drawn_in_the_task_as_spark_draws_it(history):
     assert_close(list(noise.normal_draws(drawn["bits"].to_numpy(), "ab", 1.6)), [drawn["a"], drawn["b"]], 1e-14)
     noisy, clean = (replace(RECIPE, noise=each).build_narrow(history, F.lit(True))[1] for each in (1.6, 0))
     assert noisy.columns == clean.columns
+
+
+def test_a_roundtrip_arranges_its_days_once(spark, data_dir, history, arranged_once):
+    assert jobs.model_roundtrip(spark, data_dir).count() == history.where("date >= '2016-04-01'").dropna().count()
