@@ -242,3 +242,7 @@ def test_noise_is_drawn_in_the_task_as_spark_draws_it(history):
 
 def test_a_roundtrip_arranges_its_days_once(spark, data_dir, history, arranged_once):
     assert jobs.model_roundtrip(spark, data_dir).count() == history.where("date >= '2016-04-01'").dropna().count()
+
+
+def test_validation_and_refit_each_arrange_their_days_once(spark, data_dir, arranged_once):
+    assert jobs.refit_and_forecast(spark, data_dir).dropna().count() == 4
