@@ -246,3 +246,7 @@ def test_a_roundtrip_arranges_its_days_once(spark, data_dir, history, arranged_o
 
 def test_validation_and_refit_each_arrange_their_days_once(spark, data_dir, arranged_once):
     assert jobs.refit_and_forecast(spark, data_dir).dropna().count() == 4
+
+
+def test_a_forecast_in_one_go_arranges_the_days_of_each_fit_once(spark, data_dir, arranged_once):
+    assert jobs.forecast_without_stages(spark, data_dir).dropna().count() == 4
