@@ -250,3 +250,8 @@ def test_validation_and_refit_each_arrange_their_days_once(spark, data_dir, arra
 
 def test_a_forecast_in_one_go_arranges_the_days_of_each_fit_once(spark, data_dir, arranged_once):
     assert jobs.forecast_without_stages(spark, data_dir).dropna().count() == 4
+
+
+def test_the_stages_arrange_the_days_of_each_fit_once(spark, history, next_day, tmp_path, arranged_once):
+    run = forecast.StagedForecast(spark, lambda: (history, next_day), str(tmp_path), SETTINGS.with_rounds(1))
+    assert run.run().read(spark).dropna().count() == 4
