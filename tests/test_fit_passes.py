@@ -255,3 +255,15 @@ def test_a_forecast_in_one_go_arranges_the_days_of_each_fit_once(spark, data_dir
 def test_the_stages_arrange_the_days_of_each_fit_once(spark, history, next_day, tmp_path, arranged_once):
     run = forecast.StagedForecast(spark, lambda: (history, next_day), str(tmp_path), SETTINGS.with_rounds(1))
     assert run.run().read(spark).dropna().count() == 4
+
+
+@pytest.mark.parametrize("text_from", [0, 2999])
+def test_keys_are_read_to_the_end_only_until_they_prove_to_be_text(spark, tmp_path, monkeypatch, text_from):
+    lines = [f"{n},2016-01-01,{code},{code},1" for n in range(3000) for code in ["07" if n >= text_from else "7"]]
+    for name in (csv_files.HISTORY_FILE, csv_files.HORIZON_FILE):
+        (tmp_path / name).write_text("\n".join(["id,date,store,item,sales", *lines]))
+    read_by_name, place = csv_files._read_by_name, F.monotonically_increasing_id()
+    guard = F.assert_true(place < text_from + 2000, "more rows were read than needed").isNull()
+    monkeypatch.setattr(csv_files, "_read_by_name", lambda *arguments: read_by_name(*arguments).where(guard))
+    for rows in csv_files.read_inputs(spark, str(tmp_path)):
+        assert rows.select(*SALES.keys).dtypes == [("store", "string"), ("item", "string")]
