@@ -267,3 +267,11 @@ def test_keys_are_read_to_the_end_only_until_they_prove_to_be_text(spark, tmp_pa
     monkeypatch.setattr(csv_files, "_read_by_name", lambda *arguments: read_by_name(*arguments).where(guard))
     for rows in csv_files.read_inputs(spark, str(tmp_path)):
         assert rows.select(*SALES.keys).dtypes == [("store", "string"), ("item", "string")]
+
+
+def test_a_resumed_validation_arranges_the_stored_days_once(spark, history, next_day, tmp_path, arranged_once):
+    run = (spark, lambda: (history, next_day), str(tmp_path), SETTINGS.with_rounds(1))
+    forecast.StagedForecast(*run).run(until="base_features")
+    resumed = forecast.StagedForecast(*run)
+    resumed.run(until="train_and_validate")
+    assert [output.reused for output in resumed.outputs.values()] == [True, True, False]
