@@ -275,3 +275,9 @@ def test_a_resumed_validation_arranges_the_stored_days_once(spark, history, next
     resumed = forecast.StagedForecast(*run)
     resumed.run(until="train_and_validate")
     assert [output.reused for output in resumed.outputs.values()] == [True, True, False]
+
+
+def test_a_live_model_arranges_the_days_of_each_fit_once(spark, history, next_day, tmp_path, arranged_once):
+    job = LiveForecast(spark, str(tmp_path), next_day, SETTINGS.with_rounds(1), DriftRule(holdout_days=9))
+    job.launch(history, date(2016, 4, 10))
+    assert job.models.latest().notes["trained_through"] == "2016-04-09"
