@@ -281,3 +281,16 @@ def test_a_live_model_arranges_the_days_of_each_fit_once(spark, history, next_da
     job = LiveForecast(spark, str(tmp_path), next_day, SETTINGS.with_rounds(1), DriftRule(holdout_days=9))
     job.launch(history, date(2016, 4, 10))
     assert job.models.latest().notes["trained_through"] == "2016-04-09"
+
+
+def test_a_drift_check_shuffles_the_history_once(spark, data_dir, next_day, monkeypatch, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    issued = ["item AS report_id", "TIMESTAMP_NTZ '2016-04-11 00:00:00' AS reported_at", "false AS withdrawn"]
+    reports = next_day.selectExpr(*SALES.row_key, "3D AS sales", *issued)
+    reports.write.mode("append").parquet(f"{data_dir}/outlet_reports.parquet")
+    built, build = [], Recipe.build
+    monkeypatch.setattr(Recipe, "build", lambda *given, **named: built.append(build(*given, **named)) or built[-1])
+    streams.stream_retrain_outlets(spark, data_dir, go_live=date(2016, 4, 10))
+    built[-1].explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapGroupsInArrow" in plan and "SortMergeJoin" not in plan and "max(" not in plan
