@@ -294,3 +294,12 @@ def test_a_drift_check_shuffles_the_history_once(spark, data_dir, next_day, monk
     built[-1].explain()
     plan = capsys.readouterr().out
     assert "FlatMapGroupsInArrow" in plan and "SortMergeJoin" not in plan and "max(" not in plan
+
+
+def test_earlier_trees_score_only_the_rows_that_a_level_sums(monkeypatch):
+    block = binned._Block(np.arange(100, dtype=np.uint8)[None], np.zeros((0, 100), np.int16), np.full(100, 3.0))
+    stump = {n: Node(1, n, 9 if n == 1 else None, None, None, float(n)) for n in (1, 2, 3)}
+    scored, scores = [], binned._Block.scores
+    monkeypatch.setattr(binned._Block, "scores", lambda *given: scored.append(scores(*given)) or scored[-1])
+    ((counts, totals),) = binned._sum_errors([stump], stump, [2], [0], 0, False, block)
+    assert list(map(len, scored)) == [10] and counts[:11].tolist() == totals[:11].tolist() == [1] * 10 + [0]
