@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import gc
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from panelcast.llm.batches import Words, slices
+from panelcast.llm.batches import Words, slices, to_lists
 
 ID_BYTES = 4
 _IDS = pa.list_(pa.uint32())
@@ -23,6 +26,14 @@ _CACHE_BYTES = 20 << 20
 _CALL_BYTES = 1 << 16
 # A made-up text with the things that make a tokenizer look across white space.
 _PROBE = "It's  an odd\tMIX , of 12 345\n\nwords; e ́ ΑΣ Σ ' s . . 漢 字 "
+# Made-up words with every letter, and with every other sign after and between letters.
+_STEM_PROBES = [
+    *string.ascii_letters,
+    string.ascii_letters * 5,
+    *(f"{stem}{sign}{rest}" for sign in string.printable[:94] for stem, rest in [("camelCase", "s"), ("WE", "LL.")]),
+    *(f"end{sign}{sign}" for sign in string.printable[:94]),
+]
+_STEMS_PER_TEXT = 100
 
 
 def token_pieces(
@@ -66,6 +77,9 @@ class Encoder:
 
     A tokenizer that drops white space gives a text the ids of its words in turn. It is then asked only about words
     that a bounded cache lacks, which is several times faster. Any other tokenizer gets the whole texts.
+
+    Some also hand a word's stem, its leading ASCII letters, to their model on its own and in lower case. Then `Word,`
+    and `word` share a place in the cache, and new stems go straight to the model, many to a call.
     """
 
     def __init__(self, definition: str, cache_bytes: int = _CACHE_BYTES) -> None:
@@ -79,6 +93,7 @@ class Encoder:
         whole, apart = (self._call(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.by_word = whole.equals(apart) and all(token.split() == [token] for token in added)
+        self.by_stem = self.by_word and not any(token[:1].isalpha() for token in added) and self._prepare_stems()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many belong to each."""
@@ -86,9 +101,23 @@ class Encoder:
             ids = self._call(texts)
             return ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
         words = Words.of(texts)
-        ids = self._look_up(words.distinct.cast(pa.string()))
+        distinct = words.distinct.cast(pa.string())
+        ids = _by_parts(distinct, self._look_up) if self.by_stem else self._look_up(distinct)
         return ids.take(words.codes).flatten().to_numpy(), words.sums(ids.value_lengths()).astype(np.int64)
 
+    def _prepare_stems(self) -> bool:
+        """Whether the model marks the ends of words, and gives stems the ids that the whole tokenizer gives them."""
+        model = self._tokenizer.model
+        if not (suffix := getattr(model, "end_of_word_suffix", None)):
+            return False
+        if any(model.token_to_id(letter + suffix) is None for letter in string.ascii_lowercase):
+            return False
+        self._bare = Tokenizer(model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        self._last_ids = np.array([code for token, code in self._bare.get_vocab().items() if token.endswith(suffix)])
+        probes = pa.array([*_STEM_PROBES, *_PROBE.split()])
+        return _by_parts(probes, self._call_parts).equals(self._call(probes))
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > self._cache_bytes:
             # Frequent words tend to come early, so the older half is the one to keep.
@@ -100,9 +129,24 @@ class Encoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._call(new)])
+        ids = self._call_parts(new) if self.by_stem else self._call(new)
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, ids])
         return self._ids.take(places)
 
+    def _call_parts(self, parts: pa.Array) -> pa.ListArray:
+        is_stem = pc.and_(pc.ascii_is_alpha(parts), pc.ascii_is_lower(parts)).to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self._call(parts.filter(~is_stem)), self._call_stems(parts.filter(is_stem))])
+        return ids.take(np.argsort(np.argsort(is_stem, kind="stable")))
+
+    def _call_stems(self, stems: pa.Array) -> pa.ListArray:
+        found = [np.empty(0, np.uint32)]
+        for part in slices(stems, _CALL_BYTES):
+            texts = list(map(" ".join, batched(stems[part].to_numpy(zero_copy_only=False), _STEMS_PER_TEXT)))
+            encoded = self._bare.encode_batch_fast(texts, add_special_tokens=False)
+            found += [np.array(encoding.ids, np.uint32) for encoding in encoded]
+        ids = np.concatenate(found)
+        return to_lists(ids, np.diff(np.flatnonzero(np.isin(ids, self._last_ids)), prepend=-1))
+
     def _call(self, texts: pa.Array) -> pa.ListArray:
         parts = []
         for part in slices(texts, _CALL_BYTES):
@@ -112,6 +156,23 @@ class Encoder:
         return pa.concat_arrays(parts)
 
 
+def _by_parts(words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Each word's ids: those that `encode` gives its stem in lower case, then those that it gives the rest."""
+    if not len(words):
+        return pa.array([], _IDS)
+    _, offsets, data = words.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset)
+    cuts = bounds[1:] - pc.binary_length(pc.ascii_ltrim(words, string.ascii_letters)).to_numpy()
+    # Beyond ASCII, the next character may be a letter or an accent, so such a word stays whole.
+    whole = (cuts < bounds[1:]) & (np.frombuffer(data, np.uint8).take(cuts, mode="clip") > 127)
+    halves = np.repeat(bounds, 2)[:-1]
+    halves[1::2] = np.where(whole, bounds[:-1], cuts)
+    parts = pa.Array.from_buffers(pa.string(), 2 * len(words), [None, pa.py_buffer(halves), data])
+    coded = pc.if_else(np.arange(len(parts)) % 2 == 0, pc.ascii_lower(parts), parts).dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return to_lists(ids.flatten(), np.diff(ids.offsets.to_numpy()[::2]))
+
+
 def _cut(ids: np.ndarray, lengths: np.ndarray, max_length: int) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
     """The document of each piece, and the pieces' columns."""
     n_pieces = -(-lengths // max_length)
